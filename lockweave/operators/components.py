@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lockweave.functions.hashing import multiset_digest
 from lockweave.functions.ids import node_kind
 from lockweave.operators.graph import EDGE, degrees, linked_pairs
-from lockweave.operators.propagation import Flow, propagate
+from lockweave.operators.propagation import Flow, TooManyValues, propagate
 from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
 from lockweave.plans.joins import splittable_join
 
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _name_parts(_flatten(levels)).toDF("node", "component_id", "component_size")
 
 
-def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """``(node, community_id)``: connected groups that mostly lock among themselves.
 
     Communities merge level by level until modularity rises by less than ``min_gain``. Each picks
@@ -82,13 +82,13 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     return _name_parts(_flatten(levels)).selectExpr("node", "part AS community_id")
 
 
-def deadlock_groups(edges: DataFrame) -> DataFrame:
+def deadlock_groups(edges: DataFrame, rows_per_link: int = 16) -> DataFrame:
     """``(node, group_id, group_size)`` for sets of nodes that all reach one another.
 
-    Nodes are numbered, hubs first, and each learns the lowest number ahead of it and behind it.
-    Where the two agree, the node is in the group of that number. An edge between nodes that
-    learned different numbers is in no group, so the rest falls apart and is treated again.
-    The edges are read more than once.
+    Nodes are numbered, hubs first, and a group is led by its lowest number. Normally one
+    propagation tells every node all its possible leaders. In a large tangle those are too many;
+    once they pass ``rows_per_link``, a propagation of one number per node takes the tangle out
+    and breaks up the rest, which is then tried again. The edges are read more than once.
     """
     edges = edges.where("src <> dst")
     through = degrees(edges).where("in_degree > 0 AND out_degree > 0")
@@ -98,14 +98,17 @@ def deadlock_groups(edges: DataFrame) -> DataFrame:
         )
     )
     links = measure(label_ends(edges, numbers).selectExpr("src_number src", "dst_number dst"))
-    settled = []
-    while links.rows or not settled:
-        colours = measure(_lowest_in_reach(links.frame))
-        settled.append(colours.frame.where("ahead = behind").selectExpr("node number", "ahead part"))
-        undecided = "src_ahead = dst_ahead AND src_behind = dst_behind AND src_ahead <> src_behind"
-        links = measure(label_ends(links.frame, colours).where(undecided).select(*EDGE))
-    members = union_all(settled).join(numbers.frame, "number").select("node", "part")
-    return _name_parts(members).where("size > 1").toDF("node", "group_id", "group_size")
+    led = []
+    while True:
+        try:
+            led.append(_leaders(links.frame, rows_per_link * links.rows))
+            break
+        except TooManyValues:
+            settled, links = _split_by_lowest(links.frame)
+            led.append(settled)
+    members = union_all(led).toDF("number", "part").join(numbers.frame, "number")
+    groups = _name_parts(members.select("node", "part"))
+    return groups.where("size > 1").toDF("node", "group_id", "group_size")
 
 
 def mark_knots(groups: DataFrame, edges: DataFrame) -> DataFrame:
@@ -157,21 +160,46 @@ def group_shapes(groups: DataFrame, edges: DataFrame, depth: int = SHAPE_DEPTH)
     return splittable_join(shapes.frame, families, ["shape"], right_fits=fits).drop("shape")
 
 
-def _lowest_in_reach(links: DataFrame) -> DataFrame:
-    """For each node, the lowest node ``ahead`` of it and ``behind`` it, itself included."""
-    both_ways = links.selectExpr(
-        "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)", "true AS weight"
-    )
+def _both_ways(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links and seeds with which each node offers its number ``forward`` and backward."""
+    directed = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
     nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
     seeds = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "node AS value")
-    return (
-        propagate(both_ways, seeds, Flow(), by=["forward"])
+    return directed.withColumn("weight", F.col("src")), seeds
+
+
+def _leaders(links: DataFrame, max_rows: int) -> DataFrame:
+    """``(node, leader)``: the lowest number that reaches a node from both sides.
+
+    A number travels only through higher ones, which is enough for a leader to cover its group.
+    """
+    directed, seeds = _both_ways(links)
+    flow = Flow(carry=lambda number, lowest: F.when(number < lowest, number), chain=F.least)
+    seeds = seeds.withColumn("leader", F.col("value"))
+    reached = propagate(directed, seeds, flow, ["forward"], ["leader"], max_rows)
+    mutual = reached.groupBy("node", "leader").count().where("count = 2")
+    return mutual.groupBy("node").agg(F.min("leader").alias("leader"))
+
+
+def _split_by_lowest(links: DataFrame) -> tuple[DataFrame, Measured]:
+    """Settle the groups whose leader is the lowest number both ahead of and behind them.
+
+    Also returns the links left to decide: an edge between nodes that differ in either number is
+    in no group.
+    """
+    colours = measure(
+        propagate(*_both_ways(links), Flow(), ["forward"])
         .groupBy("node")
         .agg(
             F.expr("min(value) FILTER (WHERE forward) AS ahead"),
             F.expr("min(value) FILTER (WHERE NOT forward) AS behind"),
         )
     )
+    undecided = "src_ahead = dst_ahead AND src_behind = dst_behind AND src_ahead <> src_behind"
+    return (
+        colours.frame.where("ahead = behind").selectExpr("node", "ahead AS leader"),
+        measure(label_ends(links, colours).where(undecided).select(*EDGE)),
+    )
 
 
 def _community_moves(links: DataFrame, volumes: Measured, total: int, level: int) -> DataFrame:
@@ -191,7 +219,7 @@ def _community_moves(links: DataFrame, volumes: Measured, total: int, level: int
             f"struct(other_volume AS volume, xxhash64(other, {level}) AS lot, other AS node) theirs",
         )
     )
-    wishes = checkpoint(
+    wishes = (
         offers.groupBy("node")
         .agg(F.expr("max(struct(share, theirs, mine < theirs AS upward)) AS best"))
         .where("best.upward")

@@ -16,6 +16,10 @@ from lockweave.plans.checkpoints import Measured, measure, union_all
 from lockweave.plans.joins import splittable_join
 
 
+class TooManyValues(RuntimeError):
+    """A propagation has outgrown the budget that it was given."""
+
+
 @dataclass(frozen=True)
 class Flow:
     """How values travel.
@@ -39,17 +43,21 @@ def propagate(
     flow: Flow,
     by: Sequence[str] = (),
     topics: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Give each node the merged values of the seeds that it reaches, its own included.
 
     ``links`` are ``(*by, src, dst, weight)``; ``seeds`` and the result are
-    ``(*by, node, *topics, value)``. Values merge separately for each topic.
+    ``(*by, node, *topics, value)``. Values merge separately for each topic, so with topics they
+    can multiply; :class:`TooManyValues` is raised if a state outgrows ``max_rows``.
     """
     learned = []
     for state in relaxations(links, seeds, flow, by, topics):
         learned.append(state.frame.where("fresh"))
         if not (state.metrics["fresh"] and state.metrics["links"]):
             break
+        if max_rows is not None and state.rows > max_rows:
+            raise TooManyValues(f"{state.rows} rows exceed the budget of {max_rows}")
     merged = flow.merge(F.col("value")).alias("value")
     return union_all(learned).groupBy(*by, "node", *topics).agg(merged)
 
