@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockweave.functions.hashing import multiset_digest
@@ -71,7 +71,8 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
         if levels and reached - modularity < min_gain:
             break
         modularity = reached
-        parents = measure(_community_moves(links.frame, volumes, total, level))
+        wishes = measure(_community_wishes(links.frame, volumes, level))
+        parents = measure(_admit(wishes.frame, volumes, total))
         levels.append(parents)
         parts = ("src_part", "dst_part")
         links = measure(
@@ -202,33 +203,46 @@ def _split_by_lowest(links: DataFrame) -> tuple[DataFrame, Measured]:
     )
 
 
-def _community_moves(links: DataFrame, volumes: Measured, total: int, level: int) -> DataFrame:
-    """The ``part`` that each community belongs to after one level of merging."""
+def _community_wishes(links: DataFrame, volumes: Measured, level: int) -> DataFrame:
+    """The ``part`` that each community would join: its closest neighbour, if that is larger."""
     offers = (
         label_ends(links.where("src <> dst"), volumes)
-        .where(f"double(weight) * {2 * total} > double(src_volume) * dst_volume")
         .selectExpr(
             "weight",
             "stack(2, src, src_volume, dst, dst_volume, dst, dst_volume, src, src_volume)"
-            " AS (node, volume, other, other_volume)",
-        )
-        .selectExpr(
-            "node",
-            "weight / other_volume AS share",
-            f"struct(volume, xxhash64(node, {level}) AS lot, node) AS mine",
-            f"struct(other_volume AS volume, xxhash64(other, {level}) AS lot, other AS node) theirs",
+            " AS (node, volume, part, part_volume)",
         )
+        .withColumn("lot", F.xxhash64("part", F.lit(level)))
+    )
+    return (
+        offers.groupBy("node", "volume")
+        .agg(F.expr("max(struct(weight / part_volume, part_volume, lot, part, weight)) AS best"))
+        .select("node", "volume", "best.*")
+        .where(f"(volume, xxhash64(node, {level}), node) < (part_volume, lot, part)")
+    )
+
+
+def _admit(wishes: DataFrame, volumes: Measured, total: int) -> DataFrame:
+    """Every community's ``part`` after a level of merging.
+
+    Joins that each pay on their own can together overshoot. So applicants queue in a bounded
+    number of classes, the most closely tied first, and each must pay after those ahead are in.
+    A community that is itself leaving admits nobody.
+    """
+    queued = wishes.withColumn("class", F.expr("int(4 * log2(volume / weight)) * 8 + (hash(node) & 7)"))
+    closed = wishes.selectExpr("node AS part", "-1 AS class", f"{2 * total}L AS volume")
+    ahead = F.sum("volume").over(Window.partitionBy("part").orderBy("class"))
+    queues = (
+        closed.unionByName(queued.select(*closed.columns))
+        .groupBy("part", "class")
+        .agg(F.sum("volume").alias("volume"))
+        .select("part", "class", ahead.alias("arriving"))
     )
-    wishes = (
-        offers.groupBy("node")
-        .agg(F.expr("max(struct(share, theirs, mine < theirs AS upward)) AS best"))
-        .where("best.upward")
-        .selectExpr("node", "best.theirs.node AS part")
+    fits = volumes.fits_broadcast(copies=2)
+    moves = splittable_join(queued, queues, ["part", "class"], right_fits=fits).where(
+        f"weight / volume > (part_volume + arriving - volume) / {2 * total}"
     )
-    fits = volumes.fits_broadcast()
-    leaving = wishes.selectExpr("node AS part")
-    moves = splittable_join(wishes, leaving, ["part"], "anti", right_fits=fits)
-    placed = splittable_join(volumes.frame, moves, ["node"], "left", right_fits=fits)
+    placed = volumes.frame.join(moves.select("node", "part"), "node", "left")
     return placed.selectExpr("node", "coalesce(part, node) AS part")
 
 

@@ -3,10 +3,13 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from lockweave.sources.datasets import EVENT_SCHEMA, SCHEMAS
 
@@ -125,3 +128,24 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a killed process."""
+
+
+@contextmanager
+def stop_while_writing(table_name, *, committed=False):
+    """Stop a job once its rows for a table are on disk, before or just after their marker."""
+    write = DataFrameWriter.parquet
+
+    def interrupted(writer, path):
+        write(writer, path)
+        folder = Path(path)
+        if folder.parent.name == table_name:
+            if not committed:
+                (folder / "_SUCCESS").unlink()
+            raise Stopped(table_name)
+
+    with mock.patch.object(DataFrameWriter, "parquet", interrupted):
+        yield
