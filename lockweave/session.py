@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # Iterative jobs leave a checkpoint behind at every step; let Spark clear the spent ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also plan many small queries, so keep compiled code and skip per-column bookkeeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
