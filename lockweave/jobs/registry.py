@@ -7,7 +7,8 @@ from lockweave.jobs.loading import edge_table, merge_edges
 from lockweave.operators.cycles import MAX_CYCLE_LEN, find_cycles
 from lockweave.operators.deadlocks import cycle_edges
 from lockweave.operators.paths import edges_downstream
-from lockweave.plans.checkpoints import measure
+from lockweave.plans.checkpoints import checkpoint, measure
+from lockweave.plans.joins import narrowed
 from lockweave.sources.tables import CommitTable
 
 DEADLOCK_SCHEMA = (
@@ -33,13 +34,14 @@ class DeadlockRegistry:
     def merge(self, timed_edges: DataFrame, number: int | None = None) -> int:
         """Add new deadlocks and redate those that late events affect. Returns the commit number."""
         number = merge_edges(self.edges, timed_edges, number)
-        listed = self.deadlocks.read(before=number).selectExpr(
+        affected = measure(self._affected_cycles(number))
+        listed = narrowed(self.deadlocks.read(before=number), affected, ["nodes"]).selectExpr(
             "nodes", "formed_at AS previous_formed_at", "true AS listed"
         )
         change = F.when(F.col("listed").isNull(), "new").when(
             F.expr("NOT formed_at <=> previous_formed_at"), "redated"
         )
-        changes = self._affected_cycles(number).join(listed, "nodes", "left")
+        changes = affected.frame.join(listed, "nodes", "left")
         changes = changes.withColumn("change", change).where("change IS NOT NULL")
         return self.deadlocks.append(changes, number)
 
@@ -54,17 +56,15 @@ class DeadlockRegistry:
 
     def _affected_cycles(self, number: int) -> DataFrame:
         """``(nodes, formed_at)`` of the cycles through an edge that the list does not reflect."""
-        reflected = self.deadlocks.last_commit(before=number)
-        changed = F.lit(True) if reflected is None else F.col("commit") > reflected
-        stored = self.edges.read_with_commit(before=number + 1)
-        graph = measure(
-            stored.select("src", "dst", "first_seen", changed.alias("changed")),
-            changed=F.count_if("changed"),
+        reflected, end = self.deadlocks.last_commit(before=number), number + 1
+        graph = self.edges.read_with_commit(before=end).selectExpr(
+            "src", "dst", "first_seen", f"commit > {reflected} AS changed"
         )
-        region = graph.frame
-        if graph.metrics["changed"] < _LOCAL_CHANGE * graph.rows:
-            starts = region.where("changed").selectExpr("dst AS node")
-            region = edges_downstream(region, starts, self.max_len)
+        changed = self.edges.written(after=reflected, before=end)
+        if reflected >= 0 and changed.count() < _LOCAL_CHANGE * self.edges.written(before=end).count():
+            region = edges_downstream(graph, changed.selectExpr("dst AS node"), self.max_len)
+        else:
+            region = checkpoint(graph)
         return (
             cycle_edges(find_cycles(region, self.max_len), region)
             .groupBy("nodes")

@@ -32,7 +32,7 @@ class ResumableSearch:
 
     def covered(self) -> int:
         """The length up to which all cycles are saved; 0 before the first stage."""
-        return self.stages.last_commit() or 0
+        return max(self.stages.last_commit(), 0)
 
     def run(self, edges: DataFrame | None = None, stop_at: int | None = None) -> None:
         """Search on from the saved progress, to the end or to cycles of ``stop_at`` nodes.

@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 
 from lockweave.functions.rings import from_smallest_node
 from lockweave.operators.graph import linked_pairs
-from lockweave.plans.checkpoints import Measured, measure, union_all
+from lockweave.plans.checkpoints import Measured, measure, shuffle_partitions, union_all
 from lockweave.plans.joins import splittable_join
 
 MAX_CYCLE_LEN = 25
-# Hops planned as one query. They share one shuffle or broadcast of the edges, and one checkpoint.
+# When the core is small enough to broadcast, hops need no shuffle and this many run as one query.
 HOPS_PER_CHECKPOINT = 4
 RANKS_PER_DEGREE = 65_536
-# Trimming stops once a pass keeps more than this share of the links.
-_TRIMMED_ENOUGH = 0.55
+# Trimming stops once a pass keeps more than this share of the links. A core that every hop must
+# shuffle is worth more effort than one that is broadcast.
+_ENOUGH_WHEN_BROADCAST = 0.55
+_ENOUGH_WHEN_SHUFFLED = 0.85
+_PRUNED_PATHS_PER_TASK = 4000
 
 
 class TooManyPaths(RuntimeError):
@@ -65,32 +68,28 @@ def find_cycles_pruned(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFr
     """
     _check_length(max_len)
     links = measure(linked_pairs(edges))
-    core = trim(links, enough=0.9)
-    steps = core_edges(core.frame)
-    paths = steps.selectExpr("src AS root", "dst AS head", "array(src, dst) AS nodes")
-    steps = F.broadcast(steps) if core.fits_broadcast(copies=2) else steps
-    onward, closing = steps.toDF("head", "next"), steps.toDF("head", "root")
-
-    found = [two_node_cycles(links.frame)]
-    for done in range(2, max_len, HOPS_PER_CHECKPOINT):
-        levels = []
-        for _ in range(min(HOPS_PER_CHECKPOINT, max_len - done)):
-            paths = (
-                paths.join(onward, "head")
-                .where("NOT array_contains(nodes, next)")
-                .groupBy("root", "next")
-                .agg(F.expr("array_append(min(nodes), next) AS nodes"))
-                .toDF("root", "head", "nodes")
-            )
-            levels.append(paths)
-        closed = union_all(levels).join(closing, ["head", "root"], "semi").select("nodes")
-        grown = measure(union_all([paths, closed]), open=F.count("head"))
-        found.append(
-            grown.frame.where("head IS NULL").select(from_smallest_node("nodes").alias("nodes"))
-        )
-        if not grown.metrics["open"]:
+    core = trim(links)
+    steps = core_edges(core.frame).toDF("head", "next")
+    paths = steps.selectExpr("head AS root", "next AS head", "array(head, next) AS nodes")
+    fits = _steps_fit(core)
+    stride = HOPS_PER_CHECKPOINT if fits else 1
+
+    found, open_paths = [two_node_cycles(links.frame)], core.rows
+    for done in range(1, max_len, stride):
+        if fits:
+            # The paths from one root compete only with each other, so one shuffle serves all hops.
+            tasks = open_paths // _PRUNED_PATHS_PER_TASK + 1
+            paths = paths.repartition(min(tasks, shuffle_partitions(edges.sparkSession)), "root")
+            for _ in range(min(stride, max_len - done)):
+                paths = _prune(paths.join(F.broadcast(steps), "head", "left"))
+        else:
+            paths = _prune(splittable_join(paths, steps, ["head"]))
+        grown = measure(paths, open=F.count("head"))
+        closed = grown.frame.where("head IS NULL")
+        found.append(closed.select(from_smallest_node("nodes").alias("nodes")))
+        paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
+        if not open_paths:
             break
-        paths = grown.spread().where("head IS NOT NULL")
     return union_all(found).distinct()
 
 
@@ -122,10 +121,11 @@ def trim_once(links: Measured, by: Sequence[str] = ()) -> Measured:
     return measure(kept)
 
 
-def trim(links: Measured, by: Sequence[str] = (), enough: float = _TRIMMED_ENOUGH) -> Measured:
+def trim(links: Measured, by: Sequence[str] = ()) -> Measured:
     """Repeat :func:`trim_once` for as long as it pays. No cycle of three or more nodes is lost."""
     while True:
         core = trim_once(links, by)
+        enough = _ENOUGH_WHEN_BROADCAST if _steps_fit(core) else _ENOUGH_WHEN_SHUFFLED
         if not core.rows or core.rows > enough * links.rows:
             return core
         links = core
@@ -158,12 +158,13 @@ def hops_for(cycle_len: int) -> int:
 
 def first_hops(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The one-hop paths. A path leads from its ``root`` ``via`` other nodes to its ``head``."""
+    # Were ``via`` a literal, Spark would filter the steps by it and so broadcast them twice.
     return steps.where("(next_rank, next) < (head_rank, head)").selectExpr(
         *by,
         "forward",
         "head AS root",
         "head_rank AS root_rank",
-        "CAST(array() AS array<string>) AS via",
+        "slice(array(head), 1, 0) AS via",
         "next AS head",
         "1 AS hops",
     )
@@ -174,7 +175,7 @@ def grow_paths(tips: DataFrame, steps: DataFrame, hops: int, by: Sequence[str] =
     levels = []
     for _ in range(hops):
         tips = (
-            tips.join(steps, [*by, "forward", "head"])
+            tips.join(steps, ["head", "forward", *by])
             .where(
                 "(next_rank < root_rank OR next_rank = root_rank AND next < root)"
                 " AND NOT array_contains(via, next)"
@@ -203,11 +204,12 @@ def search_paths(
     """The paths that can be half of a cycle, from all roots or those that pass ``roots``."""
     steps = search_steps(core.frame, by)
     tips = first_hops(steps, by) if roots is None else first_hops(steps, by).where(roots)
-    steps = F.broadcast(steps) if core.fits_broadcast(copies=4) else steps
+    fits = _steps_fit(core)
+    steps, stride = (F.broadcast(steps), HOPS_PER_CHECKPOINT) if fits else (steps, 1)
     paths, held = [tips], 0
     last = hops_for(max_len) if core.rows else 0
-    for done in range(1, last, HOPS_PER_CHECKPOINT):
-        goal = min(done + HOPS_PER_CHECKPOINT, last)
+    for done in range(1, last, stride):
+        goal = min(done + stride, last)
         grown = measure(
             grow_paths(tips, steps, goal - done, by),
             forward=F.expr(f"count_if(hops = {goal} AND forward)"),
@@ -222,13 +224,15 @@ def search_paths(
             )
         if not all(grown.metrics.values()):
             break
-        tips = grown.spread().where(f"hops = {goal}")
+        tips = grown.subset(f"hops = {goal}", sum(grown.metrics.values()))
+        if not fits and grown.fits_broadcast():
+            tips = F.broadcast(tips)
     return union_all(paths)
 
 
 def close_paths(paths: DataFrame, min_len: int, max_len: int, by: Sequence[str] = ()) -> DataFrame:
     """The cycles made of a forward path and an equally long, or one hop shorter, backward path."""
-    meeting = [*by, "root", "head"]
+    meeting = ["head", "root", *by]
     out = paths.where("forward AND hops > 1").select(*meeting, "via")
     back = paths.where("NOT forward").selectExpr(*meeting, "via AS back")
     return (
@@ -243,6 +247,22 @@ def close_paths(paths: DataFrame, min_len: int, max_len: int, by: Sequence[str]
     )
 
 
+def _steps_fit(core: Measured) -> bool:
+    """Whether the steps can be broadcast. A link gives at most four."""
+    return core.fits_broadcast(copies=4)
+
+
+def _prune(moves: DataFrame) -> DataFrame:
+    """Make each move, keeping one path per root and head. Cycles have no head and all stay."""
+    return (
+        moves.where("head IS NULL OR next = root OR NOT array_contains(nodes, next)")
+        .selectExpr("root", "nullif(next, root) AS head", "nodes")
+        .groupBy("root", "head", F.expr("if(head IS NULL, nodes, NULL) AS cycle"))
+        .agg(F.min("nodes").alias("nodes"))
+        .selectExpr("root", "head", "coalesce(cycle, array_append(nodes, head)) AS nodes")
+    )
+
+
 def _check_length(max_len: int) -> None:
     if max_len < 2:
         raise ValueError("a cycle has at least two nodes")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockweave.functions.clock import seconds_between
 from lockweave.functions.ids import is_process, is_resource
 from lockweave.functions.rings import length, ring_edges, smallest_rotation, spelled
 from lockweave.operators.graph import EDGE
@@ -72,6 +73,17 @@ def deadlock_timeline(formations: DataFrame) -> DataFrame:
     return dated.groupBy(day.alias("formed_date")).agg(F.count("*").alias("deadlocks"))
 
 
+def closing_edges(cycles: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that came last on some cycle: ``(src, dst, closed_at, cycles, processes)``.
+
+    Of edges first seen at the same time, the greatest counts as the last. Undated cycles have none.
+    """
+    last = F.max(F.struct(F.col("first_seen").alias("closed_at"), *EDGE))
+    closed = cycle_edges(cycles, edges).groupBy("nodes").agg(last.alias("last"))
+    dated = closed.select("nodes", "last.*").where("closed_at IS NOT NULL")
+    return cycle_totals(dated, [*EDGE, "closed_at"])
+
+
 def shortest_cycle_per_process(cycles: DataFrame) -> DataFrame:
     """``(process_id, nodes)``: the shortest cycle through each process, ties to the smallest."""
     shortest = F.min(F.struct(F.size("nodes"), "nodes"))["nodes"]
@@ -145,6 +157,20 @@ def canonical_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def report_coverage(formations: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each length: the real ``cycles``, how many were ``reported``, and the longest delay."""
+    delay = seconds_between("formed_at", "first_reported_at")
+    return (
+        formations.join(canonical_reports(reports), "nodes", "left")
+        .groupBy(length("nodes").alias("cycle_len"))
+        .agg(
+            F.count("*").alias("cycles"),
+            F.count("reports").alias("reported"),
+            F.max(F.when(delay >= 0, delay)).alias("longest_delay_seconds"),
+        )
+    )
+
+
 def check_reports(reports: DataFrame, edges: DataFrame) -> DataFrame:
     """Hold each suspected cycle against the graph: how much of it is real, and since when."""
     claims = checkpoint(reports.select("report_id", "nodes").distinct()).select(

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from lockweave.functions.ids import is_process, is_resource, node_kind
 from lockweave.functions.rings import spelled
-from lockweave.plans.checkpoints import checkpoint
-from lockweave.plans.joins import hot_key_rows, hot_keys
-from lockweave.plans.ordering import first_per_key
+from lockweave.plans.ordering import first_per_key, split_hot_keys
 
 EDGE = ("src", "dst")
 TOP_PLACES = 5
@@ -134,21 +132,17 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     A very long list is sorted and spelled piecewise by many tasks, and only the finished pieces
     of text meet in the row that the result asks for. The edges may repeat.
     """
-    edges = edges.select(*EDGE)
     listing = [
         spelled(F.sort_array(F.collect_list("dst"))).alias("neighbors"),
         F.count("*").alias("neighbor_count"),
     ]
-    hot = hot_keys(edges, ["src"], hot_key_rows(edges.sparkSession))
-    is_hot = F.xxhash64("src").isin(list(hot))
-    lists = edges.where(~is_hot).repartition("src").distinct().groupBy("src").agg(*listing)
-    if not hot:
+    ordinary, chunks = split_hot_keys(edges.select(*EDGE), ["src"], ["dst"])
+    lists = ordinary.groupBy("src").agg(*listing)
+    if chunks is None:
         return lists
-    ranges = edges.where(is_hot).distinct().repartitionByRange(*EDGE)
-    pieces = checkpoint(ranges.withColumn("piece", F.spark_partition_id()))
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "neighbors")))["neighbors"]
+    in_order = F.sort_array(F.collect_list(F.struct("_chunk", "neighbors")))["neighbors"]
     return lists.unionByName(
-        pieces.groupBy("src", "piece")
+        chunks.groupBy("src", "_chunk")
         .agg(*listing)
         .groupBy("src")
         .agg(spelled(in_order).alias("neighbors"), F.sum("neighbor_count").alias("neighbor_count"))

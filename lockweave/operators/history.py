@@ -1,15 +1,18 @@
-"""Deadlocks against the clock: which come back, which still stand, and when they cluster."""
+"""Deadlocks against the clock: which were real at one time, come back or still stand."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockweave.functions.clock import HOUR, floor_time
-from lockweave.operators.contention import hourly_traffic
+from lockweave.functions.rings import ring_edges
+from lockweave.operators.contention import hourly_traffic, resource_tenures, wait_grants
 from lockweave.operators.cycles import MAX_CYCLE_LEN, find_cycles
 from lockweave.operators.deadlocks import cycle_formation
 from lockweave.operators.events import PAIR, dated_events, event_edges
 from lockweave.operators.graph import EDGE, distinct_edges, first_seen_edges
 from lockweave.plans.checkpoints import checkpoint
+from lockweave.plans.joins import tiled_join
+from lockweave.plans.ordering import History, scan_in_order
 
 
 def dated_cycles(timed_edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
@@ -55,6 +58,34 @@ def current_edges(events: DataFrame) -> DataFrame:
     return waiting.toDF(*EDGE).unionByName(holding.toDF(*EDGE))
 
 
+def concurrent_cycles(events: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
+    """``(nodes, started_at, ended_at)`` for each period in which all edges of a cycle were live.
+
+    A wait is live from the pair's first WAIT until it is granted, and a hold until another process
+    takes the resource over. Here the columns say which id is a process, and a cycle starts at its
+    smallest process. ``ended_at`` is null if the deadlock outlasts the log.
+    """
+
+    def periods(rows: DataFrame, history: History) -> DataFrame:
+        rows = history.look_back(rows, live=(F.sum, "change"), since=(F.max, "instant"))
+        whole = rows.where("live = size(nodes)")
+        return whole.selectExpr("nodes", "since AS started_at", "instant AS ended_at")
+
+    process, resource = "concat('p', process_id)", "concat('r', resource_id)"
+    waits = wait_grants(events).selectExpr(process, resource, "first_wait", "granted_at")
+    holds = resource_tenures(events).selectExpr(resource, process, "started_at", "ended_at")
+    spans = checkpoint(waits.union(holds).toDF(*EDGE, "begins", "ends"))
+    claimed = checkpoint(find_cycles(spans, max_len)).select("nodes", F.inline(ring_edges("nodes")))
+    changes = checkpoint(
+        tiled_join(claimed, spans, EDGE)
+        .selectExpr("nodes", "stack(2, begins, 1, ends, -1) AS (instant, change)")
+        .groupBy("nodes", "instant")
+        .agg(F.sum("change").alias("change"))
+    )
+    found = scan_in_order(changes, ["nodes"], [F.asc_nulls_last("instant")], periods)
+    return found.withColumn("nodes", F.expr("transform(nodes, node -> substr(node, 2))"))
+
+
 def hourly_congestion(events: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
     """Each hour's lock traffic beside the number of ``deadlocks_formed`` in it."""
     formed = (

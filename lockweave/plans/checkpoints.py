@@ -80,12 +80,16 @@ class Measured:
         """Whether that many copies of the rows stay within the session's broadcast threshold."""
         return self.size_bytes * copies <= _broadcast_threshold(self.frame.sparkSession)
 
-    def spread(self) -> DataFrame:
-        """The frame, dealt out over more tasks if it has outgrown the ones that made it."""
-        wanted = min(self.rows // _MIN_ROWS_PER_TASK, shuffle_partitions(self.frame.sparkSession))
+    def subset(self, condition: str, rows: int) -> DataFrame:
+        """The ``rows`` rows that meet a condition, in as many tasks as their number calls for.
+
+        A loop of broadcast joins never shuffles, so its tasks would not follow its growth.
+        """
+        chosen, tasks = self.frame.where(condition), _tasks_for(rows)
+        wanted = min(tasks, shuffle_partitions(chosen.sparkSession))
         if wanted > 2 and wanted > 2 * self.frame.rdd.getNumPartitions():
-            return self.frame.repartition(wanted)
-        return self.frame
+            return chosen.repartition(wanted)
+        return chosen.coalesce(tasks)
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:
@@ -102,7 +106,7 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     )
     seen = observation.get
     rows, size_bytes = seen.pop("_rows"), seen.pop("_bytes")
-    return Measured(saved.coalesce(rows // _MIN_ROWS_PER_TASK + 1), rows, size_bytes, seen)
+    return Measured(saved.coalesce(_tasks_for(rows)), rows, size_bytes, seen)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -115,6 +119,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _tasks_for(rows: int) -> int:
+    return rows // _MIN_ROWS_PER_TASK + 1
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

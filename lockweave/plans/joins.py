@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockweave.plans.checkpoints import shuffle_partitions
+from lockweave.plans.checkpoints import Measured, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.lockweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -41,7 +41,8 @@ def splittable_join(
     Spark splits a skewed partition only if both inputs come straight from the join's own shuffle
     and nothing downstream relies on its partitioning. Joining a table to an aggregate of itself,
     as graph algorithms do all the time, breaks that. One extra key restores it, without the
-    counting pass that :func:`salted_join` needs, so this is the join to use inside loops.
+    counting pass that :func:`salted_join` needs, so this is the join to use inside loops. As a
+    leading integer, that key also settles most comparisons of the join's sort.
 
     ``right_fits`` says that the caller has measured the right side as small enough to broadcast.
     """
@@ -49,11 +50,22 @@ def splittable_join(
         return left.join(F.broadcast(right), list(on), how)
     digest = F.hash(*on)
     joined = left.withColumn("_key", digest).join(
-        right.withColumn("_key", digest), [*on, "_key"], how
+        right.withColumn("_key", digest), ["_key", *on], how
     )
     return joined.drop("_key")
 
 
+def narrowed(table: DataFrame, probe: Measured, on: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the keys of ``probe`` during its scan, if those can be broadcast.
+
+    Spark cannot broadcast the preserved side of an outer or anti join, so looking up a small
+    delivery in a stored table would otherwise shuffle all of that table.
+    """
+    if not probe.fits_broadcast():
+        return table
+    return table.join(F.broadcast(probe.frame.select(*on)), list(on), "semi")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,14 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lockweave.plans.checkpoints import checkpoint
+from lockweave.plans.checkpoints import checkpoint, shuffle_partitions
 from lockweave.plans.joins import hot_key_rows, hot_keys
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _ROW_BITS = 33
+# Chunks are hashed to tasks, so there must be several for each if the load is to even out.
+_CHUNKS_PER_TASK = 4
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -95,17 +97,33 @@ def scan_in_order(
     must treat keys independently. The frame is read more than once, so it should be cheap: a
     filtered table or a checkpoint.
     """
-    hot = hot_keys(frame, keys, hot_key_rows(frame.sparkSession))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    result = analyse(frame.where(~is_hot).repartition(*keys).distinct(), History(keys, order))
-    if not hot:
+    ordinary, chunks = split_hot_keys(frame, keys, order)
+    result = analyse(ordinary, History(keys, order))
+    if chunks is None:
         return result
-    ranges = frame.where(is_hot).distinct().repartitionByRange(*keys, *order)
-    chunks = checkpoint(ranges.withColumn("_chunk", F.spark_partition_id()))
     return result.unionByName(analyse(chunks, History(keys, order, chunked=True)).drop("_chunk"))
 
 
-def _preceding(keys: Sequence[str], order: Sequence[Column | str]):
+def split_hot_keys(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of ordinary keys, partitioned by key, and those of hot keys, if any.
+
+    The latter are cut into a bounded number of even ranges, numbered in order as ``_chunk``.
+    """
+    spark = frame.sparkSession
+    threshold = hot_key_rows(spark)
+    hot = hot_keys(frame, keys, threshold)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    ordinary = frame.where(~is_hot).repartition(*keys).distinct()
+    if not hot:
+        return ordinary, None
+    count = _CHUNKS_PER_TASK * min(shuffle_partitions(spark), sum(hot.values()) // threshold)
+    ranges = frame.where(is_hot).distinct().repartitionByRange(count, *keys, *order)
+    return ordinary, checkpoint(ranges.withColumn("_chunk", F.spark_partition_id()))
+
+
+def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

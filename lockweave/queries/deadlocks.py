@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lockweave.operators import deadlocks, graph, history
 from lockweave.operators.cycles import find_cycles, find_cycles_pruned
 from lockweave.operators.deadlocks import spell_cycles
+from lockweave.plans.checkpoints import checkpoint
 from lockweave.queries import inputs
 from lockweave.sources.datasets import load
 
@@ -51,6 +52,17 @@ def unresolved_deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spell_cycles(find_cycles(history.current_edges(inputs.events(spark, data_dir))))
 
 
+def concurrent_deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycles whose waits and holds really overlapped in time, and from when until when."""
+    return spell_cycles(history.concurrent_cycles(inputs.events(spark, data_dir)))
+
+
+def deadlock_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waits and holds that closed cycles of three or more nodes, and how much each caught."""
+    edges = checkpoint(graph.first_seen_edges(inputs.timed_edges(spark, data_dir)))
+    return deadlocks.closing_edges(find_cycles(edges).where("size(nodes) > 2"), edges)
+
+
 def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's waits and holds beside the number of cycles that formed in it."""
     return history.hourly_congestion(inputs.events(spark, data_dir))
@@ -85,5 +97,11 @@ def reported_cycle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deadlocks.check_reports(load(spark, data_dir, "cycle_reports"), edges)
 
 
+def watchdog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the real cycles of each length the watchdogs reported, and how late at worst."""
+    formations = history.dated_cycles(inputs.timed_edges(spark, data_dir))
+    return deadlocks.report_coverage(formations, load(spark, data_dir, "cycle_reports"))
+
+
 def _cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_cycles(inputs.timed_edges(spark, data_dir))

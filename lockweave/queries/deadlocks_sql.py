@@ -1,5 +1,6 @@
 """DuckDB statements of the results in :mod:`lockweave.queries.deadlocks`."""
 
+from lockweave.queries.contention_sql import RESOURCE_TENURES, WAIT_GRANT_TIMES
 from lockweave.queries.inputs_sql import EVENT_CYCLES, EVENT_GRAPH, LOCKS, cycles_of
 
 DEADLOCK_CYCLES = f"""
@@ -72,6 +73,34 @@ standing AS (
 SELECT cycle, cycle_len FROM cycles
 """
 
+CONCURRENT_DEADLOCKS = f"""
+WITH RECURSIVE spans(src, dst, begins, ends) AS (
+    SELECT 'p' || process_id, 'r' || resource_id, first_wait, granted_at FROM ({WAIT_GRANT_TIMES})
+    UNION ALL
+    SELECT 'r' || resource_id, 'p' || process_id, started_at, ended_at FROM ({RESOURCE_TENURES})
+),
+edges AS (SELECT DISTINCT 0 AS scope, src, dst FROM spans),
+{cycles_of("edges")},
+lives AS (FROM links JOIN spans USING (src, dst))
+SELECT regexp_replace(cycle, '(^| ).', '\\1', 'g') AS cycle, cycle_len, started_at,
+       min(ends) AS ended_at
+FROM (SELECT DISTINCT cycle, begins AS started_at FROM lives) JOIN lives USING (cycle)
+WHERE begins <= started_at AND (ends IS NULL OR started_at < ends)
+GROUP BY 1, 2, 3 HAVING count(*) = cycle_len
+"""
+
+DEADLOCK_TRIGGERS = f"""
+WITH RECURSIVE {EVENT_CYCLES},
+closers AS (
+    SELECT cycle, src, dst, first_seen AS closed_at FROM links JOIN edges USING (src, dst)
+    WHERE cycle_len > 2 AND first_seen IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY cycle ORDER BY first_seen DESC, src DESC) = 1
+)
+SELECT c.src, c.dst, closed_at, count(DISTINCT cycle) AS cycles,
+       count(DISTINCT l.src) FILTER (l.src LIKE 'P%') AS processes
+FROM closers c JOIN links l USING (cycle) GROUP BY 1, 2, 3
+"""
+
 HOURLY_CONGESTION = f"""
 WITH RECURSIVE {EVENT_GRAPH},
 dated_edges AS (SELECT * FROM edges WHERE first_seen IS NOT NULL),
@@ -120,6 +149,17 @@ SELECT coalesce(array_to_string(form, ' '), '') AS cycle, len(form) AS cycle_len
 FROM canonical GROUP BY form
 """
 
+WATCHDOG_COVERAGE = f"""
+WITH RECURSIVE {EVENT_CYCLES},
+delays AS (
+    SELECT cycle, reports, (epoch_us(first_reported_at) - epoch_us(formed_at)) // 1000000 AS delay
+    FROM formed LEFT JOIN ({CANONICAL_REPORTED_CYCLES}) USING (cycle)
+)
+SELECT cycle_len, count(*) AS cycles, count(reports) AS reported,
+       max(delay) FILTER (delay >= 0) AS longest_delay_seconds
+FROM cycles JOIN delays USING (cycle) GROUP BY cycle_len
+"""
+
 REPORTED_CYCLE_CHECK = f"""
 WITH {EVENT_GRAPH},
 reports AS (SELECT DISTINCT report_id, coalesce(nodes, []) AS nodes FROM cycle_reports),

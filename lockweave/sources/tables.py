@@ -1,8 +1,9 @@
 """Parquet tables that change in whole, numbered commits."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,17 +21,22 @@ class CommitTable:
     A commit counts once Spark has written its ``_SUCCESS`` marker, so a stopped write is
     invisible and the table stays readable throughout. Nothing is overwritten or deleted.
     Writing the same commit number again has no effect on readers, which makes a streaming
-    batch safe to repeat. With a ``key``, appending is an upsert: the newest row of a key wins.
+    batch safe to repeat. With a ``key``, appending is an upsert: the newest row of a key wins,
+    and the older ones are left behind every ``compact_every`` commits.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    compact_every: int = 100
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Commit further rows, and return the commit's number."""
-        return self._commit(rows, "add", number)
+        number = self._commit(rows, "add", number)
+        if self.key and (number + 1) % self.compact_every == 0:
+            self.compact()
+        return number
 
     def replace(self, rows: DataFrame, number: int | None = None) -> int:
         """Commit rows that supersede all earlier ones, and return the commit's number."""
@@ -42,16 +48,12 @@ class CommitTable:
         Earlier states stay readable; their folders are left to the store's retention rules.
         """
         number = self.last_commit()
-        if number is not None:
+        if number >= 0:
             self._write(self.read_with_commit(), "full", number)
 
-    def last_commit(self, before: int | None = None) -> int | None:
-        """The number of the newest complete commit, of all or of those before a given one."""
-        return max(self._live_commits(before), default=None)
-
-    def next_commit(self) -> int:
-        """The number that the next commit gets unless it is given one."""
-        return max(self._live_commits(None), default=-1) + 1
+    def last_commit(self, before: int | None = None) -> int:
+        """The number of the newest complete commit, now or before a given one; -1 if none."""
+        return max(self._live_commits(before), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a given commit."""
@@ -59,19 +61,26 @@ class CommitTable:
 
     def read_with_commit(self, before: int | None = None) -> DataFrame:
         """As :meth:`read`, with the number of the ``commit`` that wrote each row."""
-        folders = list(self._live_commits(before).values())
-        schema = StructType.fromDDL(f"{self.schema}, commit bigint")
-        if not folders:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*blanks).where(F.lit(False))
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        if not self.key or len(folders) == 1:
+        folders = self._live_commits(before)
+        rows = self._scan(folders.values())
+        if not self.key or len(folders) < 2:
             return rows
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
+    def written(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """The rows of a range of commits, superseded ones included. This needs no shuffle."""
+        folders = [folder for number, folder in self._live_commits(before).items() if number > after]
+        return self._scan(folders).where(F.col("commit") > after)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        schema = f"{self.schema}, commit bigint"
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _commit(self, rows: DataFrame, kind: str, number: int | None) -> int:
-        number = self.next_commit() if number is None else number
+        number = self.last_commit() + 1 if number is None else number
         columns = (
             F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)
         )
@@ -79,10 +88,10 @@ class CommitTable:
         return number
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        prefix = f"{number:08d}-{kind}-"
-        attempt = sum(name.startswith(prefix) for name in files.children(self.spark, self.path))
+        attempts = (f"{self.path}/{number:08d}-{kind}-{attempt}" for attempt in count())
+        folder = next(folder for folder in attempts if not files.exists(self.spark, folder))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{prefix}{attempt}")
+        writer.parquet(folder)
 
     def _live_commits(self, before: int | None) -> dict[int, str]:
         """The first complete folder of each commit, from the newest back to a full one."""

@@ -10,6 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lockweave.plans.checkpoints import is_local, spooled
 from lockweave.sources.tables import CommitTable
 
+# Keeps state outside the heap and uploads only its changes, so that it may grow with the graph.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its tables in one folder and resumes from there.
@@ -34,12 +42,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or stop once all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        # Merge sessions map-side, so that the retries of one pair do not all meet in one task.
-        defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        if is_local(self.spark):
-            # Adaptive execution merges no state partitions, and 200 are too many for one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _unless_set(self.spark, defaults):
+        with _unless_set(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -65,6 +68,15 @@ class StreamJob(ABC):
         return lambda batch, number: process(spooled(batch, self.spark), number)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # Merge sessions map-side, so that the retries of one pair do not all meet in one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if not is_local(spark):
+        return settings | STATE_ON_DISK
+    # Adaptive execution merges no state partitions, and 200 are too many for one machine.
+    return settings | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

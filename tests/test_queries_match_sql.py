@@ -7,12 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lockweave.queries.catalog import all_queries
+from lockweave.streaming.job import STATE_ON_DISK
 from tests.support import AS_IF_LARGE, bag, run_sql
 
 QUERIES = all_queries()
 SETTINGS = {
     "small_dir": {},
-    "odd_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "odd_dir": {**AS_IF_LARGE, **STATE_ON_DISK, "spark.sql.session.timeZone": "America/New_York"},
     "empty_dir": {},
 }
 
