@@ -61,7 +61,8 @@ class DeadlockRegistry:
             "src", "dst", "first_seen", f"commit > {reflected} AS changed"
         )
         changed = self.edges.written(after=reflected, before=end)
-        if reflected >= 0 and changed.count() < _LOCAL_CHANGE * self.edges.written(before=end).count():
+        stored = self.edges.written(before=end)
+        if reflected >= 0 and changed.count() < _LOCAL_CHANGE * stored.count():
             region = edges_downstream(graph, changed.selectExpr("dst AS node"), self.max_len)
         else:
             region = checkpoint(graph)

@@ -74,7 +74,8 @@ class ResumableSearch:
 
     def _save(self, found: DataFrame, tips: DataFrame, longest: int, run: int) -> int:
         # The blank row records the run even when a stage has neither cycles nor paths.
-        rows = [self.spark.sql("SELECT 1"), found, tips.select(F.struct(*_PATH_COLUMNS).alias("path"))]
+        blank = self.spark.range(1, numPartitions=1).select()
+        rows = [blank, found, tips.select(F.struct(*_PATH_COLUMNS).alias("path"))]
         return self.stages.append(union_all(rows).withColumn("run", F.lit(run)), longest)
 
     def _stage(self, longest: int) -> DataFrame:

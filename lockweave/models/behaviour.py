@@ -22,7 +22,7 @@ _MAX_PASSES = 30
 
 
 def process_counts(events: DataFrame) -> DataFrame:
-    """Each process's ``waits`` and ``holds``, and how many resources it ``awaited`` and ``held``."""
+    """Each process's ``waits`` and ``holds``, and the resources it ``awaited`` and ``held``."""
     return pair_activity(events).groupBy("process_id").agg(
         F.sum("waits").alias("waits"),
         F.sum("holds").alias("holds"),

@@ -1,4 +1,4 @@
-"""Which resources a process will want next, judged by processes that await the same things."""
+"""Which resources a process will want next, going by processes that await the same things."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""How long a wait will last, judged by what its resource had been through when it began."""
+"""How long a wait will last, going by what its resource had been through when it began."""
 
 from datetime import datetime
 
@@ -23,7 +23,9 @@ def wait_starts(events: DataFrame) -> DataFrame:
     timeline = union_all(
         [
             dated_events(events).where("NOT is_wait").selectExpr(*PAIR, "ts", f"{_HOLD} AS kind"),
-            pairs.selectExpr(*PAIR, "first_wait ts", f"{_START} kind", "granted_at", "wait_seconds"),
+            pairs.selectExpr(
+                *PAIR, "first_wait AS ts", f"{_START} AS kind", "granted_at", "wait_seconds"
+            ),
             pairs.dropna().selectExpr(*PAIR, "granted_at ts", f"{_GRANT} kind", "wait_seconds"),
         ]
     )

@@ -33,8 +33,9 @@ def co_awaited_resources(waits: DataFrame, min_shared: int = 3) -> DataFrame:
     """
     known = with_key_count(measure(waits), "resource_id", "waiters", min_shared)
     known = with_key_count(known, "process_id", "demand", 2)
+    by_demand = [F.desc("demand"), "process_id"]
     most_demanding = (
-        first_per_key(known.frame, ["resource_id"], [F.desc("demand"), "process_id"], min_shared - 1)
+        first_per_key(known.frame, ["resource_id"], by_demand, min_shared - 1)
         .groupBy("resource_id")
         .agg(F.sort_array(F.collect_list("process_id")).alias("aside"))
     )
@@ -153,7 +154,7 @@ def frequent_resource_sets(
 
 
 def _similar_families(items: Measured, min_jaccard: float) -> DataFrame:
-    """Pairs of different sets, given as ``(family, size, resource_id)``, that are similar enough."""
+    """The similar pairs among different sets, given as ``(family, size, resource_id)``."""
     floor = min_jaccard - _SLACK
 
     def rarest(rows: DataFrame, history: History) -> DataFrame:

@@ -142,7 +142,8 @@ def group_shapes(groups: DataFrame, edges: DataFrame, depth: int = SHAPE_DEPTH)
     colours = members.frame.withColumn("colour", node_kind("node"))
     for _ in range(depth):
         current = measure(colours)
-        around = splittable_join(inner, current.frame, ["node"], right_fits=current.fits_broadcast())
+        fits = current.fits_broadcast()
+        around = splittable_join(inner, current.frame, ["node"], right_fits=fits)
         itself = current.frame.selectExpr("*", "node AS viewer", "'self' AS side")
         colours = (
             around.unionByName(itself)
@@ -229,7 +230,8 @@ def _admit(wishes: DataFrame, volumes: Measured, total: int) -> DataFrame:
     number of classes, the most closely tied first, and each must pay after those ahead are in.
     A community that is itself leaving admits nobody.
     """
-    queued = wishes.withColumn("class", F.expr("int(4 * log2(volume / weight)) * 8 + (hash(node) & 7)"))
+    looseness = "int(4 * log2(volume / weight))"
+    queued = wishes.withColumn("class", F.expr(f"{looseness} * 8 + pmod(hash(node), 8)"))
     closed = wishes.selectExpr("node AS part", "-1 AS class", f"{2 * total}L AS volume")
     ahead = F.sum("volume").over(Window.partitionBy("part").orderBy("class"))
     queues = (

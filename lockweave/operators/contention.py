@@ -77,7 +77,8 @@ def resource_tenures(events: DataFrame) -> DataFrame:
 
     def tenures(rows: DataFrame, history: History) -> DataFrame:
         rows = history.look_back(rows, previous=(F.max, F.struct("ts", "event_id", "process_id")))
-        rows = rows.withColumn("takes_over", F.expr("bigint(NOT process_id <=> previous.process_id)"))
+        takes_over = ~F.col("process_id").eqNullSafe(F.col("previous.process_id"))
+        rows = rows.withColumn("takes_over", takes_over.cast("long"))
         rows = history.look_back(rows, turns=(F.sum, "takes_over"))
         # A hold that takes over also goes to the turn before it, to tell when that one ended.
         return (
@@ -122,7 +123,7 @@ def peak_queue_depth(events: DataFrame) -> DataFrame:
 
 
 def contention_episodes(events: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Runs of WAITs on a resource, by two or more processes, without a longer pause than the gap."""
+    """Runs of WAITs on a resource, by two or more processes, with no pause longer than the gap."""
 
     def episodes(rows: DataFrame, history: History) -> DataFrame:
         rows = history.look_back(rows, previous=(F.max, "ts"))
@@ -152,7 +153,8 @@ def contention_spikes(
     )
     # However busy a resource is, it brings one row per hour to this window.
     hour_number = F.floor(to_micros("hour_start") / (HOUR * 1e6))
-    before = Window.partitionBy("resource_id").orderBy(hour_number).rangeBetween(-lookback_hours, -1)
+    by_hour = Window.partitionBy("resource_id").orderBy(hour_number)
+    before = by_hour.rangeBetween(-lookback_hours, -1)
     compared = hourly.withColumn("prior_waits", F.coalesce(F.sum("waits").over(before), F.lit(0)))
     return compared.where(
         f"waits >= {min_waits} AND waits * {lookback_hours} > prior_waits * {factor}"

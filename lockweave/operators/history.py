@@ -54,7 +54,8 @@ def current_edges(events: DataFrame) -> DataFrame:
         )
     )
     waiting = pairs.where("hold IS NULL OR waited_at > hold.ts").select(*PAIR)
-    holding = pairs.where("hold IS NOT NULL").groupBy("resource_id").agg(F.max_by("process_id", "hold"))
+    held = pairs.where("hold IS NOT NULL")
+    holding = held.groupBy("resource_id").agg(F.max_by("process_id", "hold"))
     return waiting.toDF(*EDGE).unionByName(holding.toDF(*EDGE))
 
 

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for when exact answers cost more than they are worth."""
+"""Estimates from small, mergeable summaries, for when an exact answer is not worth its cost."""
 
 import math
 from collections.abc import Sequence

@@ -69,7 +69,7 @@ class History:
         carried = chunk_totals.select(
             *group,
             F.struct(
-                *(total(name).over(earlier_chunks).alias(name) for name, (total, _) in totals.items())
+                *(agg(name).over(earlier_chunks).alias(name) for name, (agg, _) in totals.items())
             ).alias("_carried"),
         )
         # At most one row per range partition, plus one per hot key.

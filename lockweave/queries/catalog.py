@@ -19,7 +19,17 @@ from lockweave.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (graph, deadlocks, structure, contention, logs, maintenance, estimates, predictions, streams)
+TOPICS = (
+    graph,
+    deadlocks,
+    structure,
+    contention,
+    logs,
+    maintenance,
+    estimates,
+    predictions,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

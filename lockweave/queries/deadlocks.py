@@ -69,7 +69,7 @@ def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deadlock_resource_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each resource on a cycle: how many cycles, how many processes caught, how many waiters."""
+    """For each resource on a cycle: its cycles, the processes that they catch, and its waiters."""
     edges = inputs.saved_edges(spark, data_dir)
     return deadlocks.resource_impact(find_cycles(edges), edges)
 

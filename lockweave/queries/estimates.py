@@ -39,7 +39,7 @@ def approx_upstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_new_edge_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which edges of the next delivery are certainly new, judged by a stored Bloom filter."""
+    """Which edges of the next delivery are certainly new, going by a stored Bloom filter."""
     path = scratch_path(spark, "edge-filter")
     summaries.store_edge_filter(inputs.timed_edges(spark, data_dir), path)
     delivered = distinct_edges(event_edges(inputs.next_delivery(spark, data_dir)))

@@ -70,7 +70,7 @@ class CommitTable:
 
     def written(self, after: int = -1, before: int | None = None) -> DataFrame:
         """The rows of a range of commits, superseded ones included. This needs no shuffle."""
-        folders = [folder for number, folder in self._live_commits(before).items() if number > after]
+        folders = [path for number, path in self._live_commits(before).items() if number > after]
         return self._scan(folders).where(F.col("commit") > after)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:

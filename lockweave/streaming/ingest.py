@@ -86,7 +86,9 @@ class EdgeUpsert(StreamJob):
     A batch writes only the edges that it changed.
     """
 
-    SCHEMA = "src string, dst string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint"
+    SCHEMA = (
+        "src string, dst string, first_seen timestamp_ntz, last_seen timestamp_ntz, events bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -118,10 +120,12 @@ class GraphDashboard(StreamJob):
     touched. A snapshot costs as much as its batch, not as much as the graph.
     """
 
+    SCHEMA = "metric string, pos bigint, node string, value bigint"
+
     def __init__(self, spark: SparkSession, folder: str, top: int = graph.TOP_PLACES):
         super().__init__(spark, folder)
         self.top = top
-        self.snapshot = self.table("snapshot", "metric string, pos bigint, node string, value bigint")
+        self.snapshot = self.table("snapshot", self.SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         new_edges = graph.distinct_edges(event_edges(stream))
@@ -130,7 +134,8 @@ class GraphDashboard(StreamJob):
             "stack(2, src, true, dst, false) AS (node, leaves)", "current_timestamp() AS batch"
         )
         # Every edge is also counted under the empty id, which no node has, to give their total.
-        counted = ends.withColumn("node", F.expr("explode(if(leaves, array(node, ''), array(node)))"))
+        counted_under = F.expr("if(leaves, array(node, ''), array(node))")
+        counted = ends.withColumn("node", F.explode(counted_under))
         touched = counted.groupBy("node").agg(
             F.expr("count_if(NOT leaves) AS in_degree"),
             F.expr("count_if(leaves) AS out_degree"),

@@ -1,4 +1,4 @@
-"""Streaming jobs that judge each wait once nothing that bears on it can still arrive.
+"""Streaming jobs that decide on each wait once nothing that bears on it can still arrive.
 
 Their state is a table of the recent events rather than an entry per process or resource. It can
 then be pre-aggregated and split like any batch input when one key draws most of the traffic.
@@ -95,7 +95,8 @@ class WaitTimeouts(SettlingJob):
         in_spell = F.col("previous.held").eqNullSafe(False)
         rows = rows.withColumn("opening", F.when(is_wait & ~in_spell, ts))
         rows = history.look_back(rows, opened=(F.max, "opening"))
-        rows = rows.where(is_wait | in_spell).withColumn("waited_from", F.coalesce("opening", "opened"))
+        rows = rows.withColumn("waited_from", F.coalesce("opening", "opened"))
+        rows = rows.where(is_wait | in_spell)
         in_time = is_wait & (ts <= F.col("waited_from") + self.timeout)
         return rows.groupBy(*PAIR, "waited_from").agg(
             F.coalesce(F.max("alerted"), F.count_if(in_time)).alias("attempts"),
@@ -107,7 +108,9 @@ class WaitTimeouts(SettlingJob):
 class LockConflicts(SettlingJob):
     """Matches each WAIT with the other processes that logged a HOLD shortly before it."""
 
-    SCHEMA = "event_id bigint, holder string, waiter string, resource_id string, held_at timestamp_ntz"
+    SCHEMA = (
+        "event_id bigint, holder string, waiter string, resource_id string, held_at timestamp_ntz"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 60):
         super().__init__(spark, folder)
@@ -121,7 +124,7 @@ class LockConflicts(SettlingJob):
             "resource_id", slot.alias("slot"), "event_id", F.col("process_id").alias("waiter"), "ts"
         )
         holds = events.frame.where("NOT is_wait")
-        # A hold can matter only in its own slot of time and the next, which makes this an equi-join.
+        # A hold matters only in its own slot of time and the next, which makes this an equi-join.
         reach = holds.select(
             "resource_id",
             F.explode(F.array(slot, slot + within)).alias("slot"),

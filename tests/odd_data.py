@@ -1,4 +1,4 @@
-"""A small set of datasets full of awkward cases. All of it, damage included, is made up for tests."""
+"""Small datasets full of awkward cases. All of it, the damage included, is made up for tests."""
 
 import random
 from datetime import datetime
@@ -38,11 +38,12 @@ def _shapes():
         edges += [*ring(*nodes), (f"Pbehind{size}", nodes[1])]
     for index in range(3):
         for side in "ab":
-            edges += [(f"Pd{index}", f"Rd{index}{side}"), (f"Rd{index}{side}", f"Pd{(index + 1) % 3}")]
+            resource = f"Rd{index}{side}"
+            edges += [(f"Pd{index}", resource), (resource, f"Pd{(index + 1) % 3}")]
     chain = alternating(31, "chain")
     edges += [*zip(chain, chain[1:]), ("Pd0", "Rchain21"), ("P26_0", "Rd0a")]
     edges += ring("job1", "lockA", "p2", "lockB") + ring("P99", "R1", "P100", "R2")
-    edges += ring("P\U0001f512", "R'\"\\", "P～", "R,;") + ring("Pé", "R007", "P\xe9", "R7")
+    edges += ring("P\U0001f512", "R'\"\\", "P\uff5e", "R,;") + ring("Pe\u0301", "R007", "P\xe9", "R7")
     edges += ring("Pk", "Rk") + ring("Pk\x01", "Rk")
     events = as_events(edges, second=100, step=7)
     again = ring("P99", "R1", "P100", "R2")
@@ -121,15 +122,16 @@ def _next_delivery():
 
 def _log_lines(rows):
     names = ("a.log", "b c+d%41.log", "_hidden", "007")
-    separators = (" ", "\t", "  ", "\xa0", " ", "\x1f", "\x85", " ")
+    separators = (" ", "\t", "  ", "\xa0", "\u2003", "\x1f", "\x85", "\u2028")
     lines = []
     for index, (_, ts, *fields, _) in enumerate(rows):
         tokens = [*(str(ts).split() if ts else ("no", "time")), *filter(None, fields)]
         separator = separators[index % len(separators)]
         extra = f"{separator}extra" * (index % 7 == 0)
-        lines.append((names[index // 5 % 4], separator * (index % 2) + separator.join(tokens) + extra))
-    lines += [("junk.log", line) for line in ("", " \t", "a,b,WAIT,P1,R1", "a b WAIT P1​R1")]
-    dates = ("2026-02-29", "2024-02-29", "0000-01-01", "1582-10-10", "2026-2-01", "٢026-02-01")
+        indent = separator * (index % 2)
+        lines.append((names[index // 5 % 4], indent + separator.join(tokens) + extra))
+    lines += [("junk.log", line) for line in ("", " \t", "a,b,WAIT,P1,R1", "a b WAIT P1\u200bR1")]
+    dates = ("2026-02-29", "2024-02-29", "0000-01-01", "1582-10-10", "2026-2-01", "\u0662026-02-01")
     lines += [("a.log", f"{date} 00:00:00 WAIT Pf Rf") for date in dates]
     lines += [("a.log", f"2026-02-01 {t} hold Pf Rf") for t in ("24:00:00", "23:59:60", "1:00:00")]
     return [(3 * index, name, line) for index, (name, line) in enumerate(lines)]

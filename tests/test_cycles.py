@@ -29,7 +29,8 @@ def diamonds(processes):
 @pytest.mark.parametrize("max_len", [2, 3, 4, 7, 25])
 def test_exact_search_equals_brute_force(spark, max_len):
     edges = brute_force.random_islands(seed=max_len, edges=24)
-    assert found(find_cycles(edge_frame(spark, edges), max_len)) == brute_force.cycles(edges, max_len)
+    expected = brute_force.cycles(edges, max_len)
+    assert found(find_cycles(edge_frame(spark, edges), max_len)) == expected
 
 
 def test_lone_rings_of_every_length_are_found_up_to_the_bound(spark):
@@ -76,7 +77,8 @@ def test_pruned_search_finishes_where_listing_everything_could_not(spark):
 
 def test_scopes_are_separate_graphs(spark):
     square = ring("P1", "R1", "P2", "R2")
-    rows = [("whole", *edge) for edge in square] + [(f"half{i % 2}", *e) for i, e in enumerate(square)]
+    rows = [("whole", *edge) for edge in square]
+    rows += [(f"half{index % 2}", *edge) for index, edge in enumerate(square)]
     cycles = find_cycles(frame(spark, rows, "host string, src string, dst string"), by=["host"])
     assert rows_of(cycles) == [("whole", ("P1", "R1", "P2", "R2"))]
 

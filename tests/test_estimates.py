@@ -38,7 +38,9 @@ def test_graph_size_of_nothing_is_a_row_of_zeros(spark, empty_dir):
 def test_heavy_resources_among_more_ids_than_the_sketch_has_counters(spark):
     resource = """CASE WHEN id % 3 = 1 THEN 'Rhot' WHEN id % 198 = 0 THEN 'Rover'
                        WHEN id % 252 = 2 THEN 'Runder' ELSE concat('R', id) END"""
-    events = spark.range(99_000).selectExpr("'wait' level", "'P' process_id", f"{resource} resource_id")
+    events = spark.range(99_000).selectExpr(
+        "'wait' AS level", "'P' AS process_id", f"{resource} AS resource_id"
+    )
     assert sorted(rows_of(sketches.heavy_resources(events))) == [
         ("Rhot", pytest.approx(33_000, abs=99), 99_000),
         ("Rover", pytest.approx(500, abs=99), 99_000),

@@ -103,7 +103,8 @@ def test_search_resumes_from_whole_stages_only(spark, tmp_path):
     search().run(stop_at=6)
     search().run()
 
-    runs = {nodes: 1 + (len(nodes) > 5) + (len(nodes) > 6) for nodes in brute_force.cycles(edges, 12)}
+    cycles = brute_force.cycles(edges, 12)
+    runs = {nodes: 1 + (len(nodes) > 5) + (len(nodes) > 6) for nodes in cycles}
     assert bag(search().cycles()) == Counter(runs.items())
     files = sorted(tmp_path.rglob("*"))
     search().run()

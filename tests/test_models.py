@@ -32,14 +32,14 @@ def altered(data_dir, folder, **statements):
     return write_datasets(folder, **rows)
 
 
-def test_hang_risk_ranks_later_hangs_first_without_seeing_their_verdicts(spark, medium_dir, tmp_path):
+def test_hang_risk_ranks_later_hangs_first_without_their_verdicts(spark, medium_dir, tmp_path):
     risks = predictions.hang_risk_model(spark, medium_dir)
     area, scored, due = figures(
         medium_dir,
-        f"""WITH judged AS (FROM risks JOIN process_outcomes USING (process_id))
+        f"""WITH known AS (FROM risks JOIN process_outcomes USING (process_id))
         SELECT avg((sign(a.risk - b.risk) + 1) / 2), (SELECT count(*) FROM risks),
                (SELECT count(*) FROM process_outcomes WHERE ended_at >= {CUTOFF})
-        FROM judged a, judged b WHERE a.hung AND NOT b.hung""",
+        FROM known a, known b WHERE a.hung AND NOT b.hung""",
         risks=risks,
     )
     assert area >= 0.75 and scored == due
@@ -48,7 +48,7 @@ def test_hang_risk_ranks_later_hangs_first_without_seeing_their_verdicts(spark,
         medium_dir,
         tmp_path,
         lock_events="FROM lock_events ORDER BY process_id",
-        process_outcomes=f"SELECT * REPLACE (hung = (ended_at < {CUTOFF}) AS hung) FROM process_outcomes",
+        process_outcomes=f"FROM process_outcomes SELECT #1, #2, hung = (ended_at < {CUTOFF})",
     )
     assert bag(predictions.hang_risk_model(spark, flipped)) == bag(risks)
 
@@ -66,7 +66,8 @@ def test_wait_times_beat_the_median_and_ignore_the_future(spark, medium_dir, tmp
     )
     assert error <= 0.9 * baseline
 
-    cut = altered(medium_dir, tmp_path, lock_events="FROM lock_events WHERE ts < '2026-02-25 12:00'")
+    until_noon = "FROM lock_events WHERE ts < '2026-02-25 12:00'"
+    cut = altered(medium_dir, tmp_path, lock_events=until_noon)
     earlier = bag(predictions.wait_time_model(spark, cut))
     assert earlier and earlier < bag(predicted)
 
@@ -108,7 +109,8 @@ def test_needs_beat_plain_popularity(spark, medium_dir):
 
 
 def test_needs_are_complete_even_for_a_process_that_awaits_nearly_everything(spark):
-    pairs = [(p, f"R{n:04}") for p, count in (("Pall", 1102), ("Pmost", 1100)) for n in range(count)]
+    awaited = {"Pall": 1102, "Pmost": 1100}
+    pairs = [(process, f"R{n:04}") for process, count in awaited.items() for n in range(count)]
     waits = frame(spark, [*pairs, ("Pone", "R0000")], "process_id string, resource_id string")
     assert sorted(rows_of(needs.predict_needs(waits))) == [
         ("Pmost", 1, "R1100"),
@@ -142,7 +144,8 @@ def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_dir):
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_few_distinct_points_get_a_cluster_each(spark, distinct):
-    counts = spark.range(20).selectExpr(*(f"id % {distinct} AS {name}" for name in behaviour.COUNTS))
+    columns = (f"id % {distinct} AS {name}" for name in behaviour.COUNTS)
+    counts = spark.range(20).selectExpr(*columns)
     assigned = behaviour.behaviour_clusters(counts).select("waits", "cluster").distinct()
     assert sorted(rows_of(assigned)) == [(value, value) for value in range(distinct)]
 

@@ -13,7 +13,7 @@ from lockweave.plans.ordering import numbered, scan_in_order
 from lockweave.queries import contention, graph
 from tests.support import AS_IF_LARGE, bag, frame, rows_of, settings
 
-SPLITTING = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16", "spark.lockweave.hotKeyRows": "50"}
+SPLITTING = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16", "spark.lockweave.hotKeyRows": "50"}
 
 
 def skewed(spark, rows):
