@@ -19,7 +19,7 @@ from lockweave.operators import graph
 from lockweave.operators.cycles import find_cycles
 from lockweave.operators.deadlocks import cycle_formation, deadlock_timeline, deadlocked_processes
 from lockweave.operators.logs import line_edges
-from lockweave.plans.checkpoints import checkpoint, measure, scratch_path, union_all
+from lockweave.plans.checkpoints import checkpoint, measure, union_all
 from lockweave.plans.ordering import numbered
 from lockweave.sources import files
 
@@ -51,12 +51,13 @@ class Report:
             shared_line = (spark.sql("SELECT '' AS line"), "\n")
         head, tail = self.lines.where(place < first), self.lines.where(place >= last)
 
-        parts = []
-        for rows, separator in [(head, "\n"), shared_line, (tail, "\n")]:
-            folder = scratch_path(spark, "report-part")
-            rows.select("line").write.text(folder, compression="none", lineSep=separator)
-            parts += files.part_files(spark, folder)
-        files.publish_joined(spark, parts, path)
+        with files.temporary_folder(spark) as scratch:
+            parts = []
+            for index, (rows, separator) in enumerate([(head, "\n"), shared_line, (tail, "\n")]):
+                folder = f"{scratch}/{index}"
+                rows.select("line").write.text(folder, compression="none", lineSep=separator)
+                parts += files.part_files(spark, folder)
+            files.publish_joined(spark, parts, path)
 
 
 def build_report(

@@ -33,6 +33,9 @@ RANKS_PER_DEGREE = 65_536
 # shuffle is worth more effort than one that is broadcast.
 _ENOUGH_WHEN_BROADCAST = 0.55
 _ENOUGH_WHEN_SHUFFLED = 0.85
+# Beyond this mean degree at a link's quieter end, or this many paths to a link, it is a tangle.
+_ORDINARY_BRANCHING = 5
+_ORDINARY_PATHS_PER_LINK = 50
 _PRUNED_PATHS_PER_TASK = 4000
 
 
@@ -68,29 +71,23 @@ def find_cycles_pruned(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFr
     """
     _check_length(max_len)
     links = measure(linked_pairs(edges))
-    core = trim(links)
-    steps = core_edges(core.frame).toDF("head", "next")
-    paths = steps.selectExpr("head AS root", "next AS head", "array(head, next) AS nodes")
-    fits = _steps_fit(core)
-    stride = HOPS_PER_CHECKPOINT if fits else 1
+    return two_node_cycles(links.frame).unionByName(_search_pruned(trim(links), max_len))
 
-    found, open_paths = [two_node_cycles(links.frame)], core.rows
-    for done in range(1, max_len, stride):
-        if fits:
-            # The paths from one root compete only with each other, so one shuffle serves all hops.
-            tasks = open_paths // _PRUNED_PATHS_PER_TASK + 1
-            paths = paths.repartition(min(tasks, shuffle_partitions(edges.sparkSession)), "root")
-            for _ in range(min(stride, max_len - done)):
-                paths = _prune(paths.join(F.broadcast(steps), "head", "left"))
-        else:
-            paths = _prune(splittable_join(paths, steps, ["head"]))
-        grown = measure(paths, open=F.count("head"))
-        closed = grown.frame.where("head IS NULL")
-        found.append(closed.select(from_smallest_node("nodes").alias("nodes")))
-        paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
-        if not open_paths:
-            break
-    return union_all(found).distinct()
+
+def find_covering_cycles(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
+    """Enough cycles to show every deadlocked node, for when only those nodes matter.
+
+    The exact search is the cheaper one on ordinary graphs; the pruned one takes over in tangles.
+    """
+    _check_length(max_len)
+    links = measure(linked_pairs(edges))
+    core = trim(links)
+    try:
+        paths = search_paths(core, max_len, max_paths=_ORDINARY_PATHS_PER_LINK * links.rows)
+        longer = close_paths(paths, 3, max_len)
+    except TooManyPaths:
+        longer = _search_pruned(core, max_len)
+    return two_node_cycles(links.frame).unionByName(longer)
 
 
 def two_node_cycles(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +115,7 @@ def trim_once(links: Measured, by: Sequence[str] = ()) -> Measured:
     for end in ("low", "high"):
         ranks = passable.toDF(*by, end, f"{end}_rank")
         kept = splittable_join(kept, ranks, [*by, end], right_fits=fits)
-    return measure(kept)
+    return measure(kept, branching=F.expr(f"avg(least(low_rank, high_rank)) / {RANKS_PER_DEGREE}"))
 
 
 def trim(links: Measured, by: Sequence[str] = ()) -> Measured:
@@ -204,10 +201,13 @@ def search_paths(
     """The paths that can be half of a cycle, from all roots or those that pass ``roots``."""
     steps = search_steps(core.frame, by)
     tips = first_hops(steps, by) if roots is None else first_hops(steps, by).where(roots)
+    if not core.rows:
+        return tips
     fits = _steps_fit(core)
-    steps, stride = (F.broadcast(steps), HOPS_PER_CHECKPOINT) if fits else (steps, 1)
-    paths, held = [tips], 0
-    last = hops_for(max_len) if core.rows else 0
+    steps = F.broadcast(steps) if fits else steps
+    # Where paths multiply quickly, they are counted and spread out again after every hop.
+    stride = HOPS_PER_CHECKPOINT if fits and core.metrics["branching"] < _ORDINARY_BRANCHING else 1
+    paths, held, last = [tips], 0, hops_for(max_len)
     for done in range(1, last, stride):
         goal = min(done + stride, last)
         grown = measure(
@@ -252,6 +252,31 @@ def _steps_fit(core: Measured) -> bool:
     return core.fits_broadcast(copies=4)
 
 
+def _search_pruned(core: Measured, max_len: int) -> DataFrame:
+    """The cycles of three or more nodes that :func:`find_cycles_pruned` returns."""
+    steps = core_edges(core.frame).toDF("head", "next")
+    paths = steps.selectExpr("head AS root", "next AS head", "array(head, next) AS nodes")
+    fits = _steps_fit(core)
+    stride = HOPS_PER_CHECKPOINT if fits else 1
+    seen, open_paths = [paths.limit(0)], core.rows
+    for done in range(1, max_len, stride):
+        if not open_paths:
+            break
+        if fits:
+            # The paths from one root compete only with each other, so one shuffle serves all hops.
+            tasks = open_paths // _PRUNED_PATHS_PER_TASK + 1
+            paths = paths.repartition(min(tasks, shuffle_partitions(paths.sparkSession)), "root")
+            for _ in range(min(stride, max_len - done)):
+                paths = _prune(paths.join(F.broadcast(steps), "head", "left"))
+        else:
+            paths = _prune(splittable_join(paths, steps, ["head"]))
+        grown = measure(paths, open=F.count("head"))
+        seen.append(grown.frame)
+        paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
+    closed = union_all(seen).where("head IS NULL AND size(nodes) > 2")
+    return closed.select(from_smallest_node("nodes").alias("nodes")).distinct()
+
+
 def _prune(moves: DataFrame) -> DataFrame:
     """Make each move, keeping one path per root and head. Cycles have no head and all stay."""
     return (

@@ -48,9 +48,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def spooled(frame: DataFrame, spark: SparkSession) -> DataFrame:
-    """Write a frame to the shared folder as Parquet and read it back in the given session."""
-    path = scratch_path(spark, "spool")
+def spooled(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    """Write a frame to a new path as Parquet and read it back in the given session."""
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -63,7 +62,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     # A checkpoint inherits its plan's size estimate, and joins multiply estimates, so in a long
     # loop that number alone would come to dominate planning time. Files start it afresh.
     if _HUGE_ESTIMATE.search(saved._jdf.queryExecution().analyzed().stats().toString()):
-        return spooled(saved, spark)
+        return spooled(saved, spark, scratch_path(spark, "spool"))
     return saved
 
 

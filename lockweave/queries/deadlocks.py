@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockweave.operators import deadlocks, graph, history
-from lockweave.operators.cycles import find_cycles, find_cycles_pruned
+from lockweave.operators.cycles import find_covering_cycles, find_cycles, find_cycles_pruned
 from lockweave.operators.deadlocks import spell_cycles
 from lockweave.plans.checkpoints import checkpoint
 from lockweave.queries import inputs
@@ -27,7 +27,8 @@ def cycle_counts_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deadlocked_processes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processes that lie on a cycle."""
-    return deadlocks.deadlocked_processes(_cycles(spark, data_dir))
+    cycles = find_covering_cycles(inputs.timed_edges(spark, data_dir))
+    return deadlocks.deadlocked_processes(cycles)
 
 
 def cycle_formation(spark: SparkSession, data_dir: str) -> DataFrame:

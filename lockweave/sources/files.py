@@ -1,10 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from lockweave.plans.checkpoints import scratch_path
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -34,6 +37,18 @@ def part_files(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared scratch space, and remove it again afterwards."""
+    folder = scratch_path(spark, "temporary")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def publish_joined(spark: SparkSession, parts: Iterable[str], path: str) -> None:
     """Join files into one at ``path``. An earlier file there stays whole until the new one is.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lockweave.plans.checkpoints import is_local, spooled
+from lockweave.sources.files import temporary_folder
 from lockweave.sources.tables import CommitTable
 
 # Keeps state outside the heap and uploads only its changes, so that it may grow with the graph.
@@ -65,7 +66,12 @@ class StreamJob(ABC):
         Such a batch must be computed exactly once, and its session has adaptive execution, and
         with it skew handling, switched off.
         """
-        return lambda batch, number: process(spooled(batch, self.spark), number)
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with temporary_folder(self.spark) as folder:
+                process(spooled(batch, self.spark, f"{folder}/batch"), number)
+
+        return handle
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

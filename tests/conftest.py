@@ -11,7 +11,9 @@ from tests.support import write_datasets
 SMALL_INPUT_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+    ),
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.codegen.wholeStage": "false",

@@ -43,7 +43,8 @@ def _shapes():
     chain = alternating(31, "chain")
     edges += [*zip(chain, chain[1:]), ("Pd0", "Rchain21"), ("P26_0", "Rd0a")]
     edges += ring("job1", "lockA", "p2", "lockB") + ring("P99", "R1", "P100", "R2")
-    edges += ring("P\U0001f512", "R'\"\\", "P\uff5e", "R,;") + ring("Pe\u0301", "R007", "P\xe9", "R7")
+    edges += ring("P\U0001f512", "R'\"\\", "P\uff5e", "R,;")
+    edges += ring("Pe\u0301", "R007", "P\xe9", "R7")
     edges += ring("Pk", "Rk") + ring("Pk\x01", "Rk")
     events = as_events(edges, second=100, step=7)
     again = ring("P99", "R1", "P100", "R2")

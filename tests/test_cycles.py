@@ -3,7 +3,12 @@ from collections import Counter
 import pytest
 
 from lockweave.operators import deadlocks
-from lockweave.operators.cycles import TooManyPaths, find_cycles, find_cycles_pruned
+from lockweave.operators.cycles import (
+    TooManyPaths,
+    find_covering_cycles,
+    find_cycles,
+    find_cycles_pruned,
+)
 from lockweave.operators.paths import edges_downstream, simple_paths
 from tests import brute_force
 from tests.support import alternating, bag, edge_frame, frame, ring, rows_of
@@ -70,9 +75,11 @@ def test_pruned_search_keeps_few_cycles_but_every_deadlocked_node(spark):
     assert set().union(*pruned) == set().union(*exact)
 
 
-def test_pruned_search_finishes_where_listing_everything_could_not(spark):
-    edges = [edge for p in range(12) for r in range(12) for edge in ring(f"P{p}", f"R{r}")]
-    assert max(map(len, found(find_cycles_pruned(edge_frame(spark, edges))))) == 24
+def test_deadlocked_nodes_are_found_where_listing_every_cycle_could_not_finish(spark):
+    tangle = [edge for p in range(12) for r in range(12) for edge in ring(f"P{p}", f"R{r}")]
+    tangle += ring("R0", *alternating(23, "far"))
+    cycles = find_covering_cycles(edge_frame(spark, tangle + ring("R1", *alternating(25, "long"))))
+    assert set().union(*found(cycles)) == brute_force.nodes_of(tangle)
 
 
 def test_scopes_are_separate_graphs(spark):
