@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lockweave.functions.hashing import multiset_digest
 from lockweave.functions.ids import node_kind
-from lockweave.operators.graph import EDGE, degrees, linked_pairs
+from lockweave.operators.graph import EDGE, degrees, label_ends, linked_pairs
 from lockweave.operators.propagation import Flow, TooManyValues, propagate
 from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
 from lockweave.plans.joins import splittable_join
@@ -16,15 +16,6 @@ from lockweave.plans.joins import splittable_join
 SHAPE_DEPTH = 3
 
 
-def label_ends(edges: DataFrame, labels: Measured, how: str = "inner") -> DataFrame:
-    """Join a table keyed by ``node`` to both ends of the edges, as ``src_*`` and ``dst_*``."""
-    fits = labels.fits_broadcast()
-    for end in EDGE:
-        names = [end if name == "node" else f"{end}_{name}" for name in labels.frame.columns]
-        edges = splittable_join(edges, labels.frame.toDF(*names), [end], how, right_fits=fits)
-    return edges
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component_id, component_size)``, ignoring direction. Edges may repeat.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.functions.rings import from_smallest_node
-from lockweave.operators.graph import linked_pairs
+from lockweave.operators.graph import linked_pairs, passable_nodes
 from lockweave.plans.checkpoints import Measured, measure, shuffle_partitions, union_all
 from lockweave.plans.joins import splittable_join
 
@@ -96,21 +96,13 @@ def two_node_cycles(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def trim_once(links: Measured, by: Sequence[str] = ()) -> Measured:
-    """Keep the links between nodes that a path can enter from one node and leave for another.
+    """Keep the links between passable nodes.
 
     Adds ``low_rank`` and ``high_rank``: the node's degree, with ties scattered by a hash so that
     ids in sequence along a ring do not make every node walk all of it.
     """
-    scatter = f"pmod(hash(node), {RANKS_PER_DEGREE})"
-    passable = (
-        links.frame.selectExpr(
-            *by, "stack(2, low, up, down, high, down, up) AS (node, leaves, enters)"
-        )
-        .groupBy(*by, "node")
-        .agg(F.expr("count(1) AS degree"), F.expr("bool_or(leaves) AND bool_or(enters) AS through"))
-        .where("through AND degree > 1")
-        .selectExpr(*by, "node", f"degree * {RANKS_PER_DEGREE} + {scatter} AS rank")
-    )
+    rank = f"degree * {RANKS_PER_DEGREE} + pmod(hash(node), {RANKS_PER_DEGREE})"
+    passable = passable_nodes(links.frame, by).selectExpr(*by, "node", rank)
     kept, fits = links.frame.drop("low_rank", "high_rank"), links.fits_broadcast()
     for end in ("low", "high"):
         ranks = passable.toDF(*by, end, f"{end}_rank")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lockweave.functions.ids import is_process, is_resource, node_kind
 from lockweave.functions.rings import spelled
+from lockweave.plans.checkpoints import Measured
+from lockweave.plans.joins import splittable_join
 from lockweave.plans.ordering import first_per_key, split_hot_keys
 
 EDGE = ("src", "dst")
@@ -40,6 +42,26 @@ def linked_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def passable_nodes(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(node, degree)`` where a path can enter from one neighbour and leave for another."""
+    return (
+        links.selectExpr(*by, "stack(2, low, up, down, high, down, up) AS (node, leaves, enters)")
+        .groupBy(*by, "node")
+        .agg(F.expr("count(1) AS degree"), F.expr("bool_or(leaves) AND bool_or(enters) AS through"))
+        .where("through AND degree > 1")
+        .drop("through")
+    )
+
+
+def label_ends(edges: DataFrame, labels: Measured, how: str = "inner") -> DataFrame:
+    """Join a table keyed by ``node`` to both ends of the edges, as ``src_*`` and ``dst_*``."""
+    fits = labels.fits_broadcast()
+    for end in EDGE:
+        names = [end if name == "node" else f"{end}_{name}" for name in labels.frame.columns]
+        edges = splittable_join(edges, labels.frame.toDF(*names), [end], how, right_fits=fits)
+    return edges
+
+
 def graph_nodes(edges: DataFrame) -> DataFrame:
     """Every ``node`` at either end of an edge, with its ``kind``."""
     nodes = edges.select(F.explode(F.array(*EDGE)).alias("node")).distinct()

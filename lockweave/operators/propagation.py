@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from lockweave.plans.checkpoints import Measured, measure, union_all
 from lockweave.plans.joins import splittable_join
 
+# Longer than any real path. Lengths stop here, as links that go around a ring keep doubling.
+ENDLESS = 2**61
+
 
 class TooManyValues(RuntimeError):
     """A propagation has outgrown the budget that it was given."""
@@ -37,6 +40,14 @@ class Flow:
     on_loop: int | None = None
 
 
+def add_lengths(first: Column, second: Column) -> Column:
+    """The sum of two lengths, or :data:`ENDLESS`."""
+    return F.least(first + second, F.lit(ENDLESS))
+
+
+SHORTEST_DISTANCE = Flow(carry=add_lengths, chain=add_lengths)
+
+
 def propagate(
     links: DataFrame,
     seeds: DataFrame,

@@ -135,8 +135,10 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, T.ArrayType):
-        text = f"concat_ws(' ', CAST({value} AS array<string>))"
-        return f"16L + 8L * coalesce(array_size({value}), 0) + octet_length({text})"
+        slots = f"16L + 8L * coalesce(array_size({value}), 0)"
+        if isinstance(kind.elementType, T.NumericType):
+            return slots
+        return f"{slots} + octet_length(concat_ws(' ', CAST({value} AS array<string>)))"
     if isinstance(kind, T.MapType):
         return _bytes_sql(f"CAST({value} AS string)", T.StringType())
     return "1L" if isinstance(kind, T.BooleanType) else "8L"

@@ -8,7 +8,7 @@ import pytest
 from lockweave.operators import blocking, components, ranking, sketches
 from lockweave.operators.propagation import Flow, relaxations
 from tests import brute_force
-from tests.support import alternating, edge_frame, frame, ring, rows_of
+from tests.support import alternating, edge_frame, frame, ring, rows_of, settings
 
 
 def chain(nodes):
@@ -59,14 +59,34 @@ def test_unblock_order_where_no_node_has_a_single_way_on(spark):
     assert dict(rows_of(waves)) == brute_force.waves(ladder)
 
 
-def test_root_blockers(edges):
+def expected_root_blockers(edges):
+    distances = brute_force.distances(edges)
+    waiting = [ahead for node, ahead in distances.items() if node[0] == "P" and len(ahead) > 1]
     behind = {
-        root: [DISTANCES[p][root] for p in PROCESSES if p != root and root in DISTANCES[p]]
-        for root, reached in DISTANCES.items()
-        if len(reached) == 1
+        root: [reached[root] for reached in waiting if root in reached]
+        for root, ahead in distances.items()
+        if len(ahead) == 1
     }
-    expected = {(root, len(lengths), max(lengths)) for root, lengths in behind.items() if lengths}
-    assert set(rows_of(blocking.root_blockers(edges))) == expected
+    return {(root, len(lengths), max(lengths)) for root, lengths in behind.items() if lengths}
+
+
+def test_root_blockers(edges):
+    assert set(rows_of(blocking.root_blockers(edges))) == expected_root_blockers(EDGES)
+
+
+def test_root_blockers_are_the_same_when_paths_are_cut_at_many_hubs(spark):
+    islands = brute_force.random_islands(seed=4, islands=40, nodes=14, edges=24)
+    with settings(spark, {"spark.lockweave.hotKeyRows": "2"}):
+        found = rows_of(blocking.root_blockers(edge_frame(spark, islands)))
+    assert set(found) == expected_root_blockers(islands)
+
+
+def test_the_waiters_of_a_hub_are_not_paired_with_all_that_lies_beyond_it(spark):
+    crowd = range(10_000)
+    bow_tie = [(f"P{n}", "Rhub") for n in crowd] + [("Pholder", f"R{n}") for n in crowd]
+    with settings(spark, {"spark.lockweave.hotKeyRows": "5000"}):
+        found = rows_of(blocking.root_blockers(edge_frame(spark, [*bow_tie, ("Rhub", "Pholder")])))
+    assert set(found) == {(f"R{n}", len(crowd) + 1, 3) for n in crowd}
 
 
 def test_blocked_processes(spark, edges):
