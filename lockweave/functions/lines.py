@@ -1,5 +1,7 @@
 """The text format of a lock log: ``YYYY-MM-DD HH:MM:SS LEVEL PROCESS_ID RESOURCE_ID``."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ from lockweave.functions.ids import is_process, is_resource
 FIELDS = 5
 WAIT = "WAIT"
 HOLD = "HOLD"
+# The one letter of these words with a third form: the dotless i also has I as its capital.
+_CASES = {"I": "Ii\u0131"}
 
 # A token is a run of anything but Unicode white space and the four ASCII separator controls.
-TOKEN = r"(?U)[^\s\x1c-\x1f]+"
+# Naming printable ASCII first spares most characters the Unicode lookup.
+TOKEN = r"(?U)[!-~[^\s\x1c-\x1f]]+"
 # The written forms of a date (year 0001 or later) and of a time of day.
 DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -21,18 +26,26 @@ def tokens_of(line: Column | str) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN), 0)
 
 
-def is_lock_level(level: Column | str) -> Column:
-    """True for WAIT and HOLD in any case."""
-    return F.upper(level).isin(WAIT, HOLD)
+def has_level(value: str, *levels: str) -> Column:
+    """True where the SQL expression ``value``, in upper case, is one of the levels.
+
+    Listing the spellings is cheaper than converting every row, and the scan can apply it.
+    """
+    spellings = (
+        "".join(letters)
+        for level in levels
+        for letters in product(*(_CASES.get(letter, letter + letter.lower()) for letter in level))
+    )
+    return F.expr(f"{value} IN ({', '.join(map(repr, spellings))})")
 
 
-def format_verdict(tokens: Column) -> Column:
-    """The first rule of the format that a tokenised line breaks, or ``ok``."""
-    date, time, level, process, resource = (F.get(tokens, index) for index in range(FIELDS))
+def format_verdict(tokens: str) -> Column:
+    """The first rule of the format that the named column of tokens breaks, or ``ok``."""
+    date, time, _, process, resource = (F.get(tokens, index) for index in range(FIELDS))
     return (
         F.when(F.size(tokens) == 0, "blank")
         .when(F.size(tokens) < FIELDS, "short")
-        .when(~is_lock_level(level), "bad_level")
+        .when(~has_level(f"get({tokens}, 2)", WAIT, HOLD), "bad_level")
         .when(~date.rlike(DATE) | date.try_cast("date").isNull(), "bad_date")
         .when(~time.rlike(TIME), "bad_time")
         .when(~is_process(process) | ~is_resource(resource), "bad_id")

@@ -1,20 +1,14 @@
-"""Cutting the graph into parts: independent components, communities and groups of deadlocks."""
+"""The independent parts of the graph, found by contracting it."""
 
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.functions.hashing import multiset_digest
-from lockweave.functions.ids import node_kind
-from lockweave.operators.graph import EDGE, degrees, label_ends, linked_pairs
-from lockweave.operators.propagation import Flow, TooManyValues, propagate
-from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
+from lockweave.operators.graph import EDGE, label_ends
+from lockweave.plans.checkpoints import Measured, measure
 from lockweave.plans.joins import splittable_join
 
-SHAPE_DEPTH = 3
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component_id, component_size)``, ignoring direction. Edges may repeat.
@@ -36,210 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(parents)
         contracted = label_ends(links.frame, parents).selectExpr("src_part src", "dst_part dst")
         links = measure(contracted.where("src <> dst").select(*unordered).distinct())
-    return _name_parts(_flatten(levels)).toDF("node", "component_id", "component_size")
-
-
-def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
-    """``(node, community_id)``: connected groups that mostly lock among themselves.
-
-    Communities merge level by level until modularity rises by less than ``min_gain``. Each picks
-    the neighbour whose links it takes the largest share of, so tight groups form before a hub can
-    swallow their members. It joins that neighbour if this raises modularity, the neighbour is the
-    larger of the two, and the neighbour is not joining another itself.
-    """
-    links = measure(linked_pairs(edges).selectExpr("low AS src", "high AS dst", "1L AS weight"))
-    total = links.rows
-    levels, modularity = [], -1.0
-    for level in count():
-        ends = links.frame.selectExpr("explode(array(src, dst)) AS node", "weight", "src = dst own")
-        volumes = measure(
-            ends.groupBy("node").agg(
-                F.expr("sum(weight) AS volume"), F.expr("sum(if(own, weight, 0)) AS inside")
-            ),
-            modularity=F.expr(f"sum(inside / {2 * total} - pow(volume / {2 * total}, 2))"),
-        )
-        reached = round(volumes.metrics["modularity"] or 0.0, 9)
-        if levels and reached - modularity < min_gain:
-            break
-        modularity = reached
-        wishes = measure(_community_wishes(links.frame, volumes, level))
-        parents = measure(_admit(wishes.frame, volumes, total))
-        levels.append(parents)
-        parts = ("src_part", "dst_part")
-        links = measure(
-            label_ends(links.frame, parents)
-            .groupBy(F.least(*parts).alias("src"), F.greatest(*parts).alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-    return _name_parts(_flatten(levels)).selectExpr("node", "part AS community_id")
-
-
-def deadlock_groups(edges: DataFrame, rows_per_link: int = 16) -> DataFrame:
-    """``(node, group_id, group_size)`` for sets of nodes that all reach one another.
-
-    Nodes are numbered, hubs first, and a group is led by its lowest number. Normally one
-    propagation tells every node all its possible leaders. In a large tangle those are too many;
-    once they pass ``rows_per_link``, a propagation of one number per node takes the tangle out
-    and breaks up the rest, which is then tried again. The edges are read more than once.
-    """
-    edges = edges.where("src <> dst")
-    through = degrees(edges).where("in_degree > 0 AND out_degree > 0")
-    numbers = measure(
-        through.orderBy(-F.col("in_degree") - F.col("out_degree"), F.xxhash64("node")).select(
-            "node", F.monotonically_increasing_id().alias("number")
-        )
-    )
-    links = measure(label_ends(edges, numbers).selectExpr("src_number src", "dst_number dst"))
-    led = []
-    while True:
-        try:
-            led.append(_leaders(links.frame, rows_per_link * links.rows))
-            break
-        except TooManyValues:
-            settled, links = _split_by_lowest(links.frame)
-            led.append(settled)
-    members = union_all(led).toDF("number", "part").join(numbers.frame, "number")
-    groups = _name_parts(members.select("node", "part"))
-    return groups.where("size > 1").toDF("node", "group_id", "group_size")
-
-
-def mark_knots(groups: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``is_knot``: whether the group waits for nothing outside itself."""
-    members = measure(groups)
-    open_groups = (
-        label_ends(edges, members, "left")
-        .where("src_group_id IS NOT NULL AND NOT src_group_id <=> dst_group_id")
-        .selectExpr("src_group_id AS group_id", "false AS is_knot")
-        .distinct()
-    )
-    marked = splittable_join(
-        members.frame, open_groups, ["group_id"], "left", right_fits=members.fits_broadcast()
-    )
-    return marked.selectExpr(*groups.columns, "is_knot IS NULL AS is_knot")
-
-
-def group_shapes(groups: DataFrame, edges: DataFrame, depth: int = SHAPE_DEPTH) -> DataFrame:
-    """``(group_id, nodes, shape_id, shape_groups)``: families of groups that are wired alike.
-
-    Nodes start coloured by kind and are recoloured ``depth`` times by the colours around them
-    (Weisfeiler and Leman, 1968). Colours are digests, so no neighbourhood is ever gathered.
-    """
-    members = measure(groups.select("node", "group_id"))
-    inner = checkpoint(
-        label_ends(edges, members)
-        .where("src_group_id = dst_group_id AND src <> dst")
-        .selectExpr("stack(2, src, 'out', dst, dst, 'in', src) AS (viewer, side, node)")
-    )
-    colours = members.frame.withColumn("colour", node_kind("node"))
-    for _ in range(depth):
-        current = measure(colours)
-        fits = current.fits_broadcast()
-        around = splittable_join(inner, current.frame, ["node"], right_fits=fits)
-        itself = current.frame.selectExpr("*", "node AS viewer", "'self' AS side")
-        colours = (
-            around.unionByName(itself)
-            .groupBy(F.col("viewer").alias("node"), "group_id")
-            .agg(multiset_digest("side", "colour").alias("colour"))
-        )
-    shapes = measure(
-        colours.groupBy("group_id").agg(
-            F.count("*").alias("nodes"), multiset_digest("colour").alias("shape")
-        )
-    )
-    families = shapes.frame.groupBy("shape").agg(
-        F.min("group_id").alias("shape_id"), F.count("*").alias("shape_groups")
-    )
-    fits = shapes.fits_broadcast()
-    return splittable_join(shapes.frame, families, ["shape"], right_fits=fits).drop("shape")
-
-
-def _both_ways(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links and seeds with which each node offers its number ``forward`` and backward."""
-    directed = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
-    nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
-    seeds = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "node AS value")
-    return directed.withColumn("weight", F.col("src")), seeds
-
-
-def _leaders(links: DataFrame, max_rows: int) -> DataFrame:
-    """``(node, leader)``: the lowest number that reaches a node from both sides.
-
-    A number travels only through higher ones, which is enough for a leader to cover its group.
-    """
-    directed, seeds = _both_ways(links)
-    flow = Flow(carry=lambda number, lowest: F.when(number < lowest, number), chain=F.least)
-    seeds = seeds.withColumn("leader", F.col("value"))
-    reached = propagate(directed, seeds, flow, ["forward"], ["leader"], max_rows)
-    mutual = reached.groupBy("node", "leader").count().where("count = 2")
-    return mutual.groupBy("node").agg(F.min("leader").alias("leader"))
-
-
-def _split_by_lowest(links: DataFrame) -> tuple[DataFrame, Measured]:
-    """Settle the groups whose leader is the lowest number both ahead of and behind them.
-
-    Also returns the links left to decide: an edge between nodes that differ in either number is
-    in no group.
-    """
-    colours = measure(
-        propagate(*_both_ways(links), Flow(), ["forward"])
-        .groupBy("node")
-        .agg(
-            F.expr("min(value) FILTER (WHERE forward) AS ahead"),
-            F.expr("min(value) FILTER (WHERE NOT forward) AS behind"),
-        )
-    )
-    undecided = "src_ahead = dst_ahead AND src_behind = dst_behind AND src_ahead <> src_behind"
-    return (
-        colours.frame.where("ahead = behind").selectExpr("node", "ahead AS leader"),
-        measure(label_ends(links, colours).where(undecided).select(*EDGE)),
-    )
-
-
-def _community_wishes(links: DataFrame, volumes: Measured, level: int) -> DataFrame:
-    """The ``part`` that each community would join: its closest neighbour, if that is larger."""
-    offers = (
-        label_ends(links.where("src <> dst"), volumes)
-        .selectExpr(
-            "weight",
-            "stack(2, src, src_volume, dst, dst_volume, dst, dst_volume, src, src_volume)"
-            " AS (node, volume, part, part_volume)",
-        )
-        .withColumn("lot", F.xxhash64("part", F.lit(level)))
-    )
-    return (
-        offers.groupBy("node", "volume")
-        .agg(F.expr("max(struct(weight / part_volume, part_volume, lot, part, weight)) AS best"))
-        .select("node", "volume", "best.*")
-        .where(f"(volume, xxhash64(node, {level}), node) < (part_volume, lot, part)")
-    )
-
-
-def _admit(wishes: DataFrame, volumes: Measured, total: int) -> DataFrame:
-    """Every community's ``part`` after a level of merging.
-
-    Joins that each pay on their own can together overshoot. So applicants queue in a bounded
-    number of classes, the most closely tied first, and each must pay after those ahead are in.
-    A community that is itself leaving admits nobody.
-    """
-    looseness = "int(4 * log2(volume / weight))"
-    queued = wishes.withColumn("class", F.expr(f"{looseness} * 8 + pmod(hash(node), 8)"))
-    closed = wishes.selectExpr("node AS part", "-1 AS class", f"{2 * total}L AS volume")
-    ahead = F.sum("volume").over(Window.partitionBy("part").orderBy("class"))
-    queues = (
-        closed.unionByName(queued.select(*closed.columns))
-        .groupBy("part", "class")
-        .agg(F.sum("volume").alias("volume"))
-        .select("part", "class", ahead.alias("arriving"))
-    )
-    fits = volumes.fits_broadcast(copies=2)
-    moves = splittable_join(queued, queues, ["part", "class"], right_fits=fits).where(
-        f"weight / volume > (part_volume + arriving - volume) / {2 * total}"
-    )
-    placed = volumes.frame.join(moves.select("node", "part"), "node", "left")
-    return placed.selectExpr("node", "coalesce(part, node) AS part")
+    return name_parts(final_parts(levels)).toDF("node", "component_id", "component_size")
 
 
-def _flatten(levels: Sequence[Measured]) -> DataFrame:
+def final_parts(levels: Sequence[Measured]) -> DataFrame:
     """Follow ``(node, part)`` through successive contractions, from the smallest graph back."""
     parts, fits = levels[-1].frame, levels[-1].fits_broadcast()
     for level in reversed(levels[:-1]):
@@ -250,7 +44,7 @@ def _flatten(levels: Sequence[Measured]) -> DataFrame:
     return parts
 
 
-def _name_parts(members: DataFrame) -> DataFrame:
+def name_parts(members: DataFrame) -> DataFrame:
     """``(node, part, size)``, with each part renamed after its smallest node."""
     saved = measure(members)
     names = saved.frame.groupBy("part").agg(F.min("node").alias("name"), F.count("*").alias("size"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.functions.lines import FIELDS, WAIT, is_lock_level, tokens_of
+from lockweave.functions.lines import FIELDS, HOLD, WAIT, has_level, tokens_of
 
 PAIR = ("process_id", "resource_id")
 
@@ -36,12 +36,13 @@ def short_lines(lines: DataFrame) -> DataFrame:
 
 def is_lock_event() -> Column:
     """True for a WAIT or HOLD, in any case, that names both a process and a resource."""
-    return is_lock_level("level") & F.expr("process_id IS NOT NULL AND resource_id IS NOT NULL")
+    has_ids = F.expr("process_id IS NOT NULL AND resource_id IS NOT NULL")
+    return has_level("level", WAIT, HOLD) & has_ids
 
 
 def is_wait() -> Column:
     """True for a WAIT in any case."""
-    return F.upper("level") == WAIT
+    return has_level("level", WAIT)
 
 
 def lock_events(events: DataFrame) -> DataFrame:

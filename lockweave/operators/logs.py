@@ -27,7 +27,7 @@ def format_audit(lines: DataFrame) -> DataFrame:
     """How many lines of each file get each format ``verdict``, and where the first one is."""
     return (
         tokenized(lines)
-        .groupBy("log_file", format_verdict(F.col("tokens")).alias("verdict"))
+        .groupBy("log_file", format_verdict("tokens").alias("verdict"))
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
     )
 

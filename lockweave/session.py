@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -17,6 +20,30 @@ RECOMMENDED = {
 
 
 def get_session(name: str = "lockweave", settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. ``settings`` override :data:`RECOMMENDED`."""
-    conf = SparkConf().setAll(list({**RECOMMENDED, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """The running session, or a new one.
+
+    ``settings`` come first, then what ``spark-submit`` was given, then :data:`RECOMMENDED`.
+    """
+    chosen = list((settings or {}).items())
+    # The submitted settings become visible only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
+    for setting, value in RECOMMENDED.items():
+        conf.setIfMissing(setting, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of a session's settings, and put them back afterwards."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lockweave.functions.clock import HOUR, seconds
 from lockweave.functions.ids import is_process, is_resource
-from lockweave.functions.lines import is_lock_level
+from lockweave.functions.lines import HOLD, WAIT, has_level
 from lockweave.operators import graph
 from lockweave.operators.events import PAIR, event_edges
 from lockweave.operators.graph import EDGE
@@ -37,7 +37,7 @@ def event_route() -> Column:
     tolerance = seconds(CLOCK_TOLERANCE)
     return (
         F.when(incomplete, "invalid")
-        .when(~is_lock_level("level"), "ignored")
+        .when(~has_level("level", WAIT, HOLD), "ignored")
         .when(F.col("ts") < F.col("received_at") - tolerance, "late")
         .when(F.col("ts") > F.col("received_at") + tolerance, "early")
         .otherwise("accepted")

@@ -1,13 +1,13 @@
 """What all streaming jobs have in common: a folder, a way to start, and a result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lockweave.plans.checkpoints import is_local, spooled
+from lockweave.plans.checkpoints import is_local, shuffle_partitions, spooled
+from lockweave.session import overridden
 from lockweave.sources.files import temporary_folder
 from lockweave.sources.tables import CommitTable
 
@@ -43,7 +43,8 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or stop once all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with _unless_set(self.spark, _state_settings(self.spark)):
+        # A query copies the session's settings when it starts.
+        with overridden(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -75,22 +76,15 @@ class StreamJob(ABC):
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a query should keep its state, where the session has not chosen."""
     # Merge sessions map-side, so that the retries of one pair do not all meet in one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    wanted = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if not is_local(spark):
-        return settings | STATE_ON_DISK
-    # Adaptive execution merges no state partitions, and 200 are too many for one machine.
-    return settings | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+        wanted |= STATE_ON_DISK
+    settings = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    if is_local(spark):
+        # Each state partition writes files in every batch, and one machine gains nothing from
+        # having more of them than cores.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings

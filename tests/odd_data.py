@@ -100,6 +100,7 @@ def _damaged():
         (None, "HOLD", "Pundated", "Rundated"),
         (None, "WAIT", "Phalf", "Rhalf"),
         (77, "HOLD", "Phalf", "Rhalf"),
+        (78, "wA\u0131t", "Pdotless", "Rhalf"),
         (5, None, "Pn", "Rn"),
         (5, "WAIT", None, "Rhub"),
         (5, "HOLD", "Pw1", None),

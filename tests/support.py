@@ -115,21 +115,6 @@ def bag(result):
     return Counter(rows_of(result))
 
 
-@contextmanager
-def settings(spark, values):
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands in for a killed process."""
 

@@ -6,8 +6,9 @@ import pytest
 from lockweave.cli import main
 from lockweave.jobs.registry import DeadlockRegistry
 from lockweave.jobs.resumable import ResumableSearch
+from lockweave.session import overridden
 from lockweave.streaming.ingest import LogIngest
-from tests.support import AS_IF_LARGE, as_events, event_frame, ring, rows_of, settings
+from tests.support import AS_IF_LARGE, as_events, event_frame, ring, rows_of
 
 RECURRING_REPORT = """9
 9
@@ -78,7 +79,7 @@ def test_a_log_without_edges_gives_a_report_of_zeros(spark, tmp_path):
 
 def test_generated_log_gives_its_known_report(spark, tmp_path):
     assert run("generate", tmp_path / "log", "--steps", 9999) == 0
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert run("report", tmp_path / "log", tmp_path / "report.txt") == 0
     lines = report_text(tmp_path / "report.txt").splitlines()
     assert lines[:5] == ["9999", "10999", "20997", "SECONDS", "999"]

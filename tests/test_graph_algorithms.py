@@ -1,14 +1,18 @@
 """The iterative algorithms against brute force, on tangles, long chains and long rings."""
 
+import random
 from collections import Counter
 from itertools import takewhile
 
 import pytest
 
 from lockweave.operators import blocking, components, ranking, sketches
+from lockweave.operators.communities import communities
+from lockweave.operators.groups import deadlock_groups
 from lockweave.operators.propagation import Flow, relaxations
+from lockweave.session import overridden
 from tests import brute_force
-from tests.support import alternating, edge_frame, frame, ring, rows_of, settings
+from tests.support import alternating, edge_frame, frame, ring, rows_of
 
 
 def chain(nodes):
@@ -40,12 +44,12 @@ def test_components(edges):
 
 def test_groups(edges):
     expected = {row for row in brute_force.groups(EDGES) if row[2] > 1}
-    assert set(rows_of(components.deadlock_groups(edges))) == expected
+    assert set(rows_of(deadlock_groups(edges))) == expected
 
 
 def test_groups_are_the_same_when_tangles_must_be_split_first(spark):
     tangles = brute_force.random_islands(seed=2, islands=2, nodes=40, edges=70)
-    groups = components.deadlock_groups(edge_frame(spark, tangles), rows_per_link=0)
+    groups = deadlock_groups(edge_frame(spark, tangles), rows_per_link=0)
     assert set(rows_of(groups)) == {row for row in brute_force.groups(tangles) if row[2] > 1}
 
 
@@ -76,7 +80,7 @@ def test_root_blockers(edges):
 
 def test_root_blockers_are_the_same_when_paths_are_cut_at_many_hubs(spark):
     islands = brute_force.random_islands(seed=4, islands=40, nodes=14, edges=24)
-    with settings(spark, {"spark.lockweave.hotKeyRows": "2"}):
+    with overridden(spark, {"spark.lockweave.hotKeyRows": "2"}):
         found = rows_of(blocking.root_blockers(edge_frame(spark, islands)))
     assert set(found) == expected_root_blockers(islands)
 
@@ -84,7 +88,7 @@ def test_root_blockers_are_the_same_when_paths_are_cut_at_many_hubs(spark):
 def test_the_waiters_of_a_hub_are_not_paired_with_all_that_lies_beyond_it(spark):
     crowd = range(10_000)
     bow_tie = [(f"P{n}", "Rhub") for n in crowd] + [("Pholder", f"R{n}") for n in crowd]
-    with settings(spark, {"spark.lockweave.hotKeyRows": "5000"}):
+    with overridden(spark, {"spark.lockweave.hotKeyRows": "5000"}):
         found = rows_of(blocking.root_blockers(edge_frame(spark, [*bow_tie, ("Rhub", "Pholder")])))
     assert set(found) == {(f"R{n}", len(crowd) + 1, 3) for n in crowd}
 
@@ -127,19 +131,33 @@ def test_blocking_rank_where_squaring_would_pair_all_waiters_with_all_holders(sp
     assert scores == pytest.approx(brute_force.page_rank(star), rel=1e-3)
 
 
-def test_communities_are_connected_and_modular(spark):
-    teams = {(f"P{t}_{p}", f"R{t}_{r}") for t in range(30) for p in range(4) for r in range(3)}
-    links = teams | {(f"P{t}_0", "Rhub") for t in range(30)}
-    table = edge_frame(spark, links | {("Ploop", "Ploop"), ("Rhub", "P0_0")})
-    split = dict(rows_of(components.communities(table)))
-
+def assert_connected_and_modular(links, split):
     inside = {(a, b) for a, b in links if split[a] == split[b]}
     parts = brute_force.components(inside | {(node, node) for node in brute_force.nodes_of(links)})
     assert split == {node: smallest for node, smallest, _ in parts}
     volumes = Counter(split[node] for link in links for node in link).values()
     by_chance = sum((volume / (2 * len(links))) ** 2 for volume in volumes)
     assert len(inside) / len(links) - by_chance >= 0.7
-    assert dict(rows_of(components.communities(table.repartition(4)))) == split
+
+
+def test_communities_do_not_pile_onto_a_hub(spark):
+    teams = {(f"P{t}_{p}", f"R{t}_{r}") for t in range(30) for p in range(4) for r in range(3)}
+    links = teams | {(f"P{t}_0", "Rhub") for t in range(30)}
+    table = edge_frame(spark, links | {("Ploop", "Ploop"), ("Rhub", "P0_0")})
+    split = dict(rows_of(communities(table)))
+    assert_connected_and_modular(links, split)
+    assert dict(rows_of(communities(table.repartition(4)))) == split
+
+
+def test_communities_recover_large_teams_with_stray_waits(spark):
+    generator = random.Random(0)
+
+    def resource(team):
+        owner = team if generator.random() > 0.16 else generator.randrange(30)
+        return f"R{owner}_{generator.randrange(100)}"
+
+    links = {(f"P{t}_{p}", resource(t)) for t in range(30) for p in range(100) for _ in range(6)}
+    assert_connected_and_modular(links, dict(rows_of(communities(edge_frame(spark, links)))))
 
 
 def test_a_chain_takes_logarithmically_many_steps(spark):

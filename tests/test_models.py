@@ -9,7 +9,8 @@ from lockweave.models import behaviour, forecast, needs
 from lockweave.queries import predictions, streams
 from lockweave.queries.contention_sql import WAIT_GRANT_TIMES
 from lockweave.queries.inputs_sql import EVENT_CYCLES, LOCKS
-from tests.support import AS_IF_LARGE, bag, frame, rows_of, run_sql, settings, write_datasets
+from lockweave.session import overridden
+from tests.support import AS_IF_LARGE, bag, frame, rows_of, run_sql, write_datasets
 
 CUTOFF = "TIMESTAMP '2026-02-23'"
 
@@ -138,7 +139,7 @@ def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_dir):
     within = ((points - points.groupby(table.cluster).transform("mean")) ** 2).to_numpy().sum()
     assert set(table.cluster) == set(range(5))
     assert within <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert bag(predictions.process_behaviour_clusters(spark, medium_dir)) == bag(clusters)
 
 

@@ -11,7 +11,8 @@ from lockweave.plans.checkpoints import measure, scratch_path, shared_folder
 from lockweave.plans.joins import salted_join, splittable_join, tiled_join
 from lockweave.plans.ordering import numbered, scan_in_order
 from lockweave.queries import contention, graph
-from tests.support import AS_IF_LARGE, bag, frame, rows_of, settings
+from lockweave.session import overridden
+from tests.support import AS_IF_LARGE, bag, frame, rows_of
 
 SPLITTING = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16", "spark.lockweave.hotKeyRows": "50"}
 
@@ -35,19 +36,19 @@ def final_plan(rows):
 def test_salted_join_equals_a_plain_one(spark, how):
     left = skewed(spark, 600)
     right = spark.range(0, 600, 2).selectExpr("id AS key", "-id AS other")
-    with settings(spark, SPLITTING):
+    with overridden(spark, SPLITTING):
         assert bag(salted_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
 def test_salted_join_spreads_the_hot_key(spark):
-    with settings(spark, SPLITTING):
+    with overridden(spark, SPLITTING):
         joined = salted_join(skewed(spark, 6000), spark.range(6000).toDF("key"), ["key"])
         assert largest_share(joined) < 0.15
 
 
 def test_tiled_join_spreads_a_large_product(spark):
     left, right = skewed(spark, 150), skewed(spark, 90).toDF("key", "other")
-    with settings(spark, SPLITTING):
+    with overridden(spark, SPLITTING):
         tiled = tiled_join(left, right, ["key"])
         assert bag(tiled) == bag(left.join(right, "key"))
         assert largest_share(tiled) < 0.15
@@ -61,7 +62,7 @@ def test_a_join_to_an_aggregate_of_itself_can_be_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, {**SPLITTING, **eager}):
+    with overridden(spark, {**SPLITTING, **eager}):
         assert "skew=true" not in final_plan(rows.join(counts, "key"))
         assert "skew=true" in final_plan(splittable_join(rows, counts, ["key"]))
 
@@ -80,7 +81,7 @@ def test_totals_carry_across_the_chunks_of_a_hot_key(spark):
 
         return accumulate([None, *values], step)
 
-    with settings(spark, SPLITTING):
+    with overridden(spark, SPLITTING):
         table = frame(spark, rows + rows[:9], "key string, place bigint, value bigint")
         result = sorted(rows_of(scan_in_order(table, ["key"], ["place"], totals)))
     expected = [(*row, *earlier) for row, *earlier in zip(rows[:-1], running(sum), running(max))]
@@ -88,7 +89,7 @@ def test_totals_carry_across_the_chunks_of_a_hot_key(spark):
 
 
 def test_numbering_needs_no_single_partition(spark):
-    with settings(spark, SPLITTING):
+    with overridden(spark, SPLITTING):
         rows = numbered(spark.range(1000), [F.desc("id")])
         assert rows_of(rows) == [(1000 - pos, pos) for pos in range(1, 1001)]
         assert largest_share(rows) < 0.15
@@ -99,9 +100,9 @@ def test_broadcasting_goes_by_measured_bytes(spark):
         measure(spark.range(100).selectExpr(f"array(repeat('x', {width})) AS ids"))
         for width in (1, 5000)
     )
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert short.fits_broadcast() and not long.fits_broadcast()
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert not short.fits_broadcast()
 
 
@@ -116,10 +117,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_scans_are_pruned_and_filtered(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(graph.top_resources(spark, small_dir))
     assert "ReadSchema: struct<level:string,process_id:string,resource_id:string>" in plan
-    assert "IsNotNull(process_id)" in plan and "TakeOrderedAndProject" in plan
+    assert "In(level" in plan and "IsNotNull(process_id)" in plan
+    assert "TakeOrderedAndProject" in plan
 
 
 @pytest.mark.parametrize(
