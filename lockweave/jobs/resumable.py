@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from lockweave.operators import cycles
 from lockweave.operators.graph import linked_pairs
-from lockweave.plans.checkpoints import checkpoint, measure, union_all
+from lockweave.plans.checkpoints import Measured, measure, union_all
 from lockweave.sources.tables import CommitTable
 
-_STEP_SCHEMA = "forward boolean, head string, next string, head_rank bigint, next_rank bigint"
-_PATH_COLUMNS = ("forward", "root", "root_rank", "via", "head", "hops")
+_CORE_SCHEMA = (
+    "low string, high string, up boolean, down boolean, low_rank bigint, high_rank bigint"
+)
 _STAGE_SCHEMA = (
     "run bigint, nodes array<string>, path struct<forward: boolean, root: string, "
-    "root_rank: bigint, via: array<string>, head: string, hops: int>"
+    "root_rank: bigint, via: array<string>, head: string>"
 )
-_LENGTHS_PER_STAGE = 2 * cycles.HOPS_PER_CHECKPOINT
+_LENGTHS_PER_STAGE = 8
 
 
 class ResumableSearch:
@@ -27,7 +28,7 @@ class ResumableSearch:
     def __init__(self, spark: SparkSession, folder: str, max_len: int = cycles.MAX_CYCLE_LEN):
         self.spark = spark
         self.max_len = max_len
-        self.steps = CommitTable(spark, f"{folder}/steps", _STEP_SCHEMA)
+        self.core = CommitTable(spark, f"{folder}/core", _CORE_SCHEMA)
         self.stages = CommitTable(spark, f"{folder}/stages", _STAGE_SCHEMA)
 
     def covered(self) -> int:
@@ -45,37 +46,38 @@ class ResumableSearch:
             return
         if covered:
             run = self._stage(covered).agg(F.max("run")).first()[0] + 1
+            core = cycles.measure_core(self.core.read())
         elif edges is None:
             raise ValueError("there is no saved progress, so the search needs edges to start from")
         else:
-            run, covered = 1, self._begin(edges)
+            run, core, covered = 1, self._begin(edges), 2
         while covered < goal:
             longest = min(goal, (covered // _LENGTHS_PER_STAGE + 1) * _LENGTHS_PER_STAGE)
-            covered = self._advance(covered, longest, run)
+            covered = self._advance(core, covered, longest, run)
 
     def cycles(self) -> DataFrame:
         """``(nodes, found_in_run)`` of the cycles saved so far."""
         saved = self.stages.read().where("nodes IS NOT NULL")
         return saved.selectExpr("nodes", "run AS found_in_run")
 
-    def _begin(self, edges: DataFrame) -> int:
+    def _begin(self, edges: DataFrame) -> Measured:
         links = measure(linked_pairs(edges))
-        self.steps.replace(cycles.search_steps(cycles.trim(links).frame))
-        tips = cycles.first_hops(self.steps.read())
-        return self._save(cycles.two_node_cycles(links.frame), tips, longest=2, run=1)
+        core = cycles.trim(links)
+        self.core.replace(core.frame)
+        self._save(cycles.two_node_cycles(links.frame), cycles.first_hops(core), longest=2, run=1)
+        return core
 
-    def _advance(self, covered: int, longest: int, run: int) -> int:
-        paths = self._stage(covered).where("path IS NOT NULL").select("path.*")
-        hops = cycles.hops_for(longest) - cycles.hops_for(covered)
-        if hops:
-            paths = paths.unionByName(checkpoint(cycles.grow_paths(paths, self.steps.read(), hops)))
-        tips = paths.where(F.col("hops") == cycles.hops_for(longest))
-        return self._save(cycles.close_paths(paths, covered + 1, longest), tips, longest, run)
+    def _advance(self, core: Measured, covered: int, longest: int, run: int) -> int:
+        tips = self._stage(covered).where("path IS NOT NULL").select("path.*")
+        hops = cycles.hops_for(longest)
+        paths = cycles.grow_paths(tips, core, hops - cycles.hops_for(covered))
+        found = cycles.close_paths(paths, covered + 1, longest)
+        return self._save(found, paths.where(F.size("via") == hops - 1), longest, run)
 
     def _save(self, found: DataFrame, tips: DataFrame, longest: int, run: int) -> int:
         # The blank row records the run even when a stage has neither cycles nor paths.
         blank = self.spark.range(1, numPartitions=1).select()
-        rows = [blank, found, tips.select(F.struct(*_PATH_COLUMNS).alias("path"))]
+        rows = [blank, found, tips.select(F.struct("*").alias("path"))]
         return self.stages.append(union_all(rows).withColumn("run", F.lit(run)), longest)
 
     def _stage(self, longest: int) -> DataFrame:

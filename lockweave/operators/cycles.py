@@ -17,7 +17,7 @@ The exact search has four parts:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.functions.rings import from_smallest_node
@@ -59,8 +59,7 @@ def find_cycles(
     pairs = two_node_cycles(links.frame, by)
     if max_len == 2:
         return pairs
-    paths = search_paths(trim(links, by), max_len, by, max_paths)
-    return pairs.unionByName(close_paths(paths, 3, max_len, by))
+    return pairs.unionByName(_search_exactly(trim(links, by), max_len, by, max_paths))
 
 
 def find_cycles_pruned(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
@@ -83,8 +82,7 @@ def find_covering_cycles(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> Data
     links = measure(linked_pairs(edges))
     core = trim(links)
     try:
-        paths = search_paths(core, max_len, max_paths=_ORDINARY_PATHS_PER_LINK * links.rows)
-        longer = close_paths(paths, 3, max_len)
+        longer = _search_exactly(core, max_len, max_paths=_ORDINARY_PATHS_PER_LINK * links.rows)
     except TooManyPaths:
         longer = _search_pruned(core, max_len)
     return two_node_cycles(links.frame).unionByName(longer)
@@ -107,7 +105,13 @@ def trim_once(links: Measured, by: Sequence[str] = ()) -> Measured:
     for end in ("low", "high"):
         ranks = passable.toDF(*by, end, f"{end}_rank")
         kept = splittable_join(kept, ranks, [*by, end], right_fits=fits)
-    return measure(kept, branching=F.expr(f"avg(least(low_rank, high_rank)) / {RANKS_PER_DEGREE}"))
+    return measure_core(kept)
+
+
+def measure_core(ranked_links: DataFrame) -> Measured:
+    """Checkpoint trimmed links with the figures by which the search chooses its strategy."""
+    quieter_end = f"coalesce(avg(least(low_rank, high_rank)), 0) / {RANKS_PER_DEGREE}"
+    return measure(ranked_links, branching=F.expr(quieter_end))
 
 
 def trim(links: Measured, by: Sequence[str] = ()) -> Measured:
@@ -126,106 +130,67 @@ def core_edges(links: DataFrame) -> DataFrame:
     return both.where("present").drop("present")
 
 
-def search_steps(core: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The moves from ``head`` to ``next`` that a path can make, ``forward`` or backward."""
-    moves = core.selectExpr(
-        *by,
-        """stack(4,
-            up,   true,  low,  high, low_rank,  high_rank,
-            up,   false, high, low,  high_rank, low_rank,
-            down, true,  high, low,  high_rank, low_rank,
-            down, false, low,  high, low_rank,  high_rank
-        ) AS (present, forward, head, next, head_rank, next_rank)""",
-    )
-    return moves.where("present").drop("present")
-
-
 def hops_for(cycle_len: int) -> int:
     """How far paths must grow for the cycles of up to that many nodes to close."""
     return (cycle_len + 1) // 2
 
 
-def first_hops(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def first_hops(core: Measured, by: Sequence[str] = ()) -> DataFrame:
     """The one-hop paths. A path leads from its ``root`` ``via`` other nodes to its ``head``."""
+    downward = _steps(core, by).where("(next_rank, next) < (origin_rank, origin)")
     # Were ``via`` a literal, Spark would filter the steps by it and so broadcast them twice.
-    return steps.where("(next_rank, next) < (head_rank, head)").selectExpr(
+    return downward.selectExpr(
         *by,
         "forward",
-        "head AS root",
-        "head_rank AS root_rank",
-        "slice(array(head), 1, 0) AS via",
+        "origin AS root",
+        "origin_rank AS root_rank",
+        "slice(array(origin), 1, 0) AS via",
         "next AS head",
-        "1 AS hops",
     )
 
 
-def grow_paths(tips: DataFrame, steps: DataFrame, hops: int, by: Sequence[str] = ()) -> DataFrame:
-    """All extensions of the given paths by one to ``hops`` hops."""
-    levels = []
-    for _ in range(hops):
-        tips = (
-            tips.join(steps, ["head", "forward", *by])
-            .where(
-                "(next_rank < root_rank OR next_rank = root_rank AND next < root)"
-                " AND NOT array_contains(via, next)"
-            )
-            .selectExpr(
-                *by,
-                "forward",
-                "root",
-                "root_rank",
-                "array_append(via, head) AS via",
-                "next AS head",
-                "hops + 1 AS hops",
-            )
-        )
-        levels.append(tips)
-    return union_all(levels)
-
-
-def search_paths(
-    core: Measured,
-    max_len: int,
-    by: Sequence[str] = (),
-    max_paths: int | None = None,
-    roots: Column | None = None,
+def grow_paths(
+    tips: DataFrame, core: Measured, hops: int, by: Sequence[str] = (), max_paths: int | None = None
 ) -> DataFrame:
-    """The paths that can be half of a cycle, from all roots or those that pass ``roots``."""
-    steps = search_steps(core.frame, by)
-    tips = first_hops(steps, by) if roots is None else first_hops(steps, by).where(roots)
-    if not core.rows:
-        return tips
+    """Some equally long paths and their extensions by up to ``hops`` hops.
+
+    Growth stops early when either direction has run out, as no longer cycle can then close.
+    """
     fits = _steps_fit(core)
-    steps = F.broadcast(steps) if fits else steps
+    steps = F.broadcast(_steps(core, by)) if fits else _steps(core, by)
     # Where paths multiply quickly, they are counted and spread out again after every hop.
     stride = HOPS_PER_CHECKPOINT if fits and core.metrics["branching"] < _ORDINARY_BRANCHING else 1
-    paths, held, last = [tips], 0, hops_for(max_len)
-    for done in range(1, last, stride):
-        goal = min(done + stride, last)
+    paths, held = [tips], 0
+    for done in range(0, hops if core.rows else 0, stride):
+        longer = _hop(tips.selectExpr("*", "head AS origin"), steps, by, "inner")
+        for _ in range(1, min(stride, hops - done)):
+            # Each tip both stays as it is, with no origin to join on, and goes on.
+            origins = "explode(if(is_tip, array(NULL, head), array(NULL))) AS origin"
+            longer = _hop(longer.selectExpr("*", origins), steps, by, "left")
         grown = measure(
-            grow_paths(tips, steps, goal - done, by),
-            forward=F.expr(f"count_if(hops = {goal} AND forward)"),
-            backward=F.expr(f"count_if(hops = {goal} AND NOT forward)"),
+            longer,
+            forward=F.expr("count_if(is_tip AND forward)"),
+            backward=F.expr("count_if(is_tip AND NOT forward)"),
         )
         paths.append(grown.frame)
         held += grown.rows
         if max_paths is not None and held > max_paths:
             raise TooManyPaths(
-                f"{held} paths of up to {goal} hops exceed the budget of {max_paths}; "
+                f"{held} paths exceed the budget of {max_paths}; "
                 "lower max_len or use find_cycles_pruned"
             )
         if not all(grown.metrics.values()):
             break
-        tips = grown.subset(f"hops = {goal}", sum(grown.metrics.values()))
+        tips = grown.subset("is_tip", sum(grown.metrics.values()))
         if not fits and grown.fits_broadcast():
             tips = F.broadcast(tips)
-    return union_all(paths)
+    return union_all(paths).drop("is_tip")
 
 
 def close_paths(paths: DataFrame, min_len: int, max_len: int, by: Sequence[str] = ()) -> DataFrame:
     """The cycles made of a forward path and an equally long, or one hop shorter, backward path."""
     meeting = ["head", "root", *by]
-    out = paths.where("forward AND hops > 1").select(*meeting, "via")
+    out = paths.where("forward AND size(via) > 0").select(*meeting, "via")
     back = paths.where("NOT forward").selectExpr(*meeting, "via AS back")
     return (
         out.join(back, meeting)
@@ -239,6 +204,46 @@ def close_paths(paths: DataFrame, min_len: int, max_len: int, by: Sequence[str]
     )
 
 
+def _search_exactly(
+    core: Measured, max_len: int, by: Sequence[str] = (), max_paths: int | None = None
+) -> DataFrame:
+    """All cycles of three to ``max_len`` nodes."""
+    paths = grow_paths(first_hops(core, by), core, hops_for(max_len) - 1, by, max_paths)
+    return close_paths(paths, 3, max_len, by)
+
+
+def _steps(core: Measured, by: Sequence[str]) -> DataFrame:
+    """The moves from ``origin`` to ``next`` that a path can make, ``forward`` or backward."""
+    moves = core.frame.selectExpr(
+        *by,
+        """stack(4,
+            up,   true,  low,  high, low_rank,  high_rank,
+            up,   false, high, low,  high_rank, low_rank,
+            down, true,  high, low,  high_rank, low_rank,
+            down, false, low,  high, low_rank,  high_rank
+        ) AS (present, forward, origin, next, origin_rank, next_rank)""",
+    )
+    return moves.where("present")
+
+
+def _hop(paths: DataFrame, steps: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Extend each path from its ``origin`` to the unvisited nodes that rank below its root."""
+    below_root = "(next_rank < root_rank OR next_rank = root_rank AND next < root)"
+    return (
+        paths.join(steps, ["origin", "forward", *by], how)
+        .where(f"origin IS NULL OR {below_root} AND NOT array_contains(via, next)")
+        .selectExpr(
+            *by,
+            "forward",
+            "root",
+            "root_rank",
+            "if(origin IS NULL, via, concat(via, array(head))) AS via",
+            "coalesce(next, head) AS head",
+            "origin IS NOT NULL AS is_tip",
+        )
+    )
+
+
 def _steps_fit(core: Measured) -> bool:
     """Whether the steps can be broadcast. A link gives at most four."""
     return core.fits_broadcast(copies=4)

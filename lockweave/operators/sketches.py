@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lockweave.functions.ids import is_process, is_resource
-from lockweave.operators.cycles import RANKS_PER_DEGREE, close_paths, search_paths, trim
+from lockweave.operators.cycles import (
+    RANKS_PER_DEGREE,
+    close_paths,
+    first_hops,
+    grow_paths,
+    hops_for,
+    trim,
+)
 from lockweave.operators.events import lock_events
 from lockweave.operators.graph import EDGE, graph_nodes, linked_pairs
 from lockweave.operators.propagation import Flow, propagate
@@ -159,7 +166,7 @@ def _sample_cycles(core: Measured, bands: Sequence[tuple[int, int]], rate: float
     lot = F.expr("shiftrightunsigned(xxhash64(root), 11) / pow(2, 53)")
     chance = F.expr(f"least(1D, {rate}D * (root_rank div {RANKS_PER_DEGREE} - 1))")
     longest = max(high for _, high in bands)
-    paths = search_paths(core, longest, roots=lot < chance)
+    paths = grow_paths(first_hops(core).where(lot < chance), core, hops_for(longest) - 1)
     drawn = ["lot", "chance"]
     cycles = close_paths(paths.withColumns({"lot": lot, "chance": chance}), 3, longest, by=drawn)
     found = F.array(*(F.count_if(F.size("nodes").between(*band)) for band in bands))
