@@ -7,7 +7,7 @@ granted is a cycle of two nodes, and the edges of a cycle need not have existed
 The exact search has four parts:
 
 1. Two-node cycles fall out of grouping the edges by unordered pair.
-2. Nodes that no longer cycle can pass through are trimmed away, which leaves a small core.
+2. Nodes that cannot be on a cycle of three or more are trimmed away, which leaves a small core.
 3. Every cycle belongs to its best-connected node, its root, and paths from a root visit only
    nodes that rank below it. So each cycle is found once, and paths start at hubs instead of
    crossing them, which would pair every waiter with every holder (Chiba and Nishizeki, 1985).

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,8 +65,9 @@ class CommitTable:
         rows = self._scan(folders.values())
         if not self.key or len(folders) < 2:
             return rows
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        # An aggregate rather than a window, because Spark pushes lookups by key below it.
+        newest = [F.max_by(name, "commit").alias(name) for name in rows.drop(*self.key).columns]
+        return rows.groupBy(*self.key).agg(*newest).select(*rows.columns)
 
     def written(self, after: int = -1, before: int | None = None) -> DataFrame:
         """The rows of a range of commits, superseded ones included. This needs no shuffle."""

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lockweave.operators.events import parse_events
+from lockweave.plans.checkpoints import measure
+from lockweave.plans.joins import narrowed
 from lockweave.sources.tables import CommitTable
 from lockweave.sources.textlogs import read_logs, write_logs
 from tests.support import bag, frame, line_frame, rows_of
@@ -32,6 +34,23 @@ def test_the_newest_row_of_a_key_wins_and_earlier_states_stay_readable(spark, ta
     assert dict(rows_of(table.read(before=second))) == {"a": 1, "b": 1}
 
 
+def test_upserts_compact_themselves_and_remember_their_commits(spark, tmp_path):
+    table = CommitTable(spark, str(tmp_path), SCHEMA, key=["key"], compact_every=3)
+    for value, key in enumerate("abac"):
+        table.append(frame(spark, [(key, value)], SCHEMA))
+    assert sorted(rows_of(table.written())) == [("a", 2, 2), ("b", 1, 1), ("c", 3, 3)]
+    assert sorted(rows_of(table.written(after=1))) == [("a", 2, 2), ("c", 3, 3)]
+
+
+def test_a_small_lookup_is_applied_before_the_table_is_shuffled(spark, table):
+    for value in range(2):
+        table.append(frame(spark, [("a", value), ("b", value)], SCHEMA))
+    found = narrowed(table.read(), measure(frame(spark, [("a",)], "key string")), ["key"])
+    assert rows_of(found) == [("a", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.append(frame(spark, [("a", 1)], SCHEMA))
     failing = spark.range(2).selectExpr("'a' AS key", "if(id = 1, raise_error('cut'), id) AS value")

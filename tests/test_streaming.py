@@ -114,3 +114,18 @@ def test_only_accepted_events_reach_the_clean_table_and_replays_are_dropped(spar
     feed_to(job, event_frame(spark, [(0, "WAIT", "P1", "R1", 20 * 86_400)]))
     assert [row[:2] for row in rows_of(job.accepted.read())] == [(1, "accepted")]
     assert [row[:2] for row in rows_of(job.quarantine.read())] == [(2, "ignored")]
+
+
+def test_a_running_dashboard_follows_each_delivery(spark, tmp_path):
+    job, feed = ingest.GraphDashboard(spark, str(tmp_path / "job"), top=1), tmp_path / "feed"
+    feed.mkdir()
+    deliveries = {("R1", 1): [("P1", "R1")], ("R2", 2): [("P1", "R1"), ("P1", "R2"), ("P2", "R2")]}
+    query = job.start(read_feed(spark, str(feed)), every="1 second")
+    try:
+        for leader, edges in deliveries.items():
+            deliver(event_frame(spark, as_events(edges)), str(feed))
+            query.processAllAvailable()
+            snapshot = {metric: (node, value) for metric, _, node, value in rows_of(job.result())}
+            assert (snapshot["top_resource"], snapshot["edges"]) == (leader, (None, len(edges)))
+    finally:
+        query.stop()
