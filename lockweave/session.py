@@ -21,16 +21,20 @@ RECOMMENDED = {
 }
 
 
-def get_session(name: str = "lockweave", settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(
+    name: str = "lockweave",
+    settings: dict[str, str] | None = None,
+    defaults: dict[str, str] = RECOMMENDED,
+) -> SparkSession:
     """The running session, or a new one.
 
-    ``settings`` come first, then what ``spark-submit`` was given, then :data:`RECOMMENDED`.
+    ``settings`` come first, then what ``spark-submit`` was given, then ``defaults``.
     """
     chosen = list((settings or {}).items())
     # The submitted settings become visible only once the JVM is attached.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
     conf = SparkConf().setAppName(name).setAll(chosen)
-    for setting, value in RECOMMENDED.items():
+    for setting, value in defaults.items():
         conf.setIfMissing(setting, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 

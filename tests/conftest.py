@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lockweave.session import get_session
+from lockweave.session import RECOMMENDED, get_session
 from tests import odd_data
 from tests.support import write_datasets
 
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = get_session("lockweave-tests", {**SMALL_INPUT_SETTINGS, **folders})
+    session = get_session("lockweave-tests", SMALL_INPUT_SETTINGS, RECOMMENDED | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
