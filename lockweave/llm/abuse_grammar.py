@@ -161,7 +161,7 @@ class ClauseMatcher:
         self._cues.make_automaton()
 
     def clauses(self, characters: Characters) -> Iterator[Clause]:
-        """The clauses that match. Those in which no word begins with a cue cannot, and are skipped."""
+        """The clauses that match. Only those in which a word begins with a cue can."""
         text = characters.joined
         hits = [end for end, size in self._cues.iter(text) if not text[end - size].isalpha()]
         stops = np.concatenate(([-1], np.flatnonzero(np.isin(characters.codes, _CLAUSE_ENDS))))
@@ -175,7 +175,8 @@ class ClauseMatcher:
     def _transduce(self, clause: str) -> list[tuple[Match, float]]:
         state, matches = 0, []
         for word, opening in _TOKEN.findall(clause):
-            symbol, strength = self._classify(word) if word else ("quote" if opening else "unquote", 1)
+            mark = "quote" if opening else "unquote"
+            symbol, strength = self._classify(word) if word else (mark, 1.0)
             state, written, weight = self._arcs[state][symbol]
             if not isinstance(written, str):
                 matches.append((written, strength * weight))

@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ class Criteria:
     fewer than ``short_item_words`` words must be there word for word.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.7
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.45
     key_word_share: float = 0.6
@@ -108,7 +109,7 @@ def find_leaks(
         for index, found in zip(blocks, candidates):
             for (row, item), near in found.items():
                 leaks[row].extend(index.value.verify(words, row, item, near))
-        return ((sorted(own, key=lambda leak: (leak[1:], leak[0] or 0)),) for own in leaks)
+        return ((sorted(own, key=lambda leak: (leak.start, leak.item_id or 0)),) for own in leaks)
 
     return annotate(docs, "text", f"leaks {LEAK_SCHEMA}", analyse)
 
@@ -147,6 +148,15 @@ def _weighted(items: Measured, sample: Measured) -> DataFrame:
     return checkpoint(benchmark.union(corpus).repartition(tasks))
 
 
+class _Leak(NamedTuple):
+    item_id: int | None
+    start: int
+    end: int
+    overlap: float
+    cosine: float
+    has_answer: bool
+
+
 class _ItemIndex:
     """A block of benchmark items: their words, their answers and their passages' vectors."""
 
@@ -156,40 +166,44 @@ class _ItemIndex:
         self._rarity = space.rarity(self._words.hashes)
         passages = Passages(self._words, space.term_bits)
         self._items, self._vectors = passages.text, space.embed(passages.terms)
-        # An item that fills only part of a passage cannot reach the cosine of a longer one.
-        filled = np.minimum(np.diff(self._words.bounds)[passages.text] / (2 * STRIDE), 1)
-        self._needed = (criteria.min_cosine * np.sqrt(filled)).astype(np.float32)
+        # A very short item is drowned in any passage, so less is asked of it.
+        filled = np.minimum(np.diff(self._words.bounds)[passages.text] / STRIDE, 1)
+        self._needed = (criteria.min_cosine * filled).astype(np.float32)
 
     def search(self, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """``(vector, item, cosine)`` wherever a vector is close to one of an item's passages."""
         for start in range(0, len(self._items), _BENCHMARK_PASSAGES_AT_ONCE):
             part = slice(start, start + _BENCHMARK_PASSAGES_AT_ONCE)
             cosines = vectors @ self._vectors[part].T
-            rows, columns = np.divmod(np.flatnonzero(cosines >= self._needed[part]), cosines.shape[1])
+            close = np.flatnonzero(cosines >= self._needed[part])
+            rows, columns = np.divmod(close, cosines.shape[1])
             items = self._items[part][columns]
             yield from zip(rows.tolist(), items.tolist(), cosines[rows, columns].tolist())
 
-    def verify(self, words: Words, row: int, item: int, near: dict[int, float]) -> list[tuple]:
+    def verify(self, words: Words, row: int, item: int, near: dict[int, float]) -> list[_Leak]:
         """The best accepted match, if any, around the passages that ``near`` has by first word."""
         wanted, text, criteria = self._words.of(item).tolist(), words.of(row), self._criteria
         size, accepted = len(wanted), []
-        short = size < criteria.short_item_words
-        least = size if short else max(1, math.ceil(criteria.paraphrase_overlap * size))
+        least, longest = max(1, math.ceil(criteria.paraphrase_overlap * size)), 2 * size
+        if size < criteria.short_item_words:
+            least = longest = size
         for start, cosine in near.items():
             origin = max(0, start - size)
             around = text[origin : start + 2 * STRIDE + size].tolist()
             present = set(around)
             if sum(word in present for word in wanted) < least:
                 continue
-            for first, last, shared in _alignments(wanted, around, least, size if short else 2 * size):
+            for first, last, shared in _alignments(wanted, around, least, longest):
                 has_answer = self._answered(item, text, origin + first, origin + last)
                 if has_answer or shared >= criteria.copy_overlap * size:
                     span = words.span(row, origin + first, origin + last)
-                    accepted.append((self._ids[item], *span, shared / size, min(cosine, 1), has_answer))
-        return sorted(accepted, key=lambda leak: (-leak[3], leak[2] - leak[1], leak[1], -leak[4]))[:1]
+                    figures = shared / size, min(cosine, 1.0), has_answer
+                    accepted.append(_Leak(self._ids[item], *span, *figures))
+        accepted.sort(key=lambda leak: (-leak.overlap, leak.end, -leak.start, -leak.cosine))
+        return accepted[:1]
 
     def _answered(self, item: int, text: np.ndarray, first: int, last: int) -> bool:
-        """Whether the answer, or else enough key words, stand within an item's length of a match."""
+        """Whether the answer, or else enough key words, stand in or near a match."""
         wanted, answer = self._words.of(item), self._answers.of(item).tolist()
         reach = len(wanted) + len(answer)
         around = text[max(0, first - reach) : last + 1 + reach].tolist()

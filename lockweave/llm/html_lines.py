@@ -171,12 +171,13 @@ class _Scan:
 
 
 def _classify(element: Element, attributes: str) -> None:
-    """Decide whether an element is stripped, and which container, article and main part it is in."""
+    """Decide whether an element is stripped, and in which container, article and main it is."""
     tag, parent = element.tag, element.parent
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     role, words = given.get("role", ""), set()
     if names := " ".join(given[name] for name in ("class", "id", "role") if name in given):
-        words = set(re.findall("[a-z]+", _LAYOUT_WORDS.sub("", _CAMEL_HUMP.sub("-", names).lower())))
+        names = _LAYOUT_WORDS.sub("", _CAMEL_HUMP.sub("-", names).lower())
+        words = set(re.findall("[a-z]+", names))
 
     is_main = tag == "main" or role == "main"
     is_article = tag == "article" or role == "article"
@@ -194,4 +195,5 @@ def _classify(element: Element, attributes: str) -> None:
     )
     suspect = tag == "form" or "banner" in words or words & _FURNITURE_WORDS
     if tag not in ("html", "body") and not is_main:
-        element.stripped, element.on_suspicion = bool(certain or suspect), bool(suspect and not certain)
+        element.stripped = bool(certain or suspect)
+        element.on_suspicion = bool(suspect and not certain)

@@ -64,7 +64,7 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
 
 
 def _marked(lines: list[Line], mark: str) -> list[Line]:
-    """The lines of the page's own ``article`` or ``main`` elements, unless those are mere teasers."""
+    """The lines of the page's ``article`` or ``main`` elements, unless those are mere teasers."""
     weights, titled = Counter(), set()
     for line in lines:
         element = getattr(line.element, mark)
@@ -90,7 +90,9 @@ def _spaced(lines: list[Line], window: int) -> list[Line | None]:
 def _layout_part(element: Element) -> Element | None:
     """The nearest container that groups lines. One that holds just its own text is a paragraph."""
     container = element.container
-    while container and (container.tag == "section" or container.lines == 1 and container is element):
+    if container is element and element.lines == 1:
+        container = element.parent.container
+    while container and container.tag == "section":
         container = container.parent.container
     return container
 

@@ -56,7 +56,10 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, steps: int = STEPS, hash_bits: int = HASH_BITS, common_words: int = COMMON_WORDS
+    docs: DataFrame,
+    steps: int = STEPS,
+    hash_bits: int = HASH_BITS,
+    common_words: int = COMMON_WORDS,
 ) -> LanguageModel:
     """Count and learn from every row of ``(doc_id, text)``. A null text is empty.
 
@@ -76,7 +79,8 @@ def fit_language_model(
     maxent = MaxEnt.untrained(unigram, hash_bits)
 
     # A task ships a whole gradient, so give each as much text as a task of a full scan has.
-    tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // max(steps, 1))
+    scans = texts.rdd.getNumPartitions()
+    tasks = max(spark.sparkContext.defaultParallelism, scans // max(steps, 1))
     for step in range(steps):
         batch = texts.where(F.pmod(F.xxhash64("doc_id"), steps) == step).select("text")
         maxent = _gradient_step(batch.coalesce(tasks), shared, maxent)
@@ -154,7 +158,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held = []
     for batch in sliced(batches, _SLICE_BYTES):
-        held.append(pa.RecordBatch.from_struct_array(_words(batch["text"]).flatten().value_counts()))
+        counts = _words(batch["text"]).flatten().value_counts()
+        held.append(pa.RecordBatch.from_struct_array(counts))
         if sum(map(len, held)) >= _COUNTS_HELD:
             yield from merged()
             held.clear()

@@ -50,7 +50,11 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's IDF and, scaled by that, its coordinates along the right singular vectors."""
+    """Each term's IDF and, scaled by that, its coordinates along the right singular vectors.
+
+    Coordinates are divided by the singular values, as is usual in folding in. Otherwise the few
+    directions of the commonest words would make all passages of a language look alike.
+    """
 
     term_bits: int
     idf: np.ndarray
@@ -86,7 +90,9 @@ def passage_idf(texts: DataFrame, term_bits: int = TERM_BITS) -> np.ndarray:
     return idf
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int = RANK, seed: int = 0) -> LatentSpace:
+def fit_latent_space(
+    texts: DataFrame, idf: np.ndarray, rank: int = RANK, seed: int = 0
+) -> LatentSpace:
     """Decompose the passages of ``(text, weight)`` rows, which are read once per multiplication.
 
     Passages are unit vectors, scaled so that the squares of a text's lengths add up to its weight.
@@ -112,10 +118,11 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int = RANK, seed:
         basis = np.linalg.qr(gram_times(basis)).Q
     squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
     kept = np.flatnonzero(squares > 1e-5 * squares.max())[::-1][:rank]
-    return LatentSpace(term_bits, idf, idf[:, None] * (basis @ rotation[:, kept]), np.sqrt(squares[kept]))
+    values = np.sqrt(squares[kept])
+    return LatentSpace(term_bits, idf, idf[:, None] * (basis @ rotation[:, kept]) / values, values)
 
 
-def _tf_idf(terms: np.ndarray, idf: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tf_idf(terms: np.ndarray, idf: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
     """The terms that some passages use, and the passages' rows over just those terms."""
     used, columns = np.unique(terms, return_inverse=True)
     rows = np.zeros((len(terms), len(used)), np.float32)

@@ -1,4 +1,4 @@
-"""Licence notices as ``(label, wording)``. Square brackets mark the phrases that must be present."""
+"""Licence notices as ``(label, wording)``. Square brackets mark the mandatory key phrases."""
 
 # Phrases that signal a licence family, or the lack of a licence, wherever they stand.
 BASE_PHRASES = (

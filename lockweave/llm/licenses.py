@@ -116,9 +116,9 @@ def _look_up(files: DataFrame, postings: Sequence[dict]) -> DataFrame:
 
     def with_context(place: Column) -> Column:
         origin = F.greatest(place - reach, F.lit(0))
-        context = F.slice("words", origin + 1, 2 * reach)
+        context = F.slice("words", origin + 1, 2 * reach).alias("context")
         word = F.col("words")[place].alias("word")
-        return F.struct(word, place.alias("place"), origin.alias("origin"), context.alias("context"))
+        return F.struct(word, place.alias("place"), origin.alias("origin"), context)
 
     places = F.array_compact(F.transform("words", lambda word, at: F.when(word.isin(rare), at)))
     hits = files.select(
@@ -129,7 +129,7 @@ def _look_up(files: DataFrame, postings: Sequence[dict]) -> DataFrame:
     ).select(*_FILE, F.inline_outer("hits"))
 
     # The index has a few rows for each template, however large the corpus is.
-    rows = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in postings)
+    rows = (F.struct(*(F.lit(row[name]).alias(name) for name in row)) for row in postings)
     index = F.broadcast(files.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows))))
     around = "array_join(slice(context, greatest(place - before - origin, 0) + 1, length), ' ')"
     return hits.join(index, "word", "left").selectExpr(

@@ -27,7 +27,7 @@ _TOKENS_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors[level][outcome, node]`` is the unigram model; ``weights[outcome]`` the hash table."""
+    """``priors[level][outcome, node]`` is the unigram model, and ``weights`` the hash table."""
 
     priors: tuple[np.ndarray, ...]
     weights: np.ndarray
@@ -62,7 +62,7 @@ class MaxEnt:
                 for column in columns:
                     np.add.at(totals, column, chance)
 
-    def _softmaxes(self, ranks: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _softmaxes(self, ranks: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Batches of (tokens, their outcomes, those outcomes' priors, columns, probabilities)."""
         contexts, leaves = _contexts(ranks, lengths), np.minimum(ranks, FIRST_RARE)
         shift = np.uint64(65 - self.weights.shape[1].bit_length())
@@ -70,7 +70,8 @@ class MaxEnt:
             involved = np.flatnonzero(leaves < FIRST_RARE) if level else np.arange(len(ranks))
             for start in range(0, len(involved), _TOKENS_AT_ONCE):
                 tokens = involved[start : start + _TOKENS_AT_ONCE]
-                node, outcome = np.divmod(leaves[tokens] // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
+                path = leaves[tokens] // BRANCHES ** (LEVELS - 1 - level)
+                node, outcome = np.divmod(path, BRANCHES)
                 softmax = (node * LEVELS + level).astype(np.uint64)
                 columns = (chained(contexts.take(tokens, axis=1), softmax) >> shift).view(np.int64)
                 chances = np.empty((BRANCHES, len(tokens)), np.float32)

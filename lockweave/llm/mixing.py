@@ -73,7 +73,8 @@ def mix_sources(
     turns, period = earliest_deadline_first(quotas), sum(quotas)
     if slots is None:
         last = (divmod((size - 1) // block_docs, n) for size, n in zip(sizes.values(), quotas))
-        slots = max((lap * period + own[turn] + 1 for (lap, turn), own in zip(last, turns)), default=0)
+        ends = (lap * period + own[turn] + 1 for (lap, turn), own in zip(last, turns))
+        slots = max(ends, default=0)
 
     ranges_per_doc = _RANGES_PER_TASK * shuffle_partitions(spark) / max(1, sum(sizes.values()))
     plan, schedule = [], []

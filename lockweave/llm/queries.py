@@ -91,7 +91,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(load(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS long) AS n_chars")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

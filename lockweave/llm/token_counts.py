@@ -44,7 +44,10 @@ Span = tuple[str | None, int, int]
 
 
 def section_token_counts(
-    docs: DataFrame, pattern: str = PARAGRAPHS, rule: str = "majority", vocabulary: str | None = None
+    docs: DataFrame,
+    pattern: str = PARAGRAPHS,
+    rule: str = "majority",
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """Counts for the matches of a regular expression in ``text``, named after their last group.
 
@@ -206,7 +209,8 @@ def _allocate(
     touched = np.searchsorted(bounds, ends, "left") - first
     token = owners(touched)
     section = first[token] + places(touched)
-    overlap = np.minimum(ends[token], bounds[section + 1]) - np.maximum(starts[token], bounds[section])
+    shared_from = np.maximum(starts[token], bounds[section])
+    overlap = np.minimum(ends[token], bounds[section + 1]) - shared_from
     crossing = np.bincount(section[overlap > 0], minlength=sections)
     if rule == "proportional":
         shares = np.bincount(section, overlap / (ends - starts)[token], sections)

@@ -209,7 +209,7 @@ def _fit_weights(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
 def _most_probable(
     by_context: np.ndarray, dilution: np.ndarray, toxic: np.ndarray, prior: np.ndarray
 ) -> np.ndarray:
-    """Minimise the log loss under a Gaussian prior, by Gauss-Newton steps that halve until they help."""
+    """Minimise the log loss under a Gaussian prior, by Gauss-Newton steps with backtracking."""
     contexts = np.array(_CONTEXTS, float)
 
     def assess(values: np.ndarray) -> tuple[float, np.ndarray]:
