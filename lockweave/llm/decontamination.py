@@ -38,6 +38,8 @@ LEAK_SCHEMA = (
 
 # How much the corpus sample weighs in the SVD, where the benchmark weighs 1.
 _CORPUS_WEIGHT = 0.25
+# A direction with less than this share of one item's weight says nothing about the benchmark.
+_RIDGE = 0.25
 _SVD_BYTES_PER_TASK = 2 << 20
 _BENCHMARK_PASSAGES_AT_ONCE = 4096
 
@@ -46,11 +48,12 @@ _BENCHMARK_PASSAGES_AT_ONCE = 4096
 class Criteria:
     """When a stretch of a document counts as an item.
 
-    A passage must reach ``min_cosine`` with one of the item's. The stretch around it, at most twice
-    as long as the item, is a copy if ``copy_overlap`` of the item's words stand there in order. It
-    is a paraphrase if ``paraphrase_overlap`` of them do and it also gives the answer. For an item
-    without an answer, ``key_word_share`` of its rarer half of words stands in for that. An item of
-    fewer than ``short_item_words`` words must be there word for word.
+    A passage must reach ``min_cosine`` with one of the item's, or less where trial edits of the
+    item show that a paraphrase would not. The stretch around it, at most twice as long as the item,
+    is a copy if ``copy_overlap`` of the item's words stand there in order. It is a paraphrase if
+    ``paraphrase_overlap`` of them do and it also gives the answer. For an item without an answer,
+    ``key_word_share`` of its rarer half of words stands in for that. An item of fewer than
+    ``short_item_words`` words must be there word for word.
     """
 
     min_cosine: float = 0.7
@@ -87,7 +90,7 @@ def find_leaks(
     items = measure(items.distinct())
     idf = passage_idf(corpus.select("text").union(items.frame.select("text")), term_bits)
     sample = measure(bounded_sample(corpus, uniform("doc_id"), sample_docs))
-    space = fit_latent_space(_weighted(items, sample), idf, rank)
+    space = fit_latent_space(_weighted(items, sample), idf, rank, _RIDGE / max(items.rows, 1))
 
     spark, n_blocks = docs.sparkSession, math.ceil(items.size_bytes / block_bytes)
     shared, blocks = share(spark, space), []
@@ -166,9 +169,10 @@ class _ItemIndex:
         self._rarity = space.rarity(self._words.hashes)
         passages = Passages(self._words, space.term_bits)
         self._items, self._vectors = passages.text, space.embed(passages.terms)
-        # A very short item is drowned in any passage, so less is asked of it.
-        filled = np.minimum(np.diff(self._words.bounds)[passages.text] / STRIDE, 1)
-        self._needed = (criteria.min_cosine * filled).astype(np.float32)
+        editable = np.diff(self._words.bounds)[passages.text] >= criteria.short_item_words
+        edited_share = editable * (1 - criteria.paraphrase_overlap)
+        reachable = space.cosine_after_edits(passages.terms, edited_share)
+        self._needed = np.minimum(criteria.min_cosine, reachable, dtype=np.float32)
 
     def search(self, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """``(vector, item, cosine)`` wherever a vector is close to one of an item's passages."""

@@ -22,6 +22,7 @@ RANK = 128
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 1
 _PASSAGES_AT_ONCE = 512
+_EDIT_TRIALS = 16
 
 
 class Passages:
@@ -69,6 +70,16 @@ class LatentSpace:
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
 
+    def cosine_after_edits(self, terms: np.ndarray, edited_share: np.ndarray) -> np.ndarray:
+        """How close each passage usually stays when random terms fill it up and replace a share."""
+        generator, own, trials = np.random.default_rng(0), self.embed(terms), []
+        chances, padding = np.exp(-self.idf[:-1].astype(float)), 1 << self.term_bits
+        for _ in range(_EDIT_TRIALS):
+            noise = generator.choice(padding, terms.shape, p=chances / chances.sum())
+            stays = (terms != padding) & (generator.random(terms.shape) >= edited_share[:, None])
+            trials.append(np.einsum("ij,ij->i", own, self.embed(np.where(stays, terms, noise))))
+        return np.quantile(trials, 0.25, axis=0)
+
     def rarity(self, hashes: np.ndarray) -> np.ndarray:
         """The IDF of words."""
         return self.idf[hashes >> (64 - self.term_bits)]
@@ -91,11 +102,12 @@ def passage_idf(texts: DataFrame, term_bits: int = TERM_BITS) -> np.ndarray:
 
 
 def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, rank: int = RANK, seed: int = 0
+    texts: DataFrame, idf: np.ndarray, rank: int = RANK, ridge: float = 0.0, seed: int = 0
 ) -> LatentSpace:
     """Decompose the passages of ``(text, weight)`` rows, which are read once per multiplication.
 
     Passages are unit vectors, scaled so that the squares of a text's lengths add up to its weight.
+    Directions that carry less weight than ``ridge`` are damped instead of magnified.
     """
     term_bits = len(idf).bit_length() - 1
 
@@ -119,7 +131,8 @@ def fit_latent_space(
     squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
     kept = np.flatnonzero(squares > 1e-5 * squares.max())[::-1][:rank]
     values = np.sqrt(squares[kept])
-    return LatentSpace(term_bits, idf, idf[:, None] * (basis @ rotation[:, kept]) / values, values)
+    directions = basis @ rotation[:, kept] * values / (values**2 + ridge)
+    return LatentSpace(term_bits, idf, idf[:, None] * directions, values)
 
 
 def _tf_idf(terms: np.ndarray, idf: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
