@@ -10,8 +10,10 @@ from lockweave.functions.ids import is_process, is_resource
 FIELDS = 5
 WAIT = "WAIT"
 HOLD = "HOLD"
-# The one letter of these words with a third form: the dotless i also has I as its capital.
-_CASES = {"I": "Ii\u0131"}
+RELEASE = "RELEASE"
+TIMEOUT = "TIMEOUT"
+# The letters of these words with a third form: the dotless i and the long s.
+_CASES = {"I": "Ii\u0131", "S": "Ss\u017f"}
 
 # A token is a run of anything but Unicode white space and the four ASCII separator controls.
 # Naming printable ASCII first spares most characters the Unicode lookup.

@@ -4,13 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _rotated(nodes: Column, shift: Column) -> Column:
+def _rotated(nodes: Column | str, shift: Column) -> Column:
     return F.concat(F.slice(nodes, shift + 1, F.size(nodes)), F.slice(nodes, 1, shift))
 
 
-def from_smallest_node(name: str) -> Column:
+def from_smallest_node(nodes: Column | str) -> Column:
     """Rotate a cycle of distinct nodes so that its smallest node comes first."""
-    nodes = F.col(name)
     return _rotated(nodes, F.array_position(nodes, F.array_min(nodes)).cast("int") - 1)
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.functions.rings import from_smallest_node
-from lockweave.operators.graph import linked_pairs, passable_nodes
-from lockweave.plans.checkpoints import Measured, measure, shuffle_partitions, union_all
-from lockweave.plans.joins import splittable_join
+from lockweave.operators.graph import EDGE, label_ends, linked_pairs, passable_nodes
+from lockweave.operators.groups import deadlock_groups
+from lockweave.plans.checkpoints import Measured, checkpoint, measure, shuffle_partitions, union_all
+from lockweave.plans.joins import splittable_join, tiled_join
 
 MAX_CYCLE_LEN = 25
 # When the core is small enough to broadcast, hops need no shuffle and this many run as one query.
@@ -33,10 +34,10 @@ RANKS_PER_DEGREE = 65_536
 # shuffle is worth more effort than one that is broadcast.
 _ENOUGH_WHEN_BROADCAST = 0.55
 _ENOUGH_WHEN_SHUFFLED = 0.85
-# Beyond this mean degree at a link's quieter end, or this many paths to a link, it is a tangle.
+# Beyond this mean degree at a link's quieter end, a graph is a tangle.
 _ORDINARY_BRANCHING = 5
-_ORDINARY_PATHS_PER_LINK = 50
-_PRUNED_PATHS_PER_TASK = 4000
+_PATHS_PER_TASK = 4000
+BELOW_ROOT = "(next_rank < root_rank OR next_rank = root_rank AND next < root)"
 
 
 class TooManyPaths(RuntimeError):
@@ -54,7 +55,7 @@ def find_cycles(
     A tangled graph can hold exponentially many cycles. With ``max_paths``, the search raises
     :class:`TooManyPaths` when it holds more paths than that; it never returns a partial list.
     """
-    _check_length(max_len)
+    check_length(max_len)
     links = measure(linked_pairs(edges, by))
     pairs = two_node_cycles(links.frame, by)
     if max_len == 2:
@@ -68,26 +69,11 @@ def find_cycles_pruned(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFr
     Of the equally long paths between two nodes only the smallest is followed. Some cycles are
     missed, but never all the shortest ones through a node, so every deadlocked node shows up.
     """
-    _check_length(max_len)
+    check_length(max_len)
     links = measure(linked_pairs(edges))
     return two_node_cycles(links.frame).unionByName(_search_pruned(trim(links), max_len))
 
 
-def find_covering_cycles(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
-    """Enough cycles to show every deadlocked node, for when only those nodes matter.
-
-    The exact search is the cheaper one on ordinary graphs; the pruned one takes over in tangles.
-    """
-    _check_length(max_len)
-    links = measure(linked_pairs(edges))
-    core = trim(links)
-    try:
-        longer = _search_exactly(core, max_len, max_paths=_ORDINARY_PATHS_PER_LINK * links.rows)
-    except TooManyPaths:
-        longer = _search_pruned(core, max_len)
-    return two_node_cycles(links.frame).unionByName(longer)
-
-
 def two_node_cycles(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The linked pairs that have an edge in each direction, as cycles."""
     return links.where("up AND down").selectExpr(*by, "array(low, high) AS nodes")
@@ -118,7 +104,7 @@ def trim(links: Measured, by: Sequence[str] = ()) -> Measured:
     """Repeat :func:`trim_once` for as long as it pays. No cycle of three or more nodes is lost."""
     while True:
         core = trim_once(links, by)
-        enough = _ENOUGH_WHEN_BROADCAST if _steps_fit(core) else _ENOUGH_WHEN_SHUFFLED
+        enough = _ENOUGH_WHEN_BROADCAST if steps_fit(core) else _ENOUGH_WHEN_SHUFFLED
         if not core.rows or core.rows > enough * links.rows:
             return core
         links = core
@@ -137,7 +123,7 @@ def hops_for(cycle_len: int) -> int:
 
 def first_hops(core: Measured, by: Sequence[str] = ()) -> DataFrame:
     """The one-hop paths. A path leads from its ``root`` ``via`` other nodes to its ``head``."""
-    downward = _steps(core, by).where("(next_rank, next) < (origin_rank, origin)")
+    downward = core_steps(core, by).where("(next_rank, next) < (origin_rank, origin)")
     # Were ``via`` a literal, Spark would filter the steps by it and so broadcast them twice.
     return downward.selectExpr(
         *by,
@@ -156,17 +142,17 @@ def grow_paths(
 
     Growth stops early when either direction has run out, as no longer cycle can then close.
     """
-    fits = _steps_fit(core)
-    steps = F.broadcast(_steps(core, by)) if fits else _steps(core, by)
+    fits = steps_fit(core)
+    steps, on = core_steps(core, by), ["origin", "forward", *by]
     # Where paths multiply quickly, they are counted and spread out again after every hop.
     stride = HOPS_PER_CHECKPOINT if fits and core.metrics["branching"] < _ORDINARY_BRANCHING else 1
     paths, held = [tips], 0
     for done in range(0, hops if core.rows else 0, stride):
-        longer = _hop(tips.selectExpr("*", "head AS origin"), steps, by, "inner")
+        longer = _hop(join_steps(tips.selectExpr("*", "head AS origin"), steps, on, fits), by)
         for _ in range(1, min(stride, hops - done)):
             # Each tip both stays as it is, with no origin to join on, and goes on.
             origins = "explode(if(is_tip, array(NULL, head), array(NULL))) AS origin"
-            longer = _hop(longer.selectExpr("*", origins), steps, by, "left")
+            longer = _hop(longer.selectExpr("*", origins).join(F.broadcast(steps), on, "left"), by)
         grown = measure(
             longer,
             forward=F.expr("count_if(is_tip AND forward)"),
@@ -182,23 +168,20 @@ def grow_paths(
         if not all(grown.metrics.values()):
             break
         tips = grown.subset("is_tip", sum(grown.metrics.values()))
-        if not fits and grown.fits_broadcast():
-            tips = F.broadcast(tips)
     return union_all(paths).drop("is_tip")
 
 
 def close_paths(paths: DataFrame, min_len: int, max_len: int, by: Sequence[str] = ()) -> DataFrame:
     """The cycles made of a forward path and an equally long, or one hop shorter, backward path."""
     meeting = ["head", "root", *by]
-    out = paths.where("forward AND size(via) > 0").select(*meeting, "via")
-    back = paths.where("NOT forward").selectExpr(*meeting, "via AS back")
+    out = paths.where("forward AND size(via) > 0").selectExpr(*meeting, "via", "size(via) AS out")
+    back = paths.where("NOT forward").selectExpr(
+        *meeting, "via AS back", "explode(array(size(via), size(via) + 1)) AS out"
+    )
+    back = back.where(f"out > 0 AND out + size(back) + 2 BETWEEN {min_len:d} AND {max_len:d}")
     return (
-        out.join(back, meeting)
-        .where(
-            "size(via) - size(back) IN (0, 1)"
-            f" AND size(via) + size(back) + 2 BETWEEN {min_len:d} AND {max_len:d}"
-            " AND NOT arrays_overlap(via, back)"
-        )
+        tiled_join(out, back, [*meeting, "out"])
+        .where("NOT arrays_overlap(via, back)")
         .selectExpr(*by, "concat(array(root), via, array(head), reverse(back)) AS nodes")
         .withColumn("nodes", from_smallest_node("nodes"))
     )
@@ -212,7 +195,7 @@ def _search_exactly(
     return close_paths(paths, 3, max_len, by)
 
 
-def _steps(core: Measured, by: Sequence[str]) -> DataFrame:
+def core_steps(core: Measured, by: Sequence[str] = ()) -> DataFrame:
     """The moves from ``origin`` to ``next`` that a path can make, ``forward`` or backward."""
     moves = core.frame.selectExpr(
         *by,
@@ -226,12 +209,21 @@ def _steps(core: Measured, by: Sequence[str]) -> DataFrame:
     return moves.where("present")
 
 
-def _hop(paths: DataFrame, steps: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+def join_steps(paths: DataFrame, steps: DataFrame, on: Sequence[str], fits: bool) -> DataFrame:
+    """Pair paths with the steps that they can take. At a hub there are many of both."""
+    return paths.join(F.broadcast(steps), list(on)) if fits else tiled_join(paths, steps, on)
+
+
+def by_root(paths: DataFrame, rows: int) -> DataFrame:
+    """Deal out paths that compete only within their root, so that one shuffle serves many hops."""
+    tasks = min(rows // _PATHS_PER_TASK + 1, shuffle_partitions(paths.sparkSession))
+    return paths.repartition(tasks, "root")
+
+
+def _hop(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     """Extend each path from its ``origin`` to the unvisited nodes that rank below its root."""
-    below_root = "(next_rank < root_rank OR next_rank = root_rank AND next < root)"
     return (
-        paths.join(steps, ["origin", "forward", *by], how)
-        .where(f"origin IS NULL OR {below_root} AND NOT array_contains(via, next)")
+        moves.where(f"origin IS NULL OR {BELOW_ROOT} AND NOT array_contains(via, next)")
         .selectExpr(
             *by,
             "forward",
@@ -244,29 +236,32 @@ def _hop(paths: DataFrame, steps: DataFrame, by: Sequence[str], how: str) -> Dat
     )
 
 
-def _steps_fit(core: Measured) -> bool:
+def steps_fit(core: Measured) -> bool:
     """Whether the steps can be broadcast. A link gives at most four."""
     return core.fits_broadcast(copies=4)
 
 
 def _search_pruned(core: Measured, max_len: int) -> DataFrame:
     """The cycles of three or more nodes that :func:`find_cycles_pruned` returns."""
-    steps = core_edges(core.frame).toDF("head", "next")
+    steps, fits = core_edges(core.frame), steps_fit(core)
+    if not fits:
+        # Paths start at every node, so spare a hub the waiters and holders that never meet again.
+        members = measure(deadlock_groups(steps).select("node", "group_id"))
+        inside = label_ends(steps, members).where("src_group_id = dst_group_id")
+        steps = checkpoint(inside.select(*EDGE))
+    steps = steps.toDF("head", "next")
     paths = steps.selectExpr("head AS root", "next AS head", "array(head, next) AS nodes")
-    fits = _steps_fit(core)
     stride = HOPS_PER_CHECKPOINT if fits else 1
     seen, open_paths = [paths.limit(0)], core.rows
     for done in range(1, max_len, stride):
         if not open_paths:
             break
         if fits:
-            # The paths from one root compete only with each other, so one shuffle serves all hops.
-            tasks = open_paths // _PRUNED_PATHS_PER_TASK + 1
-            paths = paths.repartition(min(tasks, shuffle_partitions(paths.sparkSession)), "root")
+            paths = by_root(paths, open_paths)
             for _ in range(min(stride, max_len - done)):
                 paths = _prune(paths.join(F.broadcast(steps), "head", "left"))
         else:
-            paths = _prune(splittable_join(paths, steps, ["head"]))
+            paths = _prune(tiled_join(paths, steps, ["head"]))
         grown = measure(paths, open=F.count("head"))
         seen.append(grown.frame)
         paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
@@ -285,6 +280,6 @@ def _prune(moves: DataFrame) -> DataFrame:
     )
 
 
-def _check_length(max_len: int) -> None:
+def check_length(max_len: int) -> None:
     if max_len < 2:
         raise ValueError("a cycle has at least two nodes")

@@ -84,12 +84,6 @@ def closing_edges(cycles: DataFrame, edges: DataFrame) -> DataFrame:
     return cycle_totals(dated, [*EDGE, "closed_at"])
 
 
-def shortest_cycle_per_process(cycles: DataFrame) -> DataFrame:
-    """``(process_id, nodes)``: the shortest cycle through each process, ties to the smallest."""
-    shortest = F.min(F.struct(F.size("nodes"), "nodes"))["nodes"]
-    return cycle_members(cycles).groupBy("process_id").agg(shortest.alias("nodes"))
-
-
 def resource_impact(cycles: DataFrame, edges: DataFrame) -> DataFrame:
     """For each resource on a cycle: its cycles, the processes they catch, and all its waiters."""
     caught = (

@@ -1,15 +1,19 @@
 """Deadlocks against the clock: which were real at one time, come back or still stand."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockweave.functions.clock import HOUR, floor_time
+from lockweave.functions.lines import HOLD, RELEASE, TIMEOUT, WAIT
 from lockweave.functions.rings import ring_edges
-from lockweave.operators.contention import hourly_traffic, resource_tenures, wait_grants
+from lockweave.operators.contention import hourly_traffic
 from lockweave.operators.cycles import MAX_CYCLE_LEN, find_cycles
 from lockweave.operators.deadlocks import cycle_formation
 from lockweave.operators.events import PAIR, dated_events, event_edges
 from lockweave.operators.graph import EDGE, distinct_edges, first_seen_edges
+from lockweave.operators.spans import periods
 from lockweave.plans.checkpoints import checkpoint
 from lockweave.plans.joins import tiled_join
 from lockweave.plans.ordering import History, scan_in_order
@@ -59,32 +63,55 @@ def current_edges(events: DataFrame) -> DataFrame:
     return waiting.toDF(*EDGE).unionByName(holding.toDF(*EDGE))
 
 
-def concurrent_cycles(events: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
-    """``(nodes, started_at, ended_at)`` for each period in which all edges of a cycle were live.
+def live_spans(events: DataFrame) -> DataFrame:
+    """``(src, dst, begins, ends)``: when each wait and hold of a collector's feed was in force.
 
-    A wait is live from the pair's first WAIT until it is granted, and a hold until another process
-    takes the resource over. Here the columns say which id is a process, and a cycle starts at its
-    smallest process. ``ended_at`` is null if the deadlock outlasts the log.
+    A wait lasts until the pair's next HOLD or TIMEOUT. Few releases are logged, so a hold lasts
+    until its RELEASE or until the next HOLD on the resource. ``ends`` is null if none follows.
     """
 
-    def periods(rows: DataFrame, history: History) -> DataFrame:
-        rows = history.look_back(rows, live=(F.sum, "change"), since=(F.max, "instant"))
-        whole = rows.where("live = size(nodes)")
-        return whole.selectExpr("nodes", "since AS started_at", "instant AS ended_at")
-
-    process, resource = "concat('p', process_id)", "concat('r', resource_id)"
-    waits = wait_grants(events).selectExpr(process, resource, "first_wait", "granted_at")
-    holds = resource_tenures(events).selectExpr(resource, process, "started_at", "ended_at")
-    spans = checkpoint(waits.union(holds).toDF(*EDGE, "begins", "ends"))
-    claimed = checkpoint(find_cycles(spans, max_len)).select("nodes", F.inline(ring_edges("nodes")))
-    changes = checkpoint(
-        tiled_join(claimed, spans, EDGE)
-        .selectExpr("nodes", "stack(2, begins, 1, ends, -1) AS (instant, change)")
-        .groupBy("nodes", "instant")
-        .agg(F.sum("change").alias("change"))
+    def spells(opener: str, closes: str, edge: Sequence[str]) -> Callable[..., DataFrame]:
+        def analyse(rows: DataFrame, history: History) -> DataFrame:
+            opens = F.when(F.col("level") == opener, F.struct("ts", "event_id", *PAIR))
+            rows = history.look_back(rows.withColumn("opens", opens), open=(F.max, "opens"))
+            marks = f"stack(2, opens, NULL, if({closes}, open, NULL), ts) AS (spell, ends)"
+            return (
+                rows.selectExpr(*history.keys, marks)
+                .where("spell IS NOT NULL")
+                .groupBy(*history.keys, "spell")
+                .agg(F.min("ends").alias("ends"))
+                .select(*(f"spell.{end}" for end in edge), "spell.ts", "ends")
+                .toDF(*EDGE, "begins", "ends")
+            )
+
+        return analyse
+
+    dated = events.select("event_id", "ts", F.upper("level").alias("level"), *PAIR).dropna()
+    waits = scan_in_order(
+        dated.where(F.col("level").isin(WAIT, HOLD, TIMEOUT)),
+        PAIR,
+        ["ts", F.col("level") == HOLD, "event_id"],
+        spells(WAIT, "true", PAIR),
     )
-    found = scan_in_order(changes, ["nodes"], [F.asc_nulls_last("instant")], periods)
-    return found.withColumn("nodes", F.expr("transform(nodes, node -> substr(node, 2))"))
+    holds = scan_in_order(
+        dated.where(F.col("level").isin(HOLD, RELEASE)),
+        ["resource_id"],
+        ["ts", "event_id"],
+        spells(HOLD, "opens IS NOT NULL OR process_id = open.process_id", PAIR[::-1]),
+    )
+    return waits.union(holds)
+
+
+def concurrent_cycles(spans: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:
+    """``(nodes, started_at, ended_at)`` for each period in which all edges of a cycle were live.
+
+    ``spans`` are ``(src, dst, begins, ends)``. ``ended_at`` is null if the deadlock outlasts them.
+    """
+    live = checkpoint(periods(spans, EDGE))
+    claimed = checkpoint(find_cycles(live, max_len)).select("nodes", F.inline(ring_edges("nodes")))
+    around = tiled_join(claimed, live, EDGE)
+    whole = periods(around, ["nodes"], lambda edges: F.when(edges == F.size("nodes"), True))
+    return whole.selectExpr("nodes", "begins AS started_at", "ends AS ended_at")
 
 
 def hourly_congestion(events: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame:

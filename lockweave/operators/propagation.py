@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.plans.checkpoints import Measured, measure, union_all
-from lockweave.plans.joins import splittable_join
+from lockweave.plans.joins import hot_key_rows, splittable_join, tiled_join
 
 # Longer than any real path. Lengths stop here, as links that go around a ring keep doubling.
 ENDLESS = 2**61
@@ -31,6 +31,7 @@ class Flow:
     ``carry`` gives a value after it has crossed a link of some weight, or null to stop it.
     ``chain`` gives the weight of two links in a row, and ``best`` aggregates parallel links.
     ``on_loop`` is the value, if any, that a node takes on finding that it reaches itself.
+    ``identity`` is what of a value must change for it to count as new.
     """
 
     merge: Callable[[Column], Column] = F.min
@@ -38,6 +39,7 @@ class Flow:
     chain: Callable[[Column, Column], Column] = lambda first, second: first
     best: Callable[[Column], Column] = F.min
     on_loop: int | None = None
+    identity: Callable[[Column], Column] = lambda value: value
 
 
 def add_lengths(first: Column, second: Column) -> Column:
@@ -123,7 +125,8 @@ def relaxations(
             .where("via IS NOT NULL OR value IS NOT NULL")
             .groupBy(*by, "node", "via", *topics)
             .agg(*merged)
-            .selectExpr("* EXCEPT (known)", "NOT value <=> known AS fresh")
+            .withColumn("fresh", ~flow.identity(value).eqNullSafe(flow.identity(F.col("known"))))
+            .drop("known")
         )
 
 
@@ -142,5 +145,9 @@ def _exchange(state: Measured, by: Sequence[str], topics: Sequence[str]) -> Data
     offers = union_all([values, exits]).withColumnRenamed("node", "via")
     linked = links.selectExpr(*by, "explode(array(node, via)) AS node").distinct()
     asks = union_all([links, linked.selectExpr("*", "node AS via")])
-    paired = splittable_join(asks, offers, [*by, "via"], right_fits=state.fits_broadcast())
+    if topics and state.rows > hot_key_rows(links.sparkSession):
+        # A hub then has many values for each of many askers.
+        paired = tiled_join(asks, offers, [*by, "via"])
+    else:
+        paired = splittable_join(asks, offers, [*by, "via"], right_fits=state.fits_broadcast())
     return paired.where("node <> via OR onward IS NULL")

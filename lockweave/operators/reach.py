@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lockweave.operators.propagation import SHORTEST_DISTANCE, propagate
 from lockweave.plans.checkpoints import Measured, checkpoint, union_all
-from lockweave.plans.joins import hot_key_rows, hot_keys, splittable_join, tiled_join
+from lockweave.plans.joins import hot_keys, splittable_join, tiled_join, with_hot_rows
 
 # Marks the copy of a hub that its outgoing links start from. No id holds white space.
 _OUTLET = " "
@@ -29,8 +29,8 @@ def processes_behind(links: DataFrame, nodes: Measured) -> DataFrame:
         return splittable_join(distances, crowds, ["node"], right_fits=nodes.fits_broadcast())
 
     links = links.select("src", "dst", "weight")
-    hubs = list(hot_keys(links, ["dst"], hot_key_rows(links.sparkSession)))
-    if hubs:
+    hubs = hot_keys(links, ["dst"])
+    if hubs.rows:
         near, beyond = _distances_around(hubs, links, targets)
         reached = _by_route(weighed(near), beyond)
     else:
@@ -41,16 +41,17 @@ def processes_behind(links: DataFrame, nodes: Measured) -> DataFrame:
 
 
 def _distances_around(
-    hubs: list[int], links: DataFrame, targets: DataFrame
+    hubs: Measured, links: DataFrame, targets: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Distances from nodes to targets and hubs without crossing a hub, and from hubs to targets."""
-    leaves_hub, enters_hub = (F.xxhash64(end).isin(hubs) for end in ("src", "dst"))
-    outlet = F.when(leaves_hub, F.concat(F.lit(_OUTLET), "src")).otherwise(F.col("src"))
-    inlets = links.where(enters_hub).selectExpr("dst AS node", "dst AS target", "0L AS value")
+    leaving, entering = (with_hot_rows(links, [end], hubs, "crowd") for end in ("src", "dst"))
+    at_hub = F.col("crowd").isNotNull()
+    outlet = F.when(at_hub, F.concat(F.lit(_OUTLET), "src")).otherwise(F.col("src"))
+    inlets = entering.where(at_hub).selectExpr("dst AS node", "dst AS target", "0L AS value")
     seeds = [targets.withColumn("is_hub", F.lit(False)), inlets.withColumn("is_hub", F.lit(True))]
     near = checkpoint(
         propagate(
-            links.withColumn("src", outlet),
+            leaving.withColumn("src", outlet),
             union_all(seeds).distinct(),
             SHORTEST_DISTANCE,
             topics=["target", "is_hub"],

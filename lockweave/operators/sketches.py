@@ -3,28 +3,31 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.functions.ids import is_process, is_resource
 from lockweave.operators.cycles import (
-    RANKS_PER_DEGREE,
-    close_paths,
+    BELOW_ROOT,
+    HOPS_PER_CHECKPOINT,
+    by_root,
+    core_steps,
     first_hops,
-    grow_paths,
-    hops_for,
+    steps_fit,
     trim,
 )
 from lockweave.operators.events import lock_events
 from lockweave.operators.graph import EDGE, graph_nodes, linked_pairs
 from lockweave.operators.propagation import Flow, propagate
-from lockweave.plans.checkpoints import Measured, measure
+from lockweave.plans.checkpoints import measure
+from lockweave.plans.joins import tiled_join
 
 CYCLE_BANDS = ((2, 2), (3, 4), (5, 8), (9, 25))
 SIZE_FIGURES = ("processes", "resources", "edges")
-# 2**14 HyperLogLog registers give a standard error of 0.8%, and 2**12 theta entries one of 1.6%.
+# 2**14 HyperLogLog registers give a standard error of 0.8%, and 2**11 one of 2.3% in 2 KB.
 _HLL_BITS = 14
-_THETA_BITS = 12
+_REACH_BITS = 11
+PATH_SLOTS = 512
 
 # A Bloom block is four 64-bit words, and an edge sets two bits in each. With ten edges to a block,
 # that is 3.2 bytes for each edge and some two false alarms in ten thousand.
@@ -90,30 +93,42 @@ def wait_quantiles(grants: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 
 
 def estimate_cycles(
-    edges: DataFrame,
-    bands: Sequence[tuple[int, int]] = CYCLE_BANDS,
-    error: float = 0.1,
-    sample_links: int = 200_000,
+    edges: DataFrame, bands: Sequence[tuple[int, int]] = CYCLE_BANDS, slots: int = PATH_SLOTS
 ) -> DataFrame:
     """About how many ``cycles`` have ``min_len`` to ``max_len`` nodes, for each band.
 
-    Two-node cycles are counted. Longer ones are searched from a sample of roots that covers about
-    ``sample_links`` links and favours well-connected roots, and each is weighted by its chance of
-    being found. The sample is widened for any band whose four standard errors exceed ``error``, if
-    need be to all roots, where the count is exact. Roots are drawn by hash, so runs agree.
+    Paths grow from every root, as in the exact search, so no part of the graph is overlooked. But
+    the equally long paths between two nodes are hashed to ``slots`` places, and of those that meet
+    in a place one goes on, drawn by weight, with the weight of all. That keeps the count unbiased
+    and the work polynomial where a listing would be exponential, and it is exact where paths do
+    not multiply. Draws are by hash, so runs agree. A count beyond a bigint stays at its largest.
     """
     links = measure(linked_pairs(edges), pairs=F.expr("count_if(up AND down)"))
-    core = trim(links)
-    rate = sample_links / max(core.rows, 1)
-    longer = {band: 0.0 for band in bands if band[1] < 3}
-    while unsettled := [band for band in bands if band not in longer]:
-        for band, (estimate, variance) in zip(unsettled, _sample_cycles(core, unsettled, rate)):
-            if rate >= 1 or (estimate and 4 * math.sqrt(variance) <= error * estimate):
-                longer[band] = estimate or 0.0
-        rate *= 8
-
-    pairs = {band: links.metrics["pairs"] if band[0] <= 2 else 0 for band in bands}
-    rows = ", ".join(f"({b[0]}L, {b[1]}L, {pairs[b] + round(longer[b])}L)" for b in bands)
+    core, longest = trim(links), max(high for _, high in bands)
+    fits = steps_fit(core)
+    steps = core_steps(core).where("forward").selectExpr("origin AS head", "next", "next_rank")
+    paths = first_hops(core).where("forward")
+    paths = paths.selectExpr("root", "root_rank", "head", "array(head) via", "2 len", "1D weight")
+    in_band = "sum(if(head IS NULL AND len BETWEEN {} AND {}, weight, 0))"
+    closed = {str(band): F.expr(in_band.format(*band)) for band in bands}
+    totals = {band: links.metrics["pairs"] if band[0] <= 2 else 0 for band in bands}
+    stride, open_paths = HOPS_PER_CHECKPOINT if fits else 1, core.rows
+    for done in range(1, longest, stride):
+        if not open_paths:
+            break
+        if fits:
+            paths = by_root(paths, open_paths * stride)
+            for _ in range(min(stride, longest - done)):
+                paths = _resample(paths.join(F.broadcast(steps), "head", "left"), slots)
+        else:
+            paths = _resample(tiled_join(paths, steps, ["head"]), slots)
+        grown = measure(paths, open=F.count("head"), **closed)
+        totals = {band: total + (grown.metrics[str(band)] or 0) for band, total in totals.items()}
+        paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
+
+    # The last digits of a huge sum depend on the order of summing.
+    counts = {band: min(int(float(f"{total:.12g}")), 2**63 - 1) for band, total in totals.items()}
+    rows = ", ".join(f"({low}L, {high}L, {count}L)" for (low, high), count in counts.items())
     return edges.sparkSession.sql(f"VALUES {rows} AS bands(min_len, max_len, cycles)")
 
 
@@ -121,18 +136,26 @@ def upstream_reach(edges: DataFrame) -> DataFrame:
     """About how many ``processes`` have a path to each resource. The edges are read repeatedly.
 
     Nodes pass on a sketch of the processes behind them rather than the processes themselves.
-    Theta sketches are exact while small and have one encoding each, so it shows when they settle.
+    A sketch lists its processes' hashes while they are few, and never exceeds about 2 KB.
     """
+
+    def contents(sketch: Column) -> Column:
+        """The registers, or the number of hashes. The rest depends on the order of merging."""
+        registers = 1 << _REACH_BITS
+        listed = F.hll_sketch_estimate(sketch).cast("string").cast("binary")
+        filled = F.substring(sketch, -registers, registers)
+        return F.when(F.length(sketch) > registers, filled).otherwise(listed)
+
     nodes = graph_nodes(edges)
     seeds = (
         nodes.where("kind = 'process'")
         .groupBy("node")
-        .agg(F.theta_sketch_agg("node", _THETA_BITS).alias("value"))
+        .agg(F.hll_sketch_agg("node", _REACH_BITS).alias("value"))
     )
     upstream = edges.selectExpr("dst AS src", "src AS dst", "true AS weight")
-    flow = Flow(merge=lambda sketch: F.theta_union_agg(sketch, _THETA_BITS))
+    flow = Flow(merge=F.hll_union_agg, identity=contents)
     reached = propagate(upstream, seeds, flow).where(is_resource("node"))
-    estimates = reached.select("node", F.theta_sketch_estimate("value").alias("processes"))
+    estimates = reached.select("node", F.hll_sketch_estimate("value").alias("processes"))
     return (
         nodes.where("kind = 'resource'")
         .join(estimates, "node", "left")
@@ -161,18 +184,20 @@ def screen_edges(edges: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
     return probed.select(*edges.columns, present.alias("maybe_known"))
 
 
-def _sample_cycles(core: Measured, bands: Sequence[tuple[int, int]], rate: float) -> Row:
-    """The Horvitz-Thompson estimate and its variance for each band."""
-    lot = F.expr("shiftrightunsigned(xxhash64(root), 11) / pow(2, 53)")
-    chance = F.expr(f"least(1D, {rate}D * (root_rank div {RANKS_PER_DEGREE} - 1))")
-    longest = max(high for _, high in bands)
-    paths = grow_paths(first_hops(core).where(lot < chance), core, hops_for(longest) - 1)
-    drawn = ["lot", "chance"]
-    cycles = close_paths(paths.withColumns({"lot": lot, "chance": chance}), 3, longest, by=drawn)
-    found = F.array(*(F.count_if(F.size("nodes").between(*band)) for band in bands))
-    figures = "struct(sum(found[{0}] / chance), sum(pow(found[{0}] / chance, 2) * (1 - chance)))"
-    per_root = cycles.groupBy(*drawn).agg(found.alias("found"))
-    return per_root.selectExpr(*map(figures.format, range(len(bands)))).first()
+def _resample(moves: DataFrame, slots: int) -> DataFrame:
+    """Make each move, and merge the paths that share a slot. Cycles have no head."""
+    goes_on = f"{BELOW_ROOT} AND NOT array_contains(via, next)"
+    # The shortest of several exponential waits is each one's in proportion to its rate.
+    wait = "-ln((shiftrightunsigned(xxhash64(root, via), 11) + 1) / pow(2, 53)) / weight"
+    return (
+        moves.where(f"head IS NULL OR next = root AND len > 2 OR {goes_on}")
+        .selectExpr("root", "root_rank", "nullif(next, root) AS head", "via", "len", "weight")
+        .withColumn("via", F.expr("nvl2(head, array_append(via, head), NULL)"))
+        .withColumn("len", F.expr("len + nvl2(head, 1, 0)"))
+        .groupBy("root", "root_rank", "head", "len", F.expr(f"pmod(hash(via), {slots}) AS slot"))
+        .agg(F.expr(f"min_by(via, {wait}) AS via"), F.expr("sum(weight) AS weight"))
+        .drop("slot")
+    )
 
 
 def _block(blocks: int) -> Column:

@@ -1,19 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockweave.plans.checkpoints import Measured, shuffle_partitions
+from lockweave.plans.checkpoints import Measured, measure, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.lockweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-# Only the heaviest keys are split. Any other holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 # Both sides of a many-to-many join are cut this much finer, as its output is their product.
 _FAN_OUT_REFINEMENT = 25
+# A scan is told up to this many keys one by one, and of more only their range.
+_KEYS_PER_FILTER = 128
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -21,11 +20,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], threshold: int) -> dict[int, int]:
-    """Row counts of the keys with more rows than the threshold, by ``xxhash64`` of the key."""
-    counts = frame.groupBy(F.xxhash64(*keys).alias("digest")).count()
-    heaviest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), "digest")
-    return {row["digest"]: row["count"] for row in heaviest.limit(MAX_HOT_KEYS).collect()}
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> Measured:
+    """A table of all keys with too many rows for one task, and their ``total`` of rows."""
+    counts = frame.groupBy(F.xxhash64(*keys).alias("_digest")).count()
+    hot = counts.where(F.col("count") > hot_key_rows(frame.sparkSession))
+    return measure(hot, total=F.sum("count"))
+
+
+def with_hot_rows(frame: DataFrame, keys: Sequence[str], hot: Measured, name: str) -> DataFrame:
+    """Add the number of rows that :func:`hot_keys` counted for each row's key, or null."""
+    return _by_digest(frame, keys, hot.frame.toDF("_digest", name), hot.fits_broadcast())
 
 
 def splittable_join(
@@ -56,11 +60,19 @@ def splittable_join(
 
 
 def narrowed(table: DataFrame, probe: Measured, on: Sequence[str]) -> DataFrame:
-    """Cut a large table down to the keys of ``probe`` during its scan, if those can be broadcast.
+    """Cut a large table down during its scan, keeping at least the non-null keys of ``probe``.
 
-    Spark cannot broadcast the preserved side of an outer or anti join, so looking up a small
-    delivery in a stored table would otherwise shuffle all of that table.
+    The first key is pushed down to the files, so that a table clustered by it is read only where
+    the probe falls. Spark cannot broadcast the preserved side of an outer or anti join, so looking
+    up a small delivery in a stored table would otherwise shuffle all of that table.
     """
+    first = F.col(on[0])
+    keys = probe.frame.select(first).distinct().take(_KEYS_PER_FILTER + 1)
+    if len(keys) > _KEYS_PER_FILTER:
+        table = table.where(first.between(*probe.frame.agg(F.min(first), F.max(first)).first()))
+    else:
+        # Parquet skips pages for each of several equalities, but only by the range of an IN.
+        table = table.where(_any_of([first == key for (key,) in keys]))
     if not probe.fits_broadcast():
         return table
     return table.join(F.broadcast(probe.frame.select(*on)), list(on), "semi")
@@ -74,11 +86,13 @@ def salted_join(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The left side is read twice, so it
     should be a table or a checkpoint.
     """
-    splits = _splits(left, on, hot_key_rows(left.sparkSession))
-    if splits is None:
+    spark, hot = left.sparkSession, hot_keys(left, on)
+    if not hot.rows:
         return left.join(right, list(on), how)
+    left, right = (with_hot_rows(side, on, hot, "_rows") for side in (left, right))
+    splits = _splits(spark, "_rows", hot_key_rows(spark))
     left, right = _scatter(left, "_salt", splits), _replicate(right, "_salt", splits)
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return left.join(right, [*on, "_salt"], how).drop("_salt", "_rows")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -87,31 +101,37 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     Adaptive execution looks at input sizes and so misses keys whose output is what is large.
     Both sides are read twice, so they should be tables or checkpoints.
     """
-    side = max(1, hot_key_rows(left.sparkSession) // _FAN_OUT_REFINEMENT)
-    rows = _splits(left, on, side)
-    columns = _splits(right, on, side)
-    keys = list(on)
-    if rows is not None:
-        left, right = _scatter(left, "_row", rows), _replicate(right, "_row", rows)
-        keys.append("_row")
-    if columns is not None:
-        left, right = _replicate(left, "_column", columns), _scatter(right, "_column", columns)
-        keys.append("_column")
-    return left.join(right, keys).drop("_row", "_column")
-
-
-def _splits(frame: DataFrame, on: Sequence[str], rows_per_split: int) -> Column | None:
-    """Into how many parts each key is cut, or None if no key needs cutting."""
-    hot = hot_keys(frame, on, rows_per_split)
-    if not hot:
-        return None
-    most = 4 * shuffle_partitions(frame.sparkSession)
-    entries = ", ".join(
-        f"{digest}L, {min(math.ceil(count / rows_per_split), most)}"
-        for digest, count in hot.items()
+    spark, digest = left.sparkSession, F.xxhash64(*on).alias("_digest")
+    side = max(1, hot_key_rows(spark) // _FAN_OUT_REFINEMENT)
+    heavy = measure(
+        left.select(digest, F.lit(True).alias("is_left"))
+        .union(right.select(digest, F.lit(False)))
+        .groupBy("_digest")
+        .agg(F.expr("count_if(is_left) AS _lefts"), F.expr("count_if(NOT is_left) AS _rights"))
+        .where(f"greatest(_lefts, _rights) > {side}")
     )
-    digest = F.xxhash64(*on)
-    return F.when(digest.isin(list(hot)), F.expr(f"map({entries})")[digest]).otherwise(1)
+    if not heavy.rows:
+        return left.join(right, list(on))
+    fits = heavy.fits_broadcast()
+    left, right = (_by_digest(own, on, heavy.frame, fits) for own in (left, right))
+    rows, columns = _splits(spark, "_lefts", side), _splits(spark, "_rights", side)
+    left = _replicate(_scatter(left, "_row", rows), "_column", columns)
+    right = _replicate(_scatter(right, "_column", columns), "_row", rows)
+    # A fixed number of tasks, or Spark would merge the small inputs of large tiles into one.
+    keys, tasks = [*on, "_row", "_column"], shuffle_partitions(spark)
+    tiles = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+    return tiles.drop("_row", "_column", "_lefts", "_rights")
+
+
+def _by_digest(frame: DataFrame, keys: Sequence[str], figures: DataFrame, fits: bool) -> DataFrame:
+    digested = frame.withColumn("_digest", F.xxhash64(*keys))
+    return splittable_join(digested, figures, ["_digest"], "left", right_fits=fits).drop("_digest")
+
+
+def _splits(spark: SparkSession, rows: str, rows_per_split: int) -> Column:
+    """Into how many parts a key is cut: no more than keep all tasks evenly busy."""
+    wanted = F.ceil(F.coalesce(rows, F.lit(1)) / rows_per_split)
+    return F.least(wanted, F.lit(4 * shuffle_partitions(spark))).cast("int")
 
 
 def _scatter(frame: DataFrame, name: str, splits: Column) -> DataFrame:
@@ -121,3 +141,10 @@ def _scatter(frame: DataFrame, name: str, splits: Column) -> DataFrame:
 
 def _replicate(frame: DataFrame, name: str, splits: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.sequence(F.lit(0), splits - 1)))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A disjunction as a balanced tree, which stays shallow enough for Spark to plan."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

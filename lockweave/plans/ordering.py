@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lockweave.plans.checkpoints import checkpoint, shuffle_partitions
-from lockweave.plans.joins import hot_key_rows, hot_keys
+from lockweave.plans.checkpoints import checkpoint, measure, shuffle_partitions
+from lockweave.plans.joins import hot_key_rows, hot_keys, with_hot_rows
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _ROW_BITS = 33
@@ -66,14 +66,10 @@ class History:
             *(total(value).alias(name) for name, (total, value) in totals.items())
         )
         earlier_chunks = _preceding(self.keys, ["_chunk"])
-        carried = chunk_totals.select(
-            *group,
-            F.struct(
-                *(agg(name).over(earlier_chunks).alias(name) for name, (agg, _) in totals.items())
-            ).alias("_carried"),
-        )
-        # At most one row per range partition, plus one per hot key.
-        joined = rows.withColumns(within).join(F.broadcast(carried), group)
+        before = (agg(name).over(earlier_chunks).alias(name) for name, (agg, _) in totals.items())
+        saved = measure(chunk_totals.select(*group, F.struct(*before).alias("_carried")))
+        carried = F.broadcast(saved.frame) if saved.fits_broadcast() else saved.frame
+        joined = rows.withColumns(within).join(carried, group)
         combine = {F.sum: _add, F.min: F.least, F.max: F.greatest}
         return joined.withColumns(
             {
@@ -111,15 +107,14 @@ def split_hot_keys(
 
     The latter are cut into a bounded number of even ranges, numbered in order as ``_chunk``.
     """
-    spark = frame.sparkSession
-    threshold = hot_key_rows(spark)
-    hot = hot_keys(frame, keys, threshold)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    ordinary = frame.where(~is_hot).repartition(*keys).distinct()
-    if not hot:
-        return ordinary, None
-    count = _CHUNKS_PER_TASK * min(shuffle_partitions(spark), sum(hot.values()) // threshold)
-    ranges = frame.where(is_hot).distinct().repartitionByRange(count, *keys, *order)
+    spark, hot = frame.sparkSession, hot_keys(frame, keys)
+    if not hot.rows:
+        return frame.repartition(*keys).distinct(), None
+    marked = with_hot_rows(frame, keys, hot, "_rows")
+    ordinary = marked.where("_rows IS NULL").drop("_rows").repartition(*keys).distinct()
+    crowded = marked.where("_rows IS NOT NULL").drop("_rows").distinct()
+    tasks = min(shuffle_partitions(spark), hot.metrics["total"] // hot_key_rows(spark))
+    ranges = crowded.repartitionByRange(_CHUNKS_PER_TASK * tasks, *keys, *order)
     return ordinary, checkpoint(ranges.withColumn("_chunk", F.spark_partition_id()))
 
 

@@ -15,6 +15,7 @@ from lockweave.queries import (
     predictions,
     streams,
     structure,
+    traces,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]

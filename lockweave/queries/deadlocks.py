@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockweave.functions.ids import is_process
 from lockweave.operators import deadlocks, graph, history
-from lockweave.operators.cycles import find_covering_cycles, find_cycles, find_cycles_pruned
+from lockweave.operators.cycles import find_cycles, find_cycles_pruned
 from lockweave.operators.deadlocks import spell_cycles
+from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
 from lockweave.plans.checkpoints import checkpoint
 from lockweave.queries import inputs
 from lockweave.sources.datasets import load
@@ -27,8 +29,8 @@ def cycle_counts_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deadlocked_processes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processes that lie on a cycle."""
-    cycles = find_covering_cycles(inputs.timed_edges(spark, data_dir))
-    return deadlocks.deadlocked_processes(cycles)
+    caught = nodes_on_cycles(inputs.timed_edges(spark, data_dir))
+    return caught.where(is_process("node")).toDF("process_id")
 
 
 def cycle_formation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ def unresolved_deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concurrent_deadlocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles whose waits and holds really overlapped in time, and from when until when."""
-    return spell_cycles(history.concurrent_cycles(inputs.events(spark, data_dir)))
+    spans = history.live_spans(inputs.events(spark, data_dir))
+    return spell_cycles(history.concurrent_cycles(spans))
 
 
 def deadlock_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +80,8 @@ def deadlock_resource_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_deadlock_per_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simplest explanation for each deadlocked process: the shortest cycle through it."""
-    shortest = spell_cycles(deadlocks.shortest_cycle_per_process(_cycles(spark, data_dir)))
-    return shortest.select("process_id", "cycle", "cycle_len")
+    shortest = shortest_cycles(inputs.timed_edges(spark, data_dir)).where(is_process("node"))
+    return spell_cycles(shortest).selectExpr("node AS process_id", "cycle", "cycle_len")
 
 
 def deadlock_victims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,14 @@
 """DuckDB statements of the results in :mod:`lockweave.queries.deadlocks`."""
 
-from lockweave.queries.contention_sql import RESOURCE_TENURES, WAIT_GRANT_TIMES
-from lockweave.queries.inputs_sql import EVENT_CYCLES, EVENT_GRAPH, LOCKS, cycles_of
+from lockweave.queries.inputs_sql import (
+    EVENT_CYCLES,
+    EVENT_GRAPH,
+    LOCKS,
+    SIMULTANEOUS_CYCLES,
+    cycles_of,
+)
+
+_LATER = "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
 
 DEADLOCK_CYCLES = f"""
 WITH RECURSIVE {EVENT_CYCLES}
@@ -74,19 +81,23 @@ SELECT cycle, cycle_len FROM cycles
 """
 
 CONCURRENT_DEADLOCKS = f"""
-WITH RECURSIVE spans(src, dst, begins, ends) AS (
-    SELECT 'p' || process_id, 'r' || resource_id, first_wait, granted_at FROM ({WAIT_GRANT_TIMES})
+WITH RECURSIVE marks AS (
+    SELECT DISTINCT event_id, ts, upper(level) AS level, process_id, resource_id FROM lock_events
+    WHERE ts IS NOT NULL AND process_id IS NOT NULL AND resource_id IS NOT NULL
+),
+spans(src, dst, begins, ends) AS (
+    SELECT process_id, resource_id, ts, min(ts) FILTER (level IN ('HOLD', 'TIMEOUT')) OVER (
+        PARTITION BY process_id, resource_id ORDER BY ts, level = 'HOLD', event_id {_LATER})
+    FROM marks QUALIFY level = 'WAIT'
     UNION ALL
-    SELECT 'r' || resource_id, 'p' || process_id, started_at, ended_at FROM ({RESOURCE_TENURES})
+    SELECT resource_id, process_id, ts, least(
+        min(ts) FILTER (level = 'HOLD') OVER (
+            PARTITION BY resource_id ORDER BY ts, event_id {_LATER}),
+        min(ts) FILTER (level = 'RELEASE') OVER (
+            PARTITION BY process_id, resource_id ORDER BY ts, event_id {_LATER}))
+    FROM marks QUALIFY level = 'HOLD'
 ),
-edges AS (SELECT DISTINCT 0 AS scope, src, dst FROM spans),
-{cycles_of("edges")},
-lives AS (FROM links JOIN spans USING (src, dst))
-SELECT regexp_replace(cycle, '(^| ).', '\\1', 'g') AS cycle, cycle_len, started_at,
-       min(ends) AS ended_at
-FROM (SELECT DISTINCT cycle, begins AS started_at FROM lives) JOIN lives USING (cycle)
-WHERE begins <= started_at AND (ends IS NULL OR started_at < ends)
-GROUP BY 1, 2, 3 HAVING count(*) = cycle_len
+{SIMULTANEOUS_CYCLES}
 """
 
 DEADLOCK_TRIGGERS = f"""

@@ -75,6 +75,32 @@ formed AS (
 EVENT_CYCLES = f"{EVENT_GRAPH},{cycles_of('edges')},{_FORMED}"
 LOG_CYCLES = f"{LOG_GRAPH},{cycles_of('edges')},{_FORMED}"
 
+# The periods in which ``spans(src, dst, begins, ends)`` make a whole cycle. Null never ends.
+SIMULTANEOUS_CYCLES = f"""
+lasting AS (
+    SELECT DISTINCT src, dst, begins, coalesce(ends, 'infinity') AS ends FROM spans
+    WHERE begins IS DISTINCT FROM ends
+),
+breaks AS (
+    SELECT *, coalesce(begins > max(ends) OVER (
+        PARTITION BY src, dst ORDER BY begins, ends ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), true) AS is_new
+    FROM lasting
+),
+runs AS (
+    SELECT src, dst, min(begins) AS begins, max(ends) AS ends
+    FROM (SELECT *, sum(is_new::INT) OVER (PARTITION BY src, dst ORDER BY begins, ends) AS run
+          FROM breaks)
+    GROUP BY src, dst, run
+),
+edges AS (SELECT DISTINCT 0 AS scope, src, dst FROM runs),
+{cycles_of("edges")},
+lives AS (FROM links JOIN runs USING (src, dst))
+SELECT cycle, cycle_len, started_at, nullif(min(ends), 'infinity') AS ended_at
+FROM (SELECT DISTINCT cycle, begins AS started_at FROM lives) JOIN lives USING (cycle)
+WHERE begins <= started_at AND started_at < ends
+GROUP BY 1, 2, 3 HAVING count(*) = cycle_len"""
+
 # ``hotspots``: resources ranked by waiters and processes by demands.
 HOTSPOTS = """
 hotspots AS (

@@ -11,6 +11,7 @@ SCHEMAS = {
     "lock_log": "line_id bigint, log_file string, line string",
     "lock_events": EVENT_SCHEMA,
     "lock_events_next": EVENT_SCHEMA,
+    "lock_trace": EVENT_SCHEMA,
     "cycle_reports": "report_id bigint, reported_at timestamp_ntz, nodes array<string>",
     "probe_paths": "probe_id bigint, sent_at timestamp_ntz, nodes array<string>",
     "process_outcomes": "process_id string, ended_at timestamp_ntz, hung boolean",

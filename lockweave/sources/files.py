@@ -30,6 +30,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def part_files(spark: SparkSession, folder: str) -> list[str]:
     """The files that Spark wrote to a folder, in the order of their partitions."""
     names = [name for name in children(spark, folder) if name.startswith("part-")]
@@ -37,6 +43,12 @@ def part_files(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder in the shared scratch space, and remove it again afterwards."""

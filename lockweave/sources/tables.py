@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from lockweave.sources import files
 
 _COMMIT_FOLDER = re.compile(r"(\d+)-(add|full)-(\d+)")
+_CLUSTERED_PAGE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,9 @@ class CommitTable:
     invisible and the table stays readable throughout. Nothing is overwritten or deleted.
     Writing the same commit number again has no effect on readers, which makes a streaming
     batch safe to repeat. With a ``key``, appending is an upsert: the newest row of a key wins,
-    and the older ones are left behind every ``compact_every`` commits.
+    and the older ones are left behind every ``compact_every`` commits. So are rows that meet the
+    condition ``deleted``. A table that is ``clustered_by`` a column writes each commit in its
+    order and in small pages, so that a filter on it reads little more than the rows that it wants.
     """
 
     spark: SparkSession
@@ -30,11 +33,13 @@ class CommitTable:
     schema: str
     key: Sequence[str] = ()
     compact_every: int = 100
+    clustered_by: str | None = None
+    deleted: str = "false"
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Commit further rows, and return the commit's number."""
         number = self._commit(rows, "add", number)
-        if self.key and (number + 1) % self.compact_every == 0:
+        if (self.key or self.clustered_by) and (number + 1) % self.compact_every == 0:
             self.compact()
         return number
 
@@ -63,11 +68,16 @@ class CommitTable:
         """As :meth:`read`, with the number of the ``commit`` that wrote each row."""
         folders = self._live_commits(before)
         rows = self._scan(folders.values())
-        if not self.key or len(folders) < 2:
-            return rows
-        # An aggregate rather than a window, because Spark pushes lookups by key below it.
-        newest = [F.max_by(name, "commit").alias(name) for name in rows.drop(*self.key).columns]
-        return rows.groupBy(*self.key).agg(*newest).select(*rows.columns)
+        if self.key and len(folders) > 1:
+            # An aggregate rather than a window, because Spark pushes lookups by key below it.
+            newest = [F.max_by(name, "commit").alias(name) for name in rows.drop(*self.key).columns]
+            rows = rows.groupBy(*self.key).agg(*newest).select(*rows.columns)
+        return rows.where(f"NOT ({self.deleted})")
+
+    def size_bytes(self, before: int | None = None) -> int:
+        """The size of the files behind :meth:`read`."""
+        folders = self._live_commits(before).values()
+        return sum(files.size_bytes(self.spark, folder) for folder in folders)
 
     def written(self, after: int = -1, before: int | None = None) -> DataFrame:
         """The rows of a range of commits, superseded ones included. This needs no shuffle."""
@@ -91,8 +101,11 @@ class CommitTable:
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         attempts = (f"{self.path}/{number:08d}-{kind}-{attempt}" for attempt in count())
         folder = next(folder for folder in attempts if not files.exists(self.spark, folder))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.clustered_by:
+            rows = rows.orderBy(self.clustered_by, *self.key)
+            options["parquet.page.row.count.limit"] = str(_CLUSTERED_PAGE_ROWS)
+        rows.write.options(**options).parquet(folder)
 
     def _live_commits(self, before: int | None) -> dict[int, str]:
         """The first complete folder of each commit, from the newest back to a full one."""

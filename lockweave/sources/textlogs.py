@@ -4,10 +4,11 @@ A log is a plain file, named by its file name, or a ``log_file=<name>`` folder o
 form lets many tasks write one large log.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 _FOLDER_PREFIX = "log_file="
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -24,9 +25,20 @@ def follow_logs(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def write_logs(lines: DataFrame, folder: str, *, append: bool = False) -> None:
-    """Write lines as one log per ``log_file``. The folder must be new unless appending."""
-    writer = lines.select("log_file", "line").write.partitionBy("log_file")
-    writer.mode("append" if append else "errorifexists").text(folder)
+    """Write lines as one log per ``log_file``. The folder must be new unless appending.
+
+    Readers drop a byte order mark at the start of a file. So lines that begin with one go to parts
+    of their own, which start with a second mark for the reader to drop.
+    """
+    is_marked, seen = F.col("line").startswith(_BYTE_ORDER_MARK), Observation()
+    lines = lines.select("log_file", "line")
+    plain = lines.observe(seen, F.count_if(is_marked).alias("marked")).where(~is_marked)
+    plain.write.partitionBy("log_file").mode("append" if append else "errorifexists").text(folder)
+    if seen.get["marked"]:
+        place = F.row_number().over(Window.partitionBy("log_file").orderBy("line"))
+        guard = F.when(place == 1, _BYTE_ORDER_MARK).otherwise("")
+        guarded = lines.where(is_marked).withColumn("line", F.concat(guard, "line"))
+        guarded.write.partitionBy("log_file").mode("append").text(folder)
 
 
 def _named(text: DataFrame) -> DataFrame:

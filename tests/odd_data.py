@@ -18,6 +18,7 @@ def datasets():
     return {
         "lock_events": rows,
         "lock_events_next": later + later[:2] + replayed,
+        "lock_trace": _trace(),
         "lock_log": _log_lines(rows),
         "cycle_reports": _node_lists(),
         "probe_paths": _node_lists(),
@@ -109,6 +110,20 @@ def _damaged():
     ]
 
 
+def _trace():
+    """Random levels with ties and parts of seconds, a long chain that closes, and the damage."""
+    chance = random.Random(3)
+    levels = ("WAIT", "wait", "HOLD", "Release", "RELEASE", "TIMEOUT", "t\u0131meout", "INFO")
+    events = [
+        (chance.randrange(400) * gap, chance.choice(levels), process, f"R{chance.randrange(4)}")
+        for gap in (0.75, 7000)
+        for process in chance.choices(("P1", "P2", "P3", "P4", "job", "R1"), k=150)
+    ]
+    events += as_events(ring(*alternating(14, "chain")), second=50, step=3)
+    rows = event_rows([*events, *_damaged(), (40 * DAY, "INFO", "Plast", "Rlast")])
+    return rows + rows[::9]
+
+
 def _next_delivery():
     events = [
         (9, "WAIT", "Pundated", "Rundated"),

@@ -72,6 +72,17 @@ def ring(*nodes):
     return list(zip(nodes, nodes[1:] + nodes[:1]))
 
 
+def diamonds(processes, tag=""):
+    """A ring of processes, each waiting for two resources that the next one holds."""
+    names = [f"P{tag}{index}" for index in range(processes)]
+    return [
+        edge
+        for waiter, holder in ring(*names)
+        for resource in (f"R{waiter[1:]}a", f"R{waiter[1:]}b")
+        for edge in ((waiter, resource), (resource, holder))
+    ]
+
+
 def alternating(count, tag=""):
     """That many node ids, a process and a resource in turn."""
     return [f"{'PR'[index % 2]}{tag}{index}" for index in range(count)]
@@ -115,6 +126,17 @@ def bag(result):
     return Counter(rows_of(result))
 
 
+def rows_read(spark, action):
+    """How many rows the stages of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 class Stopped(Exception):
     """Stands in for a killed process."""
 

@@ -3,15 +3,12 @@ from collections import Counter
 import pytest
 
 from lockweave.operators import deadlocks
-from lockweave.operators.cycles import (
-    TooManyPaths,
-    find_covering_cycles,
-    find_cycles,
-    find_cycles_pruned,
-)
+from lockweave.operators.cycles import TooManyPaths, find_cycles, find_cycles_pruned
 from lockweave.operators.paths import edges_downstream, simple_paths
+from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
+from lockweave.session import overridden
 from tests import brute_force
-from tests.support import alternating, bag, edge_frame, frame, ring, rows_of
+from tests.support import AS_IF_LARGE, alternating, bag, diamonds, edge_frame, frame, ring, rows_of
 
 
 def found(cycles):
@@ -21,16 +18,6 @@ def found(cycles):
     return set(listed)
 
 
-def diamonds(processes):
-    """A ring of processes, each waiting for two resources that the next one holds."""
-    return [
-        edge
-        for index in range(processes)
-        for resource in (f"R{index}a", f"R{index}b")
-        for edge in ((f"P{index}", resource), (resource, f"P{(index + 1) % processes}"))
-    ]
-
-
 @pytest.mark.parametrize("max_len", [2, 3, 4, 7, 25])
 def test_exact_search_equals_brute_force(spark, max_len):
     edges = brute_force.random_islands(seed=max_len, edges=24)
@@ -78,8 +65,29 @@ def test_pruned_search_keeps_few_cycles_but_every_deadlocked_node(spark):
 def test_deadlocked_nodes_are_found_where_listing_every_cycle_could_not_finish(spark):
     tangle = [edge for p in range(12) for r in range(12) for edge in ring(f"P{p}", f"R{r}")]
     tangle += ring("R0", *alternating(23, "far"))
-    cycles = find_covering_cycles(edge_frame(spark, tangle + ring("R1", *alternating(25, "long"))))
-    assert set().union(*found(cycles)) == brute_force.nodes_of(tangle)
+    caught = nodes_on_cycles(edge_frame(spark, tangle + ring("R1", *alternating(25, "long"))))
+    assert found(caught) == brute_force.nodes_of(tangle)
+
+
+def test_shortest_cycles_in_a_tangle_that_many_plain_rings_hide(spark):
+    tangle = [edge for p in range(30) for r in range(30) for edge in ring(f"P{p}", f"R{r}")]
+    rings = [tuple(alternating(4, f"x{number}_")) for number in range(2500)]
+    edges = edge_frame(spark, tangle + [edge for nodes in rings for edge in ring(*nodes)])
+    expected = {node: nodes for nodes in rings for node in nodes}
+    expected |= {f"P{number}": (f"P{number}", "R0") for number in range(30)}
+    expected |= {f"R{number}": ("P0", f"R{number}") for number in range(30)}
+    assert dict(rows_of(shortest_cycles(edges))) == expected
+
+
+@pytest.mark.parametrize(("max_len", "settings"), [(2, {}), (3, {}), (4, AS_IF_LARGE), (25, {})])
+def test_shortest_cycles_equal_brute_force(spark, max_len, settings):
+    layers = [[f"Py{(at + n) * 11 % 21}" for n in range(3)] for at in range(0, 21, 3)]
+    edges = brute_force.random_islands(seed=max_len, islands=30, edges=15)
+    edges |= {(src, dst) for one, two in ring(*layers) for src in one for dst in two}
+    cycles = sorted(brute_force.cycles(edges, min(max_len, 9)), key=lambda c: (len(c), c))
+    expected = {node: nodes for nodes in reversed(cycles) for node in nodes}
+    with overridden(spark, settings):
+        assert dict(rows_of(shortest_cycles(edge_frame(spark, edges), max_len))) == expected
 
 
 def test_scopes_are_separate_graphs(spark):

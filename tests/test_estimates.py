@@ -9,8 +9,9 @@ from lockweave.operators import sketches
 from lockweave.queries import estimates
 from lockweave.queries.contention_sql import WAIT_GRANT_TIMES
 from lockweave.queries.inputs_sql import LOCKS
+from lockweave.session import overridden
 from tests import brute_force
-from tests.support import edge_frame, rows_of, run_sql
+from tests.support import AS_IF_LARGE, diamonds, edge_frame, rows_of, run_sql
 
 SIZES = f"""
 WITH {LOCKS},
@@ -74,24 +75,29 @@ def test_edge_screen_misses_no_known_edge_and_is_small(spark, tmp_path):
     assert sum(part.stat().st_size for part in tmp_path.rglob("*.parquet")) < 5 * 20_000
 
 
-def test_cycle_counts_are_exact_on_a_small_graph(spark):
-    edges = brute_force.random_islands(seed=5, edges=22)
+def test_cycle_counts_in_a_tangle_where_most_paths_are_merged(spark):
+    edges = brute_force.random_islands(seed=5, islands=3, nodes=14, edges=70)
     lengths = Counter(map(len, brute_force.cycles(edges)))
-    assert rows_of(sketches.estimate_cycles(edge_frame(spark, edges))) == [
-        (low, high, sum(lengths[size] for size in range(low, high + 1)))
+    table = edge_frame(spark, edges)
+    estimated = rows_of(sketches.estimate_cycles(table, slots=64))
+    assert estimated == [
+        (low, high, pytest.approx(sum(lengths[size] for size in range(low, high + 1)), rel=0.1))
         for low, high in sketches.CYCLE_BANDS
     ]
+    assert rows_of(sketches.estimate_cycles(table.repartition(4), slots=64)) == estimated
 
 
-def test_common_cycles_are_sampled_and_rare_ones_counted(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE | {"spark.lockweave.hotKeyRows": "50000"}])
+def test_rare_cycles_and_small_tangles_are_counted_among_many_rings(spark, settings):
     def rings(count, size):
         return spark.range(count * size).selectExpr(
             f"concat('P{size}_', id) AS src",
             f"concat('P{size}_', id - id % {size} + (id + 1) % {size}) AS dst",
         )
 
-    edges = rings(6000, 3).union(rings(7, 5))
-    counts = sketches.estimate_cycles(edges, [(3, 4), (5, 5), (6, 6)], sample_links=6000)
-    common, rare, absent = (row[2] for row in rows_of(counts))
-    assert common == pytest.approx(6000, rel=0.1) and common != 6000
-    assert (rare, absent) == (7, 0)
+    processes = 4 if settings else 12
+    tangles = edge_frame(spark, [edge for n in range(10) for edge in diamonds(processes, f"d{n}_")])
+    edges = rings(6000, 3).union(rings(7, 5)).union(tangles)
+    with overridden(spark, settings):
+        counts = sketches.estimate_cycles(edges, [(3, 4), (5, 5), (6, 6), (7, 25)])
+    assert [row[2] for row in rows_of(counts)] == [6000, 7, 0, 10 * 2**processes]

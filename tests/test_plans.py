@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lockweave.operators.blocking import unsafe_requests
+from lockweave.operators.cycles import find_cycles
 from lockweave.plans.checkpoints import measure, scratch_path, shared_folder
 from lockweave.plans.joins import salted_join, splittable_join, tiled_join
-from lockweave.plans.ordering import numbered, scan_in_order
+from lockweave.plans.ordering import numbered, scan_in_order, split_hot_keys
 from lockweave.queries import contention, graph
 from lockweave.session import overridden
-from tests.support import AS_IF_LARGE, bag, frame, rows_of
+from tests.support import AS_IF_LARGE, bag, edge_frame, frame, rows_of
 
 SPLITTING = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16", "spark.lockweave.hotKeyRows": "50"}
 
@@ -54,6 +56,37 @@ def test_tiled_join_spreads_a_large_product(spark):
         assert largest_share(tiled) < 0.15
 
 
+def test_every_one_of_many_hot_keys_is_split(spark):
+    rows = spark.range(6005).selectExpr("least(id div 5, 1200) + greatest(id - 6000, 0) key", "id")
+    with overridden(spark, AS_IF_LARGE):
+        ordinary, chunks = split_hot_keys(rows, ["key"], ["id"])
+        assert (ordinary.count(), chunks.select("key").distinct().count()) == (5, 1200)
+
+
+def test_the_cycles_between_two_hubs_are_spread_out(spark):
+    edges = [
+        edge
+        for number in range(200)
+        for one, two in (("Ra", "Rb"), ("Rb", "Ra"))
+        for edge in ((one, f"P{one}{number}"), (f"P{one}{number}", two))
+    ]
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.lockweave.hotKeyRows": "250"}
+    with overridden(spark, settings):
+        cycles = find_cycles(edge_frame(spark, edges), max_len=4).checkpoint()
+    assert cycles.count() == 40_000 and largest_share(cycles) < 0.15
+
+
+def test_unsafe_requests_across_a_hub_that_is_crowded_on_both_sides(spark):
+    edges = [
+        edge
+        for n in range(60)
+        for edge in ((f"R{n}", f"Pin{n}"), (f"Pin{n}", "Rhub"), ("Rhub", f"Pout{n}"))
+    ]
+    with overridden(spark, SPLITTING | {"spark.lockweave.hotKeyRows": "150"}):
+        found = bag(unsafe_requests(edge_frame(spark, edges)))
+    assert found == {(f"Pout{p}", f"R{r}", 4): 1 for p in range(60) for r in range(60)}
+
+
 def test_a_join_to_an_aggregate_of_itself_can_be_split(spark):
     rows = skewed(spark, 30_000)
     counts = rows.groupBy("key").count()

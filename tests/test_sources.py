@@ -42,6 +42,12 @@ def test_upserts_compact_themselves_and_remember_their_commits(spark, tmp_path):
     assert sorted(rows_of(table.written(after=1))) == [("a", 2, 2), ("c", 3, 3)]
 
 
+def test_a_line_keeps_its_byte_order_mark_wherever_it_stands(spark, tmp_path):
+    lines = line_frame(spark, ["\ufeffa", "b", "\ufeff", "\ufeff\ufeffc"]).repartition(4)
+    write_logs(lines, str(tmp_path / "logs"))
+    assert bag(read_logs(spark, str(tmp_path / "logs"))) == bag(lines.drop("line_id"))
+
+
 def test_a_small_lookup_is_applied_before_the_table_is_shuffled(spark, table):
     for value in range(2):
         table.append(frame(spark, [("a", value), ("b", value)], SCHEMA))
