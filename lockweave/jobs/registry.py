@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockweave.functions.rings import spelled
 from lockweave.jobs.loading import edge_table, merge_edges
 from lockweave.operators.cycles import MAX_CYCLE_LEN, find_cycles
 from lockweave.operators.deadlocks import cycle_edges
 from lockweave.operators.paths import edges_downstream
-from lockweave.plans.checkpoints import checkpoint, measure
+from lockweave.plans.checkpoints import Measured, checkpoint, measure
 from lockweave.plans.joins import narrowed
 from lockweave.sources.tables import CommitTable
 
 DEADLOCK_SCHEMA = (
-    "nodes array<string>, formed_at timestamp_ntz, previous_formed_at timestamp_ntz, change string"
+    "cycle string, nodes array<string>, formed_at timestamp_ntz, "
+    "previous_formed_at timestamp_ntz, change string"
 )
 # When a larger share of the edges has changed, what lies downstream of them is most of what could
 # hold a cycle, and finding it costs more than searching the whole graph.
 _LOCAL_CHANGE = 0.05
+_STORED_BYTES_PER_EDGE = 16
+
+
+def region_around(changed: Measured, graph: DataFrame, graph_bytes: int, max_len: int) -> DataFrame:
+    """Enough of a stored graph to hold every cycle through the ``changed`` edges, checkpointed."""
+    if changed.rows * _STORED_BYTES_PER_EDGE < _LOCAL_CHANGE * graph_bytes:
+        return edges_downstream(graph, changed.frame.selectExpr("dst AS node"), max_len)
+    return checkpoint(graph)
 
 
 class DeadlockRegistry:
@@ -28,20 +38,22 @@ class DeadlockRegistry:
 
     def __init__(self, spark: SparkSession, folder: str, max_len: int = MAX_CYCLE_LEN):
         self.edges = edge_table(spark, f"{folder}/edges")
-        self.deadlocks = CommitTable(spark, f"{folder}/deadlocks", DEADLOCK_SCHEMA, key=["nodes"])
+        self.deadlocks = CommitTable(
+            spark, f"{folder}/deadlocks", DEADLOCK_SCHEMA, key=["cycle"], clustered_by="cycle"
+        )
         self.max_len = max_len
 
     def merge(self, timed_edges: DataFrame, number: int | None = None) -> int:
         """Add new deadlocks and redate those that late events affect. Returns the commit number."""
         number = merge_edges(self.edges, timed_edges, number)
-        affected = measure(self._affected_cycles(number))
-        listed = narrowed(self.deadlocks.read(before=number), affected, ["nodes"]).selectExpr(
-            "nodes", "formed_at AS previous_formed_at", "true AS listed"
+        affected = measure(self._affected_cycles(number).withColumn("cycle", spelled("nodes")))
+        listed = narrowed(self.deadlocks.read(before=number), affected, ["cycle"]).selectExpr(
+            "cycle", "formed_at AS previous_formed_at", "true AS listed"
         )
         change = F.when(F.col("listed").isNull(), "new").when(
             F.expr("NOT formed_at <=> previous_formed_at"), "redated"
         )
-        changes = affected.frame.join(listed, "nodes", "left")
+        changes = affected.frame.join(listed, "cycle", "left")
         changes = changes.withColumn("change", change).where("change IS NOT NULL")
         return self.deadlocks.append(changes, number)
 
@@ -60,12 +72,8 @@ class DeadlockRegistry:
         graph = self.edges.read_with_commit(before=end).selectExpr(
             "src", "dst", "first_seen", f"commit > {reflected} AS changed"
         )
-        changed = self.edges.written(after=reflected, before=end)
-        stored = self.edges.written(before=end)
-        if reflected >= 0 and changed.count() < _LOCAL_CHANGE * stored.count():
-            region = edges_downstream(graph, changed.selectExpr("dst AS node"), self.max_len)
-        else:
-            region = checkpoint(graph)
+        changed = measure(self.edges.written(after=reflected, before=end).select("dst"))
+        region = region_around(changed, graph, self.edges.size_bytes(number), self.max_len)
         return (
             cycle_edges(find_cycles(region, self.max_len), region)
             .groupBy("nodes")

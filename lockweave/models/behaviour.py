@@ -3,10 +3,12 @@
 A process is a point: the logarithms of its waits, its holds, and the resources behind each.
 """
 
-from itertools import product
+import json
+from collections import defaultdict
+from itertools import count, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lockweave.operators.events import pair_activity
@@ -16,9 +18,7 @@ COUNTS = ("waits", "holds", "awaited", "held")
 _POINT = [f"log1p({name})" for name in COUNTS]
 _AXES = range(len(COUNTS))
 
-_SEEDING_POINTS = 2000
-_SEEDING_TRIES = 20
-_MAX_PASSES = 30
+_TRIES = 8
 
 
 def process_counts(events: DataFrame) -> DataFrame:
@@ -45,63 +45,65 @@ def anomaly_scores(counts: DataFrame, ridge: float = 0.001) -> DataFrame:
     return counts.selectExpr("process_id", f"{' + '.join(terms)} AS score")
 
 
-def behaviour_clusters(counts: DataFrame, clusters: int = 5) -> DataFrame:
-    """Add each process's k-means ``cluster``.
+def behaviour_clusters(counts: DataFrame, clusters: int = 5, tries: int = _TRIES) -> DataFrame:
+    """Add each process's k-means ``cluster``, numbered from the quietest kind.
 
-    Most processes share their counts with many others, so Lloyd's passes run over the distinct
-    points with weights. They start from centres tried out on the most common points, which makes
-    the result independent of partitioning and leaves few passes to do.
+    Most processes share their counts with many others, so all passes run over the distinct points
+    with weights. Several tries share each pass. A try that lacks a centre, at the start or because
+    a cluster has emptied, draws one as k-means++ does; otherwise it moves its centres for as long
+    as that helps. Draws are by hash, so the result does not depend on partitioning.
     """
-    counts = checkpoint(counts)
-    points = measure(counts.groupBy(*COUNTS).agg(F.count("*").alias("weight"))).frame
-    common = points.orderBy(F.desc("weight"), *COUNTS).limit(_SEEDING_POINTS).collect()
-    if not common:
-        return counts.withColumn("cluster", F.lit(0).cast("long"))
-
-    table = np.array(common, dtype=float)
-    centres = proposal = _starting_centres(np.log1p(table[:, :-1]), table[:, -1], clusters)
-    means = [F.expr(f"round(sum(weight * {axis}) / sum(weight), 6)") for axis in _POINT]
-    for _ in range(_MAX_PASSES):
-        moved = sorted(points.groupBy(_nearest(proposal)).agg(*means).collect())
-        if len(moved) < len(proposal):
-            break
-        centres, proposal = proposal, np.array(moved)[:, 1:]
-        if np.abs(proposal - centres).max() < 0.01:
+    counts = checkpoint(counts).withColumn("point", F.expr(f"array({', '.join(_POINT)})"))
+    points = measure(counts.groupBy("point").agg(F.count("*").alias("weight")))
+    wanted = min(clusters, points.rows)
+    running = {attempt: [] for attempt in range(tries if wanted else 0)}
+    best = dict.fromkeys(range(tries), (np.inf, []))
+    for sweep in count():
+        if not running:
             break
-    return counts.withColumn("cluster", _nearest(centres))
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on a bounded number of weighted points."""
-    generator = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        chosen, pull = [], weights
-        while len(chosen) < min(clusters, len(points)):
-            chosen.append(generator.choice(len(points), p=pull / pull.sum()))
-            pull = weights * distances(points[chosen]).min(axis=1)
-        centres = proposal = points[chosen]
-        for _ in range(_MAX_PASSES):
-            shares = np.eye(len(chosen))[distances(proposal).argmin(axis=1)].T * weights
-            if not shares.any(axis=1).all():
-                break
-            centres, proposal = proposal, shares @ points / shares.sum(axis=1, keepdims=True)
-        return centres
+        for attempt, found in _assign(points.frame, running, sweep).items():
+            centres = running.pop(attempt)
+            used = [centres[row.cluster] for row in found if centres]
+            cost = float(f"{sum(row.cost for row in found):.9g}")
+            if len(used) < wanted:
+                running[attempt] = [*used, min(row.draw for row in found if row.draw).point]
+            elif cost < best[attempt][0]:
+                best[attempt], running[attempt] = (cost, centres), [row.mean for row in found]
+    centres = F.lit(sorted(min(best.values())[1], key=sum)).cast("array<array<double>>")
+    return counts.withColumn("cluster", _nearest(centres)["cluster"].cast("long")).drop("point")
+
+
+def _assign(points: DataFrame, centres: dict[int, list], sweep: int) -> dict[int, list[Row]]:
+    """For each try and each of its clusters: the ``mean``, the ``cost`` and a ``draw``."""
+    tries = F.from_json(F.lit(json.dumps(centres)), "map<string, array<array<double>>>")
+    lot = f"(shiftrightunsigned(xxhash64(point, attempt, {sweep}), 11) + 1) / pow(2, 53)"
+    draw = f"struct(-ln({lot}) / (weight * gap) AS wait, point)"
+    means = ", ".join(f"round(sum(weight * point[{axis}]) / sum(weight), 8)" for axis in _AXES)
+    figures = (
+        points.select("*", F.explode(tries).alias("attempt", "centres"))
+        .withColumn("nearest", _nearest(F.col("centres")))
+        .withColumn("gap", F.expr("coalesce(nearest.gap, 1)"))
+        .groupBy("attempt", "nearest.cluster")
+        .agg(
+            F.expr(f"array({means}) AS mean"),
+            F.expr("sum(weight * gap) AS cost"),
+            F.expr(f"min(if(gap > 0, {draw}, NULL)) AS draw"),
+        )
+    )
+    found = defaultdict(list)
+    for row in sorted(figures.collect(), key=lambda row: row.cluster or 0):
+        found[int(row.attempt)].append(row)
+    return found
 
-    runs = (one_run() for _ in range(_SEEDING_TRIES))
-    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.argsort(best.sum(axis=1), kind="stable")]
 
+def _nearest(centres: Column) -> Column:
+    """The ``cluster`` of the centre nearest to ``point``, and their squared distance ``gap``."""
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({axis} - {_literal(at)}, 2)" for axis, at in zip(_POINT, centre))
+    def rated(centre: Column, index: Column) -> Column:
+        gap = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in _AXES)
+        return F.struct(gap.alias("gap"), centre.alias("centre"), index.alias("cluster"))
 
-    options = (f"struct({distance(centre)} AS d, {i}L AS id)" for i, centre in enumerate(centres))
-    return F.expr(f"array_min(array({', '.join(options)})).id")
+    return F.array_min(F.transform(centres, rated))
 
 
 def _literal(value: float) -> str:

@@ -1,158 +1,134 @@
 """Communities of processes and resources that mostly lock among themselves.
 
 The aim is high modularity: the share of links inside communities, less that expected by chance.
-A community's volume is the sum of its members' degrees.
+A community's volume is the sum of its members' degrees. Nodes move to the community that suits them
+best; communities are contracted to nodes, which move in turn; and on the way back each level moves
+again, to undo early mistakes (Rotta and Noack, 2011). As in the Leiden method, communities are then
+split into their connected pieces, and all of it repeats until a pass gains nothing.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.operators.components import connected_components, final_parts, name_parts
+from lockweave.operators.components import connected_components
 from lockweave.operators.graph import EDGE, label_ends, linked_pairs
 from lockweave.plans.checkpoints import Measured, measure
 from lockweave.plans.joins import splittable_join
 
-# Merging, and then moving, stop when a step adds no more than this share of the modularity.
-_MIN_MERGE_GAIN = 0.025
-_MIN_MOVE_GAIN = 0.01
-
-
-def communities(edges: DataFrame, good_enough: float = 0.8) -> DataFrame:
-    """``(node, community_id)`` of connected communities, ignoring direction and self-loops.
-
-    Communities are merged level by level. That cannot undo an early mistake, so if modularity
-    stays below ``good_enough``, single nodes then move to where they fit better.
-    """
-    links = measure(linked_pairs(edges).selectExpr("low AS src", "high AS dst", "1L AS weight"))
-    parts, modularity = _merge_by_levels(links)
-    if modularity >= good_enough or not links.rows:
-        return name_parts(parts).selectExpr("node", "part AS community_id")
-
-    # A node that moves away may have held its community together.
-    moved = _move_nodes(links, measure(parts))
-    inside = label_ends(links.frame, moved).where("src_part = dst_part").select(*EDGE)
-    pieces = connected_components(inside.union(moved.frame.select("node", "node")))
-    return pieces.selectExpr("node", "component_id AS community_id")
-
-
-def _merge_by_levels(links: Measured) -> tuple[DataFrame, float]:
-    """``(node, part)`` after merging, and the modularity reached."""
-    total = links.rows
-    levels, before = [], -1.0
-    for level in count():
-        ends = links.frame.selectExpr("explode(array(src, dst)) AS node", "weight", "src = dst own")
-        volumes = measure(
-            ends.groupBy("node").agg(
-                F.expr("sum(weight) AS volume"), F.expr("sum(if(own, weight, 0)) AS inside")
-            ),
-            modularity=F.expr(f"sum(inside / {2 * total} - pow(volume / {2 * total}, 2))"),
-        )
-        reached = _modularity(volumes)
-        if reached - before <= _MIN_MERGE_GAIN * abs(reached):
-            return final_parts(levels), reached
-        before = reached
-
-        wishes = measure(_wishes(links.frame, volumes, level))
-        levels.append(measure(_admit(wishes.frame, volumes, total)))
-        parts = ("src_part", "dst_part")
-        links = measure(
-            label_ends(links.frame, levels[-1])
-            .groupBy(F.least(*parts).alias("src"), F.greatest(*parts).alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
+# A change of modularity below this counts as none.
+TOLERANCE = 0.002
+# Only some nodes move at a time, lest neighbours swap for ever.
+_MOVING_SHARE = 0.7
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A graph: its ``(src, dst, weight)`` both ways, and its ``(node, degree)``."""
+
+    arcs: DataFrame
+    nodes: Measured
+
+    @classmethod
+    def of(cls, arcs: DataFrame) -> "_Level":
+        saved = measure(arcs).frame
+        degrees = saved.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+        return cls(saved, measure(degrees, ends=F.sum("degree")))
+
+    def singletons(self) -> DataFrame:
+        return self.nodes.frame.selectExpr("*", "node AS part")
+
+    def contracted(self, split: Measured) -> "_Level":
+        ends = label_ends(self.arcs, split).selectExpr("src_part src", "dst_part dst", "weight")
+        return _Level.of(ends.groupBy(*EDGE).agg(F.sum("weight").alias("weight")))
+
+
+def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """``(node, community_id)`` of connected communities, ignoring direction and self-loops."""
+    both_ways = "stack(2, low, high, 1L, high, low, 1L) AS (src, dst, weight)"
+    graph, sweeps = _Level.of(linked_pairs(edges).selectExpr(both_ways)), count()
+    parts, reached = graph.singletons(), -1.0
+    while graph.nodes.rows:
+        split = _improve(graph, parts, tolerance, sweeps)
+        if _modularity(split) - reached <= tolerance:
+            break
+        inside = label_ends(graph.arcs, split).where("src_part = dst_part").select(*EDGE)
+        pieces = connected_components(inside.union(split.frame.select("node", "node")))
+        pieces = graph.nodes.frame.join(pieces.selectExpr("node", "component_id AS part"), "node")
+        parts, reached = measure(pieces).frame, _modularity(split)
+    return parts.selectExpr("node", "part AS community_id")
+
+
+def _improve(graph: _Level, parts: DataFrame, tolerance: float, sweeps: Iterator[int]) -> Measured:
+    """One pass: move and contract for as long as that gains, then move at each level in reverse."""
+    levels = [(graph, _move(graph, parts, tolerance, sweeps))]
+    while len(levels) < 2 or _modularity(levels[-1][1]) - _modularity(levels[-2][1]) > tolerance:
+        coarser = levels[-1][0].contracted(levels[-1][1])
+        levels.append((coarser, _move(coarser, coarser.singletons(), tolerance, sweeps)))
+    _, above = levels.pop()
+    for level, split in reversed(levels):
+        merged = above.frame.selectExpr("node AS part", "part AS merged")
+        placed = splittable_join(split.frame, merged, ["part"], right_fits=above.fits_broadcast())
+        above = _move(level, placed.selectExpr("node", "degree", "merged part"), tolerance, sweeps)
+    return above
+
+
+def _move(graph: _Level, parts: DataFrame, tolerance: float, sweeps: Iterator[int]) -> Measured:
+    """Let nodes change ``part`` until no gain is on offer, or two sweeps have failed to take it."""
+    split, share, stalls = _rate(graph, parts, next(sweeps)), _MOVING_SHARE, 0
+    while round(split.metrics["on_offer"], 9) > tolerance and stalls < 2:
+        sweep = next(sweeps)
+        part = f"if(pmod(xxhash64(node, '{sweep}'), 1000) < {1000 * share}, best, part) AS part"
+        moved = _rate(graph, split.frame.selectExpr("node", "degree", part), sweep)
+        gain = _modularity(moved) - _modularity(split)
+        if gain < -tolerance:
+            share /= 2
+        stalls += abs(gain) <= tolerance
+        split = moved if gain > 0 else split
+    return split
+
+
+def _rate(graph: _Level, parts: DataFrame, sweep: int) -> Measured:
+    """Add to ``(node, degree, part)`` the ``best`` part for each node, and measure modularity."""
+    ends, fits = graph.nodes.metrics["ends"], graph.nodes.fits_broadcast(copies=2)
+    volumes = parts.groupBy("part").agg(F.sum("degree").alias("volume"))
+    labels = parts.selectExpr("node AS dst", "part")
+    options = (
+        splittable_join(graph.arcs.where("src <> dst"), labels, ["dst"], right_fits=fits)
+        .selectExpr("src AS node", "part", "weight", "false AS own")
+        .union(parts.selectExpr("node", "part", "0L", "true"))
+        .groupBy("node", "part")
+        .agg(F.sum("weight").alias("ties"), F.bool_or("own").alias("own"))
+    )
+    options = splittable_join(options, volumes, ["part"], right_fits=fits)
+    # A node on its own joins only a larger part, so two of them never just change places.
+    stays = "now.volume = degree AND (top.volume, top.lot) < (now.volume, now.lot)"
+    rated = (
+        splittable_join(options, graph.nodes.frame, ["node"], right_fits=fits)
+        .withColumn("gain", F.expr(f"ties - degree / {ends} * (volume - if(own, degree, 0))"))
+        .withColumn("lot", F.xxhash64("part", F.lit(f"sweep {sweep}")))
+        .withColumn("option", F.struct("gain", "own", "lot", "part", "volume"))
+        .groupBy("node", "degree")
+        .agg(
+            F.expr("max(option) FILTER (WHERE own) AS now"),
+            F.expr("max(option) AS top"),
+            F.expr("sum(if(own, 0, ties)) AS outside"),
         )
-
-
-def _wishes(links: DataFrame, volumes: Measured, level: int) -> DataFrame:
-    """The ``part`` that each community would join: its closest neighbour, if that is larger.
-
-    Closeness is the share of the neighbour's links that lead here, so tight groups form before a
-    hub can swallow their members.
-    """
-    offers = (
-        label_ends(links.where("src <> dst"), volumes)
         .selectExpr(
-            "weight",
-            "stack(2, src, src_volume, dst, dst_volume, dst, dst_volume, src, src_volume)"
-            " AS (node, volume, part, part_volume)",
+            "node",
+            "degree",
+            "now.part AS part",
+            f"if({stays}, now.part, top.part) AS best",
+            f"if({stays}, 0, top.gain - now.gain) AS gain",
+            f"degree - outside - degree / {ends} * now.volume AS surplus",
         )
-        .withColumn("lot", F.xxhash64("part", F.lit(level)))
-    )
-    return (
-        offers.groupBy("node", "volume")
-        .agg(F.expr("max(struct(weight / part_volume, part_volume, lot, part, weight)) AS best"))
-        .select("node", "volume", "best.*")
-        .where(f"(volume, xxhash64(node, {level}), node) < (part_volume, lot, part)")
     )
-
-
-def _admit(wishes: DataFrame, volumes: Measured, total: int) -> DataFrame:
-    """Every community's ``part`` after a level of merging.
-
-    Joins that each pay on their own can together overshoot. So applicants queue in a bounded
-    number of classes, the most closely tied first, and each must pay after those ahead are in.
-    A community that is itself leaving admits nobody.
-    """
-    looseness = "int(4 * log2(volume / weight))"
-    queued = wishes.withColumn("class", F.expr(f"{looseness} * 8 + pmod(hash(node), 8)"))
-    closed = wishes.selectExpr("node AS part", "-1 AS class", f"{2 * total}L AS volume")
-    ahead = F.sum("volume").over(Window.partitionBy("part").orderBy("class"))
-    queues = (
-        closed.unionByName(queued.select(*closed.columns))
-        .groupBy("part", "class")
-        .agg(F.sum("volume").alias("volume"))
-        .select("part", "class", ahead.alias("arriving"))
-    )
-    fits = volumes.fits_broadcast(copies=2)
-    moves = splittable_join(queued, queues, ["part", "class"], right_fits=fits).where(
-        f"weight / volume > (part_volume + arriving - volume) / {2 * total}"
-    )
-    placed = volumes.frame.join(moves.select("node", "part"), "node", "left")
-    return placed.selectExpr("node", "coalesce(part, node) AS part")
-
-
-def _move_nodes(links: Measured, parts: Measured) -> Measured:
-    """Let nodes change ``part``. Only some move at a time, lest neighbours swap for ever."""
-    ends = 2 * links.rows
-    arcs = links.frame.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-    fits = parts.fits_broadcast()
-    current, before = parts.frame, -1.0
-    for sweep in count():
-        rated = measure(
-            _options(arcs, current, fits)
-            .withColumn("gain", F.expr(f"ties - degree / {ends} * (volume - if(own, degree, 0))"))
-            .groupBy("node")
-            .agg(
-                F.expr("max(part) FILTER (WHERE own) AS part"),
-                F.expr("max(struct(gain, own, part)).part AS best"),
-                F.expr(f"sum(ties - degree / {ends} * volume) FILTER (WHERE own) AS surplus"),
-            ),
-            modularity=F.sum("surplus") / ends,
-        )
-        reached = _modularity(rated)
-        if reached - before <= _MIN_MOVE_GAIN * abs(reached):
-            return rated if reached > before else parts
-        parts, before = rated, reached
-        may_move = f"pmod(xxhash64(node, {sweep}), 3) > 0"
-        current = rated.frame.selectExpr("node", f"if({may_move}, best, part) AS part")
-
-
-def _options(arcs: DataFrame, parts: DataFrame, fits: bool) -> DataFrame:
-    """Each node's ``own`` and neighbouring parts, their ``volume`` and its ``ties`` to them."""
-    beside = splittable_join(arcs, parts.toDF("other", "part"), ["other"], right_fits=fits)
-    options = measure(
-        beside.selectExpr("node", "part", "false AS own")
-        .unionByName(parts.withColumn("own", F.lit(True)))
-        .groupBy("node", "part")
-        .agg(F.expr("count_if(NOT own) AS ties"), F.bool_or("own").alias("own"))
-    ).frame
-    volumes = options.groupBy("part").agg(F.sum("ties").alias("volume"))
-    degrees = options.groupBy("node").agg(F.sum("ties").alias("degree"))
-    sized = splittable_join(options, volumes, ["part"], right_fits=fits)
-    return splittable_join(sized, degrees, ["node"], right_fits=fits)
+    return measure(rated, modularity=F.sum("surplus") / ends, on_offer=2 * F.sum("gain") / ends)
 
 
 def _modularity(split: Measured) -> float:
     """The observed modularity, without the last digits, which depend on the order of summing."""
-    return round(split.metrics["modularity"] or 0.0, 9)
+    return round(split.metrics["modularity"], 9)

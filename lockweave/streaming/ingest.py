@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockweave.functions.clock import HOUR, seconds
+from lockweave.functions.clock import seconds
 from lockweave.functions.ids import is_process, is_resource
 from lockweave.functions.lines import HOLD, WAIT, has_level
+from lockweave.jobs.loading import unseen, with_stored
 from lockweave.operators import graph
 from lockweave.operators.events import PAIR, event_edges
 from lockweave.operators.graph import EDGE
 from lockweave.operators.logs import line_edges
-from lockweave.plans.checkpoints import checkpoint, union_all
-from lockweave.streaming.feed import CLOCK_TOLERANCE, watermarked
+from lockweave.plans.checkpoints import checkpoint, measure, union_all
+from lockweave.streaming.feed import CLOCK_TOLERANCE
 from lockweave.streaming.job import StreamJob
 
 
@@ -44,11 +45,16 @@ def event_route() -> Column:
     )
 
 
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    first = F.min(F.struct("received_at", *events.drop("event_id", "received_at").columns))
+    return events.groupBy("event_id").agg(first.alias("first")).select("event_id", "first.*")
+
+
 class EventCleaner(StreamJob):
     """Drops repeated deliveries and sorts the rest into accepted events and a quarantine.
 
-    An id is remembered for ``memory_days`` of receipt time, which bounds the state. Set it above
-    the longest time after which the collector may send an event again.
+    Ids are remembered for good, in a sorted table of which a batch reads only its own range. So
+    neither a repeat nor a first delivery can come too late.
     """
 
     SCHEMA = (
@@ -56,25 +62,22 @@ class EventCleaner(StreamJob):
         "resource_id string"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, memory_days: int = 35):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.memory_days = memory_days
+        self.seen = self.table("seen", "event_id bigint", clustered_by="event_id")
         self.accepted = self.table("accepted", self.SCHEMA)
         self.quarantine = self.table("quarantine", self.SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            watermarked(stream, "received_at", self.memory_days * 24 * HOUR)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .select("event_id", event_route().alias("route"), "ts", "level", *PAIR)
-            .writeStream.foreachBatch(self._route)
-        )
+        return stream.where("event_id IS NOT NULL").writeStream.foreachBatch(self._route)
 
     def result(self) -> DataFrame:
         return self.accepted.read().unionByName(self.quarantine.read())
 
     def _route(self, batch: DataFrame, number: int) -> None:
-        events = checkpoint(batch)
+        first = _first_deliveries(batch.withColumn("route", event_route()))
+        events = checkpoint(unseen(first, self.seen, ["event_id"], number))
+        self.seen.append(events, number)
         self.accepted.append(events.where("route = 'accepted'"), number)
         self.quarantine.append(events.where("route <> 'accepted'"), number)
 
@@ -82,8 +85,8 @@ class EventCleaner(StreamJob):
 class EdgeUpsert(StreamJob):
     """Keeps each edge's first time, last time and number of events current.
 
-    No event is too late and they may come in any order, so nothing is ever evicted from the state.
-    A batch writes only the edges that it changed.
+    No event is too late and they may come in any order. A batch looks up its ids and its edges in
+    sorted tables, and writes only the edges that it changed.
     """
 
     SCHEMA = (
@@ -92,26 +95,30 @@ class EdgeUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges = self.table("edges", self.SCHEMA, key=EDGE)
+        self.seen = self.table("seen", "event_id bigint", clustered_by="event_id")
+        self.edges = self.table("edges", self.SCHEMA, key=EDGE, clustered_by="src")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            event_edges(stream)
-            .select("event_id", *EDGE, "ts")
-            .dropDuplicates(["event_id"])
-            .groupBy(*EDGE)
-            .agg(
-                F.min("ts").alias("first_seen"),
-                F.max("ts").alias("last_seen"),
-                F.count("*").alias("events"),
-            )
-            .writeStream.outputMode("update")
-            .foreachBatch(self.edges.append)
-        )
+        edges = event_edges(stream).select("event_id", *EDGE, "ts", "received_at")
+        return edges.writeStream.foreachBatch(self._upsert)
 
     def result(self) -> DataFrame:
         return self.edges.read()
 
+    def _upsert(self, batch: DataFrame, number: int) -> None:
+        new = checkpoint(unseen(_first_deliveries(batch), self.seen, ["event_id"], number))
+        self.seen.append(new, number)
+        arrived = new.groupBy(*EDGE).agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("events")
+        )
+        merged = with_stored(arrived, self.edges, number).selectExpr(
+            *EDGE,
+            "least(first, stored.first_seen) AS first_seen",
+            "greatest(last, stored.last_seen) AS last_seen",
+            "events + coalesce(stored.events, 0) AS events",
+        )
+        self.edges.append(merged, number)
+
 
 class GraphDashboard(StreamJob):
     """Publishes the graph's size and hotspots as a whole new snapshot after each batch.
@@ -121,48 +128,48 @@ class GraphDashboard(StreamJob):
     """
 
     SCHEMA = "metric string, pos bigint, node string, value bigint"
+    DEGREE_SCHEMA = "node string, in_degree bigint, out_degree bigint"
 
     def __init__(self, spark: SparkSession, folder: str, top: int = graph.TOP_PLACES):
         super().__init__(spark, folder)
         self.top = top
+        self.edges = self.table("edges", "src string, dst string", key=EDGE, clustered_by="src")
+        self.degrees = self.table("degrees", self.DEGREE_SCHEMA, key=["node"], clustered_by="node")
         self.snapshot = self.table("snapshot", self.SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        new_edges = graph.distinct_edges(event_edges(stream))
-        # In a stream, the current timestamp is that of the batch, also when a batch is repeated.
-        ends = new_edges.selectExpr(
-            "stack(2, src, true, dst, false) AS (node, leaves)", "current_timestamp() AS batch"
-        )
-        # Every edge is also counted under the empty id, which no node has, to give their total.
-        counted_under = F.expr("if(leaves, array(node, ''), array(node))")
-        counted = ends.withColumn("node", F.explode(counted_under))
-        touched = counted.groupBy("node").agg(
-            F.expr("count_if(NOT leaves) AS in_degree"),
-            F.expr("count_if(leaves) AS out_degree"),
-            F.expr("min(batch) = max(batch) AS is_new"),
-        )
-        publish = self.in_batch_session(self._publish)
-        return touched.writeStream.outputMode("update").foreachBatch(publish)
+        return event_edges(stream).select(*EDGE).writeStream.foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         return self.snapshot.read()
 
-    def _publish(self, touched: DataFrame, number: int) -> None:
+    def _publish(self, batch: DataFrame, number: int) -> None:
+        new = measure(unseen(batch.distinct(), self.edges, EDGE, number))
+        touched = checkpoint(
+            with_stored(graph.degrees(new.frame), self.degrees, number).selectExpr(
+                "node",
+                "in_degree + coalesce(stored.in_degree, 0) AS in_degree",
+                "out_degree + coalesce(stored.out_degree, 0) AS out_degree",
+                "stored IS NULL AS is_new",
+            )
+        )
+        self.edges.append(new.frame, number)
+        self.degrees.append(touched, number)
         previous = self.snapshot.read(before=number)
         leaders = (self._leaders(touched, previous, kind) for kind in ("resource", "process"))
-        self.snapshot.replace(union_all([self._sizes(touched, previous), *leaders]), number)
+        sizes = self._sizes(touched, previous, new.rows)
+        self.snapshot.replace(union_all([sizes, *leaders]), number)
 
     @staticmethod
-    def _sizes(touched: DataFrame, previous: DataFrame) -> DataFrame:
+    def _sizes(touched: DataFrame, previous: DataFrame, new_edges: int) -> DataFrame:
         def before(metric: str) -> Column:
             return F.expr(f"coalesce(max(value) FILTER (WHERE metric = '{metric}'), 0)")
 
         is_new = F.col("is_new")
-        edges = F.expr("max(out_degree) FILTER (WHERE node = '')")
         sizes = union_all([touched, previous]).agg(
             (before("processes") + F.count_if(is_new & is_process("node"))).alias("processes"),
             (before("resources") + F.count_if(is_new & is_resource("node"))).alias("resources"),
-            F.coalesce(edges, before("edges")).alias("edges"),
+            (before("edges") + new_edges).alias("edges"),
         )
         return sizes.unpivot(F.lit(1).alias("pos"), sizes.columns, "metric", "value")
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lockweave.plans.checkpoints import is_local, shuffle_partitions, spooled
 from lockweave.session import overridden
-from lockweave.sources.files import temporary_folder
+from lockweave.sources.files import exists, make_folder, temporary_folder
 from lockweave.sources.tables import CommitTable
 
 # Keeps state outside the heap and uploads only its changes, so that it may grow with the graph.
@@ -20,6 +20,10 @@ STATE_ON_DISK = {
 }
 
 
+class FeedClosed(RuntimeError):
+    """Events have come for a time that the job has already settled and published."""
+
+
 class StreamJob(ABC):
     """A job that keeps its progress and its tables in one folder and resumes from there.
 
@@ -30,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._closed_marker = f"{folder}/closed"
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -41,6 +46,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or stop once all input is read."""
+        if exists(self.spark, self._closed_marker):
+            raise FeedClosed(f"the feed of {self.folder} has ended; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         # A query copies the session's settings when it starts.
@@ -54,10 +61,17 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        states = (state for batch in query.recentProgress for state in batch["stateOperators"])
+        if lost := sum(state["numRowsDroppedByWatermark"] for state in states):
+            raise FeedClosed(f"{lost} rows came after the feed's clock had passed them")
+
+    def mark_closed(self) -> None:
+        """Record that the feed has ended, so that the job refuses to start again."""
+        make_folder(self.spark, self._closed_marker)
 
-    def table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> CommitTable:
-        """A table in the job's folder."""
-        return CommitTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(self, name: str, schema: str, **options) -> CommitTable:
+        """A table in the job's folder, with the options of :class:`CommitTable`."""
+        return CommitTable(self.spark, f"{self.folder}/{name}", schema, **options)
 
     def in_batch_session(
         self, process: Callable[[DataFrame, int], None]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lockweave.functions.clock import floor_time, from_micros, seconds, to_micros
 from lockweave.operators.events import PAIR, dated_events
 from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
-from lockweave.plans.joins import splittable_join, tiled_join
+from lockweave.plans.joins import narrowed, splittable_join, tiled_join
 from lockweave.plans.ordering import History, scan_in_order
 from lockweave.streaming.feed import CLOCK_TOLERANCE, DELIVERY_SLACK, is_timely
 from lockweave.streaming.job import StreamJob
@@ -51,43 +51,49 @@ class SettlingJob(StreamJob):
 class WaitTimeouts(SettlingJob):
     """Alerts on spells of waiting that no HOLD ends within the timeout.
 
-    A spell opens at a WAIT and ends at the pair's next HOLD; retries do not restart it. An alert
-    gets its ``granted_at`` when that HOLD finally comes, so the alerts without one are exactly the
-    long-open spells, and no other state has to last for ever.
+    A spell opens at a WAIT and ends at the pair's next HOLD; retries do not restart it. Alerts are
+    only appended. The spells that are still open after their alert are kept in a table of their
+    own, in which a batch looks up just its pairs.
     """
 
-    SCHEMA = (
-        "process_id string, resource_id string, waited_from timestamp_ntz, attempts bigint, "
-        "granted_at timestamp_ntz"
-    )
+    SPELL_SCHEMA = "process_id string, resource_id string, waited_from timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str, timeout_seconds: int = 300):
         super().__init__(spark, folder)
         self.timeout = seconds(timeout_seconds)
-        self.alerts = self.table("alerts", self.SCHEMA, key=(*PAIR, "waited_from"))
+        self.alerts = self.table("alerts", f"{self.SPELL_SCHEMA}, attempts bigint")
+        self.open_spells = self.table(
+            "open_spells",
+            self.SPELL_SCHEMA,
+            key=PAIR,
+            clustered_by="process_id",
+            deleted="waited_from IS NULL",
+        )
 
     def settle(self, events: Measured, horizon: Column, number: int) -> DataFrame:
         fits = events.fits_broadcast()
         active = events.frame.select(*PAIR).distinct()
-        standing = (
-            splittable_join(self.alerts.read(before=number), active, PAIR, "semi", right_fits=fits)
-            .where("granted_at IS NULL")
-            .selectExpr(*PAIR, "waited_from AS ts", "true AS is_wait", "attempts AS alerted")
+        stored = narrowed(self.open_spells.read(before=number), events, PAIR)
+        standing = splittable_join(stored, active, PAIR, "semi", right_fits=fits).selectExpr(
+            *PAIR, "waited_from AS ts", "true AS is_wait", "true AS alerted"
         )
         timeline = checkpoint(union_all([events.frame, standing]))
         order = ["ts", F.desc("is_wait"), "event_id"]
         spells = checkpoint(scan_in_order(timeline, PAIR, order, self._spells))
 
         overdue = F.coalesce("granted_at", horizon) > F.col("waited_from") + self.timeout
-        is_open = F.col("granted_at").isNull()
-        self.alerts.append(spells.where(overdue & ~(is_open & F.col("was_alerted"))), number)
+        is_open, was_alerted = F.col("granted_at").isNull(), F.col("was_alerted")
+        self.alerts.append(spells.where(overdue & ~was_alerted), number)
+        changed = spells.where(overdue & (is_open != was_alerted)).groupBy(*PAIR)
+        still_open = F.max(F.when(is_open, F.col("waited_from"))).alias("waited_from")
+        self.open_spells.append(changed.agg(still_open), number)
 
         undecided = spells.where(is_open & ~overdue).select(*PAIR, "waited_from")
         waiting = splittable_join(events.frame, undecided, PAIR, right_fits=fits)
         return waiting.where("is_wait AND ts >= waited_from").drop("waited_from")
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("granted_at")
+        return self.alerts.read()
 
     def _spells(self, rows: DataFrame, history: History) -> DataFrame:
         is_wait, ts = F.col("is_wait"), F.col("ts")
@@ -99,7 +105,7 @@ class WaitTimeouts(SettlingJob):
         rows = rows.where(is_wait | in_spell)
         in_time = is_wait & (ts <= F.col("waited_from") + self.timeout)
         return rows.groupBy(*PAIR, "waited_from").agg(
-            F.coalesce(F.max("alerted"), F.count_if(in_time)).alias("attempts"),
+            F.count_if(in_time).alias("attempts"),
             F.min(F.when(~is_wait, ts)).alias("granted_at"),
             F.max("alerted").isNotNull().alias("was_alerted"),
         )

@@ -149,14 +149,18 @@ def test_communities_do_not_pile_onto_a_hub(spark):
     assert dict(rows_of(communities(table.repartition(4)))) == split
 
 
-def test_communities_recover_large_teams_with_stray_waits(spark):
-    generator = random.Random(0)
+@pytest.mark.parametrize(
+    ("teams", "size", "waits", "stray", "seed"), [(30, 100, 6, 0.16, 0), (8, 500, 3, 0.08, 1)]
+)
+def test_communities_recover_large_teams_with_stray_waits(spark, teams, size, waits, stray, seed):
+    generator = random.Random(seed)
 
     def resource(team):
-        owner = team if generator.random() > 0.16 else generator.randrange(30)
-        return f"R{owner}_{generator.randrange(100)}"
+        owner = team if generator.random() > stray else generator.randrange(teams)
+        return f"R{owner}_{generator.randrange(size)}"
 
-    links = {(f"P{t}_{p}", resource(t)) for t in range(30) for p in range(100) for _ in range(6)}
+    waiters = ((team, f"P{team}_{number}") for team in range(teams) for number in range(size))
+    links = {(process, resource(team)) for team, process in waiters for _ in range(waits)}
     assert_connected_and_modular(links, dict(rows_of(communities(edge_frame(spark, links)))))
 
 

@@ -88,6 +88,22 @@ def test_forecast_follows_hours_and_weekdays_but_not_rushes_or_the_future(spark)
     assert values == pytest.approx([usual(hour) for hour in range(168)], rel=0.05)
 
 
+def test_forecast_beats_the_mean_load(spark, large_dir):
+    error, baseline = figures(
+        large_dir,
+        f"""WITH {LOCKS},
+        loads AS (SELECT date_trunc('hour', ts) AS hour_start, count(*) AS waits
+                  FROM dated WHERE is_wait GROUP BY 1),
+        mean AS (SELECT sum(waits) / 504 FROM loads
+                 WHERE hour_start < {CUTOFF} AND hour_start >= {CUTOFF} - INTERVAL 504 HOUR)
+        SELECT avg(abs(coalesce(waits, 0) - predicted_waits)),
+               avg(abs(coalesce(waits, 0) - (FROM mean)))
+        FROM predicted LEFT JOIN loads USING (hour_start)""",
+        predicted=predictions.congestion_forecast(spark, large_dir),
+    )
+    assert error <= 0.8 * baseline
+
+
 def test_needs_beat_plain_popularity(spark, medium_dir):
     hits, popular_hits, already_awaited = figures(
         medium_dir,
@@ -151,21 +167,30 @@ def test_few_distinct_points_get_a_cluster_each(spark, distinct):
     assert sorted(rows_of(assigned)) == [(value, value) for value in range(distinct)]
 
 
-def test_early_warnings_catch_chains_that_are_still_open(spark, medium_dir):
-    precision, recall, base_rate = figures(
+def test_rare_heavy_processes_get_a_cluster_beside_thousands_of_commoner_points(spark):
+    waits = "if(id < 9000, 5000 + id % 3000, 1000000000 + id) AS waits"
+    counts = spark.range(9005).selectExpr(waits, "1 AS holds", "1 AS awaited", "1 AS held")
+    sizes = dict(rows_of(behaviour.behaviour_clusters(counts, 2).groupBy("cluster").count()))
+    assert sizes == {0: 9000, 1: 5}
+
+
+def test_early_warnings_name_only_open_chains_and_catch_those_that_close(spark, medium_dir):
+    precision, recall, base_rate, already_closed = figures(
         medium_dir,
         f"""WITH RECURSIVE {EVENT_CYCLES},
         arrivals AS (SELECT src, dst, min(received_at) AS seen, bool_or(is_wait) AS is_wait
                      FROM arcs GROUP BY 1, 2),
-        closings AS (SELECT src, dst, max(seen) OVER (PARTITION BY cycle) AS closed
-                     FROM links JOIN arrivals USING (src, dst) WHERE cycle_len > 2),
-        open_waits AS (
-            SELECT src, dst, coalesce(min(closed) <= seen + INTERVAL 1 HOUR, false) AS closes
+        closings AS (SELECT src, dst, cycle_len, max(seen) OVER (PARTITION BY cycle) AS closed
+                     FROM links JOIN arrivals USING (src, dst)),
+        waits AS (
+            SELECT src, dst, min(closed) IS DISTINCT FROM seen AS is_open, coalesce(
+                min(closed) FILTER (cycle_len > 2) <= seen + INTERVAL 1 HOUR, false) AS closes
             FROM arrivals LEFT JOIN closings USING (src, dst) WHERE is_wait AND seen >= {CUTOFF}
-            GROUP BY src, dst, seen HAVING min(closed) IS DISTINCT FROM seen)
+            GROUP BY src, dst, seen)
         SELECT avg(closes::INT) FILTER (risk IS NOT NULL),
-               avg((risk IS NOT NULL)::INT) FILTER (closes), avg(closes::INT)
-        FROM open_waits LEFT JOIN warnings ON process_id = src AND resource_id = dst""",
+               avg((risk IS NOT NULL)::INT) FILTER (is_open AND closes),
+               avg(closes::INT) FILTER (is_open), count(risk) FILTER (NOT is_open)
+        FROM waits LEFT JOIN warnings ON process_id = src AND resource_id = dst""",
         warnings=streams.deadlock_early_warning(spark, medium_dir),
     )
-    assert precision >= 3 * base_rate and recall >= 0.5
+    assert already_closed == 0 and precision >= 3 * base_rate and recall >= 0.5

@@ -2,11 +2,14 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lockweave.queries import streams_sql
 from lockweave.sources.datasets import EVENT_SCHEMA
+from lockweave.sources.textlogs import follow_logs, write_logs
 from lockweave.streaming import alerts, ingest, waits, windows
-from lockweave.streaming.feed import deliver, heartbeat, read_feed
+from lockweave.streaming.feed import END_OF_FEED, deliver, heartbeat, read_feed, replay_events
+from lockweave.streaming.job import FeedClosed
 from tests.support import (
     as_events,
     at,
@@ -14,8 +17,10 @@ from tests.support import (
     event_frame,
     event_rows,
     frame,
+    line_frame,
     ring,
     rows_of,
+    rows_read,
     run_sql,
     stop_while_writing,
     write_datasets,
@@ -74,7 +79,7 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
     job = kind(spark, str(tmp_path / "job"))
     feed_to(job, frame(spark, first, EVENT_SCHEMA))
     with stop_while_writing(table, committed=committed), pytest.raises(StreamingQueryException):
-        feed_to(job, frame(spark, second, EVENT_SCHEMA).union(heartbeat(spark)))
+        feed_to(job, frame(spark, second, EVENT_SCHEMA).union(heartbeat(spark, END_OF_FEED)))
 
     resumed = kind(spark, job.folder)
     resumed.catch_up(read_feed(spark, f"{job.folder}/feed"))
@@ -82,6 +87,63 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
     assert bag(resumed.result()) == bag(run_sql(data, getattr(streams_sql, statement)))
 
 
+def test_a_stop_inside_a_batch_of_log_lines(spark, tmp_path):
+    job, logs = ingest.LogIngest(spark, str(tmp_path / "job")), str(tmp_path / "logs")
+    write_logs(line_frame(spark, ["d t WAIT P1 R1", "d t HOLD P2 R1"]), logs)
+    for committed in (False, True):
+        stop = stop_while_writing("edges", committed=committed)
+        with stop, pytest.raises(StreamingQueryException):
+            job.catch_up(follow_logs(spark, logs))
+    job.catch_up(follow_logs(spark, logs))
+    assert sorted(row[1:3] for row in rows_of(job.result())) == [("P1", "R1"), ("R1", "P2")]
+
+
+def test_a_stop_inside_a_batch_of_early_warnings(spark, tmp_path):
+    job = alerts.EarlyWarnings(spark, str(tmp_path), min_risk=0)
+    job.learn(event_frame(spark, [(0, "HOLD", "P2", "R1"), (1, "HOLD", "P1", "R2")]))
+    with stop_while_writing("edges", committed=True), pytest.raises(StreamingQueryException):
+        feed_to(job, event_frame(spark, [(5, "WAIT", "P1", "R1"), (6, "WAIT", "P2", "R2")], 3))
+    job.catch_up(read_feed(spark, f"{job.folder}/feed"))
+    assert [row[:5] for row in rows_of(job.result())] == [("R2", "P1", "R1", "P2", at(5))]
+    assert {row[1:3] for row in rows_of(job.nodes.read())} == {(1, 1)}
+
+
+def test_a_backfilled_job_takes_live_events_unless_its_feed_was_closed(spark, tmp_path):
+    history = event_frame(spark, [(0, "WAIT", "P1", "R1")])
+    live, closed = (windows.WindowContention(spark, str(tmp_path / name)) for name in "ab")
+    replay_events(live, history, batches=1)
+    feed_to(live, event_frame(spark, [(5, "WAIT", "P2", "R1"), (9000, "WAIT", "P2", "R1")], 2))
+    assert rows_of(live.result()) == [(at(0), "R1", 2, 0, 2)]
+    with pytest.raises(FeedClosed, match="1 rows"):
+        feed_to(live, event_frame(spark, [(6, "WAIT", "P3", "R1")], first_id=4))
+
+    replay_events(closed, history, batches=1, close=True)
+    with pytest.raises(FeedClosed, match="has ended"):
+        feed_to(closed, history)
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        ingest.EventCleaner,
+        ingest.EdgeUpsert,
+        ingest.GraphDashboard,
+        alerts.DeadlockAlerts,
+        waits.WaitTimeouts,
+    ],
+)
+def test_a_small_delivery_reads_little_of_a_large_store(spark, tmp_path, kind):
+    job, stored = kind(spark, str(tmp_path)), 50_000
+    first = event_frame(spark, [(0, "WAIT", "", "Rhub")]).withColumns(
+        {"event_id": F.explode(F.sequence(F.lit(1).cast("long"), F.lit(stored)))}
+    )
+    first = first.withColumn("process_id", F.expr("concat('P', hex(hash(event_id)))"))
+    feed_to(job, first.union(heartbeat(spark, at(9000))))
+    later = event_frame(spark, as_events(SQUARE, 9001), first_id=stored + 1)
+    later = later.union(heartbeat(spark, at(20_000)))
+    assert 0 < rows_read(spark, lambda: feed_to(job, later)) < stored / 10
+
+
 def test_an_alert_comes_with_the_edge_that_completes_its_cycle(spark, tmp_path):
     job = alerts.DeadlockAlerts(spark, str(tmp_path))
     feed_to(job, event_frame(spark, as_events(SQUARE[:3])))
@@ -111,8 +173,12 @@ def test_a_published_window_leaves_no_state_behind(spark, tmp_path):
 def test_only_accepted_events_reach_the_clean_table_and_replays_are_dropped(spark, tmp_path):
     job = ingest.EventCleaner(spark, str(tmp_path))
     feed_to(job, event_frame(spark, [(0, "WAIT", "P1", "R1"), (0, "INFO", "P1", "R1")]))
-    feed_to(job, event_frame(spark, [(0, "WAIT", "P1", "R1", 20 * 86_400)]))
-    assert [row[:2] for row in rows_of(job.accepted.read())] == [(1, "accepted")]
+    feed_to(job, event_frame(spark, [(80 * 86_400, "WAIT", "P1", "R1")], first_id=3))
+    feed_to(job, event_frame(spark, [(0, "WAIT", "P1", "R1", 81 * 86_400)]))
+    feed_to(job, event_frame(spark, [(0, "HOLD", "P1", "R1")], first_id=4))
+    assert sorted(row[:2] for row in rows_of(job.accepted.read())) == [
+        (event_id, "accepted") for event_id in (1, 3, 4)
+    ]
     assert [row[:2] for row in rows_of(job.quarantine.read())] == [(2, "ignored")]
 
 
