@@ -66,6 +66,11 @@ class Element:
     article: "Element | None" = None
     main: "Element | None" = None
     lines: int = 0
+    descendants: int = 0
+
+    def holds(self, other: "Element") -> bool:
+        """Whether another element is this one or lies inside it."""
+        return 0 <= other.number - self.number <= self.descendants
 
 
 @dataclass(slots=True)
@@ -79,7 +84,7 @@ class Line:
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's lines in order. Afterwards each element knows how many lines it holds."""
+    """The page's lines in order. Afterwards each element knows what it holds."""
     scan = _Scan()
     scan.read(page)
     for element in scan.elements[1:]:
@@ -89,6 +94,7 @@ def page_lines(page: str) -> list[Line]:
         line.element.lines += 1
     for element in reversed(scan.elements[1:]):
         element.parent.lines += element.lines
+        element.parent.descendants += element.descendants + 1
     return lines
 
 

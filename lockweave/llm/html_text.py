@@ -6,6 +6,8 @@ in a sliding window of lines surges where the article begins and dives to nothin
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ WINDOW_LINES = 3
 SURGE_CHARS = 120
 # A further stretch of text belongs to the article if it has this share of the longest one's.
 _RIVAL_SHARE = 0.3
+# A title belongs to a surge that comes within this many stretches.
+_TITLE_REACH = 2
 
 
 def extract_main_text(
@@ -35,32 +39,72 @@ def extract_main_text(
     return annotate(pages, html, "text string", analyse)
 
 
+class _Stretch(NamedTuple):
+    """The lines between a rise and a dive, their text's length, and the window sums' peak."""
+
+    lines: list[Line]
+    mass: int
+    peak: int
+
+    @property
+    def part(self) -> Element | None:
+        return _layout_part(self.lines[0].element)
+
+    @property
+    def is_titled(self) -> bool:
+        return any(line.is_title for line in self.lines)
+
+
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The text from the first surge to the last dive, without the runs of links in between."""
+    """The text from the first surge to the last dive, without the runs of links in between.
+
+    Inside an ``article`` element any rise is a surge. Elsewhere it has to stand out.
+    """
     lines = page_lines(page)
     article = _marked(lines, "article")
     column = article or _spaced(_marked(lines, "main") or lines, window)
+    stretches = list(_stretches(column, window))
+    if stretches and not article:
+        stretches = _from_surge_to_dive(_under_the_title(stretches, surge), surge)
+    return " ".join(line.text for stretch in stretches for line in stretch.lines)
+
+
+def _stretches(column: list[Line | None], window: int) -> Iterator[_Stretch]:
+    """From each line at which the distribution rises from nothing to where it dives back."""
     weights = [line.weight if line else 0 for line in column]
-    blocks = [sum(weights[at : at + window]) for at in range(len(weights))]
-    stretches = list(_stretches(weights, blocks))
-    if not stretches:
-        return ""
-    if not article:
-        # Inside an <article> any rise is a surge. Elsewhere it has to stand out.
-        longest = max(stretches, key=lambda part: sum(weights[part]))
-        height, mass = min(surge, max(blocks[longest])), _RIVAL_SHARE * sum(weights[longest])
-        surging = [
-            index
-            for index, part in enumerate(stretches)
-            if max(blocks[part]) >= height and sum(weights[part]) >= mass
-        ]
-        titled = [
-            index
-            for index, part in enumerate(stretches[: surging[0] + 1])
-            if any(line and line.is_title for line in column[part])
-        ]
-        stretches = stretches[max(titled, default=surging[0]) : surging[-1] + 1]
-    return " ".join(line.text for part in stretches for line in column[part] if line)
+    blocks = [sum(weights[at : at + window]) for at in range(len(weights) + 1)]
+    start = None
+    for at, block in enumerate(blocks):
+        if start is None and block and weights[at]:
+            start = at
+        elif start is not None and not block:
+            yield _Stretch(column[start:at], sum(weights[start:at]), max(blocks[start:at]))
+            start = None
+
+
+def _under_the_title(stretches: list[_Stretch], surge: int) -> list[_Stretch]:
+    """Only the stretches in the title's part of the layout, unless that is just a heading."""
+    titled = [stretch for stretch in stretches if stretch.is_titled]
+    home = max(titled, key=lambda stretch: stretch.mass).part if titled else None
+    if home is None or home.lines < 2:
+        return stretches
+    inside = [at for at, stretch in enumerate(stretches) if home.holds(stretch.lines[0].element)]
+    own, later = stretches[inside[0] : inside[-1] + 1], stretches[inside[-1] + 1 :]
+    mass = max(sum(stretch.mass for stretch in own), surge)
+    return stretches if any(_RIVAL_SHARE * stretch.mass > mass for stretch in later) else own
+
+
+def _from_surge_to_dive(stretches: list[_Stretch], surge: int) -> list[_Stretch]:
+    """The stretches that surge, with the rest of their parts, all between, and a title before."""
+    longest = max(stretches, key=lambda stretch: stretch.mass)
+    height, mass = min(surge, longest.peak), _RIVAL_SHARE * longest.mass
+    surging = [stretch.peak >= height and stretch.mass >= mass for stretch in stretches]
+    parts = {stretch.part for stretch in compress(stretches, surging)}
+    parts = {part for part in parts if part and part.tag != "body"}
+    kept = [at for at, stretch in enumerate(stretches) if surging[at] or stretch.part in parts]
+    nearby = range(max(kept[0] - _TITLE_REACH, 0), kept[0] + 1)
+    first = max((at for at in nearby if stretches[at].is_titled), default=kept[0])
+    return stretches[first : kept[-1] + 1]
 
 
 def _marked(lines: list[Line], mark: str) -> list[Line]:
@@ -95,14 +139,3 @@ def _layout_part(element: Element) -> Element | None:
     while container and container.tag == "section":
         container = container.parent.container
     return container
-
-
-def _stretches(weights: list[int], blocks: list[int]) -> Iterator[slice]:
-    """From each line at which the distribution rises from nothing to where it dives back."""
-    start = None
-    for at, block in enumerate([*blocks, 0]):
-        if start is None and block and weights[at]:
-            start = at
-        elif start is not None and not block:
-            yield slice(start, at)
-            start = None

@@ -95,13 +95,13 @@ def drop_near_duplicates(
         .drop("copies"),
         repeated=F.count_if("stays"),
     )
-    fits = surplus.fits_broadcast()
-    kept = splittable_join(docs, surplus.frame, ["doc_id"], "anti", right_fits=fits)
+    fits, rows = surplus.fits_broadcast(), docs.select(F.struct("*").alias("row"), "doc_id")
+    kept = splittable_join(rows, surplus.frame, ["doc_id"], "anti", right_fits=fits)
     if surplus.metrics["repeated"]:
         ids = surplus.frame.where("stays")
-        repeats = splittable_join(docs, ids, ["doc_id"], "semi", right_fits=fits)
+        repeats = splittable_join(rows, ids, ["doc_id"], "semi", right_fits=fits)
         kept = kept.unionByName(repeats.dropDuplicates(["doc_id"]))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    return kept.select("row.*")
 
 
 def fingerprint_links(

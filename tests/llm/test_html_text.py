@@ -16,6 +16,7 @@ from tests.support import bag, rows_of
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 200)
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><div class='ad-slot'>Buy</div><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}?a>b">Section {n}</a>' for n in range(5))
+SOUP = "< > </ <p> </p> <a> <div> </div> <nav> <svg> <h1> <li> <article> x & ' =".split()
 
 
 @pytest.mark.parametrize(
@@ -30,8 +31,10 @@ LINKS = "".join(f'<li><a href="/{n}?a>b">Section {n}</a>' for n in range(5))
         f"<div>{BODY}</div><div class=userComments><article>{OTHER}</article></div>",
         f"<div>{BODY}</div><article>Next week</article>",
         f"<title>x</title><SCRIPT>a = '</p>{OTHER}'</SCRIPT><!-- <p>{OTHER} -->{BODY}<p hidden>No",
+        f"<div>{OTHER}</div><div>{BODY}</div><div><h3>1 reader</h3><div>{OTHER}</div></div>",
+        f"<div><h1>Title</h1></div><div><p>{FIRST}<p>Short.<ul>{LINKS}</ul><p>{SECOND}</div><p>Bye",
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"Title {FIRST} Short. {SECOND}"
@@ -56,7 +59,7 @@ def test_blocks_are_decoded_and_kept_whole(page, text):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a> <div> </div> <nav> <svg> <h1> <li> x & ' =".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
