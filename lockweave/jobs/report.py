@@ -40,6 +40,12 @@ class Report:
         Executors write the text in parallel parts, which are then joined byte for byte.
         """
         spark = self.lines.sparkSession
+        with files.temporary_folder(spark) as scratch:
+            files.publish_joined(spark, self.write_parts(scratch), path)
+
+    def write_parts(self, folder: str) -> list[str]:
+        """Write the report in parallel to a new folder, and return its files in reading order."""
+        spark = self.lines.sparkSession
         place = F.expr("struct(section, pos)")
         first, last = (
             F.expr(f"struct({PROCESS_SECTION}L AS section, {pos}L AS pos)")
@@ -51,13 +57,12 @@ class Report:
             shared_line = (spark.sql("SELECT '' AS line"), "\n")
         head, tail = self.lines.where(place < first), self.lines.where(place >= last)
 
-        with files.temporary_folder(spark) as scratch:
-            parts = []
-            for index, (rows, separator) in enumerate([(head, "\n"), shared_line, (tail, "\n")]):
-                folder = f"{scratch}/{index}"
-                rows.select("line").write.text(folder, compression="none", lineSep=separator)
-                parts += files.part_files(spark, folder)
-            files.publish_joined(spark, parts, path)
+        parts = []
+        for index, (rows, separator) in enumerate([(head, "\n"), shared_line, (tail, "\n")]):
+            piece = f"{folder}/{index}"
+            rows.select("line").write.text(piece, compression="none", lineSep=separator)
+            parts += files.part_files(spark, piece)
+        return parts
 
 
 def build_report(

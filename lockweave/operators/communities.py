@@ -17,33 +17,39 @@ from pyspark.sql import functions as F
 from lockweave.operators.components import connected_components
 from lockweave.operators.graph import EDGE, label_ends, linked_pairs
 from lockweave.plans.checkpoints import Measured, measure
-from lockweave.plans.joins import splittable_join
+from lockweave.plans.joins import hot_key_rows, splittable_join
 
 # A change of modularity below this counts as none.
-TOLERANCE = 0.002
+TOLERANCE = 0.003
 # Only some nodes move at a time, lest neighbours swap for ever.
 _MOVING_SHARE = 0.7
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph: its ``(src, dst, weight)`` both ways, and its ``(node, degree)``."""
+    """A graph: its ``(node, degree)``, and its ``(src, dst, weight)`` with the degree of ``src``.
 
-    arcs: DataFrame
+    Each link is there both ways, and each node has a loop, if only of weight zero.
+    """
+
+    arcs: Measured
     nodes: Measured
 
     @classmethod
     def of(cls, arcs: DataFrame) -> "_Level":
         saved = measure(arcs).frame
         degrees = saved.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-        return cls(saved, measure(degrees, ends=F.sum("degree")))
+        nodes = measure(degrees, ends=F.sum("degree"))
+        looped = saved.union(nodes.frame.selectExpr("node", "node", "0L"))
+        degree_of, fits = nodes.frame.toDF("src", "degree"), nodes.fits_broadcast()
+        return cls(measure(splittable_join(looped, degree_of, ["src"], right_fits=fits)), nodes)
 
     def singletons(self) -> DataFrame:
         return self.nodes.frame.selectExpr("*", "node AS part")
 
     def contracted(self, split: Measured) -> "_Level":
-        ends = label_ends(self.arcs, split).selectExpr("src_part src", "dst_part dst", "weight")
-        return _Level.of(ends.groupBy(*EDGE).agg(F.sum("weight").alias("weight")))
+        between = label_ends(self.arcs.frame, split).groupBy("src_part", "dst_part")
+        return _Level.of(between.sum("weight").toDF(*EDGE, "weight"))
 
 
 def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -55,7 +61,7 @@ def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         split = _improve(graph, parts, tolerance, sweeps)
         if _modularity(split) - reached <= tolerance:
             break
-        inside = label_ends(graph.arcs, split).where("src_part = dst_part").select(*EDGE)
+        inside = label_ends(graph.arcs.frame, split).where("src_part = dst_part").select(*EDGE)
         pieces = connected_components(inside.union(split.frame.select("node", "node")))
         pieces = graph.nodes.frame.join(pieces.selectExpr("node", "component_id AS part"), "node")
         parts, reached = measure(pieces).frame, _modularity(split)
@@ -95,19 +101,16 @@ def _rate(graph: _Level, parts: DataFrame, sweep: int) -> Measured:
     """Add to ``(node, degree, part)`` the ``best`` part for each node, and measure modularity."""
     ends, fits = graph.nodes.metrics["ends"], graph.nodes.fits_broadcast(copies=2)
     volumes = parts.groupBy("part").agg(F.sum("degree").alias("volume"))
-    labels = parts.selectExpr("node AS dst", "part")
-    options = (
-        splittable_join(graph.arcs.where("src <> dst"), labels, ["dst"], right_fits=fits)
-        .selectExpr("src AS node", "part", "weight", "false AS own")
-        .union(parts.selectExpr("node", "part", "0L", "true"))
-        .groupBy("node", "part")
-        .agg(F.sum("weight").alias("ties"), F.bool_or("own").alias("own"))
-    )
-    options = splittable_join(options, volumes, ["part"], right_fits=fits)
+    labels = splittable_join(parts, volumes, ["part"], right_fits=fits)
+    labels = labels.selectExpr("node AS dst", "part", "volume")
+    # The upper levels have no more rows than one task may take, and then need no shuffle.
+    arcs = graph.arcs.frame.coalesce(graph.arcs.rows // hot_key_rows(parts.sparkSession) + 1)
     # A node on its own joins only a larger part, so two of them never just change places.
     stays = "now.volume = degree AND (top.volume, top.lot) < (now.volume, now.lot)"
     rated = (
-        splittable_join(options, graph.nodes.frame, ["node"], right_fits=fits)
+        splittable_join(arcs, labels, ["dst"], right_fits=fits)
+        .groupBy(F.col("src").alias("node"), "degree", "part", "volume")
+        .agg(F.expr("sum(if(src = dst, 0, weight)) AS ties"), F.expr("bool_or(src = dst) AS own"))
         .withColumn("gain", F.expr(f"ties - degree / {ends} * (volume - if(own, degree, 0))"))
         .withColumn("lot", F.xxhash64("part", F.lit(f"sweep {sweep}")))
         .withColumn("option", F.struct("gain", "own", "lot", "part", "volume"))

@@ -24,7 +24,7 @@ from lockweave.functions.rings import from_smallest_node
 from lockweave.operators.graph import EDGE, label_ends, linked_pairs, passable_nodes
 from lockweave.operators.groups import deadlock_groups
 from lockweave.plans.checkpoints import Measured, checkpoint, measure, shuffle_partitions, union_all
-from lockweave.plans.joins import splittable_join, tiled_join
+from lockweave.plans.joins import splittable_join, tile_side, tiled_join
 
 MAX_CYCLE_LEN = 25
 # When the core is small enough to broadcast, hops need no shuffle and this many run as one query.
@@ -36,7 +36,6 @@ _ENOUGH_WHEN_BROADCAST = 0.55
 _ENOUGH_WHEN_SHUFFLED = 0.85
 # Beyond this mean degree at a link's quieter end, a graph is a tangle.
 _ORDINARY_BRANCHING = 5
-_PATHS_PER_TASK = 4000
 BELOW_ROOT = "(next_rank < root_rank OR next_rank = root_rank AND next < root)"
 
 
@@ -216,8 +215,8 @@ def join_steps(paths: DataFrame, steps: DataFrame, on: Sequence[str], fits: bool
 
 def by_root(paths: DataFrame, rows: int) -> DataFrame:
     """Deal out paths that compete only within their root, so that one shuffle serves many hops."""
-    tasks = min(rows // _PATHS_PER_TASK + 1, shuffle_partitions(paths.sparkSession))
-    return paths.repartition(tasks, "root")
+    spark = paths.sparkSession
+    return paths.repartition(min(rows // tile_side(spark) + 1, shuffle_partitions(spark)), "root")
 
 
 def _hop(moves: DataFrame, by: Sequence[str]) -> DataFrame:

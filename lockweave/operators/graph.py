@@ -148,11 +148,12 @@ def daily_growth(timed_edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_lists(edges: DataFrame) -> DataFrame:
+def adjacency_lists(edges: DataFrame, in_pieces: bool = False) -> DataFrame:
     """``(src, neighbors, neighbor_count)``, the neighbours sorted and joined by spaces.
 
     A very long list is sorted and spelled piecewise by many tasks, and only the finished pieces
-    of text meet in the row that the result asks for. The edges may repeat.
+    of text meet in the row that the result asks for. With ``in_pieces`` they stay apart, in the
+    order of a further column ``piece``, so that no row grows with a hub. The edges may repeat.
     """
     listing = [
         spelled(F.sort_array(F.collect_list("dst"))).alias("neighbors"),
@@ -160,12 +161,13 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     ]
     ordinary, chunks = split_hot_keys(edges.select(*EDGE), ["src"], ["dst"])
     lists = ordinary.groupBy("src").agg(*listing)
+    if in_pieces:
+        lists = lists.withColumn("piece", F.lit(0))
     if chunks is None:
         return lists
-    in_order = F.sort_array(F.collect_list(F.struct("_chunk", "neighbors")))["neighbors"]
-    return lists.unionByName(
-        chunks.groupBy("src", "_chunk")
-        .agg(*listing)
-        .groupBy("src")
-        .agg(spelled(in_order).alias("neighbors"), F.sum("neighbor_count").alias("neighbor_count"))
-    )
+    pieces = chunks.groupBy("src", F.col("_chunk").alias("piece")).agg(*listing)
+    if in_pieces:
+        return lists.unionByName(pieces)
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "neighbors")))["neighbors"]
+    whole = [spelled(in_order).alias("neighbors"), F.sum("neighbor_count").alias("neighbor_count")]
+    return lists.unionByName(pieces.groupBy("src").agg(*whole))

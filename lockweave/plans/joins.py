@@ -20,6 +20,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def tile_side(spark: SparkSession) -> int:
+    """The number of rows for one task where each of them may multiply."""
+    return max(1, hot_key_rows(spark) // _FAN_OUT_REFINEMENT)
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> Measured:
     """A table of all keys with too many rows for one task, and their ``total`` of rows."""
     counts = frame.groupBy(F.xxhash64(*keys).alias("_digest")).count()
@@ -102,7 +107,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     Both sides are read twice, so they should be tables or checkpoints.
     """
     spark, digest = left.sparkSession, F.xxhash64(*on).alias("_digest")
-    side = max(1, hot_key_rows(spark) // _FAN_OUT_REFINEMENT)
+    side = tile_side(spark)
     heavy = measure(
         left.select(digest, F.lit(True).alias("is_left"))
         .union(right.select(digest, F.lit(False)))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockweave.functions.rings import length, spelled
-from lockweave.operators import affinity, contention, lock_order
+from lockweave.operators import affinity, contention, lock_order, lock_plan
 from lockweave.operators.events import wait_pairs
+from lockweave.plans.checkpoints import checkpoint, scratch_path
 from lockweave.queries import inputs
+from lockweave.sources.tables import CommitTable
 
 
 def wait_grant_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,14 @@ def lock_order_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lock_order.lock_order_inversions(inputs.events(spark, data_dir))
 
 
+def lock_order_plan(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One order for taking locks that prevents circular waits. Stores the habits that it breaks."""
+    habits = checkpoint(lock_plan.lock_habits(inputs.events(spark, data_dir)))
+    broken = CommitTable(spark, path or scratch_path(spark, "habits"), lock_plan.HABIT_SCHEMA)
+    broken.replace(lock_plan.habits_to_break(habits))
+    return lock_plan.lock_order(habits, broken.read())
+
+
 def co_awaited_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of resources with three or more waiters in common: candidates for a single lock."""
     return affinity.co_awaited_resources(wait_pairs(inputs.events(spark, data_dir)))

@@ -6,7 +6,7 @@ from itertools import takewhile
 
 import pytest
 
-from lockweave.operators import blocking, components, ranking, sketches
+from lockweave.operators import blocking, components, lock_plan, ranking, sketches
 from lockweave.operators.communities import communities
 from lockweave.operators.groups import deadlock_groups
 from lockweave.operators.propagation import Flow, relaxations
@@ -164,6 +164,22 @@ def test_communities_recover_large_teams_with_stray_waits(spark, teams, size, wa
     assert_connected_and_modular(links, dict(rows_of(communities(edge_frame(spark, links)))))
 
 
+def test_a_lock_order_breaks_few_habits_and_none_needlessly(spark):
+    pairs = sorted(pair for pair in brute_force.random_islands(2, edges=24) if pair[0] != pair[1])
+    weights = {pair: 1 + number**2 % 7 for number, pair in enumerate(pairs)}
+    habits = frame(spark, [(*pair, weights[pair]) for pair in pairs], lock_plan.HABIT_SCHEMA)
+    plan = rows_of(lock_plan.lock_order(habits, lock_plan.habits_to_break(habits)))
+    place = {resource: pos for resource, pos, _ in plan}
+    assert sorted(place.values()) == list(range(1, len(brute_force.nodes_of(pairs)) + 1))
+
+    broken = {(src, dst) for src, dst in pairs if place[dst] < place[src]}
+    assert Counter(src for src, _ in broken) == Counter({row[0]: row[2] for row in plan})
+    unbroken, reach = brute_force.distances(set(pairs) - broken), brute_force.distances(pairs)
+    assert broken and all(src in unbroken[dst] for src, dst in broken)
+    on_cycles = sum(weight for (src, dst), weight in weights.items() if src in reach[dst])
+    assert 2 * sum(weights[pair] for pair in broken) <= on_cycles
+
+
 def test_a_chain_takes_logarithmically_many_steps(spark):
     links = edge_frame(spark, chain(alternating(1000))).selectExpr("*", "1 AS weight")
     seeds = frame(spark, [("R999", 0)], "node string, value bigint")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lockweave.operators.blocking import unsafe_requests
 from lockweave.operators.cycles import find_cycles
+from lockweave.operators.graph import adjacency_lists
 from lockweave.plans.checkpoints import measure, scratch_path, shared_folder
 from lockweave.plans.joins import salted_join, splittable_join, tiled_join
 from lockweave.plans.ordering import numbered, scan_in_order, split_hot_keys
@@ -121,6 +122,14 @@ def test_totals_carry_across_the_chunks_of_a_hot_key(spark):
     assert result == [("cold", 0, 3, None, None), *expected]
 
 
+def test_a_hub_can_list_its_neighbours_in_pieces(spark):
+    names = sorted(f"P{number}" for number in range(400))
+    with overridden(spark, SPLITTING):
+        pieces = adjacency_lists(edge_frame(spark, [("Rhub", name) for name in names]), True)
+        texts = [row.neighbors for row in pieces.orderBy("piece").collect()]
+    assert len(texts) > 10 and " ".join(texts).split() == names
+
+
 def test_numbering_needs_no_single_partition(spark):
     with overridden(spark, SPLITTING):
         rows = numbered(spark.range(1000), [F.desc("id")])
