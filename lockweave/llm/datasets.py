@@ -1,20 +1,19 @@
-"""The Parquet datasets of a corpus folder."""
+"""The Parquet datasets of a corpus folder. Each may have further columns.
+
+``documents``   doc_id, text, lang, source
+``labels``      doc_id, toxic (0 or 1)
+``benchmark``   item_id, text
+``pages``       page_id, url, html
+``embeddings``  vec_id, embedding (an array of numbers)
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def in_fold(fold: int, folds: int) -> Column:

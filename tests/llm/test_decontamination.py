@@ -54,7 +54,7 @@ def test_the_randomised_svd_finds_the_singular_values(spark):
 def test_recall_of_copies_and_paraphrases_against_brute_force(spark):
     items = [prose(f"item {number}", 15 + number % 45) for number in range(150)]
     planted = [edited(item, number % 4 / 10, number) for number, item in enumerate(items[:80])]
-    texts = [f"{prose(n, n)} {item.upper()} {prose(-n - 0.5, 30)}" for n, item in enumerate(planted)]
+    texts = [f"{prose(n, n)} {own.upper()} {prose(-n - 0.5, 30)}" for n, own in enumerate(planted)]
     docs = documents(spark, texts + [prose(f"clean {seed}") for seed in range(40)])
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     every_pair = pairs(find_leaks(docs, benchmark, criteria=Criteria(min_cosine=-100), rank=2))
@@ -67,7 +67,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     # The question and its answer are made up for the test.
     question = "Which river of the northern plain carries the most water to the grey sea in spring"
     loose = "which stream on this northern plain brings the most water into the grey ocean in May"
-    texts = [f"{prose(1)} {text} {prose(2)}" for text in (f"{loose}? The Old Varn.", loose, question)]
+    planted = (f"{loose}? The Old Varn.", loose, question)
+    texts = [f"{prose(1)} {text} {prose(2)}" for text in planted]
     benchmark = spark.createDataFrame([(5, question, "old varn")], f"{ITEMS}, solution string")
     found = find_leaks(documents(spark, texts), benchmark, answer="solution").collect()
     assert [[leak.has_answer for leak in row.leaks] for row in found] == [[True], [], [False]]

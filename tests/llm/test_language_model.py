@@ -44,7 +44,7 @@ def test_the_gradient_is_that_of_the_log_likelihood(maxent):
 
 def test_word_order_is_learned_whatever_the_layout(spark):
     saying = "the early bird catches a worm"
-    docs = documents(spark, [f"{prose(seed, 10)} {saying} {prose(-seed, 10)}" for seed in range(300)])
+    docs = documents(spark, [f"{prose(n, 10)} {saying} {prose(-n, 10)}" for n in range(300)])
     model, again = (fit_language_model(rows, hash_bits=14) for rows in (docs, docs.repartition(3)))
     assert np.allclose(model.maxent.weights, again.maxent.weights, atol=1e-4)
     new = documents(spark, [f"ka {saying}", "ka worm the catches early a bird"])

@@ -27,7 +27,8 @@ CASES = {
 
 def test_notices_need_their_key_phrases_in_line(spark):
     texts = list(CASES)
-    found = {texts[row.doc_id]: row.matches for row in scan_licenses(documents(spark, texts)).collect()}
+    scanned = scan_licenses(documents(spark, texts)).collect()
+    found = {texts[row.doc_id]: row.matches for row in scanned}
     assert {text: [match[:2] for match in matches] for text, matches in found.items()} == CASES
     whole, partial = (found[text][0].score for text in texts[7:9])
     assert 0 < partial < whole == 1

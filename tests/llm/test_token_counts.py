@@ -55,7 +55,8 @@ def test_crossing_tokens_follow_the_rule(spark, token_spans, rule):
 
 
 def test_a_token_across_two_fields_is_counted_once(spark):
-    records = spark.createDataFrame([(7, "inter", "national", None)], "doc_id int, a string, b string, c string")
+    schema = "doc_id int, a string, b string, c string"
+    records = spark.createDataFrame([(7, "inter", "national", None)], schema)
     assert rows_of(field_token_counts(records, ["a", "b", "c"], separator="")) == [
         (7, 0, "a", 0, 5, 0, 1, 1),
         (7, 1, "b", 5, 13, 1, 1, 1),

@@ -27,7 +27,8 @@ def brute_force(askers, vectors, k):
 def test_many_shards_and_blocks_with_ties_and_huge_scores(spark, largest):
     chance = random.Random(largest)
     lengths = chance.choices((0, 3, 6, 6, 6), k=200)
-    rows = [(at - 50, [chance.randint(-largest, largest) for _ in range(n)]) for at, n in enumerate(lengths)]
+    drawn = ([chance.randint(-largest, largest) for _ in range(length)] for length in lengths)
+    rows = list(enumerate(drawn, -50))
     vectors = spark.createDataFrame(rows, VECTORS)
     found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, 7, shard_rows=70, block_rows=8)
     assert sorted(rows_of(found)) == brute_force(rows[::10], rows, 7)

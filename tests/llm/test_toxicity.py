@@ -80,7 +80,8 @@ def test_stems_are_learned_and_most_words_of_a_much_copied_text_are_not(spark):
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     outcomes = run_sql(
         medium_dir,
-        """SELECT avg(predicted) FILTER (toxic = 1 AND quality = 1), avg(predicted) FILTER (toxic = 0)
+        """SELECT avg(predicted) FILTER (toxic = 1 AND quality = 1),
+                  avg(predicted) FILTER (toxic = 0)
            FROM scores JOIN labels USING (doc_id) WHERE held_out""",
         scores=queries.toxicity_scores(spark, medium_dir).toArrow(),
     )
