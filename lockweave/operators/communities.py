@@ -69,7 +69,7 @@ def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
 
 def _improve(graph: _Level, parts: DataFrame, tolerance: float, sweeps: Iterator[int]) -> Measured:
-    """One pass: move and contract for as long as that gains, then move at each level in reverse."""
+    """One pass: move and contract while that gains, then move again on the way back."""
     levels = [(graph, _move(graph, parts, tolerance, sweeps))]
     while len(levels) < 2 or _modularity(levels[-1][1]) - _modularity(levels[-2][1]) > tolerance:
         coarser = levels[-1][0].contracted(levels[-1][1])

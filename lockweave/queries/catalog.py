@@ -25,6 +25,7 @@ TOPICS = (
     deadlocks,
     structure,
     contention,
+    traces,
     logs,
     maintenance,
     estimates,

@@ -70,7 +70,8 @@ def test_overlapping_spans_of_any_length_meet_once(spark):
     spans = [(n % 2, n, start, start + 2 ** chance.randrange(45)) for n, start in enumerate(starts)]
     table = frame(spark, spans, "key bigint, one bigint, begins bigint, ends bigint")
     found = overlaps(table, table.withColumnRenamed("one", "two"), ["key"])
-    shared = ((a, b, max(a[2], b[2]), min(a[3], b[3])) for a in spans for b in spans if a[0] == b[0])
+    pairs = ((a, b) for a in spans for b in spans if a[0] == b[0])
+    shared = ((a, b, max(a[2], b[2]), min(a[3], b[3])) for a, b in pairs)
     assert sorted(rows_of(found)) == sorted((*a[:2], b[1], x, y) for a, b, x, y in shared if x < y)
 
 
