@@ -115,6 +115,37 @@ def core_edges(links: DataFrame) -> DataFrame:
     return both.where("present").drop("present")
 
 
+def core_steps(core: Measured, by: Sequence[str] = ()) -> DataFrame:
+    """The moves from ``origin`` to ``next`` that a path can make, ``forward`` or backward."""
+    moves = core.frame.selectExpr(
+        *by,
+        """stack(4,
+            up,   true,  low,  high, low_rank,  high_rank,
+            up,   false, high, low,  high_rank, low_rank,
+            down, true,  high, low,  high_rank, low_rank,
+            down, false, low,  high, low_rank,  high_rank
+        ) AS (present, forward, origin, next, origin_rank, next_rank)""",
+    )
+    return moves.where("present")
+
+
+def steps_fit(core: Measured) -> bool:
+    """Whether the steps can be broadcast. A link gives at most four."""
+    return core.fits_broadcast(copies=4)
+
+
+def by_root(paths: DataFrame, rows: int) -> DataFrame:
+    """Deal out paths that compete only within their root, so that one shuffle serves many hops."""
+    spark = paths.sparkSession
+    return paths.repartition(min(rows // tile_side(spark) + 1, shuffle_partitions(spark)), "root")
+
+
+def check_length(max_len: int) -> None:
+    """Refuse a bound that no cycle can meet."""
+    if max_len < 2:
+        raise ValueError("a cycle has at least two nodes")
+
+
 def hops_for(cycle_len: int) -> int:
     """How far paths must grow for the cycles of up to that many nodes to close."""
     return (cycle_len + 1) // 2
@@ -145,9 +176,13 @@ def grow_paths(
     steps, on = core_steps(core, by), ["origin", "forward", *by]
     # Where paths multiply quickly, they are counted and spread out again after every hop.
     stride = HOPS_PER_CHECKPOINT if fits and core.metrics["branching"] < _ORDINARY_BRANCHING else 1
-    paths, held = [tips], 0
+    paths, held, few = [tips], 0, False
     for done in range(0, hops if core.rows else 0, stride):
-        longer = _hop(join_steps(tips.selectExpr("*", "head AS origin"), steps, on, fits), by)
+        tips = tips.selectExpr("*", "head AS origin")
+        if fits:
+            longer = _hop(tips.join(F.broadcast(steps), on), by)
+        else:
+            longer = _hop(tiled_join(tips, steps, on, left_fits=few), by)
         for _ in range(1, min(stride, hops - done)):
             # Each tip both stays as it is, with no origin to join on, and goes on.
             origins = "explode(if(is_tip, array(NULL, head), array(NULL))) AS origin"
@@ -166,7 +201,7 @@ def grow_paths(
             )
         if not all(grown.metrics.values()):
             break
-        tips = grown.subset("is_tip", sum(grown.metrics.values()))
+        tips, few = grown.subset("is_tip", sum(grown.metrics.values())), grown.fits_broadcast()
     return union_all(paths).drop("is_tip")
 
 
@@ -194,31 +229,6 @@ def _search_exactly(
     return close_paths(paths, 3, max_len, by)
 
 
-def core_steps(core: Measured, by: Sequence[str] = ()) -> DataFrame:
-    """The moves from ``origin`` to ``next`` that a path can make, ``forward`` or backward."""
-    moves = core.frame.selectExpr(
-        *by,
-        """stack(4,
-            up,   true,  low,  high, low_rank,  high_rank,
-            up,   false, high, low,  high_rank, low_rank,
-            down, true,  high, low,  high_rank, low_rank,
-            down, false, low,  high, low_rank,  high_rank
-        ) AS (present, forward, origin, next, origin_rank, next_rank)""",
-    )
-    return moves.where("present")
-
-
-def join_steps(paths: DataFrame, steps: DataFrame, on: Sequence[str], fits: bool) -> DataFrame:
-    """Pair paths with the steps that they can take. At a hub there are many of both."""
-    return paths.join(F.broadcast(steps), list(on)) if fits else tiled_join(paths, steps, on)
-
-
-def by_root(paths: DataFrame, rows: int) -> DataFrame:
-    """Deal out paths that compete only within their root, so that one shuffle serves many hops."""
-    spark = paths.sparkSession
-    return paths.repartition(min(rows // tile_side(spark) + 1, shuffle_partitions(spark)), "root")
-
-
 def _hop(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     """Extend each path from its ``origin`` to the unvisited nodes that rank below its root."""
     return (
@@ -235,11 +245,6 @@ def _hop(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def steps_fit(core: Measured) -> bool:
-    """Whether the steps can be broadcast. A link gives at most four."""
-    return core.fits_broadcast(copies=4)
-
-
 def _search_pruned(core: Measured, max_len: int) -> DataFrame:
     """The cycles of three or more nodes that :func:`find_cycles_pruned` returns."""
     steps, fits = core_edges(core.frame), steps_fit(core)
@@ -251,7 +256,7 @@ def _search_pruned(core: Measured, max_len: int) -> DataFrame:
     steps = steps.toDF("head", "next")
     paths = steps.selectExpr("head AS root", "next AS head", "array(head, next) AS nodes")
     stride = HOPS_PER_CHECKPOINT if fits else 1
-    seen, open_paths = [paths.limit(0)], core.rows
+    seen, open_paths, few = [paths.limit(0)], core.rows, False
     for done in range(1, max_len, stride):
         if not open_paths:
             break
@@ -260,10 +265,11 @@ def _search_pruned(core: Measured, max_len: int) -> DataFrame:
             for _ in range(min(stride, max_len - done)):
                 paths = _prune(paths.join(F.broadcast(steps), "head", "left"))
         else:
-            paths = _prune(tiled_join(paths, steps, ["head"]))
+            paths = _prune(tiled_join(paths, steps, ["head"], left_fits=few))
         grown = measure(paths, open=F.count("head"))
         seen.append(grown.frame)
         paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
+        few = grown.fits_broadcast()
     closed = union_all(seen).where("head IS NULL AND size(nodes) > 2")
     return closed.select(from_smallest_node("nodes").alias("nodes")).distinct()
 
@@ -277,8 +283,3 @@ def _prune(moves: DataFrame) -> DataFrame:
         .agg(F.min("nodes").alias("nodes"))
         .selectExpr("root", "head", "coalesce(cycle, array_append(nodes, head)) AS nodes")
     )
-
-
-def check_length(max_len: int) -> None:
-    if max_len < 2:
-        raise ValueError("a cycle has at least two nodes")

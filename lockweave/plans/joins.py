@@ -100,12 +100,17 @@ def salted_join(
     return left.join(right, [*on, "_salt"], how).drop("_salt", "_rows")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, left_fits: bool = False
+) -> DataFrame:
     """A many-to-many inner join that cuts each heavy key's matches into tiles, one per task.
 
     Adaptive execution looks at input sizes and so misses keys whose output is what is large.
-    Both sides are read twice, so they should be tables or checkpoints.
+    Both sides are read twice, so they should be tables or checkpoints. If the caller has measured
+    that ``left_fits`` a broadcast, the right side stays where it is instead.
     """
+    if left_fits:
+        return F.broadcast(left).join(right, list(on))
     spark, digest = left.sparkSession, F.xxhash64(*on).alias("_digest")
     side = tile_side(spark)
     heavy = measure(
