@@ -112,7 +112,7 @@ def estimate_cycles(
     in_band = "sum(if(head IS NULL AND len BETWEEN {} AND {}, weight, 0))"
     closed = {str(band): F.expr(in_band.format(*band)) for band in bands}
     totals = {band: links.metrics["pairs"] if band[0] <= 2 else 0 for band in bands}
-    stride, open_paths = HOPS_PER_CHECKPOINT if fits else 1, core.rows
+    stride, open_paths, few = HOPS_PER_CHECKPOINT if fits else 1, core.rows, False
     for done in range(1, longest, stride):
         if not open_paths:
             break
@@ -121,10 +121,11 @@ def estimate_cycles(
             for _ in range(min(stride, longest - done)):
                 paths = _resample(paths.join(F.broadcast(steps), "head", "left"), slots)
         else:
-            paths = _resample(tiled_join(paths, steps, ["head"]), slots)
+            paths = _resample(tiled_join(paths, steps, ["head"], left_fits=few), slots)
         grown = measure(paths, open=F.count("head"), **closed)
         totals = {band: total + (grown.metrics[str(band)] or 0) for band, total in totals.items()}
         paths, open_paths = grown.frame.where("head IS NOT NULL"), grown.metrics["open"]
+        few = grown.fits_broadcast()
 
     # The last digits of a huge sum depend on the order of summing.
     counts = {band: min(int(float(f"{total:.12g}")), 2**63 - 1) for band, total in totals.items()}

@@ -140,7 +140,7 @@ def _by_digest(frame: DataFrame, keys: Sequence[str], figures: DataFrame, fits:
 
 def _splits(spark: SparkSession, rows: str, rows_per_split: int) -> Column:
     """Into how many parts a key is cut: no more than keep all tasks evenly busy."""
-    wanted = F.ceil(F.coalesce(rows, F.lit(1)) / rows_per_split)
+    wanted = F.ceil(F.greatest(rows, F.lit(1)) / rows_per_split)
     return F.least(wanted, F.lit(4 * shuffle_partitions(spark))).cast("int")
 
 
