@@ -18,7 +18,7 @@ from lockweave.llm.batches import annotate, share, uniform
 from lockweave.llm.vantage import BITS, ShardTree, close_pairs, distances
 from lockweave.operators.components import connected_components
 from lockweave.plans.checkpoints import Measured, measure
-from lockweave.plans.joins import splittable_join
+from lockweave.plans.joins import salted_join, splittable_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -71,9 +71,10 @@ def near_duplicate_groups(
         .where("copies > 1 OR component_id IS NOT NULL")
         .selectExpr("fingerprint", "coalesce(component_id, node) AS first")
     )
-    joined = splittable_join(
-        prints.frame, grouped.frame, ["fingerprint"], "left", right_fits=grouped.fits_broadcast()
-    )
+    if grouped.fits_broadcast():
+        joined = prints.frame.join(F.broadcast(grouped.frame), "fingerprint", "left")
+    else:
+        joined = salted_join(prints.frame, grouped.frame, ["fingerprint"], "left")
     return joined.selectExpr(
         "doc_id", "fingerprint", "nvl2(doc_id, coalesce(first, doc_id), NULL) AS component_id"
     )
