@@ -191,9 +191,11 @@ class _ItemIndex:
         least, longest = max(1, math.ceil(criteria.paraphrase_overlap * size)), 2 * size
         if size < criteria.short_item_words:
             least = longest = size
-        for start, cosine in near.items():
+        # Candidates within an item's length of one another are checked together.
+        regions = {start - start % size: near[start] for start in sorted(near, key=near.get)}
+        for start, cosine in regions.items():
             origin = max(0, start - size)
-            around = text[origin : start + 2 * STRIDE + size].tolist()
+            around = text[origin : start + 2 * (STRIDE + size)].tolist()
             present = set(around)
             if sum(word in present for word in wanted) < least:
                 continue

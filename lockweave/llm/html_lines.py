@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar widget""".split()
 )
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
+_CONTENT_WORDS = frozenset("article entry post story".split())
 # After one of these, a class describes the layout around its element, as in "has-sidebar".
 _LAYOUT_WORDS = re.compile(r"(?<![a-z])(?:has|with|without|no|and|layout|tag|category)[-_]\S*")
 
@@ -62,6 +63,7 @@ class Element:
     stripped: bool = False
     # Stripped on a mere hint, which is withdrawn if the page's main part turns up inside.
     on_suspicion: bool = False
+    in_content: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
     main: "Element | None" = None
@@ -191,10 +193,11 @@ def _classify(element: Element, attributes: str) -> None:
     element.main = parent.main or (element if is_main else None)
     element.article = element if is_article else parent.article
 
-    heads_content = element.main or element.article or words & {"article", "entry", "post", "story"}
+    element.in_content = parent.in_content or is_main or is_article
+    element.in_content |= tag not in ("html", "body") and bool(words & _CONTENT_WORDS)
     certain = (
         tag in _FURNITURE
-        or (tag == "header" or words & _HEADER_WORDS) and not heads_content
+        or (tag == "header" or words & _HEADER_WORDS) and not element.in_content
         or "hidden" in given
         or given.get("aria-hidden") == "true"
         or _INVISIBLE.search(given.get("style", ""))

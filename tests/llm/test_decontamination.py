@@ -97,6 +97,12 @@ def test_odd_rows(spark):
     assert bag(kept) == Counter(row for row in rows_of(docs) if row[0] not in (4, 8))
 
 
+def test_a_very_long_item(spark):
+    item = prose("long item", 6000)
+    docs = documents(spark, [f"{prose(1)} {edited(item, 0.1)} {prose(2)}", item[:2000]])
+    assert pairs(find_leaks(docs, spark.createDataFrame([(7, item)], ITEMS))) == {(0, 7)}
+
+
 def test_no_items_and_no_rows(spark):
     docs, benchmark = documents(spark, ["some text"]), spark.createDataFrame([], ITEMS)
     assert bag(drop_contaminated(docs, benchmark, term_bits=8)) == bag(docs)

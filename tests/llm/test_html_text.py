@@ -48,11 +48,12 @@ def test_the_article_is_found_in_any_layout(page):
         ("<p>See <a href=x>this</a> for more</p>", "See this for more"),
         (f"<div class=ad>{OTHER}</div><article><p>Hi.</p></article>", "Hi."),
         (f"<nav>{LINKS}</nav><footer>Bye</footer>", ""),
+        ("<header>Site</header><div class=post><header><h1>Hi</h1></header><p>all", "Hi all"),
         ("text<script>never closed", "text"),
         ("text<a href='cut off", "text"),
         ("&#" + "9" * 5000, "�"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_are_decoded_and_kept_whole(page, text):
     assert main_text(page) == text
