@@ -101,7 +101,7 @@ def test_blocked_processes(spark, edges):
         for process in set(PROCESSES) - caught
         if (ahead := caught & DISTANCES[process].keys())
     }
-    listed = frame(spark, [(nodes,) for nodes in cycles], "nodes array<string>")
+    listed = frame(spark, [(node,) for node in caught], "node string")
     assert set(rows_of(blocking.blocked_processes(edges, listed))) == expected
 
 
