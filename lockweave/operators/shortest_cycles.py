@@ -6,7 +6,7 @@ node, so its work is polynomial however tangled the graph is. A shortest way out
 shortest way back make a closed walk, and a node's shortest closed walk repeats no node.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockweave.functions.rings import from_smallest_node
@@ -26,7 +26,7 @@ from lockweave.operators.graph import linked_pairs
 from lockweave.plans.checkpoints import Measured, measure, union_all
 from lockweave.plans.joins import tiled_join
 
-_PLACE = ("root", "root_rank", "head")
+_PLACE = ("root", "root_rank", "depth", "head")
 _WAYS = {"out": "forward", "back": "NOT forward"}
 _HOPS_PER_CHECKPOINT = 6
 
@@ -58,44 +58,43 @@ def _closed_walks(core: Measured, max_len: int, with_routes: bool) -> DataFrame:
     """Each ``root`` and ``head`` whose distances ``out`` and ``back`` make a short enough walk."""
     check_length(max_len)
     fits, steps, on = steps_fit(core), core_steps(core), ["origin", "forward"]
-    stride = _HOPS_PER_CHECKPOINT if fits else 1
-    first = first_hops(core).withColumn("routes", F.expr("array(array(head))"))
+    stride, going = _HOPS_PER_CHECKPOINT if fits else 1, _directions(max_len)
+    is_tip = F.expr(f"coalesce({going}) IS NOT NULL")
+    # Each row both stays, with no direction to join on, and goes on if it is a tip.
+    ways = f"explode(array_distinct(array(NULL, {going}))) AS forward"
+    first = first_hops(core).selectExpr("*", "1 AS depth", "array(array(head)) AS routes")
     known = first.selectExpr(
         *_PLACE,
         *(f"if({along}, 1, NULL) AS {way}" for way, along in _WAYS.items()),
         *(f"if({along}, routes, NULL) {way}_routes" for way, along in _WAYS.items() if with_routes),
     )
-    known, rows = _merge(by_root(known, 4 * core.rows) if fits else known), core.rows
+    merged, rows, finished = _merged(with_routes), core.rows, []
     for done in range(1, max(max_len - 1, 2), stride):
-        if fits and done > 1:
-            known = by_root(known, rows)
-        for depth in range(done, min(done + stride, max_len - 1)):
-            # Each row both stays, with no direction to join on, and goes on if it is a tip.
-            ways = f"array_distinct(array(NULL, {', '.join(_directions(depth, max_len))}))"
-            moves = known.selectExpr("*", "head AS origin", f"explode({ways}) AS forward")
+        known = by_root(known, rows) if fits else known
+        for _ in range(min(stride, max_len - 1 - done)):
+            moves = known.selectExpr("*", "head AS origin", ways)
             if fits:
                 moves = moves.join(F.broadcast(steps), on, "left")
             else:
                 moves = union_all([known, tiled_join(moves.dropna(subset="forward"), steps, on)])
-            known = _merge(_move(moves, with_routes))
-        tips = F.count(F.coalesce(*map(F.expr, _directions(done + stride, max_len))))
-        state = measure(known, tips=tips)
-        known, rows = state.frame, state.rows
-        if not state.metrics["tips"]:
+            known = _move(moves, with_routes).groupBy(*_PLACE).agg(*merged)
+        # Where a root's rows lie together anyway, a root without tips is set aside.
+        goes_on = F.bool_or(is_tip).over(Window.partitionBy("root")) if fits else F.lit(True)
+        state = measure(known.withColumn("goes_on", goes_on), tips=F.count_if(is_tip))
+        finished.append(state.frame.where("NOT goes_on"))
+        known, rows = state.frame.where("goes_on").drop("goes_on"), state.metrics["tips"] * stride
+        if not rows:
             break
-    return known.where(f"out + back <= {max_len:d}")
+    return union_all([*finished, known]).where(f"out + back <= {max_len:d}")
 
 
-def _directions(depth: int, max_len: int) -> list[str]:
-    """SQL for ``true`` if a row is a forward tip at this depth, and for ``false`` if backward.
+def _directions(max_len: int) -> str:
+    """Two SQL values: ``true`` if a row is a forward tip, and ``false`` if it is a backward one.
 
     Beyond half the length, a tip goes on only if its way home, which is known by then, is short.
     """
-    anyway = str(depth < hops_for(max_len)).lower()
-    return [
-        f"if({own} = {depth} AND ({anyway} OR {other} <= {max_len - depth}), {forward}, NULL)"
-        for own, other, forward in (("out", "back", "true"), ("back", "out", "false"))
-    ]
+    useful = f"(depth < {hops_for(max_len)} OR out + back <= {max_len:d})"
+    return f"if(out = depth AND {useful}, true, NULL), if(back = depth AND {useful}, false, NULL)"
 
 
 def _move(moves: DataFrame, with_routes: bool) -> DataFrame:
@@ -111,18 +110,18 @@ def _move(moves: DataFrame, with_routes: bool) -> DataFrame:
             for name, value in after.items()
         ]
     return moves.where(f"forward IS NULL OR {BELOW_ROOT}").selectExpr(
-        "root", "root_rank", "coalesce(next, head) AS head", *columns
+        "root", "root_rank", "depth + 1 AS depth", "coalesce(next, head) AS head", *columns
     )
 
 
-def _merge(arrivals: DataFrame) -> DataFrame:
-    """Keep the least distance each way and, if there are routes, the two that could win a tie.
+def _merged(with_routes: bool) -> list[Column]:
+    """The least distance each way and, if there are routes, the two that could win a tie.
 
     A cycle is written from its smallest node. If that is on a route, the best route is the one
     that is smallest from there on; if not, it is the one that is smallest from its start.
     """
     least = [F.min(way).alias(way) for way in _WAYS]
-    for way in _WAYS if "out_routes" in arrivals.columns else ():
+    for way in _WAYS if with_routes else ():
         routes = F.col(f"{way}_routes")
         turned = F.transform(routes, lambda route: F.array(from_smallest_node(route), route))
         by_start, by_smallest = (
@@ -131,4 +130,4 @@ def _merge(arrivals: DataFrame) -> DataFrame:
         )
         kept = F.when(by_start.isNotNull(), F.array_distinct(F.array(by_start, by_smallest[1])))
         least.append(kept.alias(f"{way}_routes"))
-    return arrivals.groupBy(*_PLACE).agg(*least)
+    return least
