@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def as_blocks(array: np.ndarray) -> pa.RecordBatch:
     """An array as rows of ``BLOCK_SCHEMA``, without the blocks that hold only zeros."""
     flat = array.ravel()
     blocks = {at: flat[at : at + _BLOCK_LENGTH] for at in range(0, len(flat), _BLOCK_LENGTH)}
-    used = {at: block.tobytes() for at, block in blocks.items() if block.any()}
+    used = {at: _packed(block) for at, block in blocks.items() if block.any()}
     return pa.record_batch(
         {"start": pa.array(list(used), pa.int64()), "numbers": pa.array(used.values(), pa.binary())}
     )
@@ -89,17 +90,27 @@ def add_blocks(blocks: DataFrame, shape: tuple[int, ...], dtype: type) -> np.nda
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
-                sums[at] = sums.get(at, np.float64(0)) + np.frombuffer(numbers.as_py(), dtype)
+                sums[at] = sums.get(at, np.float64(0)) + _unpacked(numbers.as_py(), dtype)
         if sums:
-            numbers = [block.astype(dtype).tobytes() for block in sums.values()]
+            numbers = [_packed(block.astype(dtype)) for block in sums.values()]
             yield pa.record_batch({"start": list(sums), "numbers": numbers})
 
     total = np.zeros(shape, dtype)
     for at, numbers in blocks.repartition("start").mapInArrow(add, BLOCK_SCHEMA).collect():
-        total.ravel()[at : at + _BLOCK_LENGTH] = np.frombuffer(numbers, dtype)
+        total.ravel()[at : at + _BLOCK_LENGTH] = _unpacked(numbers, dtype)
     return total
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane, as their high bytes are much alike."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.frombuffer(planes.reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)
+
+
 def summed(
     frame: DataFrame,
     accumulate: Callable[[np.ndarray, pa.RecordBatch], None],

@@ -34,6 +34,8 @@ _SLICE_BYTES = 3 << 20
 _COUNTS_HELD = 1_000_000
 # Each weight counts as seen and expected this often beforehand, which keeps rare ones near zero.
 _PRIOR_COUNT = 10.0
+# Beside that, finer parts of a count do not matter, and without them gradients compress well.
+_COUNT_GRAIN = 2.0**-12
 # All features of a token move at once, so each takes only part of its step.
 _STEP_SIZE = 1.5 / len(FEATURES)
 _MAX_WEIGHT = 8.0
@@ -187,7 +189,7 @@ def _gradient_step(batch: DataFrame, common: Broadcast, maxent: MaxEnt) -> MaxEn
             # Single precision would swallow small terms of a long sum, so add slice by slice.
             own = np.zeros_like(counts)
             current.value.count_features(own, *_tokenised(rows["text"], common.value)[1:])
-            counts += own
+            counts += np.rint(own / _COUNT_GRAIN) * _COUNT_GRAIN
 
         shape = (2, *maxent.weights.shape)
         observed, expected = summed(batch, accumulate, shape, np.float32, _SLICE_BYTES)
