@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times larger than their text, so text is taken in small slices.
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 4096
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
 
 BLOCK_SCHEMA = "start long, numbers binary"
 _BLOCK_LENGTH = 4096
@@ -28,6 +29,16 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias("text")
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the executor's heap.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    return frame
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of at most ``size`` bytes together. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -64,7 +75,8 @@ def annotate(
 
     result = f"_{uuid.uuid4().hex}"
     return (
-        frame.withColumn(result, analysed(text_of(text)))
+        in_small_batches(frame)
+        .withColumn(result, analysed(text_of(text)))
         .withColumns({name: F.col(result)[name] for name in fields.names})
         .drop(result)
     )
@@ -126,7 +138,7 @@ def summed(
             accumulate(total, batch)
         yield as_blocks(total)
 
-    return add_blocks(frame.mapInArrow(partial, BLOCK_SCHEMA), shape, dtype)
+    return add_blocks(in_small_batches(frame).mapInArrow(partial, BLOCK_SCHEMA), shape, dtype)
 
 
 class _WithCode:

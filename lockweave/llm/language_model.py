@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.llm.batches import annotate, lent, share, sliced, summed, text_of
+from lockweave.llm.batches import annotate, in_small_batches, lent, share, sliced, summed, text_of
 from lockweave.llm.maxent import FEATURES, MaxEnt
 from lockweave.llm.text import offsets, owners
 from lockweave.plans.checkpoints import scratch_path, spooled
@@ -70,7 +70,7 @@ def fit_language_model(
     depends on the rows but, up to rounding, not on their layout. No rows give a uniform model.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", text_of("text"))
+    texts = in_small_batches(docs.select("doc_id", text_of("text")))
     partial = texts.select("text").mapInArrow(_count_words, "word string, count long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
     counts = spooled(counts, spark, scratch_path(spark, "word-counts"))

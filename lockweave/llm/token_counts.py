@@ -30,7 +30,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.llm.batches import share, sliced, text_of
+from lockweave.llm.batches import in_small_batches, share, sliced, text_of
 from lockweave.llm.text import offsets, owners, places
 
 RULES = ("first", "majority", "proportional")
@@ -174,7 +174,7 @@ def _attribute(
                 }
             )
 
-    return docs.mapInArrow(
+    return in_small_batches(docs).mapInArrow(
         count,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, section_no long, section string, "
         f"start long, end long, n_tokens {'double' if rule == 'proportional' else 'long'}, "
