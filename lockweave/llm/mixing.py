@@ -13,11 +13,12 @@ on the weights alone; each document finds its slots from it by arithmetic, with
 import heapq
 import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lockweave.llm.batches import uniform
@@ -35,6 +36,7 @@ _PLAN = pa.schema(
     + [(name, pa.int64()) for name in ("stream", "size", "quota", "draws", "ranges")]
 )
 _PERIOD = pa.schema([(name, pa.int64()) for name in ("stream", "turn", "first_slot")])
+_STARTS = pa.schema([(name, pa.int64()) for name in ("stream", "range", "start")])
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
@@ -84,17 +86,13 @@ def mix_sources(
         plan.append((source, stream, size, len(own), blocks * block_docs, ranges))
         schedule.extend((stream, turn, slot) for turn, slot in enumerate(own))
 
-    def small_table(rows: list[tuple], schema: pa.Schema) -> DataFrame:
-        table = pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
-        return F.broadcast(spark.createDataFrame(table))
-
     drawn = (
-        _ranked(docs, small_table(plan, _PLAN), seed)
+        _ranked(docs, _small_table(spark, plan, _PLAN), seed)
         .where("rank < draws")
         .withColumn("draw", F.expr("explode(sequence(rank, draws - 1, size))"))
         .withColumn("block", F.expr(f"draw div {block_docs}"))
         .withColumn("turn", F.expr("block % quota"))
-        .join(small_table(schedule, _PERIOD), ["stream", "turn"])
+        .join(_small_table(spark, schedule, _PERIOD), ["stream", "turn"])
     )
     slot = f"(block div quota * {period} + first_slot)"
     added = {
@@ -142,6 +140,11 @@ def _source_sizes(docs: DataFrame) -> dict[str | None, int]:
     return sizes
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    table = pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _ranked(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Each document as ``row``, with its source's plan and its ``rank`` in the source from 0.
 
@@ -154,10 +157,12 @@ def _ranked(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         .join(plan, F.expr("origin <=> source"))
         .withColumn("range", F.expr("floor(lot * ranges)"))
     )
-    so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("range"))
-    starts = rows.groupBy("stream", "range").count().withColumn("start", so_far - F.col("count"))
+    # There are a few ranges for each shuffle partition, and one more for each source.
+    starts, so_far = [], Counter()
+    for stream, number, size in sorted(rows.groupBy("stream", "range").count().collect()):
+        starts.append((stream, number, so_far[stream]))
+        so_far[stream] += size
     within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("lot", "doc_id"))
-    # A few rows for each shuffle partition, and one for each source.
-    return rows.join(F.broadcast(starts), ["stream", "range"]).select(
+    return rows.join(_small_table(docs.sparkSession, starts, _STARTS), ["stream", "range"]).select(
         "row", "stream", "size", "quota", "draws", (F.col("start") + within - 1).alias("rank")
     )
