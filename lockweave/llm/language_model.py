@@ -182,7 +182,7 @@ def _commonest(counts: DataFrame, most: int) -> pa.Table:
 
 
 def _gradient_step(batch: DataFrame, common: Broadcast, maxent: MaxEnt) -> MaxEnt:
-    """Move each weight along its gradient, scaled by its expected count as in iterative scaling."""
+    """Move each weight by its gradient over its curvature, on a log scale lest it overshoot."""
     with lent(batch.sparkSession, maxent) as current:
 
         def accumulate(counts: np.ndarray, rows: pa.RecordBatch) -> None:
@@ -193,5 +193,6 @@ def _gradient_step(batch: DataFrame, common: Broadcast, maxent: MaxEnt) -> MaxEn
 
         shape = (2, *maxent.weights.shape)
         observed, expected = summed(batch, accumulate, shape, np.float32, _SLICE_BYTES)
-    step = _STEP_SIZE * np.log((observed + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
-    return replace(maxent, weights=np.clip(maxent.weights + step, -_MAX_WEIGHT, _MAX_WEIGHT))
+    gradient, curvature = observed.astype(float) - expected, expected.astype(float) + _PRIOR_COUNT
+    moved = maxent.weights + _STEP_SIZE * np.log1p(gradient / curvature)
+    return replace(maxent, weights=np.clip(moved, -_MAX_WEIGHT, _MAX_WEIGHT).astype(np.float32))
