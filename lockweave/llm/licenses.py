@@ -10,6 +10,7 @@ Only the hits of step 3 are shuffled, by document. Words are runs of digits, let
 characters, compared in lower case.
 """
 
+import json
 import math
 import re
 from collections import Counter
@@ -27,6 +28,10 @@ MAX_DRIFT = 3
 # A word is posted only if its IDF is at least this share of the template's highest.
 _RARITY = 0.5
 _FILE = ["doc_id", "digest", "n_words"]
+_POSTINGS_TYPE = (
+    "array<struct<word: string, template: int, offset: int, share: double, phrase: string, "
+    "before: int, length: int, key: int, keys: int, label: string, base: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -87,6 +92,7 @@ def _idf(files: DataFrame, templates: Sequence[_Template]) -> dict[str, float]:
 
 
 def _postings(templates: Sequence[_Template], idf: dict[str, float], most: int) -> Iterator[dict]:
+    """The index. The rarest word of key phrase number ``key`` carries that phrase to verify."""
     for number, template in enumerate(templates):
         weights = [idf[word] for word in template.words]
         anchors = {max(phrase, key=weights.__getitem__): phrase for phrase in template.phrases}
@@ -129,8 +135,8 @@ def _look_up(files: DataFrame, postings: Sequence[dict]) -> DataFrame:
     ).select(*_FILE, F.inline_outer("hits"))
 
     # The index has a few rows for each template, however large the corpus is.
-    rows = (F.struct(*(F.lit(row[name]).alias(name) for name in row)) for row in postings)
-    index = F.broadcast(files.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows))))
+    rows = F.from_json(F.lit(json.dumps(postings)), _POSTINGS_TYPE)
+    index = F.broadcast(files.sparkSession.range(1, numPartitions=1).select(F.inline(rows)))
     around = "array_join(slice(context, greatest(place - before - origin, 0) + 1, length), ' ')"
     return hits.join(index, "word", "left").selectExpr(
         *_FILE,
