@@ -136,8 +136,7 @@ def steps_fit(core: Measured) -> bool:
 
 def by_root(paths: DataFrame, rows: int) -> DataFrame:
     """Deal out paths that compete only within their root, so that one shuffle serves many hops."""
-    spark = paths.sparkSession
-    return paths.repartition(min(rows // tile_side(spark) + 1, shuffle_partitions(spark)), "root")
+    return paths.repartition(_tasks_for_paths(paths, rows), "root")
 
 
 def check_length(max_len: int) -> None:
@@ -213,8 +212,11 @@ def close_paths(paths: DataFrame, min_len: int, max_len: int, by: Sequence[str]
         *meeting, "via AS back", "explode(array(size(via), size(via) + 1)) AS out"
     )
     back = back.where(f"out > 0 AND out + size(back) + 2 BETWEEN {min_len:d} AND {max_len:d}")
+    saved = measure(out)
+    if fits := saved.fits_broadcast():
+        back = back.repartition(_tasks_for_paths(back, saved.rows), *meeting, "back")
     return (
-        tiled_join(out, back, [*meeting, "out"])
+        tiled_join(saved.frame, back, [*meeting, "out"], left_fits=fits)
         .where("NOT arrays_overlap(via, back)")
         .selectExpr(*by, "concat(array(root), via, array(head), reverse(back)) AS nodes")
         .withColumn("nodes", from_smallest_node("nodes"))
@@ -229,6 +231,10 @@ def _search_exactly(
     return close_paths(paths, 3, max_len, by)
 
 
+def _tasks_for_paths(paths: DataFrame, rows: int) -> int:
+    return min(rows // tile_side(paths.sparkSession) + 1, shuffle_partitions(paths.sparkSession))
+
+
 def _hop(moves: DataFrame, by: Sequence[str]) -> DataFrame:
     """Extend each path from its ``origin`` to the unvisited nodes that rank below its root."""
     return (

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import takewhile
 
 import pytest
@@ -131,6 +132,12 @@ def test_blocking_rank_where_squaring_would_pair_all_waiters_with_all_holders(sp
     assert scores == pytest.approx(brute_force.page_rank(star), rel=1e-3)
 
 
+def splits_of(tables):
+    """The communities of several graphs, found side by side as each keeps about one core busy."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(lambda table: dict(rows_of(communities(table))), tables))
+
+
 def assert_connected_and_modular(links, split):
     inside = {(a, b) for a, b in links if split[a] == split[b]}
     parts = brute_force.components(inside | {(node, node) for node in brute_force.nodes_of(links)})
@@ -144,24 +151,25 @@ def test_communities_do_not_pile_onto_a_hub(spark):
     teams = {(f"P{t}_{p}", f"R{t}_{r}") for t in range(30) for p in range(4) for r in range(3)}
     links = teams | {(f"P{t}_0", "Rhub") for t in range(30)}
     table = edge_frame(spark, links | {("Ploop", "Ploop"), ("Rhub", "P0_0")})
-    split = dict(rows_of(communities(table)))
+    split, again = splits_of([table, table.repartition(4)])
     assert_connected_and_modular(links, split)
-    assert dict(rows_of(communities(table.repartition(4)))) == split
+    assert again == split
+
 
+def test_communities_recover_large_teams_with_stray_waits(spark):
+    def planted(teams, size, waits, stray, seed):
+        generator = random.Random(seed)
 
-@pytest.mark.parametrize(
-    ("teams", "size", "waits", "stray", "seed"), [(30, 100, 6, 0.16, 0), (8, 500, 3, 0.08, 1)]
-)
-def test_communities_recover_large_teams_with_stray_waits(spark, teams, size, waits, stray, seed):
-    generator = random.Random(seed)
+        def resource(team):
+            owner = team if generator.random() > stray else generator.randrange(teams)
+            return f"R{owner}_{generator.randrange(size)}"
 
-    def resource(team):
-        owner = team if generator.random() > stray else generator.randrange(teams)
-        return f"R{owner}_{generator.randrange(size)}"
+        waiters = ((team, f"P{team}_{number}") for team in range(teams) for number in range(size))
+        return {(process, resource(team)) for team, process in waiters for _ in range(waits)}
 
-    waiters = ((team, f"P{team}_{number}") for team in range(teams) for number in range(size))
-    links = {(process, resource(team)) for team, process in waiters for _ in range(waits)}
-    assert_connected_and_modular(links, dict(rows_of(communities(edge_frame(spark, links)))))
+    graphs = [planted(30, 100, 6, 0.16, seed=0), planted(8, 500, 3, 0.08, seed=1)]
+    for links, split in zip(graphs, splits_of(edge_frame(spark, links) for links in graphs)):
+        assert_connected_and_modular(links, split)
 
 
 def test_a_lock_order_breaks_few_habits_and_none_needlessly(spark):

@@ -64,7 +64,8 @@ def test_every_one_of_many_hot_keys_is_split(spark):
         assert (ordinary.count(), chunks.select("key").distinct().count()) == (5, 1200)
 
 
-def test_the_cycles_between_two_hubs_are_spread_out(spark):
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE])
+def test_the_cycles_between_two_hubs_are_spread_out(spark, plan):
     edges = [
         edge
         for number in range(200)
@@ -72,7 +73,7 @@ def test_the_cycles_between_two_hubs_are_spread_out(spark):
         for edge in ((one, f"P{one}{number}"), (f"P{one}{number}", two))
     ]
     settings = {"spark.sql.shuffle.partitions": "16", "spark.lockweave.hotKeyRows": "250"}
-    with overridden(spark, settings):
+    with overridden(spark, plan | settings):
         cycles = find_cycles(edge_frame(spark, edges), max_len=4).checkpoint()
     assert cycles.count() == 40_000 and largest_share(cycles) < 0.15
 
