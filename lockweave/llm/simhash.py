@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash, with exact neighbour search in vantage-point trees.
 
 Texts are read once and never shuffled. Equal fingerprints collapse to one point before the search,
-so a group of copies costs what one document costs.
+so a group of copies costs what one document costs. Near copies are grouped within each shard first,
+so that the links between shards grow with their number and not with their pairs.
 """
 
 import math
@@ -11,11 +12,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lockweave.llm.batches import annotate, share, uniform
-from lockweave.llm.vantage import BITS, ShardTree, close_pairs, distances
+from lockweave.llm.vantage import BITS, ShardTree, close_pairs, distances, linked_groups
 from lockweave.operators.components import connected_components
 from lockweave.plans.checkpoints import Measured, measure
 from lockweave.plans.joins import salted_join, splittable_join
@@ -65,7 +66,7 @@ def near_duplicate_groups(
         .groupBy("fingerprint")
         .agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("copies"))
     )
-    linked = connected_components(fingerprint_links(points, max_distance, shard_points))
+    linked = connected_components(spanning_links(points, max_distance, shard_points))
     grouped = measure(
         points.frame.join(linked, "node", "left")
         .where("copies > 1 OR component_id IS NOT NULL")
@@ -108,7 +109,41 @@ def drop_near_duplicates(
 def fingerprint_links(
     points: Measured, max_distance: int = MAX_DISTANCE, shard_points: int = SHARD_POINTS
 ) -> DataFrame:
-    """``(src, dst, distance)`` once for each close pair of distinct ``(fingerprint, node)`` rows.
+    """``(src, dst, distance)`` once for each close pair of distinct ``(fingerprint, node)``."""
+
+    def search(key: tuple, tile: pa.Table) -> pa.Table:
+        prints = _unsigned(tile["fingerprint"])
+        node, guest, piece = (tile[name].to_numpy() for name in ("node", "guest", "piece"))
+        left, right = close_pairs(prints, max_distance)
+        on_diagonal = key[1].as_py() == key[2].as_py()
+        own = (guest[left] & guest[right] == 0) & (on_diagonal | (piece[left] != piece[right]))
+        left, right = left[own], right[own]
+        apart = distances(prints[left], prints[right]).astype(np.int32)
+        return pa.table({"src": node[left], "dst": node[right], "distance": apart})
+
+    tiles = _sharded(points, max_distance, shard_points)
+    return tiles.applyInArrow(search, "src long, dst long, distance int")
+
+
+def spanning_links(
+    points: Measured, max_distance: int = MAX_DISTANCE, shard_points: int = SHARD_POINTS
+) -> DataFrame:
+    """``(src, dst)`` that connect just what :func:`fingerprint_links` connects, in fewer rows.
+
+    Each shard finds all its close pairs, and links each point only to the first of its group there.
+    """
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        node, prints = tile["node"].to_numpy(), _unsigned(tile["fingerprint"])
+        first = node[linked_groups(len(node), *close_pairs(prints, max_distance))]
+        return pa.table({"src": first[first != node], "dst": node[first != node]})
+
+    return _sharded(points, max_distance, shard_points).applyInArrow(search, "src long, dst long")
+
+
+def _sharded(points: Measured, max_distance: int, shard_points: int) -> GroupedData:
+    """Groups of bounded size, such that any two close points share at least one.
 
     The top of a vantage-point tree routes each point to its own shard and to those whose boundary
     it overlaps. Each task grows the rest of the tree for its shard.
@@ -127,21 +162,10 @@ def fingerprint_links(
                 visits = batch.take(index).append_column("shard", pa.array(shard))
                 yield visits.append_column("guest", pa.array(guest))
 
-    def search(key: tuple, tile: pa.Table) -> pa.Table:
-        prints = _unsigned(tile["fingerprint"])
-        node, guest, piece = (tile[name].to_numpy() for name in ("node", "guest", "piece"))
-        left, right = close_pairs(prints, max_distance)
-        on_diagonal = key[1].as_py() == key[2].as_py()
-        own = (guest[left] & guest[right] == 0) & (on_diagonal | (piece[left] != piece[right]))
-        left, right = left[own], right[own]
-        apart = distances(prints[left], prints[right]).astype(np.int32)
-        return pa.table({"src": node[left], "dst": node[right], "distance": apart})
-
     routed = points.frame.select("fingerprint", "node").mapInArrow(
         route, "fingerprint long, node long, shard long, guest long"
     )
-    tiles = _tiled(routed, 2 * shard_points).groupBy("shard", "low", "high")
-    return tiles.applyInArrow(search, "src long, dst long, distance int")
+    return _tiled(routed, 2 * shard_points).groupBy("shard", "low", "high")
 
 
 def _tiled(routed: DataFrame, most_points: int) -> DataFrame:

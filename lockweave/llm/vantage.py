@@ -90,6 +90,18 @@ def close_pairs(points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]
     return left, right
 
 
+def linked_groups(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` points, the lowest index that it reaches over the given pairs."""
+    lowest = np.arange(count)
+    while len(left):
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while ((further := lowest[lowest]) != lowest).any():
+            lowest = further
+        apart = lowest[left] != lowest[right]
+        left, right = lowest[left[apart]], lowest[right[apart]]
+    return lowest
+
+
 def _split(points: np.ndarray, reach: int) -> tuple[int, int, np.ndarray] | None:
     """A vantage point, the radius that leaves the fewest pairs, and the points' distances to it."""
     count = len(points)

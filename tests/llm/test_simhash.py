@@ -10,8 +10,13 @@ import pytest
 import xxhash
 
 from lockweave.llm import queries
-from lockweave.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from lockweave.llm.vantage import ShardTree, close_pairs
+from lockweave.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+    spanning_links,
+)
+from lockweave.llm.vantage import ShardTree, close_pairs, linked_groups
 from lockweave.plans.checkpoints import measure
 from lockweave.session import overridden
 from tests.llm.support import documents, edited, odd_documents, odd_rows, prose
@@ -42,6 +47,14 @@ def all_close_pairs(points, reach):
     return sorted(map(tuple, np.argwhere(close).tolist()))
 
 
+def first_reachable(count, pairs):
+    first = list(range(count))
+    for one, other in pairs:
+        low, high = sorted((first[one], first[other]))
+        first = first if low == high else [low if group == high else group for group in first]
+    return first
+
+
 @pytest.mark.parametrize("reach", [0, 1, 2, 3])
 def test_the_tree_finds_every_close_pair_once(reach):
     points = clustered_points(3000)
@@ -64,6 +77,20 @@ def test_overlapping_and_tiled_shards_give_every_link_once(spark):
     assert sorted(tuple(sorted(link[:2])) for link in links) == all_close_pairs(points, 2)
 
 
+def test_a_tight_cluster_is_connected_by_a_fraction_of_its_pairs(spark):
+    points = np.union1d(clustered_points(600), np.arange(1024, dtype=np.uint64))
+    rows = [(int(point), node) for node, point in enumerate(points.view(np.int64))]
+    table = measure(spark.createDataFrame(rows, "fingerprint long, node long"))
+    links, pairs = rows_of(spanning_links(table, 2, shard_points=400)), all_close_pairs(points, 2)
+    assert first_reachable(len(points), links) == first_reachable(len(points), pairs)
+    assert len(links) < len(pairs) / 5
+
+
+def test_a_shuffled_chain_is_one_group():
+    chain = np.random.default_rng(0).permutation(5000) + 1
+    assert linked_groups(5002, chain[1:], chain[:-1]).tolist() == [0, *[1] * 5000, 5001]
+
+
 def test_groups_of_drifting_copies_equal_brute_force(spark, tmp_path):
     texts = [prose(seed, 600) for seed in range(10)]
     while len(texts) < 200:
