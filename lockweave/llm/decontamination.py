@@ -2,10 +2,12 @@
 
 Every passage of every document is embedded in a latent space and compared by cosine with the
 benchmark's passages, inside the task that reads it. Around each candidate, the longest common
-subsequence with the item decides. The corpus is read twice and never shuffled.
+subsequence with the item decides. The corpus is read once for its IDF, and once for each block of
+the benchmark, so that no process ever holds more than one block.
 """
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.llm.batches import annotate, bounded_sample, share, text_of, uniform
+from lockweave.llm.batches import annotate, bounded_sample, lent, share, text_of, uniform
 from lockweave.llm.latent import (
     RANK,
     STRIDE,
@@ -27,7 +30,8 @@ from lockweave.llm.latent import (
     passage_idf,
 )
 from lockweave.llm.text import Words
-from lockweave.plans.checkpoints import Measured, checkpoint, measure
+from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
+from lockweave.plans.joins import splittable_join
 
 SAMPLE_DOCS = 1000
 BLOCK_BYTES = 4 << 20
@@ -80,9 +84,12 @@ def find_leaks(
     words that ``overlap`` in order, the candidate's ``cosine``, and whether it ``has_answer``.
 
     IDF covers all passages of both tables. The latent space is fitted to the benchmark and to at
-    most ``sample_docs`` documents, and all documents are searched. The benchmark is measured and
-    broadcast in blocks of about ``block_bytes``. Every row gives one row. Null and wordless texts
-    match nothing on either side, repeated items count once, and of equal matches the first is kept.
+    most ``sample_docs`` documents, and all documents are searched. A benchmark that measures at
+    most ``block_bytes`` is broadcast, and the search shuffles nothing. A larger one is searched
+    block by block, which finds the same, and the leaks are joined back to the documents.
+
+    Every row gives one row. Null and wordless texts match nothing on either side, repeated items
+    count once, and of equal matches the first is kept.
     """
     corpus = docs.select("doc_id", text_of("text"))
     answers = text_of(answer or F.lit("")).alias("answer")
@@ -93,28 +100,17 @@ def find_leaks(
     space = fit_latent_space(_weighted(items, sample), idf, rank, _RIDGE / max(items.rows, 1))
 
     spark, n_blocks = docs.sparkSession, math.ceil(items.size_bytes / block_bytes)
-    shared, blocks = share(spark, space), []
+    shared = share(spark, space)
+    if n_blocks <= 1:
+        index = _ItemIndex(items.frame.toArrow(), space, criteria)
+        return _search(docs, shared, share(spark, index))
+    hits = []
     for block in range(n_blocks):
-        own = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
-        if len(own):
-            blocks.append(share(spark, _ItemIndex(own, space, criteria)))
-
-    def analyse(texts: pa.Array) -> Iterator[tuple]:
-        words, leaks = Words(texts), [[] for _ in range(len(texts))]
-        passages, candidates = Passages(words, term_bits), [defaultdict(dict) for _ in blocks]
-        for part in passages.parts():
-            vectors = shared.value.embed(passages.terms[part])
-            rows, starts = passages.text[part].tolist(), passages.start[part].tolist()
-            for index, found in zip(blocks, candidates):
-                for passage, item, cosine in index.value.search(vectors):
-                    near = found[rows[passage], item]
-                    near[starts[passage]] = max(cosine, near.get(starts[passage], 0))
-        for index, found in zip(blocks, candidates):
-            for (row, item), near in found.items():
-                leaks[row].extend(index.value.verify(words, row, item, near))
-        return ((sorted(own, key=lambda leak: (leak.start, leak.item_id or 0)),) for own in leaks)
-
-    return annotate(docs, "text", f"leaks {LEAK_SCHEMA}", analyse)
+        own = items.frame.where(F.pmod(F.xxhash64(*items.frame.columns), n_blocks) == block)
+        with lent(spark, _ItemIndex(own.toArrow(), space, criteria)) as index:
+            found = _search(corpus, shared, index).select(_digest(), F.explode_outer("leaks"))
+            hits.append(checkpoint(found.toDF("digest", "leak").dropna().distinct()))
+    return _with_hits(docs, union_all(hits))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -141,6 +137,48 @@ def common_subsequence(item: Sequence[int], words: Sequence[int]) -> list[int]:
     return growth
 
 
+def _search(docs: DataFrame, space: Broadcast, index: Broadcast) -> DataFrame:
+    """Add the ``leaks`` of one block of items."""
+
+    def analyse(texts: pa.Array) -> Iterator[tuple]:
+        words, leaks = Words(texts), [[] for _ in range(len(texts))]
+        passages, candidates = Passages(words, space.value.term_bits), defaultdict(dict)
+        for part in passages.parts():
+            vectors = space.value.embed(passages.terms[part])
+            rows, starts = passages.text[part].tolist(), passages.start[part].tolist()
+            for passage, item, cosine in index.value.search(vectors):
+                near = candidates[rows[passage], item]
+                near[starts[passage]] = max(cosine, near.get(starts[passage], 0))
+        for (row, item), near in candidates.items():
+            leaks[row].extend(index.value.verify(words, row, item, near))
+        return ((own,) for own in leaks)
+
+    found = annotate(docs, "text", f"leaks {LEAK_SCHEMA}", analyse)
+    return found.withColumn("leaks", _in_text_order(F.col("leaks")))
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add ``leaks`` from ``(digest, leak)`` rows. Texts are the key, since ids may repeat."""
+    name = f"_{uuid.uuid4().hex}"
+    found = measure(hits.groupBy("digest").agg(_in_text_order(F.collect_list("leak")).alias(name)))
+    rows, fits = docs.select(F.struct("*").alias("row"), _digest()), found.fits_broadcast()
+    return (
+        splittable_join(rows, found.frame, ["digest"], "left", right_fits=fits)
+        .select("row.*", name)
+        .withColumn("leaks", F.coalesce(name, F.array().cast(LEAK_SCHEMA)))
+        .drop(name)
+    )
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_of("text"), 256)).alias("digest")
+
+
+def _in_text_order(leaks: Column) -> Column:
+    placed = F.transform(leaks, lambda leak: F.struct(leak["start"], leak.alias("leak")))
+    return F.sort_array(placed)["leak"]
+
+
 def _weighted(items: Measured, sample: Measured) -> DataFrame:
     """The texts of the SVD, weighted so that a small benchmark is not drowned by the corpus."""
     benchmark, corpus = (

@@ -6,13 +6,14 @@ multiplies its own passages with a thin basis, and Spark adds up the products (H
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lockweave.llm.batches import lent, summed
-from lockweave.llm.text import Words, offsets, owners, places
+from lockweave.llm.text import Words, chained, offsets, owners, places, scrambled
 
 # A passage is two strides of words, so neighbours overlap by half.
 STRIDE = 12
@@ -71,12 +72,19 @@ class LatentSpace:
         return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
 
     def cosine_after_edits(self, terms: np.ndarray, edited_share: np.ndarray) -> np.ndarray:
-        """How close each passage usually stays when random terms fill it up and replace a share."""
-        generator, own, trials = np.random.default_rng(0), self.embed(terms), []
-        chances, padding = np.exp(-self.idf[:-1].astype(float)), 1 << self.term_bits
-        for _ in range(_EDIT_TRIALS):
-            noise = generator.choice(padding, terms.shape, p=chances / chances.sum())
-            stays = (terms != padding) & (generator.random(terms.shape) >= edited_share[:, None])
+        """How close each passage usually stays when random terms fill it up and replace a share.
+
+        A passage's own terms seed its edits, so the result does not depend on the other rows.
+        """
+        own, trials, padding = self.embed(terms), [], 1 << self.term_bits
+        chances = np.cumsum(np.exp(-self.idf[:-1].astype(float)))
+        seeds = reduce(chained, terms.T.astype(np.uint64), np.zeros(len(terms), np.uint64))
+        lots = chained(seeds[:, None], np.arange(terms.shape[1], dtype=np.uint64))
+        for trial in range(_EDIT_TRIALS):
+            lots = scrambled(chained(lots, np.uint64(trial)))
+            which, whether = (half / 2**32 for half in np.divmod(lots, 2**32))
+            noise = np.searchsorted(chances, which * chances[-1])
+            stays = (terms != padding) & (whether >= edited_share[:, None])
             trials.append(np.einsum("ij,ij->i", own, self.embed(np.where(stays, terms, noise))))
         return np.quantile(trials, 0.25, axis=0)
 

@@ -17,10 +17,11 @@ from lockweave.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from lockweave.llm.latent import Passages, fit_latent_space, passage_idf
+from lockweave.llm.latent import LatentSpace, Passages, fit_latent_space, passage_idf
 from lockweave.llm.text import Words
+from lockweave.session import overridden
 from tests.llm.support import ODD_TEXTS, documents, edited, odd_documents, prose, run_sql
-from tests.support import bag, rows_of
+from tests.support import AS_IF_LARGE, bag, rows_of
 
 ITEMS = "item_id long, text string"
 WORDS = st.lists(st.integers(0, 4), max_size=80)
@@ -97,6 +98,34 @@ def test_odd_rows(spark):
     assert bag(kept) == Counter(row for row in rows_of(docs) if row[0] not in (4, 8))
 
 
+def test_a_benchmark_in_blocks_gives_what_one_broadcast_gives(spark):
+    docs, long_text = odd_documents(spark, "leaks", "digest", "row", "_key"), ODD_TEXTS[-1]
+    items = [(-n, long_text[n * 500 : n * 500 + 200]) for n in range(6)] + [(None, "two words")]
+    benchmark = spark.createDataFrame(items, ITEMS)
+
+    def search(**options):
+        """All of the result but the cosines, and apart from it those, which are rounded sums."""
+        found = find_leaks(docs, benchmark, term_bits=12, **options)
+        exact = F.transform("leaks", lambda leak: leak.dropFields("cosine"))
+        found = found.withColumns({"cosines": F.col("leaks.cosine"), "leaks": exact})
+        rows = sorted(found.collect(), key=repr)
+        assert {leak.item_id for row in rows for leak in row.leaks} == {item for item, _ in items}
+        return [row[:-1] for row in rows], [cosine for row in rows for cosine in row.cosines]
+
+    rows, cosines = search()
+    with overridden(spark, AS_IF_LARGE):
+        assert search(block_bytes=500) == (rows, pytest.approx(cosines, abs=1e-5))
+
+
+def test_the_trial_edits_of_a_passage_do_not_depend_on_the_others():
+    coordinates = np.random.default_rng(0).standard_normal((257, 8), np.float32)
+    space = LatentSpace(8, np.ones(257), coordinates, np.ones(8))
+    terms = Passages(Words(pa.array([prose(1, 200)])), 8).terms
+    shares = np.full(len(terms), 0.5)
+    together = space.cosine_after_edits(terms, shares)
+    assert space.cosine_after_edits(terms[::-2], shares[::-2]) == pytest.approx(together[::-2])
+
+
 def test_a_very_long_item(spark):
     item = prose("long item", 6000)
     docs = documents(spark, [f"{prose(1)} {edited(item, 0.1)} {prose(2)}", item[:2000]])
