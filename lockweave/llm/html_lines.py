@@ -1,13 +1,16 @@
 """Stripping a page's markup, which leaves its text as one line per block.
 
 The scan is linear and forgives unclosed and stray tags. Elements that are never article text, by
-their tag, role, class or id, are stripped together with their content.
+their tag, role, class or id, are stripped together with their content. A class or id is only a
+hint, which is withdrawn if the page would have no article otherwise.
 """
 
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 
 # Tags, by what becomes of them.
 _CODE = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -37,8 +40,20 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
 _CONTENT_WORDS = frozenset("article entry post story".split())
+# One word of each, as in "content-sidebar-wrap", may name what lies around article and sidebar.
+_SIDE_WORDS = frozenset("aside side sidebar".split())
+_FRAME_WORDS = frozenset("container content main page wrap wrapper".split())
 # After one of these, a class describes the layout around its element, as in "has-sidebar".
 _LAYOUT_WORDS = re.compile(r"(?<![a-z])(?:has|with|without|no|and|layout|tag|category)[-_]\S*")
+# Subheadings that open the readers' comments. A bare "Comments" may be a part of the article.
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_COMMENTS_BEGIN = re.compile(
+    r"\d+ (?:comments?|responses?|reply|replies)|comments? ?\(\d+\)"
+    r"|(?:reader|user)s?['’]? comments|(?:add|leave|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
+# With fewer characters than this beside its title, a text may be a mere caption or motto.
+_BODY_CHARS = 120
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -53,6 +68,16 @@ _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
+class Doubt(IntEnum):
+    """How surely an element is furniture."""
+
+    NONE = 0
+    HOLDS_TITLE = 1
+    FRAMES_PAGE = 2
+    HINTED = 3
+    CERTAIN = 4
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element of a page, numbered in the order of the start tags."""
@@ -60,9 +85,8 @@ class Element:
     tag: str
     parent: "Element | None"
     number: int
-    stripped: bool = False
-    # Stripped on a mere hint, which is withdrawn if the page's main part turns up inside.
-    on_suspicion: bool = False
+    doubt: Doubt = Doubt.NONE
+    may_frame: bool = False
     in_content: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
@@ -90,22 +114,58 @@ def page_lines(page: str) -> list[Line]:
     scan = _Scan()
     scan.read(page)
     for element in scan.elements[1:]:
-        element.stripped = element.stripped or element.parent.stripped
-    lines = [line for line in scan.lines if not line.element.stripped]
+        element.doubt = max(element.doubt, element.parent.doubt)
+    for element in reversed(scan.elements[1:]):
+        element.parent.descendants += element.descendants + 1
+    lines = list(_without_comments(_least_doubtful(scan.lines)))
     for line in lines:
         line.element.lines += 1
     for element in reversed(scan.elements[1:]):
         element.parent.lines += element.lines
-        element.parent.descendants += element.descendants + 1
     return lines
 
 
+def _least_doubtful(lines: list[Line]) -> list[Line]:
+    """The lines outside furniture, with as few hints withdrawn as it takes to find an article."""
+    clear, titled, framed = (
+        [line for line in lines if line.element.doubt <= most]
+        for most in (Doubt.NONE, Doubt.HOLDS_TITLE, Doubt.FRAMES_PAGE)
+    )
+    if any(line.is_title for line in clear) and _has_body(clear):
+        return clear
+    return titled if _has_body(titled) or not _has_body(framed) else framed
+
+
+def _has_body(lines: list[Line]) -> bool:
+    body = [line for line in lines if line.weight and not line.is_title]
+    titled = {line.element.container for line in lines if line.is_title}
+    return sum(line.weight for line in body) >= _BODY_CHARS or any(
+        line.element.main or line.element.container in titled for line in body
+    )
+
+
+def _without_comments(lines: list[Line]) -> Iterator[Line]:
+    """Leave out a heading like "3 comments" after a text, and what follows it in its element."""
+    comments, read = None, 0
+    for line in lines:
+        if comments and comments.holds(line.element) and not line.is_title:
+            continue
+        follows_text = read >= _BODY_CHARS and line.element.tag in _SUBHEADINGS
+        if follows_text and _COMMENTS_BEGIN.fullmatch(line.text):
+            comments = line.element.parent
+        else:
+            comments, read = None, 0 if line.is_title else read + line.weight
+            yield line
+
+
 class _Scan:
     """One pass over a page, with the stack of open elements and the line being gathered."""
 
     def __init__(self) -> None:
         self.elements, self.lines = [Element("", None, 0)], []
-        self._open, self._depth, self._suspects = self.elements[0], Counter(), []
+        self._open, self._depth = self.elements[0], Counter()
+        # The open elements that are stripped on a hint, by the doubt to which they could fall.
+        self._suspects = {Doubt.NONE: [], Doubt.HOLDS_TITLE: [], Doubt.FRAMES_PAGE: []}
         self._pieces, self._linked, self._muted = [], 0, None
 
     def read(self, page: str) -> None:
@@ -155,13 +215,23 @@ class _Scan:
         self.elements.append(element)
         self._depth[tag] += 1
         _classify(element, attributes)
-        if tag == "h1" or element.main is element:
-            while self._suspects:
-                self._suspects.pop().stripped = False
-        if element.stripped and tag not in _BLOCKS:
+        if element.doubt and tag not in _BLOCKS:
             self._muted = self._muted or parent
-        elif element.on_suspicion:
-            self._suspects.append(element)
+        elif element.doubt:
+            self._excuse(Doubt.FRAMES_PAGE)
+            for doubt, suspects in self._suspects.items() if element.doubt == Doubt.HINTED else ():
+                if element.may_frame or doubt != Doubt.FRAMES_PAGE:
+                    suspects.append(element)
+        elif element.main is element:
+            self._excuse(Doubt.NONE)
+        elif tag == "h1":
+            self._excuse(Doubt.HOLDS_TITLE)
+
+    def _excuse(self, doubt: Doubt) -> None:
+        """Lower the doubt in the open suspects, because of what has turned up inside them."""
+        while self._suspects[doubt]:
+            suspect = self._suspects[doubt].pop()
+            suspect.doubt = min(suspect.doubt, doubt)
 
     def _close(self, tag: str) -> None:
         depth = self._depth[tag]
@@ -170,8 +240,9 @@ class _Scan:
                 if tag not in _BLOCKS and tag != "a":
                     return
                 self._end_line()
-            if self._suspects and self._suspects[-1] is self._open:
-                self._suspects.pop()
+            for suspects in self._suspects.values():
+                if suspects and suspects[-1] is self._open:
+                    suspects.pop()
             self._depth[self._open.tag] -= 1
             self._open = self._open.parent
             if self._open is self._muted:
@@ -202,7 +273,8 @@ def _classify(element: Element, attributes: str) -> None:
         or given.get("aria-hidden") == "true"
         or _INVISIBLE.search(given.get("style", ""))
     )
-    suspect = tag == "form" or "banner" in words or words & _FURNITURE_WORDS
-    if tag not in ("html", "body") and not is_main:
-        element.stripped = bool(certain or suspect)
-        element.on_suspicion = bool(suspect and not certain)
+    hints = words & _FURNITURE_WORDS
+    suspect = tag == "form" or "banner" in words or hints
+    if tag not in ("html", "body") and not is_main and (certain or suspect):
+        element.doubt = Doubt.CERTAIN if certain else Doubt.HINTED
+        element.may_frame = hints <= _SIDE_WORDS and (tag == "form" or bool(words & _FRAME_WORDS))

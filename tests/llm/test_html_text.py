@@ -15,6 +15,7 @@ from tests.support import bag, rows_of
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 200)
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><div class='ad-slot'>Buy</div><p>{SECOND}</p>"
+SUBTITLED = BODY.replace("h1>", "h2>")
 LINKS = "".join(f'<li><a href="/{n}?a>b">Section {n}</a>' for n in range(5))
 SOUP = "< > </ <p> </p> <a> <div> </div> <nav> <svg> <h1> <li> <article> x & ' =".split()
 
@@ -33,8 +34,17 @@ SOUP = "< > </ <p> </p> <a> <div> </div> <nav> <svg> <h1> <li> <article> x & ' =
         f"<title>x</title><SCRIPT>a = '</p>{OTHER}'</SCRIPT><!-- <p>{OTHER} -->{BODY}<p hidden>No",
         f"<div>{OTHER}</div><div>{BODY}</div><div><h3>1 reader</h3><div>{OTHER}</div></div>",
         f"<div><h1>Title</h1></div><div><p>{FIRST}<p>Short.<ul>{LINKS}</ul><p>{SECOND}</div><p>Bye",
+        f"<div class=sidebar><h1>About</h1><p>{OTHER}</div><div>{BODY}</div>",
+        f"<div class=sidebar><h1 class=widget-title>About</h1><p>{OTHER}</div><div>{SUBTITLED}",
+        f"<div>{BODY}</div><div id=comments><h1>Comments</h1><p>{OTHER}</div>",
+        f"<div><h1>Site</h1></div><div class=content-sidebar><div>{BODY}</div><aside>{OTHER}",
+        f"<form id=page><nav>{LINKS}</nav><div>{SUBTITLED}</div><footer>Bye</footer></form>",
+        f"<div class=content-sidebar-wrap><div>{SUBTITLED}</div><div class=sidebar>{OTHER}</div>",
+        f"<div>{BODY}<h3>12 Comments</h3><p>{OTHER}<div>{OTHER}</div></div>",
+        f"<article>{BODY}<section><h2>Leave a reply</h2><p>{OTHER}</section></article>",
+        f"<div>{OTHER}</div><h4>3 comments</h4><div>{BODY}</div>",
     ],
-    ids=range(11),
+    ids=range(20),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"Title {FIRST} Short. {SECOND}"
@@ -49,11 +59,15 @@ def test_the_article_is_found_in_any_layout(page):
         (f"<div class=ad>{OTHER}</div><article><p>Hi.</p></article>", "Hi."),
         (f"<nav>{LINKS}</nav><footer>Bye</footer>", ""),
         ("<header>Site</header><div class=post><header><h1>Hi</h1></header><p>all", "Hi all"),
+        (f"<nav>{LINKS}</nav><form><p>{OTHER}<button>Join</button></form>", ""),
+        (f"<div class=sidebar><p>{OTHER}<div class=ad>Buy</div></div>", ""),
+        (f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}", f"{FIRST} Comments {SECOND}"),
+        (f"<h1>Hi</h1><h4>3 comments</h4><p>{FIRST}", f"Hi 3 comments {FIRST}"),
         ("text<script>never closed", "text"),
         ("text<a href='cut off", "text"),
         ("&#" + "9" * 5000, "�"),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_blocks_are_decoded_and_kept_whole(page, text):
     assert main_text(page) == text
