@@ -129,7 +129,13 @@ def keep_languages(
     wanted: tuple[str, ...] | None = None,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The rows that are confidently in a wanted language, by default any learned one, unchanged."""
+    """The rows that are confidently in a wanted language, by default any learned one, unchanged.
+
+    Texts that are null or have no letter always go. A model that knows no language has no ground
+    to reject the others, so they stay unless languages are wanted by name.
+    """
+    if not model.languages and wanted is None:
+        return docs.where(text_of("text").rlike(r"\p{L}"))
     found = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
     return found.where(accepted & (F.col("score") >= min_confidence)).select("row.*")
