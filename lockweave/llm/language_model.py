@@ -2,9 +2,11 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
 vocabulary is open: all its counts are exact and stay in a distributed table. Only its commonest
-words and the fixed-size weight table are broadcast; the rare words of a text are joined.
+words and the fixed-size weight table are broadcast; the rare words of a text are joined. A word of
+over 64 bytes is stood for by a digest, so that it too is broadcast if it is common.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -16,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.llm.batches import annotate, in_small_batches, lent, share, sliced, summed, text_of
+from lockweave.llm.batches import in_small_batches, lent, share, sliced, summed, text_of
 from lockweave.llm.maxent import FEATURES, MaxEnt
-from lockweave.llm.text import offsets, owners
+from lockweave.llm.text import offsets
 from lockweave.plans.checkpoints import scratch_path, spooled
 
 END = ""
@@ -27,8 +29,8 @@ COMMON_WORDS = 1 << 18
 HASH_BITS = 17
 STEPS = 4
 
-# Longer words are never broadcast, which bounds the size of the common words in bytes too.
-_LONGEST_COMMON_WORD = 64
+# Longer words become digests, which bounds the size of the common words in bytes too.
+_LONGEST_WORD = 64
 # Arrow indexes the common words anew for each slice, so slices are larger than usual.
 _SLICE_BYTES = 3 << 20
 _COUNTS_HELD = 1_000_000
@@ -39,6 +41,7 @@ _COUNT_GRAIN = 2.0**-12
 # All features of a token move at once, so each takes only part of its step.
 _STEP_SIZE = 1.5 / len(FEATURES)
 _MAX_WEIGHT = 8.0
+_FIGURES = {"n_tokens": "long", "n_common": "long", "common_score": "double", "gain": "double"}
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ def fit_language_model(
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
     counts = spooled(counts, spark, scratch_path(spark, "word-counts"))
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = _commonest(counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD), common_words)
+    common = _commonest(counts, common_words)
     shared = share(spark, common)
     unigram = (common["count"].to_numpy() + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1))
     maxent = MaxEnt.untrained(unigram, hash_bits)
@@ -94,61 +97,85 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of the
     smoothed unigram model, and ``n_known`` the number of tokens seen in training. A null or blank
-    text is just its end. Repeated rows and null ids come out as they went in.
+    text is just its end. Repeated rows and null ids come out as they went in. Texts are read once.
     """
-    common, denominator = model.common, model.denominator
-    maxent = share(docs.sparkSession, model.maxent)
-    texts = docs.select(F.struct("doc_id", F.hash("text")).alias("key"), text_of("text"))
-
-    def score_common(part: pa.Array) -> Iterator[tuple]:
-        _, ranks, lengths = _tokenised(part, common.value)
-        listed = ranks < len(common.value)
-        logs = np.zeros(len(ranks))
-        counts = common.value["count"].to_numpy()[ranks[listed]]
-        logs[listed] = np.log10((counts + SMOOTHING) / denominator)
-        gains = maxent.value.log_gains(ranks, lengths) / math.log(10)
-        sums = (np.add.reduceat(x, offsets(lengths)[:-1]) for x in (1 - listed, logs, gains))
-        return zip(lengths.tolist(), *(column.tolist() for column in sums))
-
-    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _SLICE_BYTES):
-            words, ranks, lengths = _tokenised(batch["text"], common.value)
-            rare = ranks >= len(common.value)
-            keys = batch["key"].take(owners(lengths)[rare])
-            yield pa.record_batch({"key": keys, "word": words.filter(rare)})
-
-    schema = "n_tokens long, n_rare long, common_score double, gain double"
-    scored = annotate(texts, "text", schema, score_common, _SLICE_BYTES).drop("text")
-    rare_words = texts.mapInArrow(list_rare, texts.toDF("key", "word").schema)
-    log_chance = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / denominator)
-    # Means rather than sums, as the words of repeated rows meet under one key.
-    rare_scores = (
-        rare_words.join(model.counts, "word", "left")
-        .groupBy("key")
-        .agg(F.avg(log_chance).alias("mean"), (F.count("count") / F.count("*")).alias("known"))
+    # Beside a row for each rare word, a text has one for its own figures. That row's word is no
+    # word, as it has a blank, and differs from text to text so that these rows spread out.
+    words = "array_prepend(rare, concat(hash(doc_id, digest), ' '))"
+    rows = (
+        _scored_in_place(docs, model)
+        .selectExpr("doc_id", "digest", "own", f"posexplode({words}) AS (place, word)")
+        .selectExpr("doc_id", "digest", "word", "if(place = 0, own, NULL) AS own")
     )
-    base = "common_score + n_rare * coalesce(mean, 0)"
-    return scored.join(rare_scores, "key", "left").selectExpr(
-        "key.doc_id AS doc_id",
+    log_chance = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / model.denominator)
+    totals = (
+        rows.join(model.counts, "word", "left")
+        .groupBy("doc_id", "digest")
+        .agg(
+            *(F.max(f"own.{name}").alias(name) for name in _FIGURES),
+            F.count("own").alias("copies"),
+            F.count("count").alias("rare_known"),
+            F.sum(F.when(F.isnull("own"), log_chance).otherwise(0.0)).alias("rare_score"),
+        )
+    )
+    base = "common_score + rare_score / copies"
+    return totals.withColumn("copy", F.expr("explode(sequence(1, copies))")).selectExpr(
+        "doc_id",
         "n_tokens",
-        "n_tokens - n_rare + CAST(rint(n_rare * coalesce(known, 0)) AS long) AS n_known",
+        "n_common + rare_known div copies AS n_known",
         f"{base} AS base_score",
         f"least({base} + gain, 0) AS score",
     )
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
-    """Each text's words. The blank that is added after them leaves ``END`` as the last."""
+def _scored_in_place(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's ``own`` figures, which need only what is broadcast, and its ``rare`` words.
+
+    Repeated rows share a ``digest`` only within one task, so their groups stay bounded.
+    """
+    common, denominator = model.common, model.denominator
+    maxent = share(docs.sparkSession, model.maxent)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_chances = np.log10((common.value["count"].to_numpy() + SMOOTHING) / denominator)
+        for batch in sliced(batches, _SLICE_BYTES):
+            words, ranks, lengths = _tokenised(batch["text"], common.value)
+            listed, logs = ranks < len(log_chances), np.zeros(len(ranks))
+            logs[listed] = log_chances[ranks[listed]]
+            gains = maxent.value.log_gains(ranks, lengths) / math.log(10)
+            sums = [np.add.reduceat(x, offsets(lengths)[:-1]) for x in (1 * listed, logs, gains)]
+            own = pa.StructArray.from_arrays([lengths, *sums], list(_FIGURES))
+            rare = pa.ListArray.from_arrays(offsets(lengths - sums[0]), words.filter(~listed))
+            yield batch.drop_columns("text").append_column("own", own).append_column("rare", rare)
+
+    digest = F.xxhash64("text", F.spark_partition_id()).alias("digest")
+    figures = ", ".join(f"{name}: {kind}" for name, kind in _FIGURES.items())
+    return in_small_batches(docs.select("doc_id", digest, text_of("text"))).mapInArrow(
+        score,
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest long, "
+        f"own struct<{figures}>, rare array<string>",
+    )
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All tokens, and how many each text has. An added blank leaves ``END`` as a text's last."""
     empty, blank = pa.scalar(END, texts.type), pa.scalar(" ", texts.type)
     padded = pc.binary_join_element_wise(pc.ascii_lower(texts), empty, blank)
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+    words = split.flatten()
+    overlong = pc.greater(pc.binary_length(words), _LONGEST_WORD)
+    if overlong.true_count:
+        digests = (hashlib.sha224(word.encode()) for word in words.filter(overlong).to_pylist())
+        stand_ins = pa.array([f" {digest.hexdigest()}" for digest in digests], words.type)
+        words = pc.replace_with_mask(words, overlong, stand_ins)
+    return words, split.value_lengths().to_numpy().astype(np.int64)
 
 
 def _tokenised(texts: pa.Array, common: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All tokens, their ranks (a huge one if they are not common) and how many each text has."""
-    words = _words(texts)
-    ranks = pc.index_in(words.flatten(), common["word"]).fill_null(np.iinfo(np.int32).max)
-    return words.flatten(), ranks.to_numpy().astype(np.intp), words.value_lengths().to_numpy()
+    words, lengths = _words(texts)
+    ranks = pc.index_in(words, common["word"]).fill_null(np.iinfo(np.int32).max)
+    return words, ranks.to_numpy().astype(np.intp), lengths
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +187,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held = []
     for batch in sliced(batches, _SLICE_BYTES):
-        counts = _words(batch["text"]).flatten().value_counts()
+        counts = _words(batch["text"])[0].value_counts()
         held.append(pa.RecordBatch.from_struct_array(counts))
         if sum(map(len, held)) >= _COUNTS_HELD:
             yield from merged()

@@ -83,3 +83,12 @@ def test_no_rows(spark):
     model = fit_language_model(documents(spark, []), steps=1, hash_bits=10)
     assert rows_of(score_texts(documents(spark, []), model)) == []
     assert rows_of(score_texts(documents(spark, ["new words"]), model)) == [(0, 3, 0, 0, 0)]
+
+
+def test_a_frequent_long_word_is_broadcast_and_told_from_its_like(spark):
+    frequent, alike = "u" * 200 + "a", "u" * 200 + "b"
+    model = fit_language_model(documents(spark, [f"{frequent} w{n}" for n in range(9)]), 1, 8, 2)
+    assert model.common.value["count"].to_pylist() == [9, 9]
+    assert max(map(len, model.common.value["word"].to_pylist())) <= 64
+    scored = score_texts(documents(spark, [frequent.upper(), alike, f"w1 {alike} w1"]), model)
+    assert sorted(row[:3] for row in scored.collect()) == [(0, 2, 2), (1, 2, 1), (2, 4, 3)]
