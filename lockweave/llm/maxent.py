@@ -4,7 +4,7 @@ A word is predicted in three softmaxes of 16 outcomes: its class, its subclass a
 that. Classes are ranges of frequency rank. The last class stands for all rarer words, which share
 its probability in proportion to their counts. Each softmax tilts the unigram distribution by the
 weights of the context's features, so zero weights give the unigram model. A feature and a softmax
-are hashed together to one column of the weight table.
+are hashed together to one row of the weight table, so that its weights lie side by side in memory.
 """
 
 from collections.abc import Iterator
@@ -22,12 +22,13 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 # Rarer words than this are all the same word to the features.
 _CONTEXT_WORDS = 1 << 14
 _BEFORE_TEXT = _CONTEXT_WORDS + 1
-_TOKENS_AT_ONCE = 1 << 17
+# The probabilities of this many tokens stay in the processor's cache while they are worked on.
+_TOKENS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors[level][outcome, node]`` is the unigram model, and ``weights`` the hash table."""
+    """``priors[level][node, outcome]`` is the unigram model, and ``weights`` the hash table."""
 
     priors: tuple[np.ndarray, ...]
     weights: np.ndarray
@@ -40,45 +41,48 @@ class MaxEnt:
         mass[FIRST_RARE] = max(1 - mass.sum(), np.finfo(float).eps)
         priors = []
         for level in range(LEVELS):
-            outcomes = mass.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2).T
-            totals = outcomes.sum(axis=0)
-            priors.append((outcomes / np.where(totals > 0, totals, 1)).astype(np.float32, "C"))
-        return cls(tuple(priors), np.zeros((BRANCHES, 1 << hash_bits), np.float32))
+            outcomes = mass.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2)
+            totals = outcomes.sum(axis=1, keepdims=True)
+            priors.append((outcomes / np.where(totals > 0, totals, 1)).astype(np.float32))
+        return cls(tuple(priors), np.zeros((1 << hash_bits, BRANCHES), np.float32))
 
     def log_gains(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token of texts laid end to end, ln of its probability over its unigram one."""
         gains = np.zeros(len(ranks))
-        for tokens, outcome, prior, _, chances in self._softmaxes(ranks, lengths):
-            gains[tokens] += np.log(chances[outcome, np.arange(len(tokens))] / prior)
+        for tokens, outcome, prior, _, odds, total in self._softmaxes(ranks, lengths):
+            gains[tokens] += np.log(odds[np.arange(len(tokens)), outcome] / total / prior)
         return gains
 
     def count_features(self, counts: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> None:
         """Add to the observed and expected counts per weight. Their difference is the gradient."""
-        observed, expected = counts
-        for _, outcome, _, columns, chances in self._softmaxes(ranks, lengths):
-            cells = (outcome * observed.shape[1] + columns).ravel()
-            np.add.at(observed.ravel(), cells, np.float32(1))
-            for totals, chance in zip(expected, chances):
-                for column in columns:
-                    np.add.at(totals, column, chance)
+        # Read as complex numbers, the expected counts are added two at a time.
+        observed, expected = counts[0].ravel(), counts[1].ravel().view(np.complex64)
+        pairs = BRANCHES // 2
+        in_row = np.tile(np.arange(pairs), _TOKENS_AT_ONCE)
+        for _, outcome, _, rows, odds, total in self._softmaxes(ranks, lengths):
+            np.add.at(observed, (rows * BRANCHES + outcome).ravel(), np.float32(1))
+            chances = (odds / total[:, None]).ravel().view(np.complex64)
+            for row in rows:
+                np.add.at(expected, np.repeat(row * pairs, pairs) + in_row[: len(chances)], chances)
 
     def _softmaxes(self, ranks: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Batches of (tokens, their outcomes, those outcomes' priors, columns, probabilities)."""
+        """Batches of (tokens, their outcomes, those outcomes' priors, rows, odds, total odds)."""
         contexts, leaves = _contexts(ranks, lengths), np.minimum(ranks, FIRST_RARE)
-        shift = np.uint64(65 - self.weights.shape[1].bit_length())
+        shift = np.uint64(65 - len(self.weights).bit_length())
+        factors = np.exp(self.weights)
         for level, priors in enumerate(self.priors):
             involved = np.flatnonzero(leaves < FIRST_RARE) if level else np.arange(len(ranks))
             for start in range(0, len(involved), _TOKENS_AT_ONCE):
                 tokens = involved[start : start + _TOKENS_AT_ONCE]
                 path = leaves[tokens] // BRANCHES ** (LEVELS - 1 - level)
-                node, outcome = np.divmod(path, BRANCHES)
+                node = path // BRANCHES
                 softmax = (node * LEVELS + level).astype(np.uint64)
-                columns = (chained(contexts.take(tokens, axis=1), softmax) >> shift).view(np.int64)
-                chances = np.empty((BRANCHES, len(tokens)), np.float32)
-                for chance, weights, prior in zip(chances, self.weights, priors):
-                    np.multiply(np.exp(weights.take(columns).sum(axis=0)), prior.take(node), chance)
-                chances /= chances.sum(axis=0)
-                yield tokens, outcome, priors[outcome, node], columns, chances
+                rows = (chained(contexts.take(tokens, axis=1), softmax) >> shift).view(np.int64)
+                odds = priors.take(node, axis=0)
+                for row in rows:
+                    odds *= factors.take(row, axis=0)
+                total = np.einsum("ij->i", odds)
+                yield tokens, path - node * BRANCHES, priors.take(path), rows, odds, total
 
 
 def _contexts(ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
