@@ -156,17 +156,33 @@ def test_communities_do_not_pile_onto_a_hub(spark):
     assert again == split
 
 
-def test_communities_recover_large_teams_with_stray_waits(spark):
-    generator = random.Random(0)
+def planted_teams(teams, size, waits, stray, seed):
+    generator = random.Random(seed)
 
     def resource(team):
-        owner = team if generator.random() > 0.16 else generator.randrange(30)
-        return f"R{owner}_{generator.randrange(100)}"
+        owner = team if generator.random() > stray else generator.randrange(teams)
+        return f"R{owner}_{generator.randrange(size)}"
+
+    waiters = ((team, f"P{team}_{number}") for team in range(teams) for number in range(size))
+    return {(process, resource(team)) for team, process in waiters for _ in range(waits)}
+
 
-    links = {(f"P{t}_{p}", resource(t)) for t in range(30) for p in range(100) for _ in range(6)}
+def test_communities_recover_large_teams_with_stray_waits(spark):
+    links = planted_teams(30, 100, 6, 0.16, seed=0)
     assert_connected_and_modular(links, dict(rows_of(communities(edge_frame(spark, links)))))
 
 
+@pytest.mark.slow
+def test_communities_recover_teams_with_few_waits_for_their_size(spark):
+    # Some seventy sweeps over graphs of this size repay compiling their code.
+    compiling = spark.newSession()
+    compiling.conf.set("spark.sql.codegen.wholeStage", "true")
+    compiling.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    graphs = [planted_teams(8, 500, 3, 0.08, seed=1), planted_teams(40, 200, 4, 0.175, seed=1)]
+    for links, split in zip(graphs, splits_of([edge_frame(compiling, links) for links in graphs])):
+        assert_connected_and_modular(links, split)
+
+
 def test_a_lock_order_breaks_few_habits_and_none_needlessly(spark):
     pairs = sorted(pair for pair in brute_force.random_islands(2, edges=24) if pair[0] != pair[1])
     weights = {pair: 1 + number**2 % 7 for number, pair in enumerate(pairs)}
