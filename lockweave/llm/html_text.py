@@ -5,7 +5,7 @@ in a sliding window of lines surges where the article begins and dives to nothin
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 from typing import NamedTuple
 
@@ -58,15 +58,16 @@ class _Stretch(NamedTuple):
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The text from the first surge to the last dive, without the runs of links in between.
 
-    Inside an ``article`` element any rise is a surge. Elsewhere it has to stand out.
+    Surges and dives are located on every page. Only then may a ``main`` or ``article`` element
+    trim what was found, and an ``article`` extend it.
     """
     lines = page_lines(page)
-    article = _marked(lines, "article")
-    column = article or _spaced(_marked(lines, "main") or lines, window)
-    stretches = list(_stretches(column, window))
-    if stretches and not article:
-        stretches = _from_surge_to_dive(_under_the_title(stretches, surge), surge)
-    return " ".join(line.text for stretch in stretches for line in stretch.lines)
+    stretches = list(_stretches(_spaced(lines, window), window))
+    if not stretches:
+        return ""
+    found = _from_surge_to_dive(_under_the_title(stretches, surge), surge)
+    found = _trimmed(_trimmed(found, "main"), "article")
+    return " ".join(line.text for line in _extended(found, lines, window))
 
 
 def _stretches(column: list[Line | None], window: int) -> Iterator[_Stretch]:
@@ -83,15 +84,24 @@ def _stretches(column: list[Line | None], window: int) -> Iterator[_Stretch]:
 
 
 def _under_the_title(stretches: list[_Stretch], surge: int) -> list[_Stretch]:
-    """Only the stretches in the title's part of the layout, unless that is just a heading."""
+    """Only the stretches in the title's part of the layout, if that stands up to the rest.
+
+    It does not if it is just a heading, if the text before or after it far outweighs it, or if
+    another title heads a rival surge.
+    """
     titled = [stretch for stretch in stretches if stretch.is_titled]
     home = max(titled, key=lambda stretch: stretch.mass).part if titled else None
     if home is None or home.lines < 2:
         return stretches
     inside = [at for at, stretch in enumerate(stretches) if home.holds(stretch.lines[0].element)]
-    own, later = stretches[inside[0] : inside[-1] + 1], stretches[inside[-1] + 1 :]
-    mass = max(sum(stretch.mass for stretch in own), surge)
-    return stretches if any(_RIVAL_SHARE * stretch.mass > mass for stretch in later) else own
+    first, end = inside[0], inside[-1] + 1
+    mass = max(sum(stretch.mass for stretch in stretches[first:end]), surge)
+    for side in (stretches[:first], stretches[end:]):
+        rivals = [stretch for stretch in side if stretch.mass >= max(_RIVAL_SHARE * mass, surge)]
+        outweighed = _RIVAL_SHARE * sum(stretch.mass for stretch in rivals) > mass
+        if outweighed or any(stretch.is_titled for stretch in rivals):
+            return stretches
+    return stretches[first:end]
 
 
 def _from_surge_to_dive(stretches: list[_Stretch], surge: int) -> list[_Stretch]:
@@ -107,18 +117,46 @@ def _from_surge_to_dive(stretches: list[_Stretch], surge: int) -> list[_Stretch]
     return stretches[first : kept[-1] + 1]
 
 
-def _marked(lines: list[Line], mark: str) -> list[Line]:
-    """The lines of the page's ``article`` or ``main`` elements, unless those are mere teasers."""
-    weights, titled = Counter(), set()
+def _trimmed(found: list[_Stretch], mark: str) -> list[_Stretch]:
+    """Without the untitled ends outside ``article`` or ``main``, if one of those weighs most."""
+    weights = _weights(_lines(found), mark)
+    most = max(weights.values())
+    if weights[None] == most:
+        return found
+    least = _RIVAL_SHARE * most
+    chosen = {element for element, weight in weights.items() if element and weight >= least}
+    kept = [
+        at
+        for at, stretch in enumerate(found)
+        if stretch.is_titled or not chosen.isdisjoint(_weights(stretch.lines, mark))
+    ]
+    return found[kept[0] : kept[-1] + 1]
+
+
+def _extended(found: list[_Stretch], lines: list[Line], window: int) -> list[Line]:
+    """The lines found, the rest of their ``article`` elements, and the titled rivals of those."""
+    own, weights = _lines(found), _weights(lines, "article")
+    articles = {line.element.article for line in own} - {None}
+    if not articles:
+        return own
+    least = _RIVAL_SHARE * max(_weights(own, "article")[None], *map(weights.get, articles))
+    titled = {line.element.article for line in lines if line.is_title} - {None}
+    articles |= {article for article in titled if weights[article] >= least}
+    column = [line for line in lines if line.element.article in articles]
+    kept = {id(line) for line in own + _lines(_stretches(column, window))}
+    return [line for line in lines if id(line) in kept]
+
+
+def _lines(stretches: Iterable[_Stretch]) -> list[Line]:
+    return [line for stretch in stretches for line in stretch.lines]
+
+
+def _weights(lines: list[Line], mark: str) -> Counter:
+    """The lines' weight in each ``article`` or ``main`` element, and under ``None`` the rest."""
+    weights = Counter()
     for line in lines:
-        element = getattr(line.element, mark)
-        weights[element] += line.weight
-        if line.is_title and element:
-            titled.add(element)
-    rivals = {element: weights[element] for element in titled} or weights
-    least = _RIVAL_SHARE * max(rivals.values(), default=0)
-    chosen = {element for element, weight in rivals.items() if element and weight >= least}
-    return [line for line in lines if getattr(line.element, mark) in chosen]
+        weights[getattr(line.element, mark)] += line.weight
+    return weights
 
 
 def _spaced(lines: list[Line], window: int) -> list[Line | None]:

@@ -17,6 +17,7 @@ FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 200)
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><div class='ad-slot'>Buy</div><p>{SECOND}</p>"
 SUBTITLED = BODY.replace("h1>", "h2>")
 LINKS = "".join(f'<li><a href="/{n}?a>b">Section {n}</a>' for n in range(5))
+TEASER = "<article><h1>Next week</h1><p>Read on soon.</p></article>"
 SOUP = "< > </ <p> </p> <a> <div> </div> <nav> <svg> <h1> <li> <article> x & ' =".split()
 
 
@@ -73,6 +74,46 @@ def test_blocks_are_decoded_and_kept_whole(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{BODY}</div>{TEASER}",
+        f"{TEASER}<div>{BODY}</div>",
+        f"<div>{SUBTITLED}</div>{TEASER}",
+        f"<article>{SUBTITLED}</article>{TEASER}",
+        f"<div>{BODY}</div><main>{TEASER}</main>",
+        f"<div>{BODY}</div><article><h2>Next week</h2><p>{prose(4, 50)}</article>",
+        f"<article><h1>Title</h1></article><div><p>{FIRST}<p>Short.<p>{SECOND}</div>",
+        f"<h1>Title</h1><article><p>{FIRST}<p>Short.<p>{SECOND}</article>",
+    ],
+    ids=range(8),
+)
+def test_an_article_element_does_not_displace_the_surge(page):
+    assert main_text(page) == f"Title {FIRST} Short. {SECOND}"
+
+
+def test_a_story_goes_on_after_the_article_element_that_holds_its_lead():
+    parts = [prose(seed, 40) for seed in range(10, 16)]
+    story = "".join(f"<div><p>{part}</p></div>" for part in parts)
+    page = f"<article><h1>Title</h1><p>The lead.</p></article>{story}<div>Bye</div>"
+    assert main_text(page) == " ".join(["Title The lead.", *parts])
+
+
+def test_the_surge_height_counts_among_article_elements_too():
+    words = SECOND.split()
+    page = f"<article><p>{FIRST}</article><article><p>{'<p>'.join(words)}</article>"
+    assert (main_text(page), main_text(page, surge=10)) == (FIRST, f"{FIRST} {SECOND}")
+
+
+def test_article_elements_extend_and_trim_what_was_found():
+    def post(text):
+        return f"<article><div><h1>Hi</h1><p>By me</div><div><p>{text}</div><p>End</article>"
+
+    assert main_text(f"{post(OTHER)}<div>Bye</div>") == f"Hi By me {OTHER} End"
+    assert main_text(post(FIRST) + post(SECOND)) == f"Hi By me {FIRST} End Hi By me {SECOND} End"
+    assert main_text(f"<div><p>{SECOND}</div><article><p>{FIRST}</article>") == FIRST
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_text(pieces):
