@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
 Every passage of every document is embedded in a latent space and compared by cosine with the
-benchmark's passages, inside the task that reads it. Around each candidate, the longest common
-subsequence with the item decides. The corpus is read once for its IDF, and once for each block of
-the benchmark, so that no process ever holds more than one block.
+benchmark's passages, inside the task that reads it. The same task looks those passages up word for
+word, since the words around a short quote can drown its cosine. Around each candidate, the longest
+common subsequence with the item decides. The corpus is read once for its IDF, and once for each
+block of the benchmark, so that no process ever holds more than one block.
 """
 
 import math
@@ -29,6 +30,7 @@ from lockweave.llm.latent import (
     fit_latent_space,
     passage_idf,
 )
+from lockweave.llm.phrases import PhraseIndex
 from lockweave.llm.text import Words
 from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
 from lockweave.plans.joins import splittable_join
@@ -53,7 +55,8 @@ class Criteria:
     """When a stretch of a document counts as an item.
 
     A passage must reach ``min_cosine`` with one of the item's, or less where trial edits of the
-    item show that a paraphrase would not. The stretch around it, at most twice as long as the item,
+    item show that a paraphrase would not. Where a quote of a whole item or passage begins, any
+    cosine will do. The stretch around such a candidate, if it is at most twice as long as the item,
     is a copy if ``copy_overlap`` of the item's words stand there in order. It is a paraphrase if
     ``paraphrase_overlap`` of them do and it also gives the answer. For an item without an answer,
     ``key_word_share`` of its rarer half of words stands in for that. An item of fewer than
@@ -143,10 +146,13 @@ def _search(docs: DataFrame, space: Broadcast, index: Broadcast) -> DataFrame:
     def analyse(texts: pa.Array) -> Iterator[tuple]:
         words, leaks = Words(texts), [[] for _ in range(len(texts))]
         passages, candidates = Passages(words, space.value.term_bits), defaultdict(dict)
+        quotes = index.value.quotes(words, passages)
         for part in passages.parts():
             vectors = space.value.embed(passages.terms[part])
             rows, starts = passages.text[part].tolist(), passages.start[part].tolist()
-            for passage, item, cosine in index.value.search(vectors):
+            low, high = np.searchsorted(quotes[0], (part.start, part.stop))
+            quoted = quotes[0][low:high] - part.start, quotes[1][low:high]
+            for passage, item, cosine in index.value.search(vectors, *quoted):
                 near = candidates[rows[passage], item]
                 near[starts[passage]] = max(cosine, near.get(starts[passage], 0))
         for (row, item), near in candidates.items():
@@ -211,14 +217,29 @@ class _ItemIndex:
         edited_share = editable * (1 - criteria.paraphrase_overlap)
         reachable = space.cosine_after_edits(passages.terms, edited_share)
         self._needed = np.minimum(criteria.min_cosine, reachable, dtype=np.float32)
-
-    def search(self, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``(vector, item, cosine)`` wherever a vector is close to one of an item's passages."""
+        firsts = self._words.bounds[passages.text] + passages.start
+        lengths = np.minimum(self._words.bounds[passages.text + 1] - firsts, 2 * STRIDE)
+        self._phrases = PhraseIndex(self._words.hashes, firsts, lengths)
+
+    def quotes(self, words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The passages in which a quote begins, in order, and the items' passages they quote."""
+        pairs = [np.empty((2, 0), np.intp)]
+        for texts, firsts, quoted in self._phrases.find(words):
+            pairs.append(np.vstack((passages.holding(texts, firsts), quoted)))
+        quoting, quoted = np.hstack(pairs)
+        order = np.argsort(quoting)
+        return quoting[order], quoted[order]
+
+    def search(
+        self, vectors: np.ndarray, quoting: np.ndarray, quoted: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """``(vector, item, cosine)`` where a vector is close to an item's passage or quotes it."""
         for start in range(0, len(self._items), _BENCHMARK_PASSAGES_AT_ONCE):
             part = slice(start, start + _BENCHMARK_PASSAGES_AT_ONCE)
             cosines = vectors @ self._vectors[part].T
-            close = np.flatnonzero(cosines >= self._needed[part])
-            rows, columns = np.divmod(close, cosines.shape[1])
+            close, own = cosines >= self._needed[part], (quoted >= start) & (quoted < part.stop)
+            close[quoting[own], quoted[own] - start] = True
+            rows, columns = np.divmod(np.flatnonzero(close), cosines.shape[1])
             items = self._items[part][columns]
             yield from zip(rows.tolist(), items.tolist(), cosines[rows, columns].tolist())
 

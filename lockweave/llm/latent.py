@@ -44,6 +44,11 @@ class Passages:
         left = first_stride[self.text] + places(counts)
         self.terms = np.hstack((grid[left], grid[left + 1]))
 
+    def holding(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For a word of each text, the last passage that holds it."""
+        first, end = (np.searchsorted(self.text, texts, side) for side in ("left", "right"))
+        return np.minimum(first + words // STRIDE, end - 1)
+
     def parts(self) -> Iterator[slice]:
         """Runs of passages that are small enough for dense arithmetic."""
         starts = range(0, len(self.terms), _PASSAGES_AT_ONCE)

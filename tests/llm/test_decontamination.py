@@ -18,6 +18,7 @@ from lockweave.llm.decontamination import (
     find_leaks,
 )
 from lockweave.llm.latent import LatentSpace, Passages, fit_latent_space, passage_idf
+from lockweave.llm.phrases import PhraseIndex
 from lockweave.llm.text import Words
 from lockweave.session import overridden
 from tests.llm.support import ODD_TEXTS, documents, edited, odd_documents, prose, run_sql
@@ -42,6 +43,22 @@ def test_the_subsequence_equals_dynamic_programming(item, words):
     assert len(common_subsequence(item, words)) == best[-1]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 4), min_size=1, max_size=4)), st.lists(WORDS, max_size=4))
+def test_the_phrase_lookup_equals_a_scan(phrases, texts):
+    wanted, words = (
+        Words(pa.array([str(row) for row in rows], pa.string())) for rows in (phrases, texts)
+    )
+    index = PhraseIndex(wanted.hashes, wanted.bounds[:-1], np.diff(wanted.bounds))
+    assert sorted(hit for hits in index.find(words) for hit in zip(*hits)) == [
+        (row, at, number)
+        for row, text in enumerate(texts)
+        for at in range(len(text))
+        for number, phrase in enumerate(phrases)
+        if text[at : at + len(phrase)] == phrase
+    ]
+
+
 def test_the_randomised_svd_finds_the_singular_values(spark):
     texts = [prose(seed % 10, 20) for seed in range(55) if seed % 10 <= seed // 5]
     docs = documents(spark, texts).select("text", F.lit(1.0).alias("weight")).repartition(3)
@@ -64,6 +81,20 @@ def test_recall_of_copies_and_paraphrases_against_brute_force(spark):
     assert len(every_pair) >= 76 and len(found) >= 0.95 * len(every_pair)
 
 
+def test_every_quote_of_a_short_item_is_found_among_thousands_of_items(spark):
+    def plain(texts):
+        return [" ".join(["", *re.findall(r"\w+", text), ""]) for text in texts]
+
+    items = [prose(f"item {number}", 3 + number % 12) for number in range(3000)]
+    texts = [f"{prose(n, 200 + n // 12)} {items[n]} {prose(-n - 0.5, n % 97)}" for n in range(240)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    found = pairs(find_leaks(documents(spark, texts), benchmark))
+    wanted = list(enumerate(plain(items)))
+    quoted = {(n, at) for n, text in enumerate(plain(texts)) for at, item in wanted if item in text}
+    assert len(quoted) >= len(texts) and quoted <= found
+    assert all(len(items[at].split()) >= Criteria().short_item_words for _, at in found - quoted)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     # The question and its answer are made up for the test.
     question = "Which river of the northern plain carries the most water to the grey sea in spring"
