@@ -61,6 +61,9 @@ class Criteria:
     ``paraphrase_overlap`` of them do and it also gives the answer. For an item without an answer,
     ``key_word_share`` of its rarer half of words stands in for that. An item of fewer than
     ``short_item_words`` words must be there word for word.
+
+    However long an item is, ``excerpt_words`` of its words in order are a leak too, if they stand
+    close together in both the item and the document.
     """
 
     min_cosine: float = 0.7
@@ -68,6 +71,7 @@ class Criteria:
     paraphrase_overlap: float = 0.45
     key_word_share: float = 0.6
     short_item_words: int = 8
+    excerpt_words: int = 4 * STRIDE
 
 
 def find_leaks(
@@ -152,9 +156,8 @@ def _search(docs: DataFrame, space: Broadcast, index: Broadcast) -> DataFrame:
             rows, starts = passages.text[part].tolist(), passages.start[part].tolist()
             low, high = np.searchsorted(quotes[0], (part.start, part.stop))
             quoted = quotes[0][low:high] - part.start, quotes[1][low:high]
-            for passage, item, cosine in index.value.search(vectors, *quoted):
-                near = candidates[rows[passage], item]
-                near[starts[passage]] = max(cosine, near.get(starts[passage], 0))
+            for passage, item, place, cosine in index.value.search(vectors, *quoted):
+                candidates[rows[passage], item][starts[passage], place] = cosine
         for (row, item), near in candidates.items():
             leaks[row].extend(index.value.verify(words, row, item, near))
         return ((own,) for own in leaks)
@@ -195,6 +198,10 @@ def _weighted(items: Measured, sample: Measured) -> DataFrame:
     return checkpoint(benchmark.union(corpus).repartition(tasks))
 
 
+# Candidates' cosines, by the first word of the document's passage and that of the item's.
+_Near = dict[tuple[int, int], float]
+
+
 class _Leak(NamedTuple):
     item_id: int | None
     start: int
@@ -213,6 +220,7 @@ class _ItemIndex:
         self._rarity = space.rarity(self._words.hashes)
         passages = Passages(self._words, space.term_bits)
         self._items, self._vectors = passages.text, space.embed(passages.terms)
+        self._places = passages.start
         editable = np.diff(self._words.bounds)[passages.text] >= criteria.short_item_words
         edited_share = editable * (1 - criteria.paraphrase_overlap)
         reachable = space.cosine_after_edits(passages.terms, edited_share)
@@ -232,38 +240,40 @@ class _ItemIndex:
 
     def search(
         self, vectors: np.ndarray, quoting: np.ndarray, quoted: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """``(vector, item, cosine)`` where a vector is close to an item's passage or quotes it."""
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """``(vector, item, first word, cosine)`` for each item passage that is close or quoted."""
         for start in range(0, len(self._items), _BENCHMARK_PASSAGES_AT_ONCE):
             part = slice(start, start + _BENCHMARK_PASSAGES_AT_ONCE)
             cosines = vectors @ self._vectors[part].T
             close, own = cosines >= self._needed[part], (quoted >= start) & (quoted < part.stop)
             close[quoting[own], quoted[own] - start] = True
             rows, columns = np.divmod(np.flatnonzero(close), cosines.shape[1])
-            items = self._items[part][columns]
-            yield from zip(rows.tolist(), items.tolist(), cosines[rows, columns].tolist())
+            found = rows, self._items[part][columns], self._places[part][columns]
+            yield from zip(*(array.tolist() for array in (*found, cosines[rows, columns])))
 
-    def verify(self, words: Words, row: int, item: int, near: dict[int, float]) -> list[_Leak]:
-        """The best accepted match, if any, around the passages that ``near`` has by first word."""
+    def verify(self, words: Words, row: int, item: int, near: _Near) -> list[_Leak]:
+        """The best accepted match, if any, around the candidates."""
         wanted, text, criteria = self._words.of(item).tolist(), words.of(row), self._criteria
         size, accepted = len(wanted), []
+
+        def judge(first: int, last: int, shared: int, cosine: float, enough: float) -> None:
+            has_answer = self._answered(item, text, first, last)
+            if has_answer or shared >= enough:
+                figures = shared / size, min(cosine, 1.0), has_answer
+                accepted.append(_Leak(self._ids[item], *words.span(row, first, last), *figures))
+
         least, longest = max(1, math.ceil(criteria.paraphrase_overlap * size)), 2 * size
         if size < criteria.short_item_words:
             least = longest = size
         # Candidates within an item's length of one another are checked together.
-        regions = {start - start % size: near[start] for start in sorted(near, key=near.get)}
+        regions = {at[0] - at[0] % size: near[at] for at in sorted(near, key=near.get)}
         for start, cosine in regions.items():
-            origin = max(0, start - size)
-            around = text[origin : start + 2 * (STRIDE + size)].tolist()
-            present = set(around)
-            if sum(word in present for word in wanted) < least:
-                continue
-            for first, last, shared in _alignments(wanted, around, least, longest):
-                has_answer = self._answered(item, text, origin + first, origin + last)
-                if has_answer or shared >= criteria.copy_overlap * size:
-                    span = words.span(row, origin + first, origin + last)
-                    figures = shared / size, min(cosine, 1.0), has_answer
-                    accepted.append(_Leak(self._ids[item], *span, *figures))
+            for match in _alignments_around(wanted, text, start, least, longest):
+                judge(*match, cosine, criteria.copy_overlap * size)
+        copied = any(leak.overlap >= criteria.copy_overlap for leak in accepted)
+        if not copied and criteria.excerpt_words < criteria.copy_overlap * size:
+            for excerpt in _excerpts(wanted, text, near, criteria.excerpt_words):
+                judge(*excerpt, criteria.excerpt_words)
         accepted.sort(key=lambda leak: (-leak.overlap, leak.end, -leak.start, -leak.cosine))
         return accepted[:1]
 
@@ -279,6 +289,49 @@ class _ItemIndex:
         return len(keys.intersection(around)) >= self._criteria.key_word_share * len(keys)
 
 
+def _excerpts(
+    item: list[int], text: np.ndarray, near: _Near, least: int
+) -> Iterator[tuple[int, int, int, float]]:
+    """``(first, last, shared, cosine)`` for stretches that copy ``least`` words or more of an item.
+
+    The item is compared piece by piece, as any two long texts share that many scattered words.
+    Pieces overlap by ``least`` words, so every run of that length lies whole in one of them.
+    """
+    size = least + STRIDE
+    regions = {
+        (start - start % size, piece): near[start, place]
+        for start, place in sorted(near, key=near.get)
+        for piece in range(place, max(place - least, -1), -STRIDE)
+    }
+    matches = []
+    for (start, piece), cosine in regions.items():
+        found = _alignments_around(item[piece : piece + size], text, start, least, 2 * size)
+        matches += [(first, last, piece, cosine) for first, last, _ in found]
+    stretches, end = [], -1
+    for match in sorted(matches):
+        if match[0] > end:
+            stretches.append([])
+        stretches[-1].append(match)
+        end = max(end, match[1])
+    for stretch in stretches:
+        firsts, lasts, pieces, cosines = zip(*stretch)
+        first, last, source = min(firsts), max(lasts), item[min(pieces) : max(pieces) + size]
+        shared = len(common_subsequence(source, text[first : last + 1].tolist()))
+        yield first, last, shared, max(cosines)
+
+
+def _alignments_around(
+    item: list[int], text: np.ndarray, start: int, least: int, longest: int
+) -> Iterator[tuple[int, int, int]]:
+    """The alignments near the passages that begin within an item's length after ``start``."""
+    origin = max(0, start - len(item))
+    around = text[origin : start + 2 * (STRIDE + len(item))].tolist()
+    present = set(around)
+    if sum(word in present for word in item) >= least:
+        for first, last, shared in _alignments(item, around, least, longest):
+            yield origin + first, origin + last, shared
+
+
 def _alignments(
     item: list[int], words: list[int], least: int, longest: int
 ) -> Iterator[tuple[int, int, int]]:

@@ -159,8 +159,22 @@ def test_the_trial_edits_of_a_passage_do_not_depend_on_the_others():
 
 def test_a_very_long_item(spark):
     item = prose("long item", 6000)
-    docs = documents(spark, [f"{prose(1)} {edited(item, 0.1)} {prose(2)}", item[:2000]])
-    assert pairs(find_leaks(docs, spark.createDataFrame([(7, item)], ITEMS))) == {(0, 7)}
+    texts = [f"{prose(1)} {edited(item, 0.1)} {prose(2)}", item[:2000]]
+    docs = documents(spark, [*texts, f"{prose(3, 3000)} {item[:160]} {prose(4, 3000)}"])
+    assert pairs(find_leaks(docs, spark.createDataFrame([(7, item)], ITEMS))) == {(0, 7), (1, 7)}
+
+
+def test_an_excerpt_of_a_long_item_is_a_leak(spark):
+    item = prose("excerpted", 200)
+    runs = [(50, 80), *((at, 48) for at in (*range(12), 152)), (60, 47)]
+    quotes = [" ".join(item.split()[at : at + length]) for at, length in runs]
+    quotes.append(edited(quotes[0], 0.1, lang="or"))
+    texts = [f"{prose(n, 50 + n, 'or')} {own} {prose(0, 50, 'or')}" for n, own in enumerate(quotes)]
+    found = find_leaks(documents(spark, texts), spark.createDataFrame([(7, item)], ITEMS)).collect()
+    overlaps = [[leak.overlap for leak in row.leaks] for row in found]
+    assert overlaps == [[0.4], *[[0.24]] * 13, [], [0.36]]
+    (excerpt,) = found[0].leaks
+    assert texts[0][excerpt.start : excerpt.end] == quotes[0].rstrip(".,")
 
 
 def test_no_items_and_no_rows(spark):
