@@ -8,6 +8,7 @@ block of the benchmark, so that no process ever holds more than one block.
 """
 
 import math
+import pickle
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,14 @@ from lockweave.llm.latent import (
 )
 from lockweave.llm.phrases import PhraseIndex
 from lockweave.llm.text import Words
-from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
+from lockweave.plans.checkpoints import (
+    Measured,
+    checkpoint,
+    measure,
+    scratch_path,
+    spooled,
+    union_all,
+)
 from lockweave.plans.joins import splittable_join
 
 SAMPLE_DOCS = 1000
@@ -48,6 +56,8 @@ _CORPUS_WEIGHT = 0.25
 _RIDGE = 0.25
 _SVD_BYTES_PER_TASK = 2 << 20
 _BENCHMARK_PASSAGES_AT_ONCE = 4096
+# Parquet is read some thousand rows at a time, so an index is stored in small pieces.
+_PIECE_BYTES = 8 << 10
 
 
 @dataclass(frozen=True)
@@ -107,14 +117,15 @@ def find_leaks(
     space = fit_latent_space(_weighted(items, sample), idf, rank, _RIDGE / max(items.rows, 1))
 
     spark, n_blocks = docs.sparkSession, math.ceil(items.size_bytes / block_bytes)
+    if not n_blocks:
+        return docs.withColumn("leaks", F.array().cast(LEAK_SCHEMA))
     shared = share(spark, space)
-    if n_blocks <= 1:
-        index = _ItemIndex(items.frame.toArrow(), space, criteria)
-        return _search(docs, shared, share(spark, index))
-    hits = []
-    for block in range(n_blocks):
-        own = items.frame.where(F.pmod(F.xxhash64(*items.frame.columns), n_blocks) == block)
-        with lent(spark, _ItemIndex(own.toArrow(), space, criteria)) as index:
+    indexes = _indexes(items.frame, n_blocks, shared, criteria)
+    if n_blocks == 1:
+        return _search(docs, shared, share(spark, _Packed(indexes)))
+    indexes, hits = spooled(indexes, spark, scratch_path(spark, "benchmark-index")), []
+    for (block,) in indexes.select("block").distinct().collect():
+        with lent(spark, _Packed(indexes.where(F.col("block") == block))) as index:
             found = _search(corpus, shared, index).select(_digest(), F.explode_outer("leaks"))
             hits.append(checkpoint(found.toDF("digest", "leak").dropna().distinct()))
     return _with_hits(docs, union_all(hits))
@@ -144,6 +155,35 @@ def common_subsequence(item: Sequence[int], words: Sequence[int]) -> list[int]:
     return growth
 
 
+def _indexes(items: DataFrame, n_blocks: int, space: Broadcast, criteria: Criteria) -> DataFrame:
+    """Each block's index, built and pickled in a task, as ``(block, start, piece)`` rows."""
+
+    def build(own: pa.Table) -> pa.Table:
+        packed = cloudpickle.dumps(_ItemIndex(own, space.value, criteria))
+        starts = range(0, len(packed), _PIECE_BYTES)
+        pieces = [packed[start : start + _PIECE_BYTES] for start in starts]
+        blocks = pa.repeat(own["block"][0], len(pieces))
+        return pa.table({"block": blocks, "start": list(starts), "piece": pieces})
+
+    return (
+        items.withColumn("block", F.pmod(F.xxhash64(*items.columns), n_blocks))
+        .repartition(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(build, "block long, start long, piece binary")
+    )
+
+
+class _Packed:
+    """The finished bytes of one block's index, which turn into it where a broadcast is read."""
+
+    def __init__(self, pieces: DataFrame):
+        rows = sorted(pieces.select("start", "piece").collect())
+        self._bytes = b"".join(row.piece for row in rows)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._bytes,)
+
+
 def _search(docs: DataFrame, space: Broadcast, index: Broadcast) -> DataFrame:
     """Add the ``leaks`` of one block of items."""
 

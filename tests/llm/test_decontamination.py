@@ -1,5 +1,6 @@
 """The SVD and the subsequence against plain versions, and retrieval against brute force."""
 
+import os
 import re
 from collections import Counter
 
@@ -148,6 +149,21 @@ def test_a_benchmark_in_blocks_gives_what_one_broadcast_gives(spark):
         assert search(block_bytes=500) == (rows, pytest.approx(cosines, abs=1e-5))
 
 
+@pytest.mark.parametrize("block_bytes", [100, 10_000])
+def test_items_are_embedded_in_tasks(spark, monkeypatch, block_bytes):
+    embed, caller = LatentSpace.embed, os.getpid()
+
+    def embed_elsewhere(space, terms):
+        if os.getpid() == caller:
+            raise AssertionError("passages were embedded outside a task")
+        return embed(space, terms)
+
+    monkeypatch.setattr(LatentSpace, "embed", embed_elsewhere)
+    item = prose("item", 30)
+    docs, benchmark = documents(spark, [item, prose(1)]), spark.createDataFrame([(7, item)], ITEMS)
+    assert pairs(find_leaks(docs, benchmark, term_bits=8, block_bytes=block_bytes)) == {(0, 7)}
+
+
 def test_the_trial_edits_of_a_passage_do_not_depend_on_the_others():
     coordinates = np.random.default_rng(0).standard_normal((257, 8), np.float32)
     space = LatentSpace(8, np.ones(257), coordinates, np.ones(8))
