@@ -3,8 +3,8 @@
 Every passage of every document is embedded in a latent space and compared by cosine with the
 benchmark's passages, inside the task that reads it. The same task looks those passages up word for
 word, since the words around a short quote can drown its cosine. Around each candidate, the longest
-common subsequence with the item decides. The corpus is read once for its IDF, and once for each
-block of the benchmark, so that no process ever holds more than one block.
+common subsequence with the item decides. The corpus is read once for its IDF, twice for the latent
+space, and once for each block of the benchmark, so that no process ever holds more than one block.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.llm.batches import annotate, bounded_sample, lent, share, text_of, uniform
+from lockweave.llm.batches import annotate, lent, share, text_of
 from lockweave.llm.latent import (
     RANK,
     STRIDE,
@@ -43,18 +43,19 @@ from lockweave.plans.checkpoints import (
 )
 from lockweave.plans.joins import splittable_join
 
-SAMPLE_DOCS = 1000
 BLOCK_BYTES = 4 << 20
 LEAK_SCHEMA = (
     "array<struct<item_id: long, start: long, end: long, overlap: double, cosine: double, "
     "has_answer: boolean>>"
 )
 
-# How much the corpus sample weighs in the SVD, where the benchmark weighs 1.
+# How much the corpus weighs in the SVD, where the benchmark weighs 1.
 _CORPUS_WEIGHT = 0.25
 # A direction with less than this share of one item's weight says nothing about the benchmark.
 _RIDGE = 0.25
-_SVD_BYTES_PER_TASK = 2 << 20
+# Each task of the SVD returns a matrix of megabytes, so it takes much text unless cores are idle.
+_SVD_LEAST_BYTES = 2 << 20
+_SVD_BYTES_PER_TASK = 64 << 20
 _BENCHMARK_PASSAGES_AT_ONCE = 4096
 # Parquet is read some thousand rows at a time, so an index is stored in small pieces.
 _PIECE_BYTES = 8 << 10
@@ -91,7 +92,6 @@ def find_leaks(
     criteria: Criteria = Criteria(),
     rank: int = RANK,
     term_bits: int = TERM_BITS,
-    sample_docs: int = SAMPLE_DOCS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``leaks`` to rows with ``doc_id`` and ``text``: the best match with each item they hold.
@@ -100,10 +100,10 @@ def find_leaks(
     item, the characters of the document from ``start`` up to ``end``, the share of the item's
     words that ``overlap`` in order, the candidate's ``cosine``, and whether it ``has_answer``.
 
-    IDF covers all passages of both tables. The latent space is fitted to the benchmark and to at
-    most ``sample_docs`` documents, and all documents are searched. A benchmark that measures at
-    most ``block_bytes`` is broadcast, and the search shuffles nothing. A larger one is searched
-    block by block, which finds the same, and the leaks are joined back to the documents.
+    IDF and the latent space are fitted to all passages of both tables, and all documents are
+    searched. A benchmark that measures at most ``block_bytes`` is broadcast, and the search
+    shuffles nothing. A larger one is searched block by block, which finds the same, and the leaks
+    are joined back to the documents.
 
     Every row gives one row. Null and wordless texts match nothing on either side, repeated items
     count once, and of equal matches the first is kept.
@@ -113,8 +113,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text"), answers)
     items = measure(items.distinct())
     idf = passage_idf(corpus.select("text").union(items.frame.select("text")), term_bits)
-    sample = measure(bounded_sample(corpus, uniform("doc_id"), sample_docs))
-    space = fit_latent_space(_weighted(items, sample), idf, rank, _RIDGE / max(items.rows, 1))
+    space = fit_latent_space(_weighted(items, corpus), idf, rank, _RIDGE / max(items.rows, 1))
 
     spark, n_blocks = docs.sparkSession, math.ceil(items.size_bytes / block_bytes)
     if not n_blocks:
@@ -228,14 +227,15 @@ def _in_text_order(leaks: Column) -> Column:
     return F.sort_array(placed)["leak"]
 
 
-def _weighted(items: Measured, sample: Measured) -> DataFrame:
+def _weighted(items: Measured, corpus: DataFrame) -> DataFrame:
     """The texts of the SVD, weighted so that a small benchmark is not drowned by the corpus."""
-    benchmark, corpus = (
-        part.frame.select("text", F.lit(weight / max(part.rows, 1)).alias("weight"))
-        for part, weight in ((items, 1.0), (sample, _CORPUS_WEIGHT))
-    )
-    tasks = (items.size_bytes + sample.size_bytes) // _SVD_BYTES_PER_TASK + 1
-    return checkpoint(benchmark.union(corpus).repartition(tasks))
+    rows, size = corpus.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    benchmark = items.frame.select("text", F.lit(1 / max(items.rows, 1)).alias("weight"))
+    benchmark = benchmark.repartition(items.size_bytes // _SVD_LEAST_BYTES + 1)
+    texts = benchmark.union(corpus.select("text", F.lit(_CORPUS_WEIGHT / max(rows, 1))))
+    size = items.size_bytes + (size or 0)
+    busy = min(size // _SVD_LEAST_BYTES + 1, corpus.sparkSession.sparkContext.defaultParallelism)
+    return texts.coalesce(busy * (size // (busy * _SVD_BYTES_PER_TASK) + 1))
 
 
 # Candidates' cosines, by the first word of the document's passage and that of the item's.

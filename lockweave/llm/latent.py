@@ -4,7 +4,7 @@ The matrix has a row per passage and a column per hashed term. It is never store
 multiplies its own passages with a thin basis, and Spark adds up the products (Halko et al., 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +23,8 @@ RANK = 128
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 1
 _PASSAGES_AT_ONCE = 512
+_PASSAGES_PER_PRODUCT = 4096
+_ROWS_IN_CACHE = 1024
 _EDIT_TRIALS = 16
 
 
@@ -49,10 +51,9 @@ class Passages:
         first, end = (np.searchsorted(self.text, texts, side) for side in ("left", "right"))
         return np.minimum(first + words // STRIDE, end - 1)
 
-    def parts(self) -> Iterator[slice]:
+    def parts(self, size: int = _PASSAGES_AT_ONCE) -> Iterator[slice]:
         """Runs of passages that are small enough for dense arithmetic."""
-        starts = range(0, len(self.terms), _PASSAGES_AT_ONCE)
-        return (slice(start, start + _PASSAGES_AT_ONCE) for start in starts)
+        return (slice(start, start + size) for start in range(0, len(self.terms), size))
 
 
 @dataclass(frozen=True)
@@ -124,34 +125,63 @@ def fit_latent_space(
     """
     term_bits = len(idf).bit_length() - 1
 
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        with lent(texts.sparkSession, basis) as shared:
+    def summed_over(basis: np.ndarray, add: Callable[..., None], rows: int) -> np.ndarray:
+        with lent(texts.sparkSession, idf[:, None] * basis) as shared:
 
             def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
                 passages = Passages(Words(batch["text"]), term_bits)
                 shares = batch["weight"].to_numpy()[passages.text]
                 shares = shares / np.bincount(passages.text)[passages.text]
-                for part in passages.parts():
-                    used, rows = _tf_idf(passages.terms[part], idf, shares[part])
-                    total[used] += rows.T @ (rows @ shared.value[used])
+                for part in passages.parts(_PASSAGES_PER_PRODUCT):
+                    terms = passages.terms[part]
+                    scales = (shares[part] / _squared_lengths(terms, idf)).astype(np.float32)
+                    add(total, terms, _row_sums(shared.value, terms), scales[:, None])
 
-            return summed(texts, multiply, basis.shape, np.float32)
+            return summed(texts, multiply, (rows, basis.shape[1]), np.float32)
 
-    shape = (len(idf), min(rank + _OVERSAMPLING, len(idf)))
-    basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    width = min(rank + _OVERSAMPLING, len(idf))
+    basis = np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
     for _ in range(_POWER_ITERATIONS):
-        basis = np.linalg.qr(gram_times(basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+        basis = np.linalg.qr(idf[:, None] * summed_over(basis, _add_to_terms, len(idf))).Q
+    squares, rotation = np.linalg.eigh(summed_over(basis, _add_products, width))
     kept = np.flatnonzero(squares > 1e-5 * squares.max())[::-1][:rank]
     values = np.sqrt(squares[kept])
     directions = basis @ rotation[:, kept] * values / (values**2 + ridge)
     return LatentSpace(term_bits, idf, idf[:, None] * directions, values)
 
 
-def _tf_idf(terms: np.ndarray, idf: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The terms that some passages use, and the passages' rows over just those terms."""
-    used, columns = np.unique(terms, return_inverse=True)
-    rows = np.zeros((len(terms), len(used)), np.float32)
-    np.add.at(rows, (np.arange(len(terms))[:, None], columns), idf[terms])
-    rows *= np.sqrt(shares / np.einsum("ij,ij->i", rows, rows)).astype(np.float32)[:, None]
-    return used, rows
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF vector. A term's n-th use adds 2n - 1 parts."""
+    terms, place = np.sort(terms.astype(np.int32), axis=1), np.arange(terms.shape[1], dtype=np.int8)
+    first_use = np.maximum.accumulate((np.diff(terms, axis=1, prepend=-1) > 0) * place, axis=1)
+    return (idf.take(terms) ** 2 * (2 * (place - first_use) + 1)).sum(axis=1)
+
+
+def _row_sums(table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows that each row of ``chosen`` names, in runs that fit the cache."""
+    sums = np.empty((len(chosen), table.shape[1]), table.dtype)
+    ones, step = np.ones(chosen.shape[1], table.dtype), _ROWS_IN_CACHE // chosen.shape[1] + 1
+    for start in range(0, len(chosen), step):
+        sums[start : start + step] = ones @ table.take(chosen[start : start + step], axis=0)
+    return sums
+
+
+def _add_to_terms(
+    total: np.ndarray, terms: np.ndarray, vectors: np.ndarray, scales: np.ndarray
+) -> None:
+    """Add each passage's scaled vector to its terms' rows, all equally frequent terms at once."""
+    flat, scaled = terms.ravel(), vectors * scales
+    users = np.argsort(flat.astype(np.min_scalar_type(len(total))), kind="stable") // terms.shape[1]
+    counts = np.bincount(flat)
+    starts = offsets(counts)
+    for count in np.flatnonzero(np.bincount(counts)[1:]) + 1:
+        alike = np.flatnonzero(counts == count)
+        total[alike] += _row_sums(scaled, users[starts[alike, None] + np.arange(count)])
+
+
+def _add_products(
+    total: np.ndarray, terms: np.ndarray, vectors: np.ndarray, scales: np.ndarray
+) -> None:
+    """Add the scaled product of each passage's vector with itself."""
+    scaled = vectors * np.sqrt(scales)
+    total += scaled.T @ scaled

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lockweave.llm import queries
+from lockweave.llm import decontamination, queries
 from lockweave.llm.decontamination import (
     Criteria,
     common_subsequence,
@@ -23,7 +24,7 @@ from lockweave.llm.phrases import PhraseIndex
 from lockweave.llm.text import Words
 from lockweave.session import overridden
 from tests.llm.support import ODD_TEXTS, documents, edited, odd_documents, prose, run_sql
-from tests.support import AS_IF_LARGE, bag, rows_of
+from tests.support import AS_IF_LARGE, Stopped, bag, rows_of
 
 ITEMS = "item_id long, text string"
 WORDS = st.lists(st.integers(0, 4), max_size=80)
@@ -197,3 +198,13 @@ def test_no_items_and_no_rows(spark):
     docs, benchmark = documents(spark, ["some text"]), spark.createDataFrame([], ITEMS)
     assert bag(drop_contaminated(docs, benchmark, term_bits=8)) == bag(docs)
     assert rows_of(drop_contaminated(docs.limit(0), benchmark, term_bits=8)) == []
+
+
+def test_the_latent_space_is_fitted_to_every_document(spark):
+    texts = [prose(number, 10) for number in range(1500)]
+    benchmark = spark.createDataFrame([(0, prose("item", 20))], ITEMS)
+    fit = mock.patch.object(decontamination, "fit_latent_space", side_effect=Stopped)
+    with fit as fitted, pytest.raises(Stopped):
+        find_leaks(documents(spark, texts), benchmark)
+    weights = dict(rows_of(fitted.call_args.args[0]))
+    assert weights == pytest.approx({prose("item", 20): 1} | dict.fromkeys(texts, 0.25 / 1500))
