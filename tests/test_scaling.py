@@ -1,8 +1,12 @@
 """Work that must stay small as the input grows: the rows shuffled, and those of one task."""
 
+import pytest
+
 from lockweave.operators.communities import communities
+from lockweave.operators.cycles import find_cycles
+from lockweave.plans.sieves import Sieve
 from lockweave.session import overridden
-from tests.support import edge_frame, ring, rows_of
+from tests.support import alternating, bag, edge_frame, ring, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -33,3 +37,22 @@ def test_single_waits_take_no_part_in_the_sweeps_of_a_large_graph(spark):
     assert (split.pop("Pa"), split.pop("Ra")) == ("Pa", "Pa")
     assert split == {node: f"P{node[1]}_0" for link in stars for node in link}
     assert shuffled < 4 * len(stars)
+
+
+def bystanders(count):
+    return [(f"Pby{number}", f"Rby{number}") for number in range(count)]
+
+
+@pytest.mark.parametrize("keys, estimate", [(0, 0), (500, 500), (5000, 5000), (5000, 2000)])
+def test_a_sieve_keeps_every_partner_and_few_other_rows(spark, keys, estimate):
+    with overridden(spark, NO_BROADCASTS):
+        sieve = Sieve(spark.range(keys).selectExpr("nullif(id, 7) AS key"), ["key"], estimate)
+        kept = bag(sieve.keep(spark.range(20_000).selectExpr("nullif(id, 7) AS id"), ["id"]))
+    assert all(kept[(None if key == 7 else key,)] == 1 for key in range(keys))
+    assert kept.total() < keys + 1500
+
+
+def test_trimming_leaves_the_links_where_they_are(spark):
+    edges = edge_frame(spark, bystanders(30_000) + ring(*alternating(4)))
+    cycles, shuffled = shuffling(spark, lambda: find_cycles(edges, max_len=4))
+    assert cycles == [(tuple(alternating(4)),)] and shuffled < 3.5 * 30_000
