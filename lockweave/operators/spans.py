@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockweave.plans.checkpoints import checkpoint
+from lockweave.plans.checkpoints import checkpoint, union_all
 from lockweave.plans.joins import tiled_join
 from lockweave.plans.ordering import History, scan_in_order
+from lockweave.plans.sieves import Sieve, are_few
 
 # Grids with cells of 2**scale microseconds: from 8 seconds to 6 days, and one of 70 years.
 _SCALES = (23, 27, 31, 35, 39, 51)
@@ -34,17 +35,21 @@ def periods(
         ended = history.look_back(turns, begins=(F.max, "instant")).where("state IS NOT NULL")
         return ended.selectExpr(*keys, "begins", "instant AS ends", "state")
 
-    changes = spans.selectExpr(*keys, "stack(2, begins, 1, ends, -1) AS (instant, change)")
-    net = checkpoint(changes.groupBy(*keys, "instant").agg(F.sum("change").alias("change")))
-    return scan_in_order(net, keys, [F.asc_nulls_last("instant")], steady)
+    def net_changes(rows: DataFrame) -> DataFrame:
+        changes = rows.selectExpr(*keys, "stack(2, begins, 1, ends, -1) AS (instant, change)")
+        return changes.groupBy(*keys, "instant").agg(F.sum("change").alias("change"))
+
+    saved = checkpoint(spans.select(*keys, "begins", "ends"))
+    return scan_in_order(saved, keys, [F.asc_nulls_last("instant")], steady, net_changes)
 
 
 def overlaps(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join the spans that share a key and some time; ``begins`` and ``ends`` are that time.
 
     Two spans meet in the finest grid that suits the longer one, where it covers at most two cells.
-    So each is compared only with spans near it in time, however many its key has. Times are in
-    microseconds, and both sides are read twice.
+    So each is compared only with spans near it in time, however many its key has. Of many spans,
+    each is sent only to the cells where another awaits it. Times are in microseconds, and both
+    sides are read repeatedly.
     """
 
     def filed(spans: DataFrame, side: str, visits: str) -> DataFrame:
@@ -62,8 +67,18 @@ def overlaps(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         )
 
     cell = ["scale", "host", "cell"]
+    keys, rows = [*on, *cell], left.count() + right.count()
+    sides = {"left": filed(left, "left", "right"), "right": filed(right, "right", "left")}
+
+    def cells_where(role: str) -> DataFrame:
+        return union_all(own.where(role.format(side)).select(*keys) for side, own in sides.items())
+
+    if not are_few(left.sparkSession, rows):
+        hosted = Sieve(cells_where("host = '{}'"), keys, rows)
+        visited = Sieve(hosted.keep(cells_where("host <> '{}'")), keys, rows)
+        sides = {side: visited.keep(own) for side, own in sides.items()}
     return (
-        tiled_join(filed(left, "left", "right"), filed(right, "right", "left"), [*on, *cell])
+        tiled_join(sides["left"], sides["right"], keys, rows=2 * rows)
         .withColumn("begins", F.greatest("left_span.begins", "right_span.begins"))
         .withColumn("ends", F.least("left_span.ends", "right_span.ends"))
         .where("begins < ends AND shiftright(begins, scale) = cell")

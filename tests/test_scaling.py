@@ -4,6 +4,7 @@ import pytest
 
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
+from lockweave.operators.spans import overlaps
 from lockweave.plans.sieves import Sieve
 from lockweave.session import overridden
 from tests.support import alternating, bag, edge_frame, ring, rows_of
@@ -56,3 +57,10 @@ def test_trimming_leaves_the_links_where_they_are(spark):
     edges = edge_frame(spark, bystanders(30_000) + ring(*alternating(4)))
     cycles, shuffled = shuffling(spark, lambda: find_cycles(edges, max_len=4))
     assert cycles == [(tuple(alternating(4)),)] and shuffled < 3.5 * 30_000
+
+
+def test_spans_that_meet_no_other_are_not_shuffled(spark):
+    left = spark.range(3000).selectExpr("id", "0L AS begins", "1000 * id * id AS ends")
+    right = spark.range(2900, 6000).selectExpr("id", "5L AS begins", "id AS ends")
+    shared, shuffled = shuffling(spark, lambda: overlaps(left, right, ["id"]))
+    assert shared == [(key, 5, key) for key in range(2900, 3000)] and shuffled < 3000
