@@ -18,15 +18,17 @@ from lockweave.operators.cycles import (
     core_steps,
     first_hops,
     hops_for,
+    join_steps,
     steps_fit,
     trim,
     two_node_cycles,
 )
 from lockweave.operators.graph import linked_pairs
 from lockweave.plans.checkpoints import Measured, measure, union_all
-from lockweave.plans.joins import tiled_join
+from lockweave.plans.sieves import Sieve
 
 _PLACE = ("root", "root_rank", "depth", "head")
+_ENDS = ("root", "head")
 _WAYS = {"out": "forward", "back": "NOT forward"}
 _HOPS_PER_CHECKPOINT = 6
 
@@ -57,35 +59,72 @@ def shortest_cycles(edges: DataFrame, max_len: int = MAX_CYCLE_LEN) -> DataFrame
 def _closed_walks(core: Measured, max_len: int, with_routes: bool) -> DataFrame:
     """Each ``root`` and ``head`` whose distances ``out`` and ``back`` make a short enough walk."""
     check_length(max_len)
-    fits, steps, on = steps_fit(core), core_steps(core), ["origin", "forward"]
-    stride, going = _HOPS_PER_CHECKPOINT if fits else 1, _directions(max_len)
-    is_tip = F.expr(f"coalesce({going}) IS NOT NULL")
-    # Each row both stays, with no direction to join on, and goes on if it is a tip.
-    ways = f"explode(array_distinct(array(NULL, {going}))) AS forward"
     first = first_hops(core).selectExpr("*", "1 AS depth", "array(array(head)) AS routes")
     known = first.selectExpr(
         *_PLACE,
         *(f"if({along}, 1, NULL) AS {way}" for way, along in _WAYS.items()),
         *(f"if({along}, routes, NULL) {way}_routes" for way, along in _WAYS.items() if with_routes),
     )
+    search = _search_by_root if steps_fit(core) else _search_by_frontier
+    return search(known, core, max_len, with_routes).where(f"out + back <= {max_len:d}")
+
+
+def _search_by_root(known: DataFrame, core: Measured, max_len: int, with_routes: bool) -> DataFrame:
+    """With broadcast steps, keep each root's rows together and make several hops at a time."""
+    steps, on = F.broadcast(core_steps(core)), ["origin", "forward"]
+    stride, going = _HOPS_PER_CHECKPOINT, _directions(max_len)
+    is_tip = F.expr(f"coalesce({going}) IS NOT NULL")
+    # Each row both stays, with no direction to join on, and goes on if it is a tip.
+    ways = f"explode(array_distinct(array(NULL, {going}))) AS forward"
     merged, rows, finished = _merged(with_routes), core.rows, []
     for done in range(1, max(max_len - 1, 2), stride):
-        known = by_root(known, rows) if fits else known
+        known = by_root(known, rows)
         for _ in range(min(stride, max_len - 1 - done)):
-            moves = known.selectExpr("*", "head AS origin", ways)
-            if fits:
-                moves = moves.join(F.broadcast(steps), on, "left")
-            else:
-                moves = union_all([known, tiled_join(moves.dropna(subset="forward"), steps, on)])
+            moves = known.selectExpr("*", "head AS origin", ways).join(steps, on, "left")
             known = _move(moves, with_routes).groupBy(*_PLACE).agg(*merged)
-        # Where a root's rows lie together anyway, a root without tips is set aside.
-        goes_on = F.bool_or(is_tip).over(Window.partitionBy("root")) if fits else F.lit(True)
+        # A root without tips is set aside.
+        goes_on = F.bool_or(is_tip).over(Window.partitionBy("root"))
         state = measure(known.withColumn("goes_on", goes_on), tips=F.count_if(is_tip))
         finished.append(state.frame.where("NOT goes_on"))
         known, rows = state.frame.where("goes_on").drop("goes_on"), state.metrics["tips"] * stride
         if not rows:
             break
-    return union_all([*finished, known]).where(f"out + back <= {max_len:d}")
+    return union_all([*finished, known])
+
+
+def _search_by_frontier(
+    arrivals: DataFrame, core: Measured, max_len: int, with_routes: bool
+) -> DataFrame:
+    """Save only what each hop newly reaches, and look up earlier distances where it arrives.
+
+    A row of a layer has the routes of its own depth, and any distance that was known before.
+    """
+    going, closes = _directions(max_len), f"out + back <= {max_len:d}"
+    merged, layers = _merged(with_routes), []
+    own_routes = {
+        f"{way}_routes": F.expr(f"if({way} = depth, {way}_routes, NULL)")
+        for way in (_WAYS if with_routes else ())
+    }
+    for depth in range(1, max_len):
+        reached = arrivals.groupBy(*_PLACE).agg(*merged).where("depth IN (out, back)")
+        layer = measure(
+            reached.withColumns(own_routes),
+            tips=F.expr(f"count(coalesce({going}))"),
+            closed=F.expr(f"count_if({closes})"),
+        )
+        layers.append(layer)
+        known = union_all(saved.frame for saved in layers)
+        if not layer.metrics["tips"] or depth == max_len - 1:
+            break
+        tips = layer.frame.selectExpr("*", "head AS origin", f"explode(array({going})) AS forward")
+        tips, few = tips.dropna(subset="forward"), layer.fits_broadcast()
+        moved = measure(_move(join_steps(tips, layer.metrics["tips"], core, few=few), with_routes))
+        earlier = Sieve(moved.frame, _ENDS, moved.rows).keep(known.select(*_PLACE, *_WAYS))
+        arrivals = union_all([moved.frame, earlier.withColumn("depth", F.lit(depth + 1))])
+    if not with_routes:
+        return known
+    closed = Sieve(known.where(closes), _ENDS, sum(layer.metrics["closed"] for layer in layers))
+    return closed.keep(known).groupBy(*_ENDS).agg(*merged)
 
 
 def _directions(max_len: int) -> str:

@@ -4,6 +4,7 @@ import pytest
 
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
+from lockweave.operators.shortest_cycles import shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.sieves import Sieve
 from lockweave.session import overridden
@@ -64,3 +65,17 @@ def test_spans_that_meet_no_other_are_not_shuffled(spark):
     right = spark.range(2900, 6000).selectExpr("id", "5L AS begins", "id AS ends")
     shared, shuffled = shuffling(spark, lambda: overlaps(left, right, ["id"]))
     assert shared == [(key, 5, key) for key in range(2900, 3000)] and shuffled < 3000
+
+
+def petals_and_a_ring(count=600):
+    """Many cycles of four nodes through a hub, which close long before one of ten nodes does."""
+    petals = [(f"P{n}a", f"R{n}", f"P{n}b", "Rhub") for n in range(count)]
+    cycles = [*petals, tuple(alternating(10, "ring"))]
+    return sorted(cycles), [edge for cycle in cycles for edge in ring(*cycle)]
+
+
+def test_shortest_cycles_that_are_found_do_not_travel_on(spark):
+    cycles, edges = petals_and_a_ring()
+    found, shuffled = shuffling(spark, lambda: shortest_cycles(edge_frame(spark, edges), 10))
+    assert dict(found) == {node: cycle for cycle in reversed(cycles) for node in cycle}
+    assert shuffled < 10 * len(edges)
