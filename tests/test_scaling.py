@@ -79,3 +79,11 @@ def test_shortest_cycles_that_are_found_do_not_travel_on(spark):
     found, shuffled = shuffling(spark, lambda: shortest_cycles(edge_frame(spark, edges), 10))
     assert dict(found) == {node: cycle for cycle in reversed(cycles) for node in cycle}
     assert shuffled < 10 * len(edges)
+
+
+def test_hops_within_a_window_shuffle_only_the_steps_that_they_take(spark):
+    cycles, edges = petals_and_a_ring()
+    table = edge_frame(spark, edges).selectExpr("explode(array(1, 2)) AS window", "*")
+    found, shuffled = shuffling(spark, lambda: find_cycles(table, 10, by=["window"]))
+    assert found == [(window, cycle) for window in (1, 2) for cycle in cycles]
+    assert shuffled < 18 * len(edges)
