@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lockweave.functions.rings import spelled
 from lockweave.jobs.loading import edge_table, merge_edges
 from lockweave.operators.cycles import MAX_CYCLE_LEN, find_cycles
-from lockweave.operators.deadlocks import cycle_edges
+from lockweave.operators.deadlocks import around_cycles
 from lockweave.operators.paths import edges_downstream
 from lockweave.plans.checkpoints import Measured, checkpoint, measure
 from lockweave.plans.joins import narrowed
@@ -74,9 +74,5 @@ class DeadlockRegistry:
         )
         changed = measure(self.edges.written(after=reflected, before=end).select("dst"))
         region = region_around(changed, graph, self.edges.size_bytes(number), self.max_len)
-        return (
-            cycle_edges(find_cycles(region, self.max_len), region)
-            .groupBy("nodes")
-            .agg(F.max("first_seen").alias("formed_at"), F.bool_or("changed").alias("changed"))
-            .where("changed")
-        )
+        figures = F.max("first_seen").alias("formed_at"), F.bool_or("changed").alias("changed")
+        return around_cycles(find_cycles(region, self.max_len), region, *figures).where("changed")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.functions.clock import seconds_between
@@ -12,6 +12,7 @@ from lockweave.operators.graph import EDGE
 from lockweave.plans.checkpoints import checkpoint, measure
 from lockweave.plans.joins import salted_join, splittable_join
 from lockweave.plans.ordering import numbered
+from lockweave.plans.sieves import Sieve
 
 
 def spell_cycles(cycles: DataFrame) -> DataFrame:
@@ -58,9 +59,22 @@ def cycle_edges(cycles: DataFrame, edges: DataFrame) -> DataFrame:
     return salted_join(claimed, edges, EDGE, "left")
 
 
+def around_cycles(cycles: DataFrame, edges: DataFrame, *figures: Column) -> DataFrame:
+    """Each cycle's ``nodes`` once, with aggregates over the columns of its ``edges``.
+
+    A number stands for each cycle in the join, or all its nodes would travel with every edge.
+    """
+    listed = cycles.select("nodes").distinct().withColumn("_cycle", F.monotonically_increasing_id())
+    saved = measure(listed, edges=F.sum(F.size("nodes")))
+    claimed = saved.frame.select("_cycle", F.inline(ring_edges("nodes"))).drop("pos")
+    wanted = Sieve(claimed, EDGE, saved.metrics["edges"] or 0).keep(edges)
+    totals = salted_join(claimed, wanted, EDGE, "left").groupBy("_cycle").agg(*figures)
+    return saved.frame.join(totals, "_cycle").drop("_cycle")
+
+
 def cycle_formation(cycles: DataFrame, edges: DataFrame) -> DataFrame:
     """``(nodes, formed_at)``: a cycle is complete when the last of its edges is first seen."""
-    return cycle_edges(cycles, edges).groupBy("nodes").agg(F.max("first_seen").alias("formed_at"))
+    return around_cycles(cycles, edges, F.max("first_seen").alias("formed_at"))
 
 
 def deadlock_timeline(formations: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
+from lockweave.operators.deadlocks import cycle_formation
 from lockweave.operators.shortest_cycles import shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.sieves import Sieve
@@ -87,3 +88,11 @@ def test_hops_within_a_window_shuffle_only_the_steps_that_they_take(spark):
     found, shuffled = shuffling(spark, lambda: find_cycles(table, 10, by=["window"]))
     assert found == [(window, cycle) for window in (1, 2) for cycle in cycles]
     assert shuffled < 18 * len(edges)
+
+
+def test_dating_cycles_does_not_shuffle_the_other_edges(spark):
+    edges = edge_frame(spark, bystanders(3000) + ring("P1", "R22"))
+    edges = edges.selectExpr("*", "length(src) AS first_seen")
+    cycles = spark.range(2).selectExpr("array('P1', 'R22') AS nodes")
+    dated, shuffled = shuffling(spark, lambda: cycle_formation(cycles, edges))
+    assert dated == [(("P1", "R22"), 3)] and shuffled < 100
