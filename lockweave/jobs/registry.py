@@ -8,7 +8,7 @@ from lockweave.jobs.loading import edge_table, merge_edges
 from lockweave.operators.cycles import MAX_CYCLE_LEN, find_cycles
 from lockweave.operators.deadlocks import around_cycles
 from lockweave.operators.paths import edges_downstream
-from lockweave.plans.checkpoints import Measured, checkpoint, measure
+from lockweave.plans.checkpoints import Measured, measure
 from lockweave.plans.joins import narrowed
 from lockweave.sources.tables import CommitTable
 
@@ -23,10 +23,10 @@ _STORED_BYTES_PER_EDGE = 16
 
 
 def region_around(changed: Measured, graph: DataFrame, graph_bytes: int, max_len: int) -> DataFrame:
-    """Enough of a stored graph to hold every cycle through the ``changed`` edges, checkpointed."""
+    """Enough of a stored graph to hold every cycle through the ``changed`` edges."""
     if changed.rows * _STORED_BYTES_PER_EDGE < _LOCAL_CHANGE * graph_bytes:
         return edges_downstream(graph, changed.frame.selectExpr("dst AS node"), max_len)
-    return checkpoint(graph)
+    return graph
 
 
 class DeadlockRegistry:

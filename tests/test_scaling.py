@@ -2,11 +2,13 @@
 
 import pytest
 
+from lockweave.jobs.registry import region_around
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
 from lockweave.operators.deadlocks import cycle_formation
 from lockweave.operators.shortest_cycles import shortest_cycles
 from lockweave.operators.spans import overlaps
+from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
 from lockweave.session import overridden
 from tests.support import alternating, bag, edge_frame, ring, rows_of
@@ -96,3 +98,10 @@ def test_dating_cycles_does_not_shuffle_the_other_edges(spark):
     cycles = spark.range(2).selectExpr("array('P1', 'R22') AS nodes")
     dated, shuffled = shuffling(spark, lambda: cycle_formation(cycles, edges))
     assert dated == [(("P1", "R22"), 3)] and shuffled < 100
+
+
+def test_a_large_delivery_makes_no_copy_of_the_stored_graph(spark, tmp_path):
+    edge_frame(spark, bystanders(100)).write.parquet(str(tmp_path / "edges"))
+    graph = spark.read.parquet(str(tmp_path / "edges"))
+    region = region_around(measure(graph), graph, 1000, 25)
+    assert sorted(region.inputFiles()) == sorted(graph.inputFiles()) and bag(region) == bag(graph)
