@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockweave.functions.ids import is_process
 from lockweave.operators.graph import EDGE, degrees
 from lockweave.plans.checkpoints import Measured, measure, union_all
 from lockweave.plans.joins import splittable_join
+from lockweave.plans.sieves import Sieve
 
 DAMPING = 0.85
 # The transition table is squared only while that costs at most this many rows per edge.
@@ -24,21 +26,53 @@ def blocking_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float =
     add at most ``n * g``, or ``g * g`` when it was the second. That is the stopping rule. The
     distinct ``edges`` are read twice.
     """
-    nodes = measure(degrees(edges))
+    crossings = F.when(is_process("node"), F.expr("double(in_degree) * out_degree"))
+    nodes = measure(degrees(edges), crossings=F.sum(crossings))
     shares = nodes.frame.where("out_degree > 0").selectExpr(
         "node AS src", f"{damping}D / out_degree AS share"
     )
     transition = measure(splittable_join(edges, shares, ["src"], right_fits=nodes.fits_broadcast()))
     budget = _SQUARING_BUDGET * transition.rows
 
-    walks = nodes.frame.selectExpr("node", "1D AS stride", "1D AS weight")
-    strides, fits = 1, nodes.fits_broadcast()
+    starts, fits = nodes.frame.selectExpr("node", "1D AS weight"), nodes.fits_broadcast()
+    if transition.fits_broadcast() or (nodes.metrics["crossings"] or 0) > budget:
+        walks = _all_walks(starts, transition, fits, budget, tolerance)
+    else:
+        walks = _walks_past_processes(starts, transition, fits, budget, tolerance)
+    scale = nodes.rows / (walks.metrics["total"] or 1.0)
+    return walks.frame.select("node", (F.col("weight") * scale).alias("score"))
+
+
+def _walks_past_processes(
+    starts: DataFrame, transition: Measured, fits: bool, budget: int, tolerance: float
+) -> Measured:
+    """:func:`_all_walks`, with the strides taken in the far smaller graph of held resources.
+
+    A wait leads from a process to another kind of node, so no walk has two in a row. Each wait is
+    therefore joined to the step before it, and the processes get their weights at the end.
+    """
+    is_wait = is_process("src") & ~is_process("dst")
+    waits, others = transition.frame.where(is_wait), transition.frame.where(~is_wait)
+    held = Sieve(others, ["src"], transition.rows)
+    onward = held.keep(waits, ["dst"])
+    leaps = union_all([held.keep(others, ["dst"]), _chained(others, onward, False)])
+    leaps = measure(leaps.groupBy(*EDGE).agg(F.sum("share").alias("share")))
+    first = _summed(held.keep(starts, ["node"]), _pushed(starts, onward, fits))
+    inner = _all_walks(first.frame, leaps, first.fits_broadcast(), budget, tolerance)
+    entered = _summed(starts, _pushed(inner.frame, others, inner.fits_broadcast())).frame
+    return _summed(entered, _pushed(entered, waits, fits))
+
+
+def _all_walks(
+    starts: DataFrame, transition: Measured, fits: bool, budget: int, tolerance: float
+) -> Measured:
+    """The ``weight`` of all walks that end at each ``node``, given that of the walks of no step."""
+    walks, strides = starts.withColumn("stride", F.col("weight")), 1
     while True:
         longer = _one_stride_more(walks, transition.frame, fits)
         growth = longer.metrics["growth"] or 0.0
         if growth * (growth if strides == 1 else strides) <= tolerance / 2:
-            scale = nodes.rows / (longer.metrics["total"] or 1.0)
-            return longer.frame.select("node", (F.col("weight") * scale).alias("score"))
+            return longer
         walks, strides = longer.frame, strides + 1
         if strides == 2 and _two_step_walks(transition.frame) <= budget:
             transition = _squared(transition)
@@ -47,26 +81,41 @@ def blocking_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float =
 
 def _one_stride_more(walks: DataFrame, transition: DataFrame, fits: bool) -> Measured:
     """Push every node's ``weight`` one stride on, and add the walks within a first ``stride``."""
-    senders = walks.selectExpr("node AS src", "weight")
-    pushed = splittable_join(transition, senders, ["src"], right_fits=fits)
     parts = [
-        pushed.selectExpr("dst AS node", "share * weight AS weight"),
+        _pushed(walks, transition, fits),
         walks.selectExpr("node", "stride AS weight", "stride", "weight AS before"),
     ]
     sums = (F.sum(name).alias(name) for name in ("weight", "stride", "before"))
     return measure(
         union_all(parts).groupBy("node").agg(*sums),
+        "before",
         growth=F.expr("max(weight / before - 1)"),
         total=F.sum("weight"),
     )
 
 
+def _pushed(walks: DataFrame, transition: DataFrame, fits: bool) -> DataFrame:
+    senders = walks.selectExpr("node AS src", "weight")
+    pushed = splittable_join(transition, senders, ["src"], right_fits=fits)
+    return pushed.selectExpr("dst AS node", "share * weight AS weight")
+
+
+def _summed(*walks: DataFrame) -> Measured:
+    weights = union_all(walks).groupBy("node").agg(F.sum("weight").alias("weight"))
+    return measure(weights, total=F.sum("weight"))
+
+
 def _two_step_walks(transition: DataFrame) -> float:
     return degrees(transition).selectExpr("sum(double(in_degree) * out_degree)").first()[0] or 0.0
 
 
 def _squared(transition: Measured) -> Measured:
-    first = transition.frame.selectExpr("src", "dst AS via", "share")
-    second = transition.frame.selectExpr("src AS via", "dst", "share AS onward")
-    both = splittable_join(first, second, ["via"], right_fits=transition.fits_broadcast())
-    return measure(both.groupBy(*EDGE).agg(F.expr("sum(share * onward) AS share")))
+    both = _chained(transition.frame, transition.frame, transition.fits_broadcast())
+    return measure(both.groupBy(*EDGE).agg(F.sum("share").alias("share")))
+
+
+def _chained(first: DataFrame, second: DataFrame, fits: bool) -> DataFrame:
+    first = first.selectExpr("src", "dst AS via", "share")
+    second = second.selectExpr("src AS via", "dst", "share AS onward")
+    both = splittable_join(first, second, ["via"], right_fits=fits)
+    return both.selectExpr(*EDGE, "share * onward AS share")

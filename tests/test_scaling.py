@@ -6,11 +6,13 @@ from lockweave.jobs.registry import region_around
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
 from lockweave.operators.deadlocks import cycle_formation
+from lockweave.operators.ranking import blocking_rank
 from lockweave.operators.shortest_cycles import shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
 from lockweave.session import overridden
+from tests import brute_force
 from tests.support import alternating, bag, edge_frame, ring, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,3 +107,12 @@ def test_a_large_delivery_makes_no_copy_of_the_stored_graph(spark, tmp_path):
     graph = spark.read.parquet(str(tmp_path / "edges"))
     region = region_around(measure(graph), graph, 1000, 25)
     assert sorted(region.inputFiles()) == sorted(graph.inputFiles()) and bag(region) == bag(graph)
+
+
+def test_ranking_does_not_pair_the_processes_that_share_a_resource(spark):
+    edges = [edge for n in range(420) for edge in ring(f"P{n}", f"R{n // 14}")]
+    edges += [("P0", "P20"), ("P1", "P1"), ("R2", "R3"), ("R4", "Pend"), ("P70", "other")]
+    edges += [("Pstart", "R6"), *ring(*alternating(6, "ring"))]
+    scores, shuffled = shuffling(spark, lambda: blocking_rank(edge_frame(spark, edges)))
+    assert dict(scores) == pytest.approx(brute_force.page_rank(edges), rel=1e-3)
+    assert shuffled < 20 * len(edges)
