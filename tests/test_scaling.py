@@ -11,9 +11,10 @@ from lockweave.operators.shortest_cycles import shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
+from lockweave.queries import deadlocks
 from lockweave.session import overridden
 from tests import brute_force
-from tests.support import alternating, bag, edge_frame, ring, rows_of
+from tests.support import alternating, bag, edge_frame, event_rows, ring, rows_of, write_datasets
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -116,3 +117,15 @@ def test_ranking_does_not_pair_the_processes_that_share_a_resource(spark):
     scores, shuffled = shuffling(spark, lambda: blocking_rank(edge_frame(spark, edges)))
     assert dict(scores) == pytest.approx(brute_force.page_rank(edges), rel=1e-3)
     assert shuffled < 20 * len(edges)
+
+
+def tasks_for_a_thousand_events(spark, folder, query):
+    """The tasks of a query's widest stage, where each may take fifty rows."""
+    events = [(n, ("WAIT", "HOLD")[n % 2], f"P{n // 2}", f"R{n // 4}") for n in range(1000)]
+    data = write_datasets(folder, lock_events=event_rows(events))
+    _, stages = stages_of(spark, lambda: query(spark, data), {"spark.lockweave.rowsPerTask": "50"})
+    return max(stage.numTasks() for stage in stages)
+
+
+def test_the_tasks_of_live_spans_follow_the_rows(spark, tmp_path):
+    assert tasks_for_a_thousand_events(spark, tmp_path, deadlocks.concurrent_deadlocks) >= 20
