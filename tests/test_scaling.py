@@ -3,6 +3,7 @@
 import pytest
 
 from lockweave.jobs.registry import region_around
+from lockweave.operators import blocking
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
 from lockweave.operators.deadlocks import cycle_formation
@@ -129,3 +130,10 @@ def tasks_for_a_thousand_events(spark, folder, query):
 
 def test_the_tasks_of_live_spans_follow_the_rows(spark, tmp_path):
     assert tasks_for_a_thousand_events(spark, tmp_path, deadlocks.concurrent_deadlocks) >= 20
+
+
+def test_offers_that_no_link_asks_for_are_not_shuffled(spark):
+    links = edge_frame(spark, [*bystanders(3000), ("Pbehind", "Ra"), *ring("Pa", "Ra")])
+    caught = spark.range(1).selectExpr("explode(array('Pa', 'Ra')) AS node")
+    behind, shuffled = shuffling(spark, lambda: blocking.blocked_processes(links, caught))
+    assert behind == [("Pbehind", 1, "Ra")] and shuffled < 2 * 3000
