@@ -8,7 +8,7 @@ from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
 from lockweave.operators.deadlocks import cycle_formation
 from lockweave.operators.ranking import blocking_rank
-from lockweave.operators.shortest_cycles import shortest_cycles
+from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
@@ -137,3 +137,9 @@ def test_offers_that_no_link_asks_for_are_not_shuffled(spark):
     caught = spark.range(1).selectExpr("explode(array('Pa', 'Ra')) AS node")
     behind, shuffled = shuffling(spark, lambda: blocking.blocked_processes(links, caught))
     assert behind == [("Pbehind", 1, "Ra")] and shuffled < 2 * 3000
+
+
+def test_nodes_that_are_known_to_be_on_cycles_do_not_travel_on(spark):
+    _, edges = petals_and_a_ring()
+    found, shuffled = shuffling(spark, lambda: nodes_on_cycles(edge_frame(spark, edges), 10))
+    assert found == sorted({(src,) for src, _ in edges}) and shuffled < 10 * len(edges)
