@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lockweave.functions.hashing import multiset_digest
 from lockweave.functions.ids import node_kind
-from lockweave.operators.components import name_parts
-from lockweave.operators.graph import EDGE, degrees, label_ends
+from lockweave.operators.components import connected_components, name_parts
+from lockweave.operators.graph import EDGE, core_edges, degrees, label_ends, linked_pairs, thinned
 from lockweave.operators.propagation import Flow, TooManyValues, propagate
 from lockweave.plans.checkpoints import Measured, checkpoint, measure, union_all
 from lockweave.plans.joins import splittable_join
+from lockweave.plans.sieves import Sieve
 
 SHAPE_DEPTH = 3
 
@@ -17,6 +18,22 @@ SHAPE_DEPTH = 3
 def deadlock_groups(edges: DataFrame, rows_per_link: int = 16) -> DataFrame:
     """``(node, group_id, group_size)`` for sets of nodes that all reach one another.
 
+    A group is made of cycles that share nodes. Those of three or more nodes lie in the core of the
+    graph, so of a large graph only that is searched, and the two-node cycles are joined on after.
+    The edges are read more than once.
+    """
+    links = measure(linked_pairs(edges))
+    if links.fits_broadcast():
+        return core_groups(edges, rows_per_link)
+    longer = core_groups(core_edges(thinned(links).frame), rows_per_link)
+    mutual = links.frame.where("up AND down").select("low", "high")
+    ties = mutual.union(longer.select("node", "group_id")).toDF(*EDGE)
+    return connected_components(ties).toDF("node", "group_id", "group_size")
+
+
+def core_groups(edges: DataFrame, rows_per_link: int = 16) -> DataFrame:
+    """:func:`deadlock_groups` for a graph that is small or has been trimmed already.
+
     Nodes are numbered, hubs first, and a group is led by its lowest number. Normally one
     propagation tells every node all its possible leaders. In a large tangle those are too many;
     once they pass ``rows_per_link``, a propagation of one number per node takes the tangle out
@@ -65,8 +82,9 @@ def group_shapes(groups: DataFrame, edges: DataFrame, depth: int = SHAPE_DEPTH)
     (Weisfeiler and Leman, 1968). Colours are digests, so no neighbourhood is ever gathered.
     """
     members = measure(groups.select("node", "group_id"))
+    grouped = Sieve(members.frame, ["node"], members.rows)
     inner = checkpoint(
-        label_ends(edges, members)
+        label_ends(grouped.keep(grouped.keep(edges, ["src"]), ["dst"]), members)
         .where("src_group_id = dst_group_id AND src <> dst")
         .selectExpr("stack(2, src, 'out', dst, dst, 'in', src) AS (viewer, side, node)")
     )

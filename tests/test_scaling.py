@@ -3,7 +3,7 @@
 import pytest
 
 from lockweave.jobs.registry import region_around
-from lockweave.operators import blocking
+from lockweave.operators import blocking, groups
 from lockweave.operators.communities import communities
 from lockweave.operators.cycles import find_cycles
 from lockweave.operators.deadlocks import cycle_formation
@@ -143,3 +143,12 @@ def test_nodes_that_are_known_to_be_on_cycles_do_not_travel_on(spark):
     _, edges = petals_and_a_ring()
     found, shuffled = shuffling(spark, lambda: nodes_on_cycles(edge_frame(spark, edges), 10))
     assert found == sorted({(src,) for src, _ in edges}) and shuffled < 10 * len(edges)
+
+
+def test_two_node_cycles_join_groups_without_a_search(spark):
+    pairs = [(f"Pown{number}", f"Rown{number}") for number in range(1500)]
+    edges = [edge for pair in [*pairs, alternating(4), ("R1", "Pside")] for edge in ring(*pair)]
+    found, shuffled = shuffling(spark, lambda: groups.deadlock_groups(edge_frame(spark, edges)))
+    expected = [*pairs, (*alternating(4), "Pside")]
+    assert found == sorted((node, min(own), len(own)) for own in expected for node in own)
+    assert shuffled < 7 * len(edges)
