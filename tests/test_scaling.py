@@ -5,7 +5,7 @@ import pytest
 from lockweave.jobs.registry import region_around
 from lockweave.operators import blocking, groups
 from lockweave.operators.communities import communities
-from lockweave.operators.cycles import find_cycles
+from lockweave.operators.cycles import find_cycles, find_cycles_pruned
 from lockweave.operators.deadlocks import cycle_formation
 from lockweave.operators.ranking import blocking_rank
 from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
@@ -152,3 +152,10 @@ def test_two_node_cycles_join_groups_without_a_search(spark):
     expected = [*pairs, (*alternating(4), "Pside")]
     assert found == sorted((node, min(own), len(own)) for own in expected for node in own)
     assert shuffled < 7 * len(edges)
+
+
+def test_the_pruned_search_walks_a_plain_ring_once(spark):
+    rings = sorted(tuple(alternating(8, f"{number}_")) for number in range(200))
+    edges = [edge for nodes in rings for edge in ring(*nodes)]
+    found, shuffled = shuffling(spark, lambda: find_cycles_pruned(edge_frame(spark, edges), 8))
+    assert found == [(nodes,) for nodes in rings] and shuffled < 110 * len(edges)
