@@ -12,7 +12,7 @@ from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
-from lockweave.queries import deadlocks
+from lockweave.queries import contention, deadlocks
 from lockweave.session import overridden
 from tests import brute_force
 from tests.support import alternating, bag, edge_frame, event_rows, ring, rows_of, write_datasets
@@ -159,3 +159,7 @@ def test_the_pruned_search_walks_a_plain_ring_once(spark):
     edges = [edge for nodes in rings for edge in ring(*nodes)]
     found, shuffled = shuffling(spark, lambda: find_cycles_pruned(edge_frame(spark, edges), 8))
     assert found == [(nodes,) for nodes in rings] and shuffled < 110 * len(edges)
+
+
+def test_the_tasks_of_holder_lookups_follow_the_rows(spark, tmp_path):
+    assert tasks_for_a_thousand_events(spark, tmp_path, contention.holder_at_wait) >= 20
