@@ -163,3 +163,11 @@ def test_the_pruned_search_walks_a_plain_ring_once(spark):
 
 def test_the_tasks_of_holder_lookups_follow_the_rows(spark, tmp_path):
     assert tasks_for_a_thousand_events(spark, tmp_path, contention.holder_at_wait) >= 20
+
+
+def test_a_columnar_checkpoint_has_the_same_rows_and_figures(spark):
+    rows = spark.range(2000).selectExpr("string(id) AS node", "nullif(id % 3, 0) AS value")
+    plain, columnar = measure(rows), measure(rows, columnar=True)
+    assert columnar.frame.inputFiles() and bag(columnar.frame) == bag(plain.frame)
+    assert (columnar.rows, columnar.size_bytes) == (plain.rows, plain.size_bytes)
+    assert measure(rows.where("node IS NULL").distinct(), columnar=True).rows == 0
