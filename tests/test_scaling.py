@@ -171,3 +171,7 @@ def test_a_columnar_checkpoint_has_the_same_rows_and_figures(spark):
     assert columnar.frame.inputFiles() and bag(columnar.frame) == bag(plain.frame)
     assert (columnar.rows, columnar.size_bytes) == (plain.rows, plain.size_bytes)
     assert measure(rows.where("node IS NULL").distinct(), columnar=True).rows == 0
+
+
+def test_the_tasks_of_grant_times_follow_the_rows(spark, tmp_path):
+    assert tasks_for_a_thousand_events(spark, tmp_path, contention.wait_grant_times) >= 20
