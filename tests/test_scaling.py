@@ -12,7 +12,7 @@ from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
-from lockweave.queries import contention, deadlocks
+from lockweave.queries import contention, deadlocks, predictions
 from lockweave.session import overridden
 from tests import brute_force
 from tests.support import alternating, bag, edge_frame, event_rows, ring, rows_of, write_datasets
@@ -175,3 +175,7 @@ def test_a_columnar_checkpoint_has_the_same_rows_and_figures(spark):
 
 def test_the_tasks_of_grant_times_follow_the_rows(spark, tmp_path):
     assert tasks_for_a_thousand_events(spark, tmp_path, contention.wait_grant_times) >= 20
+
+
+def test_the_tasks_of_wait_predictions_follow_the_rows(spark, tmp_path):
+    assert tasks_for_a_thousand_events(spark, tmp_path, predictions.wait_time_model) >= 20
