@@ -63,8 +63,9 @@ def core_groups(edges: DataFrame, rows_per_link: int = 16) -> DataFrame:
 def mark_knots(groups: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``is_knot``: whether the group waits for nothing outside itself."""
     members = measure(groups)
+    leaving = Sieve(members.frame, ["node"], members.rows).keep(edges, ["src"])
     open_groups = (
-        label_ends(edges, members, "left")
+        label_ends(leaving, members, "left")
         .where("src_group_id IS NOT NULL AND NOT src_group_id <=> dst_group_id")
         .selectExpr("src_group_id AS group_id", "false AS is_knot")
         .distinct()

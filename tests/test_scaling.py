@@ -179,3 +179,10 @@ def test_the_tasks_of_grant_times_follow_the_rows(spark, tmp_path):
 
 def test_the_tasks_of_wait_predictions_follow_the_rows(spark, tmp_path):
     assert tasks_for_a_thousand_events(spark, tmp_path, predictions.wait_time_model) >= 20
+
+
+def test_marking_knots_shuffles_only_the_edges_of_members(spark):
+    edges = edge_frame(spark, [*bystanders(3000), *ring("Pa", "Ra"), ("Pa", "Rby0")])
+    members = spark.range(1).selectExpr("explode(array('Pa', 'Ra')) AS node", "'Pa' AS group_id")
+    marked, shuffled = shuffling(spark, lambda: groups.mark_knots(members, edges))
+    assert marked == [("Pa", "Pa", False), ("Ra", "Pa", False)] and shuffled < 100
