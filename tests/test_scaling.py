@@ -186,3 +186,7 @@ def test_marking_knots_shuffles_only_the_edges_of_members(spark):
     members = spark.range(1).selectExpr("explode(array('Pa', 'Ra')) AS node", "'Pa' AS group_id")
     marked, shuffled = shuffling(spark, lambda: groups.mark_knots(members, edges))
     assert marked == [("Pa", "Pa", False), ("Ra", "Pa", False)] and shuffled < 100
+
+
+def test_the_tasks_of_queue_depths_follow_the_rows(spark, tmp_path):
+    assert tasks_for_a_thousand_events(spark, tmp_path, contention.peak_queue_depth) >= 20
