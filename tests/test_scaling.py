@@ -12,7 +12,7 @@ from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
 from lockweave.operators.spans import overlaps
 from lockweave.plans.checkpoints import measure
 from lockweave.plans.sieves import Sieve
-from lockweave.queries import contention, deadlocks, predictions
+from lockweave.queries import contention, deadlocks, estimates, predictions
 from lockweave.session import overridden
 from tests import brute_force
 from tests.support import alternating, bag, edge_frame, event_rows, ring, rows_of, write_datasets
@@ -190,3 +190,7 @@ def test_marking_knots_shuffles_only_the_edges_of_members(spark):
 
 def test_the_tasks_of_queue_depths_follow_the_rows(spark, tmp_path):
     assert tasks_for_a_thousand_events(spark, tmp_path, contention.peak_queue_depth) >= 20
+
+
+def test_the_tasks_of_wait_quantiles_follow_the_rows(spark, tmp_path):
+    assert tasks_for_a_thousand_events(spark, tmp_path, estimates.approx_wait_quantiles) >= 20
