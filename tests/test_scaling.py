@@ -158,7 +158,7 @@ def test_the_pruned_search_walks_a_plain_ring_once(spark):
     rings = sorted(tuple(alternating(8, f"{number}_")) for number in range(200))
     edges = [edge for nodes in rings for edge in ring(*nodes)]
     found, shuffled = shuffling(spark, lambda: find_cycles_pruned(edge_frame(spark, edges), 8))
-    assert found == [(nodes,) for nodes in rings] and shuffled < 110 * len(edges)
+    assert found == [(nodes,) for nodes in rings] and shuffled < 60 * len(edges)
 
 
 def test_the_tasks_of_holder_lookups_follow_the_rows(spark, tmp_path):
