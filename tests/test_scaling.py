@@ -133,10 +133,11 @@ def test_the_tasks_of_live_spans_follow_the_rows(spark, tmp_path):
 
 
 def test_offers_that_no_link_asks_for_are_not_shuffled(spark):
-    links = edge_frame(spark, [*bystanders(3000), ("Pbehind", "Ra"), *ring("Pa", "Ra")])
+    links = edge_frame(spark, [*bystanders(30_000), ("Pbehind", "Ra"), *ring("Pa", "Ra")])
     caught = spark.range(1).selectExpr("explode(array('Pa', 'Ra')) AS node")
     behind, shuffled = shuffling(spark, lambda: blocking.blocked_processes(links, caught))
-    assert behind == [("Pbehind", 1, "Ra")] and shuffled < 2 * 3000
+    assert behind == [("Pbehind", 1, "Ra")]
+    assert shuffled < 2 * 30_000
 
 
 def test_nodes_that_are_known_to_be_on_cycles_do_not_travel_on(spark):
