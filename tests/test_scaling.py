@@ -198,7 +198,8 @@ def test_the_tasks_of_wait_quantiles_follow_the_rows(spark, tmp_path):
 
 
 def test_relief_shuffles_a_wait_that_leads_nowhere_only_a_few_times(spark):
-    edges = edge_frame(spark, [*bystanders(3000), ("Pbehind", "Ra"), *ring("Pa", "Ra")])
+    edges = edge_frame(spark, [*bystanders(30_000), ("Pbehind", "Ra"), *ring("Pa", "Ra")])
     cycles = spark.range(1).selectExpr("array('Pa', 'Ra') AS nodes")
     left, shuffled = shuffling(spark, lambda: blocking.hotspot_relief(edges, cycles, 1))
-    assert left == [(0, 3003, 1, 3002, 2), (1, 3001, 0, 3000, 0)] and shuffled < 6 * 3000
+    assert left == [(0, 30_003, 1, 30_002, 2), (1, 30_001, 0, 30_000, 0)]
+    assert shuffled < 6 * 30_000
