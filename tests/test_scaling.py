@@ -1,21 +1,46 @@
 """Work that must stay small as the input grows: the rows shuffled, and those of one task."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from lockweave.jobs.registry import region_around
 from lockweave.operators import blocking, groups
 from lockweave.operators.communities import communities
-from lockweave.operators.cycles import find_cycles, find_cycles_pruned
+from lockweave.operators.cycles import (
+    close_paths,
+    find_cycles,
+    find_cycles_pruned,
+    first_hops,
+    grow_paths,
+    trim,
+)
 from lockweave.operators.deadlocks import cycle_formation
+from lockweave.operators.graph import linked_pairs
 from lockweave.operators.ranking import blocking_rank
 from lockweave.operators.shortest_cycles import nodes_on_cycles, shortest_cycles
 from lockweave.operators.spans import overlaps
-from lockweave.plans.checkpoints import measure
+from lockweave.plans.checkpoints import measure, shared_folder
 from lockweave.plans.sieves import Sieve
 from lockweave.queries import contention, deadlocks, estimates, predictions
 from lockweave.session import overridden
+from lockweave.streaming.feed import replay_events
+from lockweave.streaming.job import STATE_ON_DISK
+from lockweave.streaming.windows import WindowDeadlocks
 from tests import brute_force
-from tests.support import alternating, bag, edge_frame, event_rows, ring, rows_of, write_datasets
+from tests.support import (
+    alternating,
+    as_events,
+    at,
+    bag,
+    edge_frame,
+    event_frame,
+    event_rows,
+    ring,
+    rows_of,
+    write_datasets,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -203,3 +228,28 @@ def test_relief_shuffles_a_wait_that_leads_nowhere_only_a_few_times(spark):
     left, shuffled = shuffling(spark, lambda: blocking.hotspot_relief(edges, cycles, 1))
     assert left == [(0, 30_003, 1, 30_002, 2), (1, 30_001, 0, 30_000, 0)]
     assert shuffled < 6 * 30_000
+
+
+def test_closed_windows_are_not_grouped_again_and_leave_no_spools(spark, tmp_path):
+    edges = [*bystanders(6000), *ring("Pa", "Ra"), *ring(*alternating(4)), ("Pown", "Pown")]
+    events = event_frame(spark, as_events(edges[::2]) + as_events(edges[1::2], second=60))
+    job = WindowDeadlocks(spark, str(tmp_path), max_len=4)
+    shared = Path(urlparse(shared_folder(spark)).path)
+    spools = set(shared.glob("spool-*"))
+    found, shuffled = shuffling(
+        spark, lambda: replay_events(job, events, close=True), NO_BROADCASTS | STATE_ON_DISK
+    )
+    cycles = [("P0 R1 P2 R3", 4), ("Pa Ra", 2)]
+    assert found == [(at(start), *cycle) for start in (-1800, 0) for cycle in cycles]
+    assert shuffled < 7 * len(edges) and set(shared.glob("spool-*")) == spools
+
+
+def test_paths_stop_once_their_root_has_none_in_the_other_direction(spark):
+    rings = sorted(tuple(alternating(10, f"{number}_")) for number in range(300))
+    edges = edge_frame(spark, [edge for nodes in rings for edge in ring(*nodes)])
+    with overridden(spark, NO_BROADCASTS):
+        core = trim(measure(linked_pairs(edges)))
+        paths = grow_paths(first_hops(core), core, 4)
+        assert paths.count() < 2.5 * core.rows
+        found = close_paths(paths, 3, 10, rows=core.rows)
+        assert sorted(rows_of(found)) == [(nodes,) for nodes in rings]
