@@ -19,6 +19,7 @@ from lockweave.operators.cycles import (
     first_hops,
     hops_for,
     join_steps,
+    opposite_tips,
     steps_fit,
     trim,
     two_node_cycles,
@@ -118,6 +119,11 @@ def _search_by_frontier(
             break
         tips = layer.frame.selectExpr("*", "head AS origin", f"explode(array({going})) AS forward")
         tips, few = tips.dropna(subset="forward"), layer.fits_broadcast()
+        if not few and depth < hops_for(max_len):
+            # Once a root has run out in one direction, only nodes reached that way can lead home.
+            faced = opposite_tips(tips, layer.metrics["tips"])
+            one_way = F.expr("out IS NULL OR back IS NULL")
+            tips = faced.keep(tips.where(one_way)).unionByName(tips.where(~one_way))
         moved = measure(_move(join_steps(tips, layer.metrics["tips"], core, few=few), with_routes))
         earlier = Sieve(moved.frame, _ENDS, moved.rows).keep(known.select(*_PLACE, *_WAYS))
         arrivals = union_all([moved.frame, earlier.withColumn("depth", F.lit(depth + 1))])

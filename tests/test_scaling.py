@@ -1,5 +1,6 @@
 """Work that must stay small as the input grows: the rows shuffled, and those of one task."""
 
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -253,3 +254,26 @@ def test_paths_stop_once_their_root_has_none_in_the_other_direction(spark):
         assert paths.count() < 2.5 * core.rows
         found = close_paths(paths, 3, 10, rows=core.rows)
         assert sorted(rows_of(found)) == [(nodes,) for nodes in rings]
+
+
+def test_distances_are_not_passed_around_cycles_or_into_dead_ends(spark):
+    cycles, edges = petals_and_a_ring()
+    queue = [("Pfar", "Rfar"), ("Rfar", "Pnear"), ("Pnear", "R7"), ("Pnear", "R10")]
+    links = edge_frame(spark, [*edges, *queue, *bystanders(30_000)])
+    caught = edge_frame(spark, edges).selectExpr("src AS node")
+    behind, shuffled = shuffling(spark, lambda: blocking.blocked_processes(links, caught))
+    assert behind == [("Pfar", 3, "R10"), ("Pnear", 1, "R10")]
+    assert shuffled < 15 * len(cycles)
+
+
+def test_roots_that_run_out_in_one_direction_lose_no_node(spark):
+    generator = random.Random(0)
+    edges = {
+        tuple(f"P{part}_{generator.randrange(9)}" for _ in range(2))
+        for part in range(300)
+        for _ in range(13)
+    }
+    table = edge_frame(spark, edges)
+    expected = {(node,) for (nodes,) in rows_of(find_cycles(table, 7)) for node in nodes}
+    with overridden(spark, NO_BROADCASTS):
+        assert sorted(rows_of(nodes_on_cycles(table, 7))) == sorted(expected)
