@@ -277,3 +277,24 @@ def test_roots_that_run_out_in_one_direction_lose_no_node(spark):
     expected = {(node,) for (nodes,) in rows_of(find_cycles(table, 7)) for node in nodes}
     with overridden(spark, NO_BROADCASTS):
         assert sorted(rows_of(nodes_on_cycles(table, 7))) == sorted(expected)
+
+
+def with_small_tasks(spark, folder, query, events):
+    """A query's rows, and the most shuffled rows per task of any stage, where 100 are wanted."""
+    settings = {
+        "spark.lockweave.rowsPerTask": "100",
+        "spark.lockweave.hotKeyRows": "50",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    data = write_datasets(folder, lock_events=event_rows(events))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    rows, stages = stages_of(spark, lambda: query(spark, data), settings)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    return rows, max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
+def test_no_task_grows_with_the_events_of_a_hot_resource(spark, tmp_path):
+    events = [(n, ("HOLD", "WAIT")[n % 2], f"P{n}", "Rhot") for n in range(1500)]
+    rows, load = with_small_tasks(spark, tmp_path, contention.holder_at_wait, events)
+    assert rows == [(n + 1, f"P{n}", "Rhot", f"P{n - 1}", at(n - 1)) for n in range(1, 1500, 2)]
+    assert load <= 100
