@@ -298,3 +298,13 @@ def test_no_task_grows_with_the_events_of_a_hot_resource(spark, tmp_path):
     rows, load = with_small_tasks(spark, tmp_path, contention.holder_at_wait, events)
     assert rows == [(n + 1, f"P{n}", "Rhot", f"P{n - 1}", at(n - 1)) for n in range(1, 1500, 2)]
     assert load <= 100
+
+
+def retries(count):
+    """One process that asks for a resource every second, and then gets it."""
+    return [(n, "WAIT" if n < count else "HOLD", "P1", "R1") for n in range(count + 1)]
+
+
+def test_no_task_grows_with_the_retries_before_a_grant(spark, tmp_path):
+    rows, load = with_small_tasks(spark, tmp_path, contention.wait_grant_times, retries(1500))
+    assert rows == [("P1", "R1", at(0), at(1500), 1500, 1500)] and load <= 100
