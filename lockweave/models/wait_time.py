@@ -9,8 +9,8 @@ from lockweave.functions.clock import moment, seconds_between
 from lockweave.models import linear
 from lockweave.operators.contention import wait_grants
 from lockweave.operators.events import PAIR, dated_events
-from lockweave.plans.checkpoints import checkpoint, union_all
-from lockweave.plans.ordering import History, scan_in_order
+from lockweave.plans.checkpoints import checkpoint, measure, union_all
+from lockweave.plans.ordering import History, scan_in_order, shuffles_for
 
 # The order of a resource's happenings within one second.
 _HOLD, _START, _GRANT = range(3)
@@ -64,12 +64,13 @@ def predict_wait_times(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     A prediction depends on no event later than the start of its wait.
     """
-    starts = checkpoint(wait_starts(events))
+    past, future = F.col("granted_at") < moment(cutoff), F.col("ts") >= moment(cutoff)
+    starts = measure(wait_starts(events).where(past | future), examples=F.count_if(past))
     features = linear.log_features(
         ["queued", "holds", "grants"], optional=["usual_delay", "since_hold", "since_start", "age"]
     )
-    past = starts.where(F.col("granted_at") < moment(cutoff))
-    model = linear.fit(past, features, F.log1p("wait_seconds"), "gaussian")
-    predicted = linear.predict(model, starts.where(F.col("ts") >= moment(cutoff)), features)
+    with shuffles_for(events.sparkSession, starts.metrics["examples"]):
+        model = linear.fit(starts.frame.where(past), features, F.log1p("wait_seconds"), "gaussian")
+    predicted = linear.predict(model, starts.frame.where(future), features)
     seconds = f"expm1(least(greatest(prediction, 0), {_LONGEST_LOG_DELAY}))"
     return predicted.selectExpr(*PAIR, f"round({seconds}, 3) AS predicted_seconds")

@@ -308,3 +308,12 @@ def retries(count):
 def test_no_task_grows_with_the_retries_before_a_grant(spark, tmp_path):
     rows, load = with_small_tasks(spark, tmp_path, contention.wait_grant_times, retries(1500))
     assert rows == [("P1", "R1", at(0), at(1500), 1500, 1500)] and load <= 100
+
+
+def test_no_task_grows_with_the_waits_that_a_model_learns_from(spark, tmp_path):
+    events = [(n, "WAIT", f"P{n}", f"R{n % 5}") for n in range(750)]
+    events += [(n + 20 + n % 7, "HOLD", f"P{n}", f"R{n % 5}") for n in range(750)]
+    events.append((14 * 86_400, "WAIT", "Plate", "Rlate"))
+    rows, load = with_small_tasks(spark, tmp_path, predictions.wait_time_model, events)
+    usual = predictions.wait_time_model(spark, str(tmp_path)).first().predicted_seconds
+    assert rows == [("Plate", "Rlate", pytest.approx(usual, abs=0.002))] and load <= 100
