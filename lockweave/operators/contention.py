@@ -107,14 +107,17 @@ def peak_queue_depth(events: DataFrame) -> DataFrame:
             F.sum("change").alias("final_depth"),
         )
 
-    changes = checkpoint(
-        wait_grants(events)
-        .selectExpr("resource_id", "stack(2, first_wait, 1, granted_at, -1) AS (instant, change)")
-        .where("instant IS NOT NULL")
-        .groupBy("resource_id", "instant")
-        .agg(F.sum("change").alias("change"))
-    )
-    return scan_in_order(changes, _RESOURCE, ["instant"], peaks).selectExpr(
+    def net_changes(rows: DataFrame) -> DataFrame:
+        changes = "stack(2, first_wait, 1, granted_at, -1) AS (instant, change)"
+        return (
+            rows.selectExpr("resource_id", changes)
+            .where("instant IS NOT NULL")
+            .groupBy("resource_id", "instant")
+            .agg(F.sum("change").alias("change"))
+        )
+
+    stays = checkpoint(wait_grants(events).select("resource_id", "first_wait", "granted_at"))
+    return scan_in_order(stays, _RESOURCE, ["instant"], peaks, net_changes).selectExpr(
         "resource_id",
         "-peak.shortfall AS peak_depth",
         "if(peak.shortfall < 0, peak.instant, NULL) AS peak_at",

@@ -317,3 +317,12 @@ def test_no_task_grows_with_the_waits_that_a_model_learns_from(spark, tmp_path):
     rows, load = with_small_tasks(spark, tmp_path, predictions.wait_time_model, events)
     usual = predictions.wait_time_model(spark, str(tmp_path)).first().predicted_seconds
     assert rows == [("Plate", "Rlate", pytest.approx(usual, abs=0.002))] and load <= 100
+
+
+def test_no_task_grows_with_the_changes_to_queues(spark, tmp_path):
+    events = [(n, "WAIT", f"P{n}", f"R{n // 45}") for n in range(900)]
+    events += [(n, "WAIT", f"P{n}", "Rhot") for n in range(300)]
+    events += [(n + 10, "HOLD", f"P{n}", "Rhot") for n in range(300)]
+    rows, load = with_small_tasks(spark, tmp_path, contention.peak_queue_depth, events)
+    expected = [(f"R{n}", 45, at(45 * n + 44), 45) for n in range(20)]
+    assert rows == sorted([*expected, ("Rhot", 10, at(9), 0)]) and load <= 200
