@@ -326,3 +326,8 @@ def test_no_task_grows_with_the_changes_to_queues(spark, tmp_path):
     rows, load = with_small_tasks(spark, tmp_path, contention.peak_queue_depth, events)
     expected = [(f"R{n}", 45, at(45 * n + 44), 45) for n in range(20)]
     assert rows == sorted([*expected, ("Rhot", 10, at(9), 0)]) and load <= 200
+
+
+def test_no_task_of_the_quantiles_grows_with_retries(spark, tmp_path):
+    rows, load = with_small_tasks(spark, tmp_path, estimates.approx_wait_quantiles, retries(1500))
+    assert rows == [(at(0).date(), 1, 1500, 1500, 1500)] and load <= 100
