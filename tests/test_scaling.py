@@ -331,3 +331,12 @@ def test_no_task_grows_with_the_changes_to_queues(spark, tmp_path):
 def test_no_task_of_the_quantiles_grows_with_retries(spark, tmp_path):
     rows, load = with_small_tasks(spark, tmp_path, estimates.approx_wait_quantiles, retries(1500))
     assert rows == [(at(0).date(), 1, 1500, 1500, 1500)] and load <= 100
+
+
+def test_relief_follows_only_the_waits_that_may_get_a_process_stuck(spark):
+    cycles = [*ring("Pa", "Ra"), *ring("Pb", "Rb"), *ring("Pc", "Ra")]
+    edges = edge_frame(spark, [*bystanders(30_000), *cycles, ("Pbehind", "Ra"), ("Pa", "Rb")])
+    found = find_cycles(edge_frame(spark, cycles), 2)
+    left, shuffled = shuffling(spark, lambda: blocking.hotspot_relief(edges, found, 1))
+    assert left == [(0, 30_008, 3, 30_004, 4), (1, 30_005, 1, 30_002, 2)]
+    assert shuffled < 2.5 * 30_000
