@@ -3,8 +3,8 @@
 Every passage of every document is embedded in a latent space and compared by cosine with the
 benchmark's passages, inside the task that reads it. The same task looks those passages up word for
 word, since the words around a short quote can drown its cosine. Around each candidate, the longest
-common subsequence with the item decides. The corpus is read once for its IDF, twice for the latent
-space, and once for each block of the benchmark, so that no process ever holds more than one block.
+common subsequence with the item decides. The corpus is read once for its IDF and the latent space,
+and once for each block of the benchmark, so that no process ever holds more than one block.
 """
 
 import math
@@ -22,15 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockweave.llm.batches import annotate, lent, share, text_of
-from lockweave.llm.latent import (
-    RANK,
-    STRIDE,
-    TERM_BITS,
-    LatentSpace,
-    Passages,
-    fit_latent_space,
-    passage_idf,
-)
+from lockweave.llm.latent import RANK, STRIDE, TERM_BITS, LatentSpace, Passages, fit_latent_space
 from lockweave.llm.phrases import PhraseIndex
 from lockweave.llm.text import Words
 from lockweave.plans.checkpoints import (
@@ -53,10 +45,10 @@ LEAK_SCHEMA = (
 _CORPUS_WEIGHT = 0.25
 # A direction with less than this share of one item's weight says nothing about the benchmark.
 _RIDGE = 0.25
-# Each task of the SVD returns a matrix of megabytes, so it takes much text unless cores are idle.
-_SVD_LEAST_BYTES = 2 << 20
-_SVD_BYTES_PER_TASK = 64 << 20
+_ITEM_BYTES_PER_TASK = 2 << 20
 _BENCHMARK_PASSAGES_AT_ONCE = 4096
+# Embedding goes over the coordinates of all terms, so it takes much text at a time.
+_SEARCH_BYTES = 2 << 20
 # Parquet is read some thousand rows at a time, so an index is stored in small pieces.
 _PIECE_BYTES = 8 << 10
 
@@ -112,8 +104,8 @@ def find_leaks(
     answers = text_of(answer or F.lit("")).alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text"), answers)
     items = measure(items.distinct())
-    idf = passage_idf(corpus.select("text").union(items.frame.select("text")), term_bits)
-    space = fit_latent_space(_weighted(items, corpus), idf, rank, _RIDGE / max(items.rows, 1))
+    ridge = _RIDGE / max(items.rows, 1)
+    space = fit_latent_space(_weighted(items, corpus), rank=rank, ridge=ridge, term_bits=term_bits)
 
     spark, n_blocks = docs.sparkSession, math.ceil(items.size_bytes / block_bytes)
     if not n_blocks:
@@ -141,15 +133,26 @@ def common_subsequence(item: Sequence[int], words: Sequence[int]) -> list[int]:
 
     One bit stands for each of the item's words (Crochemore et al., 2001).
     """
-    masks: dict[int, int] = defaultdict(int)
+    return _growth(_masks(item, words), len(item))
+
+
+def _masks(item: Sequence[int], words: Sequence[int]) -> list[int]:
+    """For each of ``words``, the places at which ``item`` has it, as bits."""
+    masks = dict.fromkeys(item, 0)
     for place, word in enumerate(item):
         masks[word] |= 1 << place
-    growth, unmatched = [], (1 << len(item)) - 1
-    for place, word in enumerate(words):
-        if matched := unmatched & masks.get(word, 0):
+    return [masks.get(word, 0) for word in words]
+
+
+def _growth(masks: list[int], size: int) -> list[int]:
+    """:func:`common_subsequence`, given the words' masks for an item of ``size`` words."""
+    growth, carry = [], 1 << size
+    unmatched = carry - 1
+    for place, mask in enumerate(masks):
+        if mask and (matched := unmatched & mask):
             unmatched = (unmatched + matched) | (unmatched - matched)
-            if unmatched >> len(item):
-                unmatched -= 1 << len(item)
+            if unmatched >= carry:
+                unmatched -= carry
                 growth.append(place)
     return growth
 
@@ -190,8 +193,7 @@ def _search(docs: DataFrame, space: Broadcast, index: Broadcast) -> DataFrame:
         words, leaks = Words(texts), [[] for _ in range(len(texts))]
         passages, candidates = Passages(words, space.value.term_bits), defaultdict(dict)
         quotes = index.value.quotes(words, passages)
-        for part in passages.parts():
-            vectors = space.value.embed(passages.terms[part])
+        for part, vectors in space.value.embed_in_parts(passages):
             rows, starts = passages.text[part].tolist(), passages.start[part].tolist()
             low, high = np.searchsorted(quotes[0], (part.start, part.stop))
             quoted = quotes[0][low:high] - part.start, quotes[1][low:high]
@@ -201,7 +203,7 @@ def _search(docs: DataFrame, space: Broadcast, index: Broadcast) -> DataFrame:
             leaks[row].extend(index.value.verify(words, row, item, near))
         return ((own,) for own in leaks)
 
-    found = annotate(docs, "text", f"leaks {LEAK_SCHEMA}", analyse)
+    found = annotate(docs, "text", f"leaks {LEAK_SCHEMA}", analyse, _SEARCH_BYTES)
     return found.withColumn("leaks", _in_text_order(F.col("leaks")))
 
 
@@ -229,13 +231,9 @@ def _in_text_order(leaks: Column) -> Column:
 
 def _weighted(items: Measured, corpus: DataFrame) -> DataFrame:
     """The texts of the SVD, weighted so that a small benchmark is not drowned by the corpus."""
-    rows, size = corpus.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     benchmark = items.frame.select("text", F.lit(1 / max(items.rows, 1)).alias("weight"))
-    benchmark = benchmark.repartition(items.size_bytes // _SVD_LEAST_BYTES + 1)
-    texts = benchmark.union(corpus.select("text", F.lit(_CORPUS_WEIGHT / max(rows, 1))))
-    size = items.size_bytes + (size or 0)
-    busy = min(size // _SVD_LEAST_BYTES + 1, corpus.sparkSession.sparkContext.defaultParallelism)
-    return texts.coalesce(busy * (size // (busy * _SVD_BYTES_PER_TASK) + 1))
+    benchmark = benchmark.repartition(items.size_bytes // _ITEM_BYTES_PER_TASK + 1)
+    return benchmark.union(corpus.select("text", F.lit(_CORPUS_WEIGHT / max(corpus.count(), 1))))
 
 
 # Candidates' cosines, by the first word of the document's passage and that of the item's.
@@ -257,7 +255,8 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, space: LatentSpace, criteria: Criteria):
         self._ids, self._criteria = items["item_id"].to_pylist(), criteria
         self._words, self._answers = Words(items["text"]), Words(items["answer"])
-        self._rarity = space.rarity(self._words.hashes)
+        own_words = map(self._words.of, range(len(self._ids)))
+        self._key_words = [_rarer_half(own, space.rarity(own)) for own in own_words]
         passages = Passages(self._words, space.term_bits)
         self._items, self._vectors = passages.text, space.embed(passages.terms)
         self._places = passages.start
@@ -324,11 +323,14 @@ class _ItemIndex:
         around = text[max(0, first - reach) : last + 1 + reach].tolist()
         if answer:
             return any(around[at : at + len(answer)] == answer for at in range(len(around)))
-        rarity = self._rarity[self._words.bounds[item] : self._words.bounds[item + 1]]
-        keys = set(wanted[rarity >= np.median(rarity)].tolist())
+        keys = set(self._key_words[item].tolist())
         return len(keys.intersection(around)) >= self._criteria.key_word_share * len(keys)
 
 
+def _rarer_half(words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    return words[rarity >= np.median(rarity)] if len(words) else words
+
+
 def _excerpts(
     item: list[int], text: np.ndarray, near: _Near, least: int
 ) -> Iterator[tuple[int, int, int, float]]:
@@ -376,11 +378,13 @@ def _alignments(
     item: list[int], words: list[int], least: int, longest: int
 ) -> Iterator[tuple[int, int, int]]:
     """``(first, last, shared)`` for stretches of at most ``longest`` words that share enough."""
-    if len(common_subsequence(item, words)) < least:
+    ahead, size = _masks(item, words), len(item)
+    if len(_growth(ahead, size)) < least:
         return
-    for start in range(0, len(words) - least + 1, max(1, (longest - len(item)) // 2)):
-        growth = common_subsequence(item, words[start : start + longest])
+    behind = _masks(item[::-1], words)
+    for start in range(0, len(words) - least + 1, max(1, (longest - size) // 2)):
+        growth = _growth(ahead[start : start + longest], size)
         if len(growth) >= least:
             last = start + growth[-1]
-            backwards = common_subsequence(item[::-1], words[start : last + 1][::-1])
+            backwards = _growth(behind[start : last + 1][::-1], size)
             yield last - backwards[-1], last, len(growth)

@@ -1,19 +1,23 @@
 """A latent semantic space, from a distributed randomised SVD of TF-IDF passages.
 
-The matrix has a row per passage and a column per hashed term. It is never stored: each task
+The matrix has a row per passage and a column per hashed term. It is never built: each task
 multiplies its own passages with a thin basis, and Spark adds up the products (Halko et al., 2011).
+Products are taken stride by stride, so a word costs one row although two passages hold it.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lockweave.llm.batches import lent, summed
+from lockweave.llm.batches import annotate, lent, summed
+from lockweave.llm.strips import STRIP, RowSums, as_strips, as_table, transposed
 from lockweave.llm.text import Words, chained, offsets, owners, places, scrambled
+from lockweave.plans.checkpoints import checkpoint
 
 # A passage is two strides of words, so neighbours overlap by half.
 STRIDE = 12
@@ -23,8 +27,12 @@ RANK = 128
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 1
 _PASSAGES_AT_ONCE = 512
-_PASSAGES_PER_PRODUCT = 4096
-_ROWS_IN_CACHE = 1024
+# A run goes over the rows of all terms, so it should use most of them many times.
+_BYTES_PER_RUN = 640 << 10
+_PASSAGES_PER_RUN = 32_768
+# Each task returns a matrix of megabytes, so it takes many terms unless cores are idle.
+_LEAST_TASK_BYTES = 640 << 10
+_TASK_BYTES = 20 << 20
 _EDIT_TRIALS = 16
 
 
@@ -35,28 +43,50 @@ class Passages:
     ``text`` and ``start`` tell the text of each passage and the word at which it starts.
     """
 
-    def __init__(self, words: Words, term_bits: int):
+    def __init__(self, words: "Words | _Terms", term_bits: int):
         lengths = np.diff(words.bounds)
         strides = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
         first_stride, counts = offsets(strides)[:-1], np.maximum(strides - 1, 0)
-        grid = np.full((strides.sum(), STRIDE), 1 << term_bits, np.intp)
-        cells = np.repeat(first_stride * STRIDE, lengths) + places(lengths)
-        grid.ravel()[cells] = words.hashes >> (64 - term_bits)
+        grid = np.full((strides.sum(), STRIDE), 1 << term_bits, _term_type(term_bits))
+        runs = np.column_stack((lengths, strides * STRIDE - lengths)).ravel()
+        filled = np.repeat(np.tile((True, False), len(lengths)), runs)
+        grid.ravel()[filled] = _terms_of(words, term_bits)
         self.text, self.start = owners(counts), places(counts) * STRIDE
-        left = first_stride[self.text] + places(counts)
-        self.terms = np.hstack((grid[left], grid[left + 1]))
+        self._grid, self._left = grid, first_stride[self.text] + places(counts)
+        self.terms = np.hstack((grid.take(self._left, axis=0), grid.take(self._left + 1, axis=0)))
 
     def holding(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For a word of each text, the last passage that holds it."""
         first, end = (np.searchsorted(self.text, texts, side) for side in ("left", "right"))
         return np.minimum(first + words // STRIDE, end - 1)
 
-    def parts(self, size: int = _PASSAGES_AT_ONCE) -> Iterator[slice]:
-        """Runs of passages that are small enough for dense arithmetic."""
-        return (slice(start, start + size) for start in range(0, len(self.terms), size))
+    def runs(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of passages, the terms of the strides that they cover, and where each one begins."""
+        for start in range(0, len(self.terms), _PASSAGES_PER_RUN):
+            run = slice(start, start + _PASSAGES_PER_RUN)
+            left = self._left[run]
+            yield run, self._grid[left[0] : left[-1] + 2], left - left[0]
+
+    def sums(self, strips: np.ndarray, width: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """The sum of each passage's rows of a table, in parts that suit dense arithmetic."""
+        for run, strides, lefts in self.runs():
+            halves = RowSums(strides).of(strips)
+            for start in range(0, len(lefts), _PASSAGES_AT_ONCE):
+                left = lefts[start : start + _PASSAGES_AT_ONCE]
+                part = slice(run.start + start, run.start + start + len(left))
+                own = as_table(halves[:, left[0] : left[-1] + 2], width)
+                yield part, (own[:-1] + own[1:]).take(left - left[0], axis=0)
+
+    def squared_lengths(self, idf: np.ndarray) -> np.ndarray:
+        """The squared length of each TF-IDF vector. A term's n-th use adds 2n - 1 parts."""
+        squares, (cells, terms) = idf**2, _repeats(self.terms)
+        halves = squares.take(self._grid) @ np.ones(STRIDE, squares.dtype)
+        run_ends = np.flatnonzero(np.diff(cells, append=-1) != 1)
+        extra = squares.take(terms) * 2 * (places(np.diff(run_ends, prepend=-1)) + 1)
+        repeated = np.bincount(cells // (2 * STRIDE), extra, len(self.terms))
+        return halves[self._left] + halves[self._left + 1] + repeated
 
 
-@dataclass(frozen=True)
 class LatentSpace:
     """Each term's IDF and, scaled by that, its coordinates along the right singular vectors.
 
@@ -64,18 +94,24 @@ class LatentSpace:
     directions of the commonest words would make all passages of a language look alike.
     """
 
-    term_bits: int
-    idf: np.ndarray
-    coordinates: np.ndarray
-    singular_values: np.ndarray
+    def __init__(
+        self, term_bits: int, idf: np.ndarray, coordinates: np.ndarray, singular_values: np.ndarray
+    ):
+        self.term_bits, self.idf, self.singular_values = term_bits, idf, singular_values
+        self._strips, self._rank = as_strips(coordinates), coordinates.shape[1]
+
+    @property
+    def coordinates(self) -> np.ndarray:
+        """A row for each term."""
+        return as_table(self._strips, self._rank)
 
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """Unit vectors for rows of terms, whose inner products are their cosines."""
-        vectors = np.zeros((len(terms), self.coordinates.shape[1]), np.float32)
-        for column in terms.T:
-            vectors += self.coordinates.take(column, axis=0)
-        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
+        return _unit(as_table(RowSums(terms).of(self._strips), self._rank))
+
+    def embed_in_parts(self, passages: Passages) -> Iterator[tuple[slice, np.ndarray]]:
+        """The same for any number of passages, with half the work, as neighbours share a stride."""
+        return ((part, _unit(sums)) for part, sums in passages.sums(self._strips, self._rank))
 
     def cosine_after_edits(self, terms: np.ndarray, edited_share: np.ndarray) -> np.ndarray:
         """How close each passage usually stays when random terms fill it up and replace a share.
@@ -101,87 +137,140 @@ class LatentSpace:
 
 def passage_idf(texts: DataFrame, term_bits: int = TERM_BITS) -> np.ndarray:
     """The IDF of each term over all passages of all rows' ``text``, and 0 for the padding."""
-    padding = 1 << term_bits
-
-    def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        terms = np.sort(Passages(Words(batch["text"]), term_bits).terms, axis=1)
-        distinct = terms[np.diff(terms, axis=1, prepend=-1) > 0]
-        totals[:padding] += np.bincount(distinct, minlength=padding)[:padding]
-        totals[padding] += len(terms)
-
-    frequencies = summed(texts.select("text"), count, (padding + 1,), np.int64)
-    idf = np.log((frequencies[padding] + 2) / (frequencies + 1)).astype(np.float32)
-    idf[padding] = 0
-    return idf
+    return _idf(_as_terms(texts.select("text"), term_bits), term_bits)
 
 
 def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, rank: int = RANK, ridge: float = 0.0, seed: int = 0
+    texts: DataFrame,
+    idf: np.ndarray | None = None,
+    rank: int = RANK,
+    ridge: float = 0.0,
+    seed: int = 0,
+    term_bits: int = TERM_BITS,
 ) -> LatentSpace:
-    """Decompose the passages of ``(text, weight)`` rows, which are read once per multiplication.
+    """Decompose the passages of ``(text, weight)`` rows, by a given ``idf`` or else by their own.
 
     Passages are unit vectors, scaled so that the squares of a text's lengths add up to its weight.
     Directions that carry less weight than ``ridge`` are damped instead of magnified.
+
+    Texts are read and split into words once. The IDF and the multiplications read their terms from
+    a checkpoint, which takes two bytes a word by default. A given ``idf`` decides ``term_bits``.
     """
-    term_bits = len(idf).bit_length() - 1
+    term_bits = term_bits if idf is None else len(idf).bit_length() - 1
+    stored = _in_large_tasks(checkpoint(_as_terms(texts.select("text", "weight"), term_bits)))
+    idf = _idf(stored, term_bits) if idf is None else idf
 
-    def summed_over(basis: np.ndarray, add: Callable[..., None], rows: int) -> np.ndarray:
-        with lent(texts.sparkSession, idf[:, None] * basis) as shared:
+    def summed_over(basis: np.ndarray, add: Callable[..., None], *shape: int) -> np.ndarray:
+        with lent(texts.sparkSession, as_strips(idf[:, None] * basis)) as shared:
 
             def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
-                passages = Passages(Words(batch["text"]), term_bits)
+                passages = Passages(_Terms(batch["text"], term_bits), term_bits)
                 shares = batch["weight"].to_numpy()[passages.text]
                 shares = shares / np.bincount(passages.text)[passages.text]
-                for part in passages.parts(_PASSAGES_PER_PRODUCT):
-                    terms = passages.terms[part]
-                    scales = (shares[part] / _squared_lengths(terms, idf)).astype(np.float32)
-                    add(total, terms, _row_sums(shared.value, terms), scales[:, None])
+                scales = (shares / passages.squared_lengths(idf)).astype(np.float32)
+                add(total, passages, shared.value, scales[:, None])
 
-            return summed(texts, multiply, (rows, basis.shape[1]), np.float32)
+            return summed(stored, multiply, shape, np.float32, _BYTES_PER_RUN)
 
     width = min(rank + _OVERSAMPLING, len(idf))
     basis = np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
     for _ in range(_POWER_ITERATIONS):
-        basis = np.linalg.qr(idf[:, None] * summed_over(basis, _add_to_terms, len(idf))).Q
-    squares, rotation = np.linalg.eigh(summed_over(basis, _add_products, width))
+        product = summed_over(basis, _add_to_terms, -(-width // STRIP), len(idf), STRIP)
+        basis = np.linalg.qr(idf[:, None] * as_table(product, width)).Q
+    squares, rotation = np.linalg.eigh(summed_over(basis, _add_products, width, width))
     kept = np.flatnonzero(squares > 1e-5 * squares.max())[::-1][:rank]
     values = np.sqrt(squares[kept])
     directions = basis @ rotation[:, kept] * values / (values**2 + ridge)
     return LatentSpace(term_bits, idf, idf[:, None] * directions, values)
 
 
-def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The squared length of each passage's TF-IDF vector. A term's n-th use adds 2n - 1 parts."""
-    terms, place = np.sort(terms.astype(np.int32), axis=1), np.arange(terms.shape[1], dtype=np.int8)
-    first_use = np.maximum.accumulate((np.diff(terms, axis=1, prepend=-1) > 0) * place, axis=1)
-    return (idf.take(terms) ** 2 * (2 * (place - first_use) + 1)).sum(axis=1)
+def _term_type(term_bits: int) -> np.dtype:
+    return np.min_scalar_type(1 << term_bits)
+
+
+def _terms_of(words: "Words | _Terms", term_bits: int) -> np.ndarray:
+    return (words.hashes >> (64 - term_bits)).astype(_term_type(term_bits))
+
+
+def _as_terms(texts: DataFrame, term_bits: int) -> DataFrame:
+    """Replace each ``text`` by the bytes of its words' terms, which :class:`_Terms` reads."""
+
+    def analyse(own: pa.Array) -> Iterator[tuple]:
+        words = Words(own)
+        terms = _terms_of(words, term_bits)
+        return ((terms[start:end].tobytes(),) for start, end in pairwise(words.bounds.tolist()))
+
+    return annotate(texts, "text", "text binary", analyse)
+
+
+class _Terms:
+    """Stored texts as words whose hashes hold only the bits of their terms."""
+
+    def __init__(self, texts: pa.Array, term_bits: int):
+        stored, kind = texts.to_pylist(), _term_type(term_bits)
+        self.bounds = offsets([len(text) // kind.itemsize for text in stored])
+        self.hashes = np.frombuffer(b"".join(stored), kind).astype(np.uint64) << (64 - term_bits)
+
+
+def _in_large_tasks(stored: DataFrame) -> DataFrame:
+    size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    busy = min(size // _LEAST_TASK_BYTES + 1, stored.sparkSession.sparkContext.defaultParallelism)
+    return stored.coalesce(busy * (size // (busy * _TASK_BYTES) + 1))
+
+
+def _idf(stored: DataFrame, term_bits: int) -> np.ndarray:
+    padding = 1 << term_bits
+
+    def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        terms = Passages(_Terms(batch["text"], term_bits), term_bits).terms
+        totals[:padding] += np.bincount(terms.ravel(), minlength=padding)[:padding]
+        totals[:padding] -= np.bincount(_repeats(terms)[1], minlength=padding)[:padding]
+        totals[padding] += len(terms)
+
+    frequencies = summed(stored.select("text"), count, (padding + 1,), np.int64)
+    idf = np.log((frequencies[padding] + 2) / (frequencies + 1)).astype(np.float32)
+    idf[padding] = 0
+    return idf
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Scale vectors to length 1 in place; zeros stay."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    vectors *= 1 / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
+    return vectors
 
 
-def _row_sums(table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The sum of the table's rows that each row of ``chosen`` names, in runs that fit the cache."""
-    sums = np.empty((len(chosen), table.shape[1]), table.dtype)
-    ones, step = np.ones(chosen.shape[1], table.dtype), _ROWS_IN_CACHE // chosen.shape[1] + 1
-    for start in range(0, len(chosen), step):
-        sums[start : start + step] = ones @ table.take(chosen[start : start + step], axis=0)
-    return sums
+def _repeats(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each use of a term after its first in a row: its cell in the sorted rows, and the term."""
+    ordered = np.sort(terms, axis=1).ravel()
+    again = ordered[1:] == ordered[:-1]
+    again[terms.shape[1] - 1 :: terms.shape[1]] = False
+    cells = np.flatnonzero(again) + 1
+    return cells, ordered.take(cells)
 
 
 def _add_to_terms(
-    total: np.ndarray, terms: np.ndarray, vectors: np.ndarray, scales: np.ndarray
+    total: np.ndarray, passages: Passages, basis: np.ndarray, scales: np.ndarray
 ) -> None:
-    """Add each passage's scaled vector to its terms' rows, all equally frequent terms at once."""
-    flat, scaled = terms.ravel(), vectors * scales
-    users = np.argsort(flat.astype(np.min_scalar_type(len(total))), kind="stable") // terms.shape[1]
-    counts = np.bincount(flat)
-    starts = offsets(counts)
-    for count in np.flatnonzero(np.bincount(counts)[1:]) + 1:
-        alike = np.flatnonzero(counts == count)
-        total[alike] += _row_sums(scaled, users[starts[alike, None] + np.arange(count)])
+    """Add each passage's scaled vector to its two strides, and theirs to their terms' rows."""
+    for run, strides, left in passages.runs():
+        by_stride, (by_term, own_sum) = RowSums(strides), transposed(strides, total.shape[1])
+        # The last stride of a text and the first of the next are no passage, and weigh nothing.
+        weights = np.zeros((len(strides) - 1, STRIP), np.float32)
+        weights[left] = scales[run]
+        vectors = np.zeros((len(strides) + 2, STRIP), np.float32)
+        for strip, sums in zip(basis, total):
+            halves = by_stride.of(strip)
+            np.multiply(halves[:-1] + halves[1:], weights, out=vectors[1:-2])
+            sums += by_term.of(vectors[:-1] + vectors[1:]).take(own_sum, axis=0)
 
 
 def _add_products(
-    total: np.ndarray, terms: np.ndarray, vectors: np.ndarray, scales: np.ndarray
+    total: np.ndarray, passages: Passages, basis: np.ndarray, scales: np.ndarray
 ) -> None:
     """Add the scaled product of each passage's vector with itself."""
-    scaled = vectors * np.sqrt(scales)
-    total += scaled.T @ scaled
+    products = np.zeros_like(total)
+    for part, vectors in passages.sums(basis, len(total)):
+        vectors *= np.sqrt(scales[part])
+        products += vectors.T @ vectors
+    total += products

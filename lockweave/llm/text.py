@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_POWERS_PER_RUN = 8192
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -84,8 +85,16 @@ class Words:
 
 def _span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes from one running sum, each shifted back by its span's position."""
-    powers = np.cumprod(np.full(len(codes), _GOLDEN, np.uint64))
-    running = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(powers * codes.view(np.uint64), out=running[1:])
-    back = powers[::-1][starts] * np.uint64(pow(_GOLDEN, -len(codes), 1 << 64))
+    running = _powers(len(codes) + 1)
+    back = running.take(len(codes) - starts) * np.uint64(pow(_GOLDEN, -len(codes), 1 << 64))
+    running[1:] *= codes.view(np.uint64)
+    np.cumsum(running, out=running)
     return scrambled((running[ends] - running[starts]) * back)
+
+
+def _powers(count: int) -> np.ndarray:
+    """The hash's multiplier to the powers from 0 up to ``count``, as products of two short runs."""
+    low = np.full(min(count, _POWERS_PER_RUN), _GOLDEN, np.uint64)
+    high = np.full(-(-count // len(low)), pow(_GOLDEN, len(low), 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return np.multiply.outer(np.cumprod(high), np.cumprod(low)).ravel()[:count]

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from functools import reduce
 from unittest import mock
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lockweave.llm import decontamination, queries
+from lockweave.llm import decontamination, latent, queries
 from lockweave.llm.decontamination import (
     Criteria,
     common_subsequence,
@@ -21,7 +22,7 @@ from lockweave.llm.decontamination import (
 )
 from lockweave.llm.latent import LatentSpace, Passages, fit_latent_space, passage_idf
 from lockweave.llm.phrases import PhraseIndex
-from lockweave.llm.text import Words
+from lockweave.llm.text import Words, chained, scrambled
 from lockweave.session import overridden
 from tests.llm.support import ODD_TEXTS, documents, edited, odd_documents, prose, run_sql
 from tests.support import AS_IF_LARGE, Stopped, bag, rows_of
@@ -208,3 +209,53 @@ def test_the_latent_space_is_fitted_to_every_document(spark):
         find_leaks(documents(spark, texts), benchmark)
     weights = dict(rows_of(fitted.call_args.args[0]))
     assert weights == pytest.approx({prose("item", 20): 1} | dict.fromkeys(texts, 0.25 / 1500))
+
+
+def test_a_text_is_read_once_for_the_fit_and_once_for_the_search(spark):
+    reads, item = spark.sparkContext.accumulator(0), prose("item", 30)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, [item, *map(prose, range(9))]).withColumn("text", counted("text"))
+    found = find_leaks(docs, spark.createDataFrame([(7, item)], ITEMS), term_bits=8).collect()
+    assert [row.doc_id for row in found if row.leaks] == [0]
+    assert reads.value == 2 * len(found)
+
+
+@pytest.mark.parametrize("term_bits", [7, 9])
+def test_the_fit_equals_the_same_steps_on_a_dense_matrix(spark, monkeypatch, term_bits):
+    monkeypatch.setattr(latent, "_PASSAGES_PER_RUN", 50)
+    monkeypatch.setattr(latent, "_PASSAGES_AT_ONCE", 7)
+    texts = [prose(n, n) for n in (0, 1, 11, 12, 13, 24, 25, 0, 36, 2000, 90)] + ["echo " * 40]
+    weights = np.arange(1.0, len(texts) + 1)
+    rows = spark.createDataFrame(list(zip(texts, weights.tolist())), "text string, weight double")
+    space = fit_latent_space(rows, rank=5, term_bits=term_bits)
+
+    passages = Passages(Words(pa.array(texts)), term_bits)
+    counts = np.array([np.bincount(row, minlength=2**term_bits + 1) for row in passages.terms])
+    idf = np.append(np.log((len(counts) + 2) / ((counts[:, :-1] > 0).sum(axis=0) + 1)), 0)
+    shares = (weights[passages.text] / np.bincount(passages.text)[passages.text]) ** 0.5
+    matrix = counts * idf * (shares / np.linalg.norm(counts * idf, axis=1))[:, None]
+    start = np.random.default_rng(0).standard_normal((len(idf), 13), np.float32)
+    basis = np.linalg.qr(matrix.T @ (matrix @ start)).Q
+    left, values, _ = np.linalg.svd(matrix @ basis, full_matrices=False)
+    expected = left[:, :5] / np.linalg.norm(left[:, :5], axis=1, keepdims=True)
+
+    vectors = np.vstack([own for _, own in space.embed_in_parts(passages)])
+    assert space.idf == pytest.approx(idf, rel=1e-6)
+    assert space.singular_values == pytest.approx(values[:5], rel=1e-5)
+    assert np.abs(vectors @ vectors.T - expected @ expected.T).max() < 1e-3
+    assert np.abs(space.embed(passages.terms) - vectors).max() < 1e-5
+
+
+def test_a_word_has_the_same_hash_wherever_it_stands():
+    def hashed(word):
+        codes = np.array([ord(letter) for letter in reversed(word)], np.uint64)
+        return scrambled(reduce(chained, codes, np.zeros(1, np.uint64)))[0]
+
+    texts = [prose(1, 3000, "žé"), "", "x" * 9000, prose(2)]
+    expected = [hashed(word) for text in texts for word in re.findall(r"\w+", text)]
+    assert Words(pa.array(texts)).hashes.tolist() == expected
